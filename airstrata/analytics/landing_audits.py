@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.text import fold_code
 from airstrata.functions.timestamps import event_day, instant
 from airstrata.operators.enrich import enrich
-from airstrata.sensors.readings import delay, to_bronze, valid, with_devices
+from airstrata.sensors.readings import valid, with_devices
 from airstrata.sensors.schemas import FAULT_CODES, MEASURES
 
 
@@ -45,12 +45,14 @@ def measure_profile(landed: DataFrame) -> DataFrame:
 
 def delay_histogram(landed: DataFrame, devices: DataFrame) -> DataFrame:
     """Rows per device type and delay in days, with the share that a limit of this delay would let through."""
-    dated = to_bronze(landed).groupBy("device", delay().alias("delay")).agg(F.count("*").alias("landed"))
-    per_type = with_devices(dated, devices, ["type"]).groupBy("type", "delay").agg(F.sum("landed").alias("landed"))
+    delay = F.datediff("received", event_day(F.col("timestamp")))
+    per_device = landed.groupBy("device", delay.alias("delay")).agg(F.count("*").alias("landed"))
+    per_type = with_devices(per_device, devices, ["type"]).groupBy("type", "delay").agg(F.sum("landed").alias("landed"))
+    per_type = per_type.dropna(subset="delay")
     up_to = Window.partitionBy("type").orderBy("delay")
     whole = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("landed").over(up_to) / F.sum("landed").over(whole)
-    return per_type.dropna(subset="delay").withColumn("share_within", share)
+    return per_type.withColumn("share_within", share)
 
 
 def unregistered_devices(landed: DataFrame, devices: DataFrame) -> DataFrame:

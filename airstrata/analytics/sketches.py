@@ -89,13 +89,13 @@ def heavy_devices(landed: DataFrame, *, share: float = 0.0015) -> DataFrame:
         .groupBy("part")
         .agg(F.call_function("approx_top_k_accumulate", F.col("device"), tracked).alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = parts.agg(
+    # A constant group, unlike none, gives no row for no input.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total_rows")
     )
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(heaviest), "total_rows")
+        merged.select(F.inline(heaviest), "total_rows")
         .where(F.col("count") >= share * F.col("total_rows"))
         .toDF("device", "estimated_rows", "total_rows")
     )

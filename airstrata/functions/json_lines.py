@@ -24,24 +24,41 @@ def is_one_object(line: Column) -> Column:
     return F.coalesce(line.rlike(r"\A\s*\{") & alone, F.lit(False))
 
 
-def json_type(value: Column) -> Column:
-    """The type of a variant: bigint, double, boolean, string, struct or array; null for JSON null."""
-    spelled = F.schema_of_variant(value)
-    return (
-        F.when(spelled.isin("BIGINT", "DOUBLE", "BOOLEAN", "STRING"), F.lower(spelled))
-        .when(spelled.startswith("DECIMAL"), "double")
-        .when(spelled.startswith("OBJECT"), "struct")
-        .when(spelled.startswith("ARRAY"), "array")
-    )
-
-
 def json_integer(value: Column) -> Column:
     """A variant's value if it was written as an integer within 64 bits; null for `"19"`, `21.0` or `true`."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
+def is_not_integer(value: Column) -> Column:
+    """Whether a variant holds something other than such an integer or null."""
+    return ~F.schema_of_variant(value).isin("BIGINT", "VOID")
+
+
+def typed_keys(line: Column) -> Column:
+    """An object's top-level entries as an array of `key` and `type`, repeated keys included.
+
+    The type is bigint, double, boolean, string, struct or array, or null for a JSON null.
+    """
+    # Read as text, `"19"` and `19` would look alike, so every string first gets an apostrophe in front.
+    marked = F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', "\"'$1\"")
+
+    def describe(entry: Column) -> Column:
+        text = entry["value"]
+        kind = (
+            F.when(text.startswith("'"), "string")
+            .when(text.startswith("{"), "struct")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.rlike(r"\A-?\d+\z") & text.try_cast("bigint").isNotNull(), "bigint")
+            .when(text.isNotNull(), "double")
+        )
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), kind.alias("type"))
+
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", STRICT)), describe)
+
+
 def last_entries(entries: Column) -> Column:
-    """Of an object's key and value entries, drop those whose key comes again later."""
+    """Of an object's entries, drop those whose `key` comes again later."""
     keys = entries["key"]
     last = F.filter(
         entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])

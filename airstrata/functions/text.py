@@ -20,8 +20,3 @@ def tidy_label(text: Column | str) -> Column:
 def fold_code(text: Column | str) -> Column:
     """The form in which codes are equal that differ only in outer spaces and the case of ASCII letters."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
-
-
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from airstrata.functions.timestamps import day_type, utc_hour, utc_midnight
 from airstrata.sensors.readings import valid
 
-# How much a past reading counts towards an hour's forecast. Each step away from that hour, and a different kind
-# of day, multiplies its weight by these factors, so a device with few readings falls back on what it has.
-_PER_HOUR_AWAY = 0.1
+# How much a past reading counts towards an hour's forecast, by how many hours it lies from that hour and by its kind
+# of day. The small weights let a device with few readings fall back on what it has.
+_HOURS_AWAY = {-2: 0.01, -1: 0.1, 0: 1.0, 1: 0.1, 2: 0.01}
+_ANY_HOUR = 0.0005
 _OTHER_KIND_OF_DAY = 0.03
 
 
@@ -30,15 +31,16 @@ def forecast_co2(silver: DataFrame, day: date) -> DataFrame:
         .agg(F.count("*").alias("history"), F.sum(weight).alias("weight"), F.sum(weight * level).alias("total"))
     )
     profiles = hourly.groupBy("device").agg(
-        F.sum("history").alias("history"), F.collect_list(F.struct("hour", "weight", "total")).alias("hours")
+        *[F.sum(name).alias(name) for name in ("history", "weight", "total")],
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("weight", "total")))).alias("hours"),
     )
 
     def smoothed(name: str) -> Column:
-        def add(so_far: Column, past: Column) -> Column:
-            apart = F.abs(past["hour"] - F.col("hour"))
-            return so_far + past[name] * F.pow(_PER_HOUR_AWAY, F.least(apart, 24 - apart))
-
-        return F.aggregate("hours", F.lit(0.0), add)
+        near = [
+            share * F.coalesce(F.try_element_at("hours", (F.col("hour") + away + 24) % 24)[name], F.lit(0.0))
+            for away, share in _HOURS_AWAY.items()
+        ]
+        return sum(near, _ANY_HOUR * F.col(name))
 
     return profiles.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
         "device",

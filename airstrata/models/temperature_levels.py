@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.text import null_if_empty
 from airstrata.functions.timestamps import HOUR, period
 from airstrata.sensors.readings import valid, with_devices
 from airstrata.session import cached, materialize
@@ -25,23 +26,24 @@ def adjusted_temperatures(silver: DataFrame, devices: DataFrame, *, passes: int
         .groupBy("device", period("detailed_timestamp", HOUR).alias("hour"))
         .agg(F.count("*").alias("readings"), F.sum(F.col("temperature").cast("double")).alias("total"))
     )
-    slot = F.struct("area", "hour").alias("slot")
-    by_device = with_devices(hourly, devices).select("device", slot, "readings", "total").repartition("device")
+    # No area is empty at this point, so empty text can stand for the null area in joins.
+    by_device = with_devices(hourly, devices).fillna("", "area").repartition("device")
+    slot = ["area", "hour"]
     readings, total, device = F.col("readings"), F.col("total"), Window.partitionBy("device")
 
     with cached(by_device.sortWithinPartitions("device")) as cells:
-        few_slots = cells.select("slot").distinct().count() <= BROADCAST_SLOTS
+        few_slots = cells.select(slot).distinct().count() <= BROADCAST_SLOTS
         fitted = cells.withColumn("effect", F.lit(0.0))
         for _ in range(passes - 1):
             level = F.sum(total - readings * F.col("effect")).over(device) / F.sum(readings).over(device)
             effects = (
                 fitted.withColumn("level", level)
-                .groupBy("slot")
+                .groupBy(slot)
                 .agg((F.sum(total - readings * F.col("level")) / F.sum(readings)).alias("effect"))
             )
-            fitted = cells.join(F.broadcast(effects) if few_slots else materialize(effects), "slot")
+            fitted = cells.join(F.broadcast(effects) if few_slots else materialize(effects), slot)
         return materialize(
-            fitted.groupBy("device", F.col("slot.area").alias("area")).agg(
+            fitted.groupBy("device", null_if_empty("area").alias("area")).agg(
                 F.sum(readings).alias("readings"),
                 (F.sum(total) / F.sum(readings)).alias("avg_temperature"),
                 (F.sum(total - readings * F.col("effect")) / F.sum(readings)).alias("adjusted_temperature"),

@@ -25,7 +25,8 @@ def daily_profiles(silver: DataFrame) -> DataFrame:
 def cluster_profiles(silver: DataFrame, *, clusters: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """The daily profiles with a `cluster_id` from k-means. Of several `starts`, the tightest clustering wins."""
     profiles = materialize(daily_profiles(silver))
-    if profiles.isEmpty():
+    # Spark's k-means fails on fewer than two different points.
+    if profiles.select(*PROFILE).distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
     trainers = [KMeans(k=clusters, seed=seed + start, predictionCol="cluster_id") for start in range(starts)]

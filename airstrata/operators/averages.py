@@ -24,6 +24,15 @@ def totals(measures: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("readings"), *sums, *counts]
 
 
+def added_totals(measures: Sequence[str]) -> list[Column]:
+    """Aggregates over rows of `totals` that are such totals again."""
+    return [F.sum(name).alias(name) for name in total_columns(measures)]
+
+
+def total_columns(measures: Sequence[str]) -> list[str]:
+    return ["readings", *[f"{kind}_{name}" for kind in ("sum", "count") for name in measures]]
+
+
 def means_of_totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates over rows of `totals`: the number of `readings`, and the means over those readings."""
     means = [F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(f"avg_{name}") for name in measures]

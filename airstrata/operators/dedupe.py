@@ -5,8 +5,9 @@ Each operator thins a key's rows before the shuffle, so a key with very many cop
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,20 @@ def top_per_key(
     return numbered.where(F.col(place) <= limit)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the identical rows within each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` shuffles every row, so a row that is resent without end would swamp one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            yield from pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of `copies`."""
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

@@ -51,7 +51,7 @@ def run_job(
 def read_source(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """A listed day that does not exist gives no rows in a table, but is an error among delivered files."""
     if source.format in TABLE_FORMATS:
-        return Table(spark, source.path).read_days(source.day_column, days)
+        return Table(spark, source.path).read_where(source.day_column, days)
     return read_files(
         spark,
         source.format,

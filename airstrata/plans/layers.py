@@ -31,7 +31,7 @@ def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int =
     Copies compete only within this batch; a survivor always replaces the stored row. Returns the event days
     that were written, which are the days to give `build_gold`.
     """
-    cleaned = readings.to_silver(lake.bronze.read_days("received", arrival_days), max_delay_days)
+    cleaned = readings.to_silver(lake.bronze.read_where("received", arrival_days), max_delay_days)
     verified = enforce(cleaned, READING_KEY, readings.silver_rules(max_delay_days))
     written = upsert(lake.silver, verified, READING_KEY, fixed_partitions=["timestamp"])
     return sorted(date.fromisoformat(partition["timestamp"]) for partition in written)
@@ -39,7 +39,7 @@ def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int =
 
 def build_gold(lake: Lake, event_days: Days = None) -> None:
     """Enrich the silver readings of the listed event days, or all, with today's devices and upsert them."""
-    upsert_gold(lake, readings.to_gold(lake.silver.read_days("timestamp", event_days), lake.devices.read()))
+    upsert_gold(lake, readings.to_gold(lake.silver.read_where("timestamp", event_days), lake.devices.read()))
 
 
 def upsert_gold(lake: Lake, rows: DataFrame) -> None:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.plans.lake import Lake
-from airstrata.sensors import lines, readings, schemas
+from airstrata.sensors import readings, schemas
 from airstrata.session import scratch_path, side_by_side
 from airstrata.sinks.tables import create
 
@@ -92,7 +92,7 @@ def land_readings(lake: Lake, rows: DataFrame) -> None:
 
 
 def land_lines(lake: Lake, rows: DataFrame) -> None:
-    deliver(rows.select("line", "received"), lake.readings_inbox, "text", **lines.TEXT_OPTIONS)
+    deliver(rows.select("line", "received"), lake.readings_inbox, "text")
 
 
 def land_devices(lake: Lake, rows: DataFrame) -> None:

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.plans.bronze import arrival_days
+from airstrata.plans.bronze import arrival_days, load_lines
 from airstrata.plans.lake import Lake
 from airstrata.queries.sandbox import Exports, land_lines, new_lake
+from airstrata.sensors.schemas import MEASURES
 from airstrata.streaming import aggregates, layers
 from airstrata.streaming.batches import watch_folder
 
+_AVERAGES = ("readings", *[f"avg_{name}" for name in MEASURES])
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the landing files were ingested as they appeared, each line exactly once."""
@@ -25,6 +28,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for half in _halves(Exports(spark, data_dir).landing_lines):
         land_lines(lake, half)
         layers.ingest_lines(lake).awaitTermination()
+    if not lake.bronze.exists():
+        load_lines(lake, days=[])
     return lake.bronze.read()
 
 
@@ -56,7 +61,7 @@ def stream_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Exports(spark, data_dir)
     lake = new_lake(spark, devices=data.stored_devices)
     _replay(lake, _halves(data.stored_samples), aggregates.maintain_monthly_averages)
-    return lake.monthly_averages.read()
+    return lake.monthly_averages.read().select("month", "area", *_AVERAGES)
 
 
 def stream_hourly_area_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,7 @@ def stream_hourly_area_averages(spark: SparkSession, data_dir: str) -> DataFrame
     data = Exports(spark, data_dir)
     lake = new_lake(spark, devices=data.stored_devices)
     _replay(lake, _halves(data.landing_samples), aggregates.maintain_hourly_averages)
-    return lake.hourly_averages.read()
+    return lake.hourly_averages.read().select("hour_start", "area", *_AVERAGES)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

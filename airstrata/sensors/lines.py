@@ -8,20 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.json_lines import STRICT, is_one_object, json_integer, json_type, last_entries
+from airstrata.functions.columns import once
+from airstrata.functions.json_lines import STRICT, is_not_integer, is_one_object, json_integer, last_entries, typed_keys
 from airstrata.functions.timestamps import instant
 from airstrata.sensors.schemas import JSON_KEYS, MEASURES
 
-TEXT_SCHEMA = "value string, received date"
-TEXT_OPTIONS = {"lineSep": "\n"}
+TEXT_SCHEMA = "value string"
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # Measures are read as variants, so that a wrong type spoils one field and can be told from a missing one.
 _FIELDS = ", ".join(["device string", "timestamp string", *[f"{key} variant" for key in JSON_KEYS.values()]])
 
 
 def from_text_files(text: DataFrame) -> DataFrame:
-    """Name the columns of a scan of text files in arrival-day folders."""
-    return text.select("received", F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    """Name the columns of a scan of text files in `received=yyyy-MM-dd` folders.
+
+    The day comes from the path, because Spark refuses a partition column for text while there is no folder yet.
+    """
+    received = F.substring(F.substring_index("_metadata.file_path", "/received=", -1), 1, 10).cast("date")
+    return text.select(received, "_metadata.file_name", "value").toDF("received", "file_name", "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,13 +37,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     options = {**STRICT, "columnNameOfCorruptRecord": "unreadable"}
-    parsed = lines.where(line.rlike(r"(?U)\S")).withColumn(
-        "fields", F.when(is_one_object(line), F.from_json(line, f"{_FIELDS}, unreadable string", options))
-    )
+    declared = F.when(is_one_object(line), F.from_json(line, f"{_FIELDS}, unreadable string", options))
+    parsed = lines.where(line.rlike(r"(?U)\S")).withColumn("fields", once(declared))
     fields = F.col("fields")
     wrong_type = fields["unreadable"].isNotNull()
     for key in JSON_KEYS.values():
-        wrong_type |= json_type(fields[key]) != "bigint"
+        wrong_type |= is_not_integer(fields[key])
     reason = (
         F.when(fields.isNull(), "malformed")
         .when(wrong_type, "wrong_type")
@@ -71,12 +75,9 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Integers mixed with other numbers are `double`; any other mix, or nothing but nulls, is `string`.
     """
     line = F.col("line")
-    objects = lines.select(
-        "received",
-        F.when(is_one_object(line), F.map_entries(F.from_json(line, "map<string,variant>", STRICT))).alias("entries"),
-    )
+    objects = lines.select("received", once(F.when(is_one_object(line), typed_keys(line))).alias("entries"))
     values = objects.select("received", F.inline(last_entries(F.col("entries"))))
-    per_type = values.groupBy(F.col("key").alias("field"), json_type(F.col("value")).alias("type")).agg(
+    per_type = values.groupBy(F.col("key").alias("field"), "type").agg(
         F.count("*").alias("lines"), F.min("received").alias("first_received")
     )
     types = F.array_sort(F.collect_set("type"))

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.columns import once
 from airstrata.functions.text import null_if_empty
-from airstrata.functions.timestamps import event_day, instant
+from airstrata.functions.timestamps import day_and_instant
 from airstrata.operators.averages import grouped_average
 from airstrata.operators.dedupe import keep_first
 from airstrata.operators.enrich import enrich
@@ -29,9 +30,8 @@ from airstrata.sensors.schemas import (
 
 def to_bronze(landed: DataFrame) -> DataFrame:
     """Derive each reading's event day and instant from its timestamp text. Every row stays."""
-    text = F.col("timestamp")
-    typed = landed.withColumns({"timestamp": event_day(text), "detailed_timestamp": instant(text)})
-    return typed.select(*[F.col(name).alias(name) for name in BRONZE_COLUMNS])
+    parsed = landed.withColumn("time", once(day_and_instant(F.col("timestamp"))))
+    return parsed.select("co2_level", "device", "humidity", "temperature", "time.*", "received").toDF(*BRONZE_COLUMNS)
 
 
 def to_silver(bronze: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.sources.folders import Folder
+
 # Results never depend on these settings; they only make jobs cheaper or logs easier to read.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when that costs a further shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -73,10 +77,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives executors, cuts the lineage, and has a known size: Spark broadcasts it in a join if
     it is small, and otherwise can split the other side's hot keys against it.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    return _stored_at(scratch_path(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize` for the length of a block, so that a job which runs for months leaves nothing behind."""
+    parent, _, name = scratch_path(rows.sparkSession, "step").rpartition("/")
+    try:
+        yield _stored_at(f"{parent}/{name}", rows)
+    finally:
+        Folder(rows.sparkSession, parent).discard(name)
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

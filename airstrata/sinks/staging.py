@@ -20,15 +20,14 @@ from collections.abc import Iterable, Mapping
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airstrata.functions.text import column
+from airstrata.functions.columns import quoted
 from airstrata.sources.folders import Folder
-from airstrata.sources.tables import LAYOUT_FILE, PENDING_FILE, Layout, Table
+from airstrata.sources.tables import LAYOUT_FILE, PENDING_FILE, Layout, Table, partition_value
 
 Partition = dict[str, str | None]
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 def publish(
     table: Table,
@@ -70,8 +69,8 @@ def arrange(rows: DataFrame, partitions: tuple[str, ...], sort_by: tuple[str, ..
     Rows that are read in the table's own partitioning can do without the shuffle.
     """
     if rebalance and partitions:
-        rows = rows.hint("rebalance", *map(column, partitions))
-    return rows.sortWithinPartitions(*map(column, partitions + sort_by)) if sort_by else rows
+        rows = rows.hint("rebalance", *[F.col(quoted(name)) for name in partitions])
+    return rows.sortWithinPartitions(*map(quoted, partitions + sort_by)) if sort_by else rows
 
 
 def finish_interrupted_write(table: Table) -> None:
@@ -115,7 +114,6 @@ def _partitions_in(folder: Folder, name: str, depth: int) -> list[Partition]:
         return [{}]
     found = []
     for entry in folder.data_names(name):
-        key, _, value = entry.partition("=")
-        own = {unquote(key): None if value == _NULL_FOLDER else unquote(value)}
+        own = {unquote(entry.partition("=")[0]): partition_value(entry)}
         found += [own | inner for inner in _partitions_in(folder, f"{name}/{entry}", depth - 1)]
     return found

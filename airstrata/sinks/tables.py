@@ -9,8 +9,9 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from airstrata.functions.text import column
+from airstrata.functions.columns import quoted
 from airstrata.sinks.staging import Partition, arrange, finish_interrupted_write, needs_writing, publish
 from airstrata.sources.files import as_day
 from airstrata.sources.tables import LAYOUT_FILE, Layout, Table
@@ -83,13 +84,17 @@ def replace_days(table: Table, rows: DataFrame, days: Iterable[date | str], *, r
     publish(table, rows, layout, replacing=old, rebalance=rebalance)
 
 
-def assign_by_name(rows: DataFrame, layout: Layout) -> list[Column]:
+def assign_by_name(rows: DataFrame, layout: Layout) -> list[Column | str]:
     """The columns of `rows` in the table's order and types. Extra ones are ignored; a missing one is an error."""
-    present = {name.lower() for name in rows.columns}
+    types = {field.name: field.dataType for field in rows.schema}
+    present = {name.lower() for name in types}
     missing = [name for name in layout.schema.names if name.lower() not in present]
     if missing:
         raise ValueError(f"the rows lack these columns of the table: {', '.join(missing)}")
-    return [column(field.name).cast(field.dataType).alias(field.name) for field in layout.schema]
+    return [
+        name if types.get(field.name) == field.dataType else F.col(name).cast(field.dataType).alias(field.name)
+        for name, field in zip(layout.columns, layout.schema)
+    ]
 
 
 def _new_layout(table: Table, rows: DataFrame) -> Layout:

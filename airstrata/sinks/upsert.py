@@ -6,20 +6,19 @@ day's readings added to a month partition leave the rest of that month alone.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import TimestampType
 
-from airstrata.functions.text import column, null_if_empty
+from airstrata.functions.columns import quoted
+from airstrata.functions.text import null_if_empty
 from airstrata.session import cached
 from airstrata.sinks.staging import Partition, needs_writing, publish
 from airstrata.sinks.tables import assign_by_name, create
-from airstrata.sources.tables import Table
+from airstrata.sources.tables import Layout, Table
 
 Key = Sequence[str] | Mapping[str, str]
 
@@ -59,125 +58,119 @@ def upsert(
     match = _Match.of(key, null_safe)
     if not needs_writing(table, write_id):
         return []
-    wanted = ~F.coalesce(column(delete_flag), F.lit(False)) if delete_flag else F.lit(True)
     if not table.exists():
-        first_rows = source.where(wanted).drop(*([delete_flag] if delete_flag else []))
-        return create(table, first_rows, options=options, write_id=write_id)
+        return create(table, _without_deletions(source, delete_flag), options=options, write_id=write_id)
 
     layout = table.layout()
-    stored, names = table.read(), {name.lower() for name in layout.schema.names}
-    extra_keys = [column(name) for name in dict.fromkeys(match.source) if name.lower() not in names]
-    fixed = [name for name in layout.partitions if name in fixed_partitions or (name, name) in match.pairs]
-    with cached(source.select(*assign_by_name(source, layout), *extra_keys, wanted.alias("_wanted"))) as changes:
-        hits = _matches_per_file(stored.where(_within_reach(stored, changes, match, fixed)), changes, match)
-        if any(hit.source_rows > 1 for hit in hits):
-            raise AmbiguousUpsertError(table, find_conflicts(stored, source, key, null_safe=null_safe))
-        files = [hit.file for hit in hits]
-        touched = stored.where(F.col(_FILE).isin(files))
-        incoming = changes
-        if any(hit.stored_rows > 1 for hit in hits):
-            incoming = _once_per_stored_row(changes, touched, match)
-        rows = incoming.where("_wanted").select(*map(column, layout.schema.names))
+    own = {name.lower() for name in layout.schema.names}
+    extras = [quoted(name) for name in dict.fromkeys([*match.source, delete_flag]) if name and name.lower() not in own]
+    with cached(source.select(*assign_by_name(source, layout), *extras)) as changes:
+        batch = _survey(table, layout, changes, match, fixed_partitions)
+        if batch is None:
+            return []
+        candidates, keys = batch.partitions.where(batch.time_range), changes.select(match.keys(match.source))
+        if batch.repeats_keys:
+            if not _conflicts(candidates, changes, match).isEmpty():
+                raise AmbiguousUpsertError(table, _conflicts(candidates, source, match))
+            keys = keys.distinct()
+
+        files, stored_repeats = _matched_files(candidates, keys, match)
+        touched = batch.partitions.where(F.col(_FILE).isin(files))
+        incoming = _once_per_stored_row(changes, touched, match) if stored_repeats else changes
+        rows = _without_deletions(incoming, delete_flag).select(layout.columns)
         if files:
-            rows = rows.unionByName(_unmatched(touched, changes, match))
+            rows = rows.unionByName(touched.join(keys, match.on(match.target), "left_anti"))
+        if not layout.partitions:
+            rows = rows.hint("rebalance")
         replacing = map(table.folder.name_of, files)
         return publish(table, rows, layout, replacing=replacing, options=options, write_id=write_id)
 
 
 def find_conflicts(stored: DataFrame, source: DataFrame, key: Key, *, null_safe: bool = False) -> DataFrame:
     """The keys on which several source rows match a stored row, with their number as `source_rows`."""
-    match = _Match.of(key, null_safe)
-    repeated = match.source_counts(source).where(F.col("source_rows") > 1)
-    conflicts = repeated.join(stored, match.on(match.target), "left_semi")
-    return conflicts.toDF(*match.target, "source_rows")
+    return _conflicts(stored, source, _Match.of(key, null_safe))
 
 
 @dataclass(frozen=True)
 class _Match:
-    """Pairs of a target and a source column. Key-only frames call them `_key_0`, `_key_1` and so on."""
+    """Target and source columns that must be equal. Frames of bare keys call them `_key_0`, `_key_1` and so on."""
 
-    pairs: tuple[tuple[str, str], ...]
+    target: tuple[str, ...]
+    source: tuple[str, ...]
     null_safe: bool
 
     @classmethod
     def of(cls, key: Key, null_safe: bool) -> _Match:
         if isinstance(key, str) or not key:
             raise ValueError("an upsert needs a list or map of at least one key column")
-        return cls(tuple(key.items() if isinstance(key, Mapping) else zip(key, key)), null_safe)
-
-    @property
-    def target(self) -> list[str]:
-        return [target for target, _ in self.pairs]
-
-    @property
-    def source(self) -> list[str]:
-        return [source for _, source in self.pairs]
+        return cls(tuple(key), tuple(key.values() if isinstance(key, Mapping) else key), null_safe)
 
     @staticmethod
     def keys(names: Sequence[str]) -> list[Column]:
-        return [column(name).alias(f"_key_{at}") for at, name in enumerate(names)]
+        return [F.expr(f"{quoted(name)} AS _key_{at}") for at, name in enumerate(names)]
 
     def on(self, names: Sequence[str]) -> Column:
-        """The join condition between these columns and a key-only frame."""
-        sides = [(column(name), F.col(f"_key_{at}")) for at, name in enumerate(names)]
-        return _all([own.eqNullSafe(other) if self.null_safe else own == other for own, other in sides])
-
-    def source_counts(self, source: DataFrame) -> DataFrame:
-        return source.groupBy(self.keys(self.source)).agg(F.count("*").alias("source_rows"))
-
-
-def _within_reach(stored: DataFrame, changes: DataFrame, match: _Match, fixed: Sequence[str]) -> Column:
-    """A filter that every matching stored row passes, so that the search skips partitions and row groups."""
-    stored_types, source_types = ({f.name: f.dataType for f in rows.schema} for rows in (stored, changes))
-    times = [pair for pair in match.pairs if stored_types.get(pair[0]) == source_types.get(pair[1]) == TimestampType()]
-    if not fixed and not times:
-        return F.lit(True)
-    # An empty text is stored in the null partition.
-    values = [null_if_empty(column(name)) if stored_types[name] == StringType() else column(name) for name in fixed]
-    ranges = [F.unix_micros(column(source)) for _, source in times]
-    found = changes.agg(
-        F.array(*[F.collect_set(value.cast("string")) for value in values]).alias("values"),
-        F.array(*[F.count_if(value.isNull()) > 0 for value in values]).alias("nulls"),
-        F.array(*[F.array(F.min(time), F.max(time)) for time in ranges]).alias("ranges"),
-    ).first()
-    tests = [
-        column(name).cast("string").isin(texts) | (column(name).isNull() & F.lit(has_null))
-        for name, texts, has_null in zip(fixed, found["values"], found["nulls"])
-    ]
-    for (target, _), bounds in zip(times, found["ranges"]):
-        in_range = column(target).between(*[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds])
-        tests.append(in_range | column(target).isNull() if match.null_safe else in_range)
-    return _all(tests)
-
-
-def _matches_per_file(stored: DataFrame, changes: DataFrame, match: _Match) -> list[Row]:
-    """One row per file with a match, telling whether a matched key repeats in the source or the table."""
-    target = list(map(column, match.target))
-    matched = stored.select(*target, F.col(_FILE).alias("_file")).join(
-        match.source_counts(changes), match.on(match.target)
-    )
-    return (
-        matched.withColumn("stored_rows", F.count("*").over(Window.partitionBy(*target)))
-        .groupBy(F.col("_file").alias("file"))
-        .agg(F.max("source_rows").alias("source_rows"), F.max("stored_rows").alias("stored_rows"))
-        .collect()
-    )
-
-
-def _unmatched(touched: DataFrame, changes: DataFrame, match: _Match) -> DataFrame:
-    """The rows to carry over. Those without a key pass by the join, where they would all meet in one task."""
-    source_keys = changes.select(match.keys(match.source)).distinct()
-    keyed = F.lit(match.null_safe) | _all([column(name).isNotNull() for name in match.target])
-    kept = touched.where(keyed).join(source_keys, match.on(match.target), "left_anti")
-    return kept.unionByName(touched.where(~keyed))
+        """The join condition between these columns and a frame of bare keys."""
+        equals = "<=>" if self.null_safe else "="
+        return F.expr(" AND ".join(f"{quoted(name)} {equals} _key_{at}" for at, name in enumerate(names)))
+
+
+@dataclass(frozen=True)
+class _Survey:
+    """What one look at a batch tells: the stored partitions and times that it can match, and whether keys repeat."""
+
+    partitions: DataFrame
+    time_range: Column
+    repeats_keys: bool
+
+
+def _survey(
+    table: Table, layout: Layout, changes: DataFrame, match: _Match, fixed_partitions: Sequence[str]
+) -> _Survey | None:
+    """Nothing for an empty batch. Only one row per value of the fixed partition column is collected."""
+    pairs = list(zip(match.target, match.source))
+    fixed = next((name for name in layout.partitions if name in fixed_partitions or (name, name) in pairs), None)
+    timestamps = {field.name for field in changes.schema if field.dataType == TimestampType()}
+    time = next((at for at, pair in enumerate(pairs) if timestamps.issuperset(pair)), None)
+
+    partition = null_if_empty(F.col(quoted(fixed)).cast("string")) if fixed else F.lit("")
+    at = F.lit(0) if time is None else F.unix_micros(f"_key_{time}")
+    per_key = changes.groupBy(*match.keys(match.source), partition.alias("part")).count()
+    found = per_key.groupBy("part").agg(F.max("count"), F.min(at), F.max(at)).collect()
+    if not found:
+        return None
+
+    time_range = F.lit(True)
+    if time is not None:
+        column, ends = F.col(quoted(match.target[time])), [end for row in found for end in row[2:] if end is not None]
+        time_range = column.between(*[F.timestamp_micros(F.lit(end(ends, default=0))) for end in (min, max)])
+        if match.null_safe:
+            time_range |= column.isNull()
+    partitions = table.read_where(fixed, [row.part for row in found]) if fixed else table.read()
+    return _Survey(partitions, time_range, any(row[1] > 1 for row in found))
+
+
+def _conflicts(stored: DataFrame, source: DataFrame, match: _Match) -> DataFrame:
+    repeated = source.groupBy(match.keys(match.source)).count().where("count > 1")
+    return repeated.join(stored, match.on(match.target), "left_semi").toDF(*match.target, "source_rows")
+
+
+def _matched_files(stored: DataFrame, keys: DataFrame, match: _Match) -> tuple[list[str], bool]:
+    """The files that hold a matched row, and whether the table holds a matched key more than once."""
+    target = [quoted(name) for name in match.target]
+    located = stored.select(*target, F.col(_FILE).alias("_file"))
+    matched = located.join(keys, match.on(match.target), "left_semi")
+    groups = matched.groupingSets([["_file"], target], "_file", *target).count()
+    found = {row[0] for row in groups.where("_file IS NOT NULL OR count > 1").select("_file").distinct().collect()}
+    return sorted(found - {None}), None in found
 
 
 def _once_per_stored_row(changes: DataFrame, touched: DataFrame, match: _Match) -> DataFrame:
     """Where the table repeats a key, each of its rows takes the source's values."""
     stored_keys, on = touched.select(match.keys(match.target)), match.on(match.source)
-    updates = changes.join(stored_keys, on).select(*map(column, changes.columns))
+    updates = changes.join(stored_keys, on).drop(*stored_keys.columns)
     return updates.unionByName(changes.join(stored_keys.distinct(), on, "left_anti"))
 
 
-def _all(tests: Sequence[Column]) -> Column:
-    return reduce(operator.and_, tests)
+def _without_deletions(rows: DataFrame, delete_flag: str | None) -> DataFrame:
+    return rows.where(f"{quoted(delete_flag)} IS NOT TRUE").drop(delete_flag) if delete_flag else rows

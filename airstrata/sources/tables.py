@@ -7,11 +7,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from airstrata.functions.text import column
+from airstrata.functions.columns import quoted
 from airstrata.sources.folders import Folder
 
 LAYOUT_FILE = "_layout.json"
@@ -33,6 +35,10 @@ class Layout:
     schema: StructType
     partitions: tuple[str, ...]
 
+    @property
+    def columns(self) -> list[str]:
+        return [quoted(name) for name in self.schema.names]
+
     def to_json(self) -> str:
         return json.dumps({"schema": self.schema.jsonValue(), "partitions": self.partitions})
 
@@ -74,14 +80,40 @@ class Table:
             return Layout.from_json(self.folder.read_text(LAYOUT_FILE))
         rows = self.spark.read.parquet(self.path)
         subfolders = self.folder.name_of(rows.inputFiles()[0]).split("/")[:-1]
-        return Layout(rows.schema, tuple(name.partition("=")[0] for name in subfolders))
+        return Layout(rows.schema, tuple(name.partition("=")[0] for name in subfolders if "=" in name))
 
     def read(self) -> DataFrame:
         """The current rows. Like any Spark scan of files, it must be read anew after a write."""
-        schema = self.layout().schema
-        return self.spark.read.schema(schema).parquet(self.path).select(*map(column, schema.names))
-
-    def read_days(self, day_column: str, days: Iterable[date | str] | None) -> DataFrame:
-        """The rows of the listed days, or all for `None`. A day that the table lacks gives no rows."""
-        rows = self.read()
-        return rows if days is None else rows.where(column(day_column).isin(list(days)))
+        return self._scan(self.layout(), [self.path])
+
+    def read_where(self, name: str, values: Iterable[date | int | str | None] | None) -> DataFrame:
+        """The rows in which a column has one of the values, or all rows for `None`. A value may well be absent.
+
+        If the table is partitioned by this column first, the other partitions are not even listed.
+        """
+        if values is None:
+            return self.read()
+        layout, texts = self.layout(), {None if value is None else str(value) for value in values}
+        paths = [self.path]
+        if layout.partitions[:1] == (name,):
+            is_number = isinstance(layout.schema[name].dataType, IntegralType)
+            paths = []
+            for folder in self.folder.data_names():
+                text = partition_value(folder)
+                if (str(int(text)) if is_number and text else text) in texts:
+                    paths.append(f"{self.folder.path}/{folder}")
+        column = F.col(quoted(name))
+        listed = column.isin(sorted(texts - {None}))
+        return self._scan(layout, paths).where(listed | column.isNull() if None in texts else listed)
+
+    def _scan(self, layout: Layout, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(layout.schema)
+        if layout.partitions:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).select(layout.columns)
+
+
+def partition_value(folder: str) -> str | None:
+    """The value in the name of a `column=value` folder, as text. Null and empty text share one folder."""
+    text = folder.partition("=")[2]
+    return None if text == "__HIVE_DEFAULT_PARTITION__" else unquote(text)

@@ -8,53 +8,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.functions.timestamps import micros
-from airstrata.operators.averages import grouped_average
+from airstrata.functions.timestamps import HOUR, micros, period
+from airstrata.operators.averages import added_totals, means_of_totals, totals
+from airstrata.operators.dedupe import thin_copies
 from airstrata.operators.timelines import merge_spans, spans
 from airstrata.plans.lake import Lake
 from airstrata.sensors import readings
 from airstrata.sensors.schemas import MAX_DELAY_DAYS, MAX_SILENCE, MEASURES, READING_KEY
-from airstrata.session import cached
+from airstrata.session import cached, temporary_copy
 from airstrata.sinks.staging import needs_writing
-from airstrata.sinks.tables import create, overwrite
+from airstrata.sinks.tables import create
 from airstrata.sinks.upsert import upsert
+from airstrata.sources.tables import Table
 from airstrata.streaming.batches import start
 
 
 def maintain_monthly_averages(lake: Lake, silver: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Publish the `readings` and means per month and area after each batch of clean readings.
+    """Publish the `readings` and means per month and area after each batch of clean readings, however old they are."""
 
-    The state is one row per month of the year and area, so no reading has to be turned away for its age.
-    """
-    averages = grouped_average(readings.to_gold(silver, lake.devices.read()), ["month", "area"], MEASURES)
-
-    def write(report: DataFrame, _: str) -> None:
-        overwrite(lake.monthly_averages, report.repartition(1))
+    def write(batch: DataFrame, write_id: str) -> None:
+        add_to_averages(lake, lake.monthly_averages, batch.withColumn("month", F.month("timestamp")), "month", write_id)
 
-    return start(averages, write, lake.checkpoint("monthly_averages"), output_mode="complete", every=every)
+    return start(silver, write, lake.checkpoint("monthly_averages"), every=every)
 
 
 def maintain_hourly_averages(lake: Lake, landed: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep the `readings` and means per area and UTC hour, counting exact resends once.
 
     Deliveries must come in order of arrival day. A timely reading is then never more than its allowed delay plus
-    one day behind the newest, so the watermark bounds the state without dropping any row. Changed hours are
-    upserted after each batch, so the newest hours are in the table before the watermark closes them.
+    one day behind the newest, so the watermark bounds the memory of seen readings without dropping any row. The
+    newest hours are in the table at once; nothing waits for the watermark.
     """
-    distinct = (
-        _timely(landed)
-        .select(*READING_KEY, *MEASURES)
+    first_seen = (
+        thin_copies(_timely(landed).select(*READING_KEY, *MEASURES))
         .withWatermark("detailed_timestamp", f"{MAX_DELAY_DAYS + 1} days 1 hour")
         .dropDuplicates()
     )
-    placed = readings.with_devices(distinct, lake.devices.read())
-    hourly = grouped_average(placed, [F.window("detailed_timestamp", "1 hour"), "area"], MEASURES)
 
-    def write(changed: DataFrame, _: str) -> None:
-        with cached(changed.select(F.col("window.start").alias("hour_start"), *changed.columns[1:])) as rows:
-            upsert(lake.hourly_averages, rows, ["hour_start", "area"], null_safe=True)
+    def write(batch: DataFrame, write_id: str) -> None:
+        hourly = batch.withColumn("hour_start", F.timestamp_seconds(period("detailed_timestamp", HOUR) * 3600))
+        add_to_averages(lake, lake.hourly_averages, hourly, "hour_start", write_id)
+
+    return start(first_seen, write, lake.checkpoint("hourly_averages"), every=every)
+
 
-    return start(hourly, write, lake.checkpoint("hourly_averages"), output_mode="update", every=every)
+def add_to_averages(lake: Lake, table: Table, rows: DataFrame, time: str, write_id: str) -> None:
+    """Add a batch of readings to a table of totals and means per `time` and area, once per `write_id`.
+
+    The batch is added up per device before it meets the device table. A streaming aggregation would have to
+    join first, and could not split a device that floods the stream.
+    """
+    key = [time, "area"]
+    per_device = rows.groupBy(time, "device").agg(*totals(MEASURES))
+    per_area = readings.with_devices(per_device, lake.devices.read()).groupBy(key).agg(*added_totals(MEASURES))
+    # A stateful stream needs its batch read exactly once, even where the write is then skipped.
+    with temporary_copy(per_area) as new:
+        if not needs_writing(table, write_id) or (table.exists() and new.isEmpty()):
+            return
+        parts = new
+        if table.exists():
+            stored = table.read().select(new.columns).join(new.select(time), time, "left_semi")
+            parts = new.unionByName(stored)
+        readings_count, *means = means_of_totals(MEASURES)
+        updated = parts.groupBy(key).agg(readings_count, *means, *added_totals(MEASURES)[1:])
+        upsert(table, updated, key, null_safe=True, write_id=write_id)
 
 
 def maintain_sessions(

@@ -24,9 +24,7 @@ def watch_folder(
     return spark.readStream.format(file_format).schema(schema).options(**(options or {})).load(path)
 
 
-def start(
-    stream: DataFrame, write: WriteBatch, checkpoint: str, *, output_mode: str = "append", every: str | None = None
-) -> StreamingQuery:
+def start(stream: DataFrame, write: WriteBatch, checkpoint: str, *, every: str | None = None) -> StreamingQuery:
     """Call `write(batch, write_id)` for each micro-batch, resuming from `checkpoint`.
 
     By default the query takes what has arrived and stops; with `every`, such as "5 minutes", it keeps running.
@@ -41,5 +39,5 @@ def start(
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
             write(batch, f"{query_id}-{batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -15,7 +15,7 @@ from airstrata.plans.bronze import apply_device_updates, parse_for_loading
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import upsert_gold
 from airstrata.sensors import lines, readings
-from airstrata.sensors.schemas import COPY_ORDER, READING_KEY
+from airstrata.sensors.schemas import COPY_ORDER, LANDED_JSON, READING_KEY
 from airstrata.session import cached
 from airstrata.sinks.staging import finish_interrupted_write
 from airstrata.sinks.tables import append
@@ -23,6 +23,11 @@ from airstrata.sinks.upsert import upsert
 from airstrata.streaming.batches import start, watch_folder
 
 
+def watch_landed_readings(lake: Lake) -> DataFrame:
+    """The lake's landing zone as a stream of readings under the declared schema."""
+    return watch_folder(lake.spark, "json", lake.readings_inbox, LANDED_JSON)
+
+
 def ingest_lines(lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Append each landing file's JSON objects to bronze as it appears, and set its offending lines aside."""
 
@@ -58,7 +63,7 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, write_id: str | None = None
         contenders = best.withColumn("is_new", F.lit(True))
         for table in (lake.silver, lake.late_copies):
             if table.exists():
-                rivals = table.read_days("timestamp", days).join(best, key, "left_semi")
+                rivals = table.read_where("timestamp", days).join(best, key, "left_semi")
                 contenders = contenders.unionByName(rivals.withColumn("is_new", F.lit(False)))
         winners = keep_first(contenders, key, [*COPY_ORDER, "is_new"]).where("is_new").drop("is_new")
         # Silver goes first: if the late table were ahead of it, a repeated batch would find nothing new to do.

@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--root", help="the lake's folder; fills {ROOT} in a spec")
     parser.add_argument("--env", help="the environment; overrides the spec's")
     parser.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DAY", help="only these days")
-    parser.add_argument("--run-date", type=date.fromisoformat, metavar="DAY", help="the report's date; today if left out")
+    parser.add_argument("--run-date", type=date.fromisoformat, metavar="DAY", help="of the report; by default today")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=PATH", help="fills {NAME} in a spec")
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")

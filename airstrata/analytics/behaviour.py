@@ -11,12 +11,12 @@ from airstrata.functions.timestamps import DAY
 from airstrata.operators.clipping import clipped_statistics
 from airstrata.operators.timelines import find_gaps, find_runs, trailing_averages
 from airstrata.sensors.readings import valid, with_sound_clock
-from airstrata.sensors.schemas import MAX_SILENCE, MEASURES
+from airstrata.sensors.schemas import MAX_SILENCE, MEASURES, READING_KEY
 
 
 def outages(silver: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """The periods between two readings of a device that last longer than `max_silence`."""
-    gaps = find_gaps(with_sound_clock(silver), "device", "detailed_timestamp", max_silence)
+    gaps = find_gaps(with_sound_clock(silver), *READING_KEY, max_silence)
     length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     return gaps.withColumn("gap_ms", F.call_function("div", length, F.lit(1000)))
 
@@ -26,21 +26,19 @@ def co2_episodes(
 ) -> DataFrame:
     """Runs of readings with CO2 above a level. A lower reading or an outage ends one; a faulty reading does not."""
     usable = silver.where(valid("co2_level").isNotNull()).withColumn("high", F.col("co2_level") > above)
-    runs = find_runs(
-        usable, "device", "detailed_timestamp", ["high"], min_length=min_readings, max_gap=max_silence, peaks=["co2_level"]
-    )
+    runs = find_runs(usable, *READING_KEY, ["high"], min_length=min_readings, max_gap=max_silence, peaks=["co2_level"])
     return runs.where("high").select("device", "started", "ended", F.col("length").alias("readings"), "peak_co2_level")
 
 
 def stuck_runs(silver: DataFrame, *, min_readings: int = 6) -> DataFrame:
     """Runs of readings with the same three values, however far apart. Incomplete readings are skipped."""
-    runs = find_runs(silver.dropna(subset=MEASURES), "device", "detailed_timestamp", MEASURES, min_length=min_readings)
+    runs = find_runs(silver.dropna(subset=MEASURES), *READING_KEY, MEASURES, min_length=min_readings)
     return runs.select("device", "started", "ended", F.col("length").alias("readings"), *MEASURES)
 
 
 def trailing_means(silver: DataFrame, span: timedelta = DAY) -> DataFrame:
     """Every reading with its device's means over the span that ends with it."""
-    return trailing_averages(silver, "device", "detailed_timestamp", MEASURES, span)
+    return trailing_averages(silver, *READING_KEY, MEASURES, span)
 
 
 def co2_baselines(silver: DataFrame, *, sigmas: int = 3) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.text import fold_code
 from airstrata.functions.timestamps import event_day, instant
-from airstrata.operators.enrich import enrich
 from airstrata.sensors.readings import valid, with_devices
 from airstrata.sensors.schemas import FAULT_CODES, MEASURES
 
@@ -68,5 +67,4 @@ def unregistered_devices(landed: DataFrame, devices: DataFrame) -> DataFrame:
     )
     unknown = senders.join(devices, F.col("device") == F.col("code"), "left_anti")
     spellings = devices.groupBy(fold_code("code").alias("folded")).agg(F.min("code").alias("likely_code"))
-    guessed = enrich(unknown.withColumn("folded", fold_code("device")), spellings, {"folded": "folded"}, ["likely_code"])
-    return guessed.drop("folded")
+    return unknown.join(spellings, fold_code("device") == F.col("folded"), "left").drop("folded")

@@ -15,7 +15,7 @@ from airstrata.functions.text import null_if_empty
 from airstrata.operators.averages import means_of_totals, totals
 from airstrata.operators.dedupe import keep_first, top_per_key
 from airstrata.operators.enrich import enrich, enrich_as_of
-from airstrata.sensors.devices import accepted_rows
+from airstrata.sensors.devices import versions
 from airstrata.sensors.readings import valid, with_devices, with_sound_clock
 from airstrata.sensors.schemas import DEVICE_ATTRIBUTES, MEASURES
 
@@ -31,10 +31,9 @@ def monthly_averages_as_of(silver: DataFrame, devices: DataFrame, updates: DataF
 
     That is the area of its latest accepted update up to that day, or else the one in `devices`.
     """
-    changes = accepted_rows(updates).select("code", "area", F.col("received").alias("timestamp"))
-    history = changes.unionByName(devices.select("code", "area"), allowMissingColumns=True)
+    history = versions(devices, updates).withColumnsRenamed({"code": "device", "received": "timestamp"})
     per_day = silver.groupBy("device", "timestamp").agg(*totals(MEASURES))
-    placed = enrich_as_of(per_day, history.withColumnRenamed("code", "device"), "device", "timestamp", ["area"])
+    placed = enrich_as_of(per_day, history, "device", "timestamp", ["area"])
     groups = placed.groupBy(F.month("timestamp").alias("month"), null_if_empty("area").alias("area"))
     return groups.agg(*means_of_totals(MEASURES))
 
@@ -69,7 +68,8 @@ def highest_co2(silver: DataFrame, devices: DataFrame, *, places: int = 10, min_
         .agg(F.count(valid("co2_level")).alias("readings"), F.avg(valid("co2_level")).alias("avg_co2_level"))
         .where(F.col("readings") >= min_readings)
     )
-    ranked = top_per_key(with_devices(per_device, devices), ["month", "area"], [F.desc("avg_co2_level"), "device"], places)
+    worst_first = [F.desc("avg_co2_level"), "device"]
+    ranked = top_per_key(with_devices(per_device, devices), ["month", "area"], worst_first, places)
     return ranked.select("month", "area", "place", "device", "readings", "avg_co2_level")
 
 

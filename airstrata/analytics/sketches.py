@@ -24,12 +24,9 @@ _MERGING_TASKS = 256
 
 def daily_device_sketches(silver: DataFrame, devices: DataFrame) -> DataFrame:
     """Per event day and area, the number of `readings` and a `sketch` of the devices that sent them."""
+    per_device = with_devices(silver.groupBy("device", "timestamp").count(), devices)
     sketch = F.hll_sketch_agg(F.xxhash64("device"), _BUCKET_BITS)
-    return (
-        with_devices(silver.select("device", "timestamp"), devices)
-        .groupBy("timestamp", "area")
-        .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
-    )
+    return per_device.groupBy("timestamp", "area").agg(F.sum("count").alias("readings"), sketch.alias("sketch"))
 
 
 def active_devices(sketches: DataFrame, *, days: int = 7) -> DataFrame:
@@ -50,8 +47,8 @@ def active_devices(sketches: DataFrame, *, days: int = 7) -> DataFrame:
 def distinct_readings(bronze: DataFrame) -> DataFrame:
     """Per arrival day, the rows that have a key and an estimate of their distinct keys."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*READING_KEY), _BUCKET_BITS))
-    landed = F.count("*")
-    return with_key(bronze).groupBy("received").agg(landed.alias("landed"), F.least(estimate, landed).alias("distinct_readings"))
+    landed, days = F.count("*"), with_key(bronze).groupBy("received")
+    return days.agg(landed.alias("landed"), F.least(estimate, landed).alias("distinct_readings"))
 
 
 def measure_percentiles(silver: DataFrame, devices: DataFrame) -> DataFrame:
@@ -82,18 +79,17 @@ def heavy_devices(landed: DataFrame, *, share: float = 0.0015) -> DataFrame:
     """
     if share < 10 / _TRACKED_DEVICES:
         raise ValueError(f"a share below {10 / _TRACKED_DEVICES} would drown in the sketch's error")
-    tracked = F.lit(_TRACKED_DEVICES)
     parts = (
         landed.where(F.col("device").isNotNull())
         .withColumn("part", F.spark_partition_id() % _MERGING_TASKS)
         .groupBy("part")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("device"), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(device, {_TRACKED_DEVICES})").alias("sketch"), F.count("*").alias("rows"))
     )
     # A constant group, unlike none, gives no row for no input.
     merged = parts.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total_rows")
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_DEVICES})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
-    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    heaviest = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     return (
         merged.select(F.inline(heaviest), "total_rows")
         .where(F.col("count") >= share * F.col("total_rows"))

@@ -1,7 +1,9 @@
-"""Small helpers for naming and placing columns."""
+"""Small helpers for any kind of column."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def clamp(value: Column, low: float, high: float = math.inf) -> Column:
+    """The nearest value within the bounds. Unlike with `least` and `greatest`, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def once(costly: Column) -> Column:
     """The same value, computed once per row however often it is used.
 

@@ -59,7 +59,7 @@ def utc_hour(time: Column | str) -> Column:
 
 
 def day_type(day: Column | str) -> Column:
-    """0 for Monday to Friday, 1 for Saturday and 2 for Sunday: the kinds of day on which places are used differently."""
+    """0 for Monday to Friday, 1 for Saturday and 2 for Sunday, since places are used differently on each."""
     return F.greatest(F.weekday(day) - 4, F.lit(0))
 
 

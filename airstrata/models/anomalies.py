@@ -1,12 +1,18 @@
-"""How unusual each reading is for its device, at its time of the week, across all three measures."""
+"""How unusual each reading is for its device, at its time of the week, across all three measures.
+
+CO2 varies in proportion to its level, so it is modelled on a log scale. Below, a measure's `signal` is its value on
+the model's scale.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.columns import clamp
 from airstrata.functions.timestamps import day_type, utc_hour
 from airstrata.operators.enrich import enrich
 from airstrata.sensors.readings import valid, with_devices
@@ -17,11 +23,12 @@ from airstrata.session import materialize
 _AREA_WEIGHT = 2.0
 
 # A device's spread starts from what sensors typically show, with the weight of `_TYPICAL_WEIGHT` readings.
-TYPICAL_SPREAD = {"co2_level": 60.0, "humidity": 3.0, "temperature": 1.2}
+TYPICAL_SPREAD = {"co2_level": 0.08, "humidity": 3.0, "temperature": 1.2}
 _TYPICAL_WEIGHT = 20.0
 
 # While spreads are learned, a deviation counts as at most this many typical ones, so spikes do not become normal.
 _CLIP = 5.0
+
 _PAIRS = tuple(combinations(MEASURES, 2))
 
 
@@ -34,76 +41,107 @@ def score_readings(silver: DataFrame, devices: DataFrame) -> DataFrame:
     reading, and rarely above 3 by chance. Fault codes are scored but not learned from. Without any measure to
     compare, the score is 0 and there is no main measure.
     """
-    slotted = silver.withColumn("slot", day_type("timestamp") * 24 + utc_hour("detailed_timestamp"))
-    profiles = materialize(_weekly_profiles(slotted, devices))
-    compared = slotted.join(profiles, ["device", "slot"]).select(
-        *READING_KEY, "area", *MEASURES, *[_expected(name).alias(f"expected_{name}") for name in MEASURES]
-    )
+    slot = day_type("timestamp") * 24 + utc_hour("detailed_timestamp")
+    signals = silver.withColumns({"slot": slot, **_per_measure("signal", _signal)})
+    signals = signals.withColumns(_per_measure("sound", _sound_signal))
+
+    profiles = materialize(_weekly_profiles(signals, devices))
+    compared = signals.join(profiles, ["device", "slot"]).withColumns(_per_measure("expected", _expected_signal))
     spreads = materialize(_spreads(compared))
-    rows = enrich(compared, spreads, {"device": "device"}, spreads.columns[1:])
-    rows = rows.withColumns({f"z_{name}": (F.col(name) - F.col(f"expected_{name}")) / F.col(f"spread_{name}") for name in MEASURES})
+    scaled = enrich(compared, spreads, {"device": "device"}, spreads.columns[1:]).withColumns(_per_measure("z", _z))
+
+    return scaled.withColumn("expected_co2_level", F.expm1("expected_co2_level")).select(
+        *READING_KEY,
+        "area",
+        *MEASURES,
+        *[f"expected_{name}" for name in MEASURES],
+        _distance().alias("anomaly_score"),
+        _main_measure().alias("main_measure"),
+    )
 
-    sizes = [F.when(F.col(f"z_{name}").isNotNull(), F.struct(F.abs(f"z_{name}").alias("size"), F.lit(name).alias("name"))) for name in MEASURES]
-    return rows.select(*compared.columns, _distance().alias("anomaly_score"), F.greatest(*sizes)["name"].alias("main_measure"))
 
+def _per_measure(prefix: str, column: Callable[[str], Column]) -> dict[str, Column]:
+    return {f"{prefix}_{name}": column(name) for name in MEASURES}
 
-def _weekly_profiles(slotted: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per device and slot of the week: each measure's sum and count, and a `prior_` from the device and its area."""
-    cells = slotted.groupBy("device", "slot").agg(
-        *[F.sum(valid(name).cast("double")).alias(f"sum_{name}") for name in MEASURES],
-        *[F.count(valid(name)).alias(f"count_{name}") for name in MEASURES],
-    )
-    device = Window.partitionBy("device")
-    levels = {
-        f"level_{name}": F.try_divide(F.sum(f"sum_{name}").over(device), F.sum(f"count_{name}").over(device))
-        for name in MEASURES
-    }
-    cells = materialize(with_devices(cells, devices).withColumns(levels).withColumn("place", F.struct("area", "slot")))
-    swings = cells.groupBy("place").agg(
-        *[
-            F.avg(F.try_divide(f"sum_{name}", f"count_{name}") - F.col(f"level_{name}")).alias(f"swing_{name}")
-            for name in MEASURES
-        ]
+
+def _signal(name: str) -> Column:
+    return F.log1p(clamp(F.col(name), low=0)) if name == "co2_level" else F.col(name).cast("double")
+
+
+def _sound_signal(name: str) -> Column:
+    return F.when(valid(name).isNotNull(), F.col(f"signal_{name}"))
+
+
+def _weekly_profiles(signals: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per device and slot of the week: each signal's sum and count, and a `prior_` from the device and its area."""
+
+    def level(name: str) -> Column:
+        device = Window.partitionBy("device")
+        return F.try_divide(F.sum(f"sum_{name}").over(device), F.sum(f"count_{name}").over(device))
+
+    def swing(name: str) -> Column:
+        return F.avg(F.try_divide(f"sum_{name}", f"count_{name}") - F.col(f"level_{name}")).alias(f"swing_{name}")
+
+    def prior(name: str) -> Column:
+        return F.col(f"level_{name}") + F.coalesce(f"swing_{name}", F.lit(0.0))
+
+    cells = signals.groupBy("device", "slot").agg(
+        *[F.sum(f"sound_{name}").alias(f"sum_{name}") for name in MEASURES],
+        *[F.count(f"sound_{name}").alias(f"count_{name}") for name in MEASURES],
     )
-    priors = {f"prior_{name}": F.col(f"level_{name}") + F.coalesce(f"swing_{name}", F.lit(0.0)) for name in MEASURES}
-    kept = [f"{kind}_{name}" for kind in ("sum", "count", "prior") for name in MEASURES]
-    return cells.join(materialize(swings), "place").withColumns(priors).select("device", "slot", "area", *kept)
+    # As a struct, the null area matches itself in the join.
+    placed = with_devices(cells, devices).withColumn("place", F.struct("area", "slot"))
+    placed = materialize(placed.withColumns(_per_measure("level", level)))
+    swings = materialize(placed.groupBy("place").agg(*map(swing, MEASURES)))
+    priors = _per_measure("prior", prior)
+    return placed.join(swings, "place").withColumns(priors).select(*cells.columns, "area", *priors)
 
 
-def _expected(name: str) -> Column:
-    own = valid(name)
-    others_sum = F.coalesce(f"sum_{name}", F.lit(0.0)) - F.coalesce(own, F.lit(0))
+def _expected_signal(name: str) -> Column:
+    own = F.col(f"sound_{name}")
+    others_sum = F.coalesce(f"sum_{name}", F.lit(0.0)) - F.coalesce(own, F.lit(0.0))
     others_count = F.col(f"count_{name}") - own.isNotNull().cast("int")
     return (others_sum + _AREA_WEIGHT * F.col(f"prior_{name}")) / (others_count + _AREA_WEIGHT)
 
 
 def _spreads(compared: DataFrame) -> DataFrame:
-    """Per device, each measure's `spread_` around its expected value, and the correlation of each pair."""
-    deviation = {}
-    for name in MEASURES:
-        scaled = (valid(name) - F.col(f"expected_{name}")) / TYPICAL_SPREAD[name]
-        deviation[name] = F.when(scaled.isNull(), 0.0).otherwise(F.least(F.greatest(scaled, F.lit(-_CLIP)), F.lit(_CLIP)))
-    scatter = {name: F.sum(deviation[name] ** 2) + _TYPICAL_WEIGHT for name in MEASURES}
-    return compared.groupBy("device").agg(
-        *[
-            (TYPICAL_SPREAD[name] * F.sqrt(scatter[name] / (F.count(valid(name)) + _TYPICAL_WEIGHT))).alias(f"spread_{name}")
-            for name in MEASURES
-        ],
-        *[
-            (F.sum(deviation[left] * deviation[right]) / F.sqrt(scatter[left] * scatter[right])).alias(f"{left}_{right}")
-            for left, right in _PAIRS
-        ],
-    )
+    """Per device, each signal's `spread_` around its expected value, and the correlation of each pair."""
+
+    def deviation(name: str) -> Column:
+        in_typical_spreads = (F.col(f"sound_{name}") - F.col(f"expected_{name}")) / TYPICAL_SPREAD[name]
+        return F.coalesce(clamp(in_typical_spreads, -_CLIP, _CLIP), F.lit(0.0))
+
+    def product(left: str, right: str) -> Column:
+        return F.sum(F.col(f"deviation_{left}") * F.col(f"deviation_{right}"))
+
+    scatter = {name: product(name, name) + _TYPICAL_WEIGHT for name in MEASURES}
+    spreads = [
+        (TYPICAL_SPREAD[name] * F.sqrt(scatter[name] / (F.count(f"sound_{name}") + _TYPICAL_WEIGHT))).alias(
+            f"spread_{name}"
+        )
+        for name in MEASURES
+    ]
+    correlations = [(product(a, b) / F.sqrt(scatter[a] * scatter[b])).alias(f"{a}_with_{b}") for a, b in _PAIRS]
+    return compared.withColumns(_per_measure("deviation", deviation)).groupBy("device").agg(*spreads, *correlations)
+
+
+def _z(name: str) -> Column:
+    return (F.col(f"signal_{name}") - F.col(f"expected_{name}")) / F.col(f"spread_{name}")
 
 
 def _distance() -> Column:
     """The Mahalanobis distance per measure present. A missing measure drops out as zero and uncorrelated."""
     present = {name: F.col(f"z_{name}").isNotNull().cast("int") for name in MEASURES}
     x, y, z = (F.coalesce(f"z_{name}", F.lit(0.0)) for name in MEASURES)
-    xy, xz, yz = (F.col(f"{left}_{right}") * present[left] * present[right] for left, right in _PAIRS)
+    xy, xz, yz = (F.col(f"{a}_with_{b}") * present[a] * present[b] for a, b in _PAIRS)
     # Each measure is judged by what the ones before it leave unexplained.
     y_rest, y_variance = y - xy * x, 1 - xy * xy
     z_on_y = (yz - xy * xz) / y_variance
     z_rest, z_variance = z - xz * x - z_on_y * y_rest, 1 - xz * xz - z_on_y * z_on_y * y_variance
     squared = x * x + y_rest * y_rest / y_variance + z_rest * z_rest / z_variance
     return F.sqrt(squared / F.greatest(sum(present.values()), F.lit(1)))
+
+
+def _main_measure() -> Column:
+    largest = F.greatest(*[F.abs(f"z_{name}") for name in MEASURES])
+    return F.coalesce(*[F.when(F.abs(f"z_{name}") == largest, name) for name in MEASURES])

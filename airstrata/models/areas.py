@@ -16,6 +16,8 @@ KNOWN_AREAS = ("office", "housing", "workshop", "school", "depot")
 _BLOCK_HOURS = 3
 # Tails heavier than a normal distribution's, so that one odd feature cannot overrule all others.
 _DEGREES_OF_FREEDOM = 4
+_LEAST_VARIANCE = 1e-6
+_DEVICE = ("device", "readings", "known_area")
 
 
 def predict_areas(
@@ -25,48 +27,60 @@ def predict_areas(
 
     The model is naive Bayes over a device's mean temperature and humidity and the shape of its CO2 week. It
     consists of sums, so a labelled device is simply subtracted from its own class before it is judged: an exact
-    leave-one-out prediction with a single training pass. Features that a device lacks are left out.
+    leave-one-out prediction with a single training pass. Features that a device lacks are left out, and with
+    nothing to go on the prediction is the first of `areas`.
     """
     described = with_devices(_features(silver).where(F.col("readings") >= min_readings), devices)
-    described = materialize(described.withColumn("known_area", F.when(F.col("area").isin(*areas), F.col("area"))))
-    values = described.select(
-        "device", "readings", "known_area", F.explode_outer(F.map_filter("features", lambda _, value: value.isNotNull()))
-    )
+    labelled = materialize(described.withColumn("known_area", F.when(F.col("area").isin(*areas), F.col("area"))))
+    present = F.map_filter("features", lambda _, value: value.isNotNull())
+    values = labelled.select(*_DEVICE, F.explode_outer(present).alias("feature", "value"))
 
-    value = F.col("value")
-    sums = values.dropna(subset=["known_area", "key"]).groupBy("key", F.col("known_area").alias("candidate"))
-    sums = sums.agg(F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
-    # At most one row per feature and area, whatever the number of devices.
-    scored = values.join(F.broadcast(sums), "key", "left")
-
-    own = F.col("known_area").eqNullSafe(F.col("candidate")).cast("int")
-    n, total, squares = F.col("n") - own, F.col("total") - own * value, F.col("squares") - own * value * value
-    scored = scored.withColumns({"n": n, "mean": F.try_divide(total, n), "scatter": squares - F.try_divide(total * total, n)})
-    all_areas = Window.partitionBy("device", "key")
-    variance = F.try_divide(F.sum("scatter").over(all_areas), F.sum(F.greatest(F.col("n") - 1, F.lit(0))).over(all_areas))
-    distance = (value - F.col("mean")) ** 2 / F.greatest(variance, F.lit(1e-6))
-    misfits = (
-        scored.repartition("device")
-        .withColumn("misfit", F.log1p(distance / _DEGREES_OF_FREEDOM))
-        .groupBy("device", "readings", "known_area", "candidate")
-        .agg(F.avg("misfit").alias("misfit"))
-    )
-    best = F.min(F.when(F.col("misfit").isNotNull(), F.struct("misfit", "candidate")))["candidate"]
-    return misfits.groupBy("device", "readings", "known_area").agg(F.coalesce(best, F.lit(areas[0])).alias("predicted_area"))
+    misfit = F.col("misfit")
+    best = F.min(F.when(misfit.isNotNull(), F.struct(misfit, "candidate")))["candidate"]
+    predicted = F.coalesce(best, F.lit(areas[0])).alias("predicted_area")
+    return _misfits(values, _train(values)).groupBy(*_DEVICE).agg(predicted)
 
 
 def _features(silver: DataFrame) -> DataFrame:
     """Per device a map of features. CO2 is taken as a ratio to the device's own level, per kind of day and block."""
-    slot = F.concat_ws("/", day_type("timestamp"), F.floor(utc_hour("detailed_timestamp") / _BLOCK_HOURS))
+    slot = day_type("timestamp") * 24 + F.floor(utc_hour("detailed_timestamp") / _BLOCK_HOURS)
     measures = {"co2": F.log(valid("co2_level")), "humidity": valid("humidity"), "temperature": valid("temperature")}
     per_slot = silver.groupBy("device", slot.alias("slot")).agg(
         F.count("*").alias("readings"), *[F.avg(value).alias(name) for name, value in measures.items()]
     )
     per_device = per_slot.groupBy("device").agg(
         F.sum("readings").alias("readings"),
-        F.map_from_entries(F.collect_list(F.struct("slot", "co2"))).alias("week"),
+        F.map_from_entries(F.collect_list(F.struct(F.col("slot").cast("string"), "co2"))).alias("week"),
         *[F.avg(name).alias(name) for name in measures],
     )
     shape = F.transform_values("week", lambda _, level: level - F.col("co2"))
     levels = F.create_map(F.lit("humidity"), F.col("humidity"), F.lit("temperature"), F.col("temperature"))
     return per_device.select("device", "readings", F.map_concat(shape, levels).alias("features"))
+
+
+def _train(values: DataFrame) -> DataFrame:
+    """The model: one row per feature and candidate area, whatever the number of devices."""
+    value = F.col("value")
+    return (
+        values.dropna(subset=["known_area", "feature"])
+        .groupBy("feature", F.col("known_area").alias("candidate"))
+        .agg(F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
+    )
+
+
+def _misfits(values: DataFrame, model: DataFrame) -> DataFrame:
+    """How badly each candidate area fits each device, by the model without that device."""
+    value, own = F.col("value"), F.col("known_area").eqNullSafe(F.col("candidate")).cast("int")
+    n, total, squares = F.col("n") - own, F.col("total") - own * value, F.col("squares") - own * value * value
+    others = {
+        "mean": F.try_divide(total, n),
+        "scatter": squares - F.try_divide(total * total, n),
+        "freedom": F.greatest(n - 1, F.lit(0)),
+    }
+    paired = values.repartition("device").join(F.broadcast(model), "feature", "left").withColumns(others)
+
+    all_areas = Window.partitionBy("device", "feature")
+    variance = F.try_divide(F.sum("scatter").over(all_areas), F.sum("freedom").over(all_areas))
+    distance = (value - F.col("mean")) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE))
+    scored = paired.withColumn("misfit", F.log1p(distance / _DEGREES_OF_FREEDOM))
+    return scored.groupBy(*_DEVICE, "candidate").agg(F.avg("misfit").alias("misfit"))

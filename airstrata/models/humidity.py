@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.columns import clamp
 from airstrata.operators.enrich import enrich
 from airstrata.sensors.readings import valid
 from airstrata.session import materialize
@@ -23,9 +24,7 @@ PLAUSIBLE_CO2 = 2_200
 _FLEET_WEIGHT = 10
 _FALLBACK_HUMIDITY = 50.0
 
-_MEANS = ("co2", "warmth", "humid")
-_PRODUCTS = (("co2", "co2"), ("warmth", "warmth"), ("co2", "warmth"), ("co2", "humid"), ("warmth", "humid"))
-_COVARIANCES = tuple(f"{left}_{right}" for left, right in _PRODUCTS)
+_COVARIANCES = (("co2", "co2"), ("warmth", "warmth"), ("co2", "warmth"), ("co2", "humid"), ("warmth", "humid"))
 
 
 @dataclass(frozen=True)
@@ -37,47 +36,44 @@ class HumidityModel:
 
     @classmethod
     def fit(cls, silver: DataFrame) -> HumidityModel:
-        rows = silver.select("device", *_inputs(), valid("humidity").cast("double").alias("humid")).dropna(subset="humid")
+        rows = silver.withColumns({**_inputs(), "humid": valid("humidity").cast("double")}).dropna(subset="humid")
         complete = F.col("co2").isNotNull() & F.col("warmth").isNotNull()
-        devices = materialize(
-            rows.groupBy("device").agg(
-                F.count_if(complete).alias("history"),
-                *[F.avg(name).alias(f"mean_{name}") for name in _MEANS],
-                *[
-                    F.covar_pop(F.when(complete, F.col(left)), right).alias(name)
-                    for name, (left, right) in zip(_COVARIANCES, _PRODUCTS)
-                ],
-            )
+        statistics = {f"mean_{name}": F.avg(name) for name in ("co2", "warmth", "humid")}
+        statistics |= {f"{a}_{b}": F.covar_pop(F.when(complete, F.col(a)), b) for a, b in _COVARIANCES}
+        per_device = rows.groupBy("device").agg(
+            F.count_if(complete).alias("history"), *[value.alias(name) for name, value in statistics.items()]
         )
-        fleet = devices.agg(*[F.avg(name).alias(name) for name in devices.columns[2:]]).first()
-        return cls(devices, fleet.asDict())
+        devices = materialize(per_device)
+        return cls(devices, devices.agg(*[F.avg(name).alias(name) for name in statistics]).first().asDict())
 
     def predict(self, silver: DataFrame) -> DataFrame:
         """Add `predicted_humidity`, which never looks at the row's own humidity. A missing input adds nothing."""
-        rows = enrich(silver, self.devices, {"device": "device"}, self.devices.columns[1:])
-        history = F.coalesce("history", F.lit(0))
-        cc, ww, cw, ch, wh = (
-            (history * F.coalesce(name, F.lit(0.0)) + _FLEET_WEIGHT * (self.fleet[name] or 0.0)) for name in _COVARIANCES
-        )
-        co2, warmth = (value - self._mean(name) for name, value in zip(_MEANS, _inputs()))
-        determinant = cc * ww - cw * cw
-        both = F.try_divide((ch * ww - wh * cw) * co2 + (wh * cc - ch * cw) * warmth, determinant)
-        shift = F.coalesce(both, F.try_divide(ch * co2, cc), F.try_divide(wh * warmth, ww), F.lit(0.0))
+        co2, warmth = (value - self._mean(name) for name, value in _inputs().items())
+        cc, ww, cw, ch, wh = (self._covariance(f"{a}_{b}") for a, b in _COVARIANCES)
+        from_both = F.try_divide((ch * ww - wh * cw) * co2 + (wh * cc - ch * cw) * warmth, cc * ww - cw * cw)
+        shift = F.coalesce(from_both, F.try_divide(ch * co2, cc), F.try_divide(wh * warmth, ww), F.lit(0.0))
         estimate = F.coalesce(self._mean("humid"), F.lit(_FALLBACK_HUMIDITY)) + shift
-        return rows.select(*silver.columns, F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0)).alias("predicted_humidity"))
+
+        rows = enrich(silver, self.devices, {"device": "device"}, self.devices.columns[1:])
+        rows = rows.withColumn("predicted_humidity", estimate)
+        return rows.select(*silver.columns, clamp(F.col("predicted_humidity"), 0.0, 100.0).alias("predicted_humidity"))
 
     def _mean(self, name: str) -> Column:
         return F.coalesce(f"mean_{name}", F.lit(self.fleet[f"mean_{name}"]).cast("double"))
 
+    def _covariance(self, name: str) -> Column:
+        own = F.coalesce(F.col("history") * F.col(name), F.lit(0.0))
+        return own + _FLEET_WEIGHT * (self.fleet[name] or 0.0)
+
 
 def fill_humidity(silver: DataFrame, first_day: date) -> DataFrame:
     """Learn from the days before `first_day`, and give each later reading a predicted and a filled humidity."""
     earlier = F.col("timestamp") < first_day
     scored = HumidityModel.fit(silver.where(earlier)).predict(silver.where(~earlier))
-    filled = F.coalesce(valid("humidity").cast("double"), "predicted_humidity")
-    return scored.select("device", "detailed_timestamp", "humidity", "predicted_humidity", filled.alias("filled_humidity"))
+    filled = F.coalesce(valid("humidity").cast("double"), "predicted_humidity").alias("filled_humidity")
+    return scored.select("device", "detailed_timestamp", "humidity", "predicted_humidity", filled)
 
 
-def _inputs() -> list[Column]:
-    co2 = valid("co2_level")
-    return [F.when(co2 <= PLAUSIBLE_CO2, co2).cast("double").alias("co2"), valid("temperature").cast("double").alias("warmth")]
+def _inputs() -> dict[str, Column]:
+    co2 = valid("co2_level").cast("double")
+    return {"co2": F.when(co2 <= PLAUSIBLE_CO2, co2), "warmth": valid("temperature").cast("double")}

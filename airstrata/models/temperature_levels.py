@@ -10,8 +10,8 @@ from airstrata.functions.timestamps import HOUR, period
 from airstrata.sensors.readings import valid, with_devices
 from airstrata.session import cached, materialize
 
-# A slot is an area and a number, so this many stay within some tens of megabytes.
-BROADCAST_SLOTS = 500_000
+BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_SLOT = 64
 
 
 def adjusted_temperatures(silver: DataFrame, devices: DataFrame, *, passes: int = 10) -> DataFrame:
@@ -32,7 +32,8 @@ def adjusted_temperatures(silver: DataFrame, devices: DataFrame, *, passes: int
     readings, total, device = F.col("readings"), F.col("total"), Window.partitionBy("device")
 
     with cached(by_device.sortWithinPartitions("device")) as cells:
-        few_slots = cells.select(slot).distinct().count() <= BROADCAST_SLOTS
+        (slot_bytes,) = cells.select(slot).distinct().agg(F.sum(F.octet_length("area") + _BYTES_PER_SLOT)).first()
+        few_slots = (slot_bytes or 0) <= BROADCAST_BYTES
         fitted = cells.withColumn("effect", F.lit(0.0))
         for _ in range(passes - 1):
             level = F.sum(total - readings * F.col("effect")).over(device) / F.sum(readings).over(device)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,7 +19,8 @@ PROFILE = {f"co2_{start:02d}": start // BLOCK_HOURS for start in range(0, 24, BL
 
 def daily_profiles(silver: DataFrame) -> DataFrame:
     """Each device's mean CO2 in six blocks of UTC hours, for the devices that have a value in every block."""
-    blocks = silver.select("device", valid("co2_level").alias("co2"), F.floor(utc_hour("detailed_timestamp") / BLOCK_HOURS).alias("block"))
+    block_of_day = F.floor(utc_hour("detailed_timestamp") / BLOCK_HOURS)
+    blocks = silver.withColumns({"co2": valid("co2_level"), "block": block_of_day})
     means = [F.avg(F.when(F.col("block") == block, F.col("co2"))).alias(name) for name, block in PROFILE.items()]
     return blocks.groupBy("device").agg(*means).dropna(subset=list(PROFILE))
 
@@ -30,5 +33,5 @@ def cluster_profiles(silver: DataFrame, *, clusters: int = 5, starts: int = 3, s
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
     trainers = [KMeans(k=clusters, seed=seed + start, predictionCol="cluster_id") for start in range(starts)]
-    models = side_by_side(silver.sparkSession, *[lambda trainer=trainer: trainer.fit(points) for trainer in trainers])
+    models = side_by_side(silver.sparkSession, *[partial(trainer.fit, points) for trainer in trainers])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

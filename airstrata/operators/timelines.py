@@ -89,7 +89,8 @@ def find_runs(
     # group of their own slice, so that a key's timeline holds at most two pieces per slice.
     opens = F.col("_piece") == 1
     at_edge = opens | F.col("_closes")
-    pieces = pieces.where(at_edge | (F.col("length") >= min_length)).withColumn("_inner", F.when(~at_edge, F.col("_slice")))
+    pieces = pieces.where(at_edge | (F.col("length") >= min_length))
+    pieces = pieces.withColumn("_inner", F.when(~at_edge, F.col("_slice")))
     across = Window.partitionBy(key, "_inner").orderBy("started")
     return (
         _number_stretches(pieces, across, opens & continues(across, "started", "ended"), "_run")

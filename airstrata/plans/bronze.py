@@ -16,7 +16,7 @@ from airstrata.sensors import devices, lines, readings
 from airstrata.sensors.schemas import REQUIRED_FIELDS
 from airstrata.session import cached, side_by_side
 from airstrata.sinks.staging import finish_interrupted_write
-from airstrata.sinks.tables import overwrite, overwrite_partitions, replace_days
+from airstrata.sinks.tables import create, overwrite, overwrite_partitions, replace_days
 from airstrata.sinks.upsert import upsert
 from airstrata.sources.files import delivered_days
 from airstrata.sources.tables import Table
@@ -73,7 +73,7 @@ def load_devices(lake: Lake) -> None:
         accepted = accepted.withColumn("last_received", F.lit(None).cast("date"))
     side_by_side(
         lake.spark,
-        lambda: upsert(lake.devices, accepted, ["code"]),
+        lambda: upsert(lake.devices, accepted, ["code"], deduplicated=True),
         lambda: overwrite(lake.rejected_devices, devices.rejected_rows(delivery)),
     )
 
@@ -88,13 +88,13 @@ def apply_device_updates(lake: Lake, updates: DataFrame) -> None:
 
     def update() -> None:
         if not table.exists():
-            upsert(table, latest, ["code"])
+            create(table, latest)
             return
         if not _tracks_days(table):
             overwrite(table, table.read().withColumn("last_received", F.lit(None).cast("date")))
         stored = table.read().withColumnRenamed("last_received", "stored_day")
         compared = enrich(latest, stored, {"code": "code"}, ["stored_day"])
-        upsert(table, compared.where(F.col("stored_day").isNull() | (F.col("last_received") >= F.col("stored_day"))), ["code"])
+        upsert(table, compared.where("stored_day IS NULL OR stored_day <= last_received"), ["code"], deduplicated=True)
 
     side_by_side(
         lake.spark,

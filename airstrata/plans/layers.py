@@ -33,7 +33,7 @@ def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int =
     """
     cleaned = readings.to_silver(lake.bronze.read_where("received", arrival_days), max_delay_days)
     verified = enforce(cleaned, READING_KEY, readings.silver_rules(max_delay_days))
-    written = upsert(lake.silver, verified, READING_KEY, fixed_partitions=["timestamp"])
+    written = upsert(lake.silver, verified, READING_KEY, fixed_partitions=["timestamp"], deduplicated=True)
     return sorted(date.fromisoformat(partition["timestamp"]) for partition in written)
 
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.operators.quality import QualityError, any_null, count_violations
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import upsert_gold
 from airstrata.sensors import readings
-from airstrata.sensors.schemas import DEVICE_ATTRIBUTES, MEASURES, READING_KEY
-from airstrata.session import materialize
+from airstrata.sensors.schemas import DEVICE_ATTRIBUTES, MEASURES, READING_KEY, SILVER_COLUMNS
+from airstrata.session import materialize, temporary_copy
 from airstrata.sinks.staging import finish_interrupted_write
-from airstrata.sinks.tables import overwrite
+from airstrata.sinks.tables import overwrite, replace_days
 from airstrata.sinks.upsert import upsert
+from airstrata.sources.files import as_day
 from airstrata.sources.tables import Table
 
 
@@ -24,30 +26,54 @@ def apply_device_changes(lake: Lake) -> DataFrame:
     """Bring every gold row up to its device's current attributes, and account for the moves between areas.
 
     Returns `rows_before`, `rows_after`, `moved_in` and `moved_out` per month and area; `rows_after` is counted
-    in the table as stored. Only rows that differ are upserted.
+    in the table as stored. Only the rows of changed devices are upserted.
     """
     finish_interrupted_write(lake.gold)
     old_names = {name: f"old_{name}" for name in DEVICE_ATTRIBUTES}
-    gold, devices = lake.gold.read().withColumnsRenamed(old_names), lake.devices.read()
+    gold = lake.gold.read()
+    per_device = gold.groupBy("device", "month", *DEVICE_ATTRIBUTES).count().withColumnsRenamed(old_names)
+    compared = materialize(readings.with_devices(per_device, lake.devices.read(), DEVICE_ATTRIBUTES))
 
-    per_device = gold.groupBy("device", "month", "old_area").agg(F.count("*").alias("rows"))
-    flows = readings.with_devices(per_device, devices).groupBy("month", "old_area", "area")
-    flows = materialize(flows.agg(F.sum("rows").alias("rows")))
+    outdated = F.struct(*old_names.values()) != F.struct(*DEVICE_ATTRIBUTES)
+    changed = materialize(compared.where(outdated).select("device", "month", *DEVICE_ATTRIBUTES).distinct())
+    upsert_gold(lake, gold.drop(*DEVICE_ATTRIBUTES).join(changed, ["device", "month"]))
 
-    current = readings.with_devices(gold, devices, DEVICE_ATTRIBUTES)
-    upsert_gold(lake, current.where(F.struct(*old_names.values()) != F.struct(*DEVICE_ATTRIBUTES)))
-
-    moved = F.when(~F.col("old_area").eqNullSafe(F.col("area")), F.col("rows"))
+    rows = F.col("count")
+    moved = F.when(~F.col("old_area").eqNullSafe(F.col("area")), rows)
     entries = [
-        flows.select("month", F.col("old_area").alias("area"), F.col("rows").alias("rows_before"), moved.alias("moved_out")),
-        flows.select("month", "area", moved.alias("moved_in")),
-        lake.gold.read().groupBy("month", "area").agg(F.count("*").alias("rows_after")),
+        compared.select("month", F.col("old_area").alias("area"), rows.alias("rows_before"), moved.alias("moved_out")),
+        compared.select("month", "area", moved.alias("moved_in")),
+        lake.gold.read().select("month", "area", F.lit(1).alias("rows_after")),
     ]
     ledger = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
     counts = ["rows_before", "rows_after", "moved_in", "moved_out"]
     return ledger.groupBy("month", "area").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
 
 
+def correct_days(lake: Lake, arrival_days: Iterable[date | str]) -> None:
+    """Carry corrected landing folders through the layers, as if the faulty ones had never been delivered.
+
+    A refresh only ever adds and replaces. Here every reading in the old or the new delivery is decided again among
+    all its copies in bronze, and is deleted if none survives. That takes a scan of bronze, but no shuffle of it
+    beyond the affected event days. Bronze is replaced last, so a rerun after a failure still finds the old keys.
+    """
+    days, key = [as_day(day) for day in arrival_days], list(READING_KEY)
+    stored, corrected = lake.bronze.read(), readings.to_bronze(lake.landed_readings(days))
+    is_replaced = F.col("received").isin(days)
+    both = readings.with_key(stored.where(is_replaced).unionByName(corrected))
+    affected = materialize(both.select(*key, "timestamp").distinct())
+    event_days = [row.timestamp for row in affected.select("timestamp").distinct().collect()]
+
+    copies = stored.where(~is_replaced & F.col("timestamp").isin(event_days)).unionByName(corrected)
+    outcome = affected.join(readings.to_silver(copies).drop("timestamp"), key, "left")
+    with temporary_copy(outcome.select(*SILVER_COLUMNS)) as silver:
+        gold = readings.to_gold(silver, lake.devices.read())
+        for table, rows, partition in ((lake.silver, silver, "timestamp"), (lake.gold, gold, "month")):
+            flagged = rows.withColumn("gone", F.col("received").isNull())
+            upsert(table, flagged, key, fixed_partitions=[partition], delete_flag="gone")
+    replace_days(lake.bronze, corrected, days, rebalance=False)
+
+
 def repair_padded_devices(silver: Table) -> None:
     """Strip outer spaces from the device codes in silver. The key itself changes, so the upsert maps it."""
     finish_interrupted_write(silver)
@@ -86,7 +112,7 @@ def check_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return verdicts
 
 
-def _verdicts(layers: Mapping[str, DataFrame], rules: Mapping) -> DataFrame:
+def _verdicts(layers: Mapping[str, DataFrame], rules: Mapping[str, Column]) -> DataFrame:
     per_layer = [
         count_violations(rows, READING_KEY, rules).select(
             F.lit(name).alias("layer"), "rule", (F.col("violations") > 0).alias("violated")

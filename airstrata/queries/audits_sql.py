@@ -22,7 +22,8 @@ RANK_COPIES = f"""
 DEDUPLICATE = f"SELECT * FROM {preferred(BRONZE)}"
 
 FIND_DUPLICATE_KEYS = f"""
-    SELECT device, detailed_timestamp, count(*) AS copies, count(DISTINCT [co2_level, humidity, temperature]) AS variants,
+    SELECT device, detailed_timestamp, count(*) AS copies,
+        count(DISTINCT [co2_level, humidity, temperature]) AS variants,
         min(received) AS first_received, max(received) AS last_received
     FROM {BRONZE} GROUP BY ALL HAVING count(*) > 1
 """
@@ -90,7 +91,8 @@ DEVICE_CHANGE_FEED = """
         QUALIFY row_number() OVER (PARTITION BY code) = 1
     )
     SELECT code, CASE
-            WHEN versions IS NULL THEN 'not_delivered' WHEN versions > 1 THEN 'rejected' WHEN s.code IS NULL THEN 'inserted'
+            WHEN versions IS NULL THEN 'not_delivered' WHEN versions > 1 THEN 'rejected'
+            WHEN s.code IS NULL THEN 'inserted'
             WHEN s.type IS NOT DISTINCT FROM d.type AND s.area IS NOT DISTINCT FROM d.area
                 AND s.customer IS NOT DISTINCT FROM d.customer THEN 'unchanged'
             ELSE 'updated' END AS outcome,
@@ -131,7 +133,9 @@ ARRIVAL_DELAY_HISTOGRAM = f"""
 
 _FOLDED = "translate(trim({}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 UNKNOWN_DEVICES = f"""
-    SELECT *, (SELECT min(code) FROM stored_devices WHERE {_FOLDED.format("code")} = {_FOLDED.format("device")}) AS likely_code
+    SELECT *, (
+        SELECT min(code) FROM stored_devices WHERE {_FOLDED.format("code")} = {_FOLDED.format("device")}
+    ) AS likely_code
     FROM (
         SELECT device, count(*) AS landed, min(received) AS first_received, max(received) AS last_received
         FROM landing_samples WHERE device IS NOT NULL AND device NOT IN (SELECT code FROM stored_devices) GROUP BY ALL

@@ -9,7 +9,9 @@ CLIPPED_DEVICE_BASELINES = """
         FROM stored_samples WHERE co2_level IS NOT NULL GROUP BY device
         UNION ALL
         SELECT device, rounds + 1, everything, kept FROM (
-            SELECT *, list_filter(remaining, lambda v: (n * v - total) * (n * v - total) <= 9 * (n * squares - total * total)) AS kept
+            SELECT *, list_filter(
+                remaining, lambda v: (n * v - total) * (n * v - total) <= 9 * (n * squares - total * total)
+            ) AS kept
             FROM (
                 SELECT *, len(remaining) AS n, list_sum(remaining) AS total,
                     list_sum(list_transform(remaining, lambda v: v * v)) AS squares

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +87,7 @@ def landed_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         days = read_files(spark, "parquet", lake.path(name), schema=areas[name].schema).groupBy("received")
         return days.agg(F.count("*").alias("landed")).select(F.lit(name).alias("source"), "*")
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, *[lambda name=name: count_days(name) for name in areas]))
+    return reduce(DataFrame.unionByName, side_by_side(spark, *[partial(count_days, name) for name in areas]))
 
 
 def scan_with_options(spark: SparkSession, data_dir: str, *, orc_from: date = date(2024, 4, 1)) -> DataFrame:

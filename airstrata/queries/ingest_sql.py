@@ -1,6 +1,6 @@
 """The landing zone and bronze in DuckDB's SQL."""
 
-from airstrata.queries.layers_sql import BRONZE, UPDATED_DEVICES, accepted, typed
+from airstrata.queries.layers_sql import BRONZE, CORRECTED_BRONZE, INSTANT, UPDATED_DEVICES, accepted, typed
 
 BRONZE_DEVICES = f"SELECT * FROM {UPDATED_DEVICES}"
 
@@ -15,11 +15,7 @@ DEVICE_UPDATES_REPLAY = f"""
 
 BRONZE_SAMPLES = f"SELECT * FROM {BRONZE}"
 
-BRONZE_FIX_DAYS = f"""
-    SELECT * FROM {typed("resent_samples")}
-    UNION ALL
-    SELECT * FROM {typed("landing_samples", "received NOT IN (SELECT received FROM resent_samples)")}
-"""
+BRONZE_FIX_DAYS = f"SELECT * FROM {CORRECTED_BRONZE}"
 
 # Each line with `doc`, its JSON object, which is null if the line is anything else.
 _OBJECTS = """(
@@ -52,7 +48,7 @@ LANDING_QUARANTINE = rf"""
         WHEN {_wrong_type("CO2_level")} OR {_wrong_type("humidity")} OR {_wrong_type("temperature")} THEN 'wrong_type'
         WHEN (doc ->> 'device') IS NULL THEN 'no_device'
         WHEN (doc ->> 'timestamp') IS NULL THEN 'no_timestamp'
-        WHEN NOT regexp_full_match(doc ->> 'timestamp', '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{1,3}}Z?')
+        WHEN NOT regexp_full_match(doc ->> 'timestamp', '{INSTANT}')
             OR try_cast(rtrim(doc ->> 'timestamp', 'Z') AS TIMESTAMP) IS NULL THEN 'bad_timestamp'
     END AS reason
     FROM {_OBJECTS} WHERE regexp_matches(line, '\S') AND reason IS NOT NULL

@@ -14,8 +14,8 @@ from airstrata.plans.lake import Lake
 from airstrata.queries.sandbox import Exports, land_readings, new_lake
 from airstrata.sensors import devices, readings
 from airstrata.sensors.schemas import AVERAGE_REPORT, SILVER_COLUMNS
-from airstrata.session import side_by_side
 from airstrata.sinks.reports import read_reports
+from airstrata.sinks.tables import append, compact
 from airstrata.sources.files import delivered_days
 
 
@@ -145,12 +145,30 @@ def fix_days_through_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Exports(spark, data_dir)
     lake = new_lake(spark, landed_readings=data.landing_samples, devices=data.stored_devices)
     layers.refresh_layers(lake)
-    _, corrected_days = side_by_side(
-        spark, lambda: land_readings(lake, data.resent_samples), lambda: bronze.arrival_days(data.resent_samples)
-    )
-    layers.refresh_layers(lake, corrected_days)
+    land_readings(lake, data.resent_samples)
+    layers.refresh_layers(lake, bronze.arrival_days(data.resent_samples))
     return lake.gold.read().select(*SILVER_COLUMNS, "area")
 
 
+def fix_days_with_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a corrected delivery that also retracts: the same as if the faulty days had never landed."""
+    data = Exports(spark, data_dir)
+    lake = new_lake(spark, landed_readings=data.landing_samples, devices=data.stored_devices)
+    layers.refresh_layers(lake)
+    land_readings(lake, data.resent_samples)
+    maintenance.correct_days(lake, bronze.arrival_days(data.resent_samples))
+    return lake.gold.read()
+
+
+def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after it was appended to week by week and its small files merged. The rows are the same."""
+    data, lake = Exports(spark, data_dir), new_lake(spark)
+    days = bronze.arrival_days(data.stored_samples)
+    for first in range(0, len(days) or 1, 7):
+        append(lake.gold, data.gold.where(F.col("received").isin(days[first : first + 7])))
+    compact(lake.gold)
+    return lake.gold.read()
+
+
 def _only_report(lake: Lake) -> DataFrame:
     return read_reports(lake.spark, lake.reports, AVERAGE_REPORT).drop("run_date")

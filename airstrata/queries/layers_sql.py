@@ -4,11 +4,12 @@ The functions here are also the building blocks of the other SQL modules. Instan
 """
 
 SILVER_COLUMNS = "device, co2_level, humidity, temperature, timestamp, detailed_timestamp, received"
-MEANS = (
-    "avg(co2_level) AS avg_co2_level, avg(humidity) AS avg_humidity, avg(temperature) AS avg_temperature"
-)
+MEANS = "avg(co2_level) AS avg_co2_level, avg(humidity) AS avg_humidity, avg(temperature) AS avg_temperature"
 COPY_ORDER = "humidity NULLS FIRST, received, co2_level NULLS FIRST, temperature NULLS FIRST"
 
+_DAY = r"\d{4}-\d\d-\d\d"
+INSTANT = _DAY + r"[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,3}Z?"
+
 STORED = """(
     SELECT * REPLACE (make_timestamp(epoch_us(detailed_timestamp)) AS detailed_timestamp) FROM stored_samples
 )"""
@@ -16,12 +17,12 @@ STORED = """(
 
 def typed(landed: str, condition: str = "true") -> str:
     """Landed readings with their event day and instant."""
-    return rf"""(
+    return f"""(
         SELECT co2_level, device, humidity, temperature,
-            CASE WHEN regexp_matches(timestamp, '^ *\d{{4}}-\d\d-\d\d([T ]|$)') AND NOT ltrim(timestamp, ' ') ^@ '0000'
+            CASE WHEN regexp_matches(timestamp, '^ *{_DAY}([T ]|$)') AND NOT ltrim(timestamp, ' ') ^@ '0000'
                 THEN try_cast(ltrim(timestamp, ' ')[:10] AS DATE) END AS timestamp,
-            CASE WHEN regexp_full_match(timestamp, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{1,3}}Z?')
-                AND NOT timestamp ^@ '0000' THEN try_cast(rtrim(timestamp, 'Z') AS TIMESTAMP) END AS detailed_timestamp,
+            CASE WHEN regexp_full_match(timestamp, '{INSTANT}') AND NOT timestamp ^@ '0000'
+                THEN try_cast(rtrim(timestamp, 'Z') AS TIMESTAMP) END AS detailed_timestamp,
             received
         FROM {landed} WHERE {condition}
     )"""
@@ -41,7 +42,9 @@ def cleaned(bronze: str) -> str:
 
 def upserted(*batches: str) -> str:
     """Readings after each batch has replaced the rows of the batches before it."""
-    numbered = " UNION ALL ".join(f"SELECT {SILVER_COLUMNS}, {at} AS batch FROM {rows}" for at, rows in enumerate(batches))
+    numbered = " UNION ALL ".join(
+        f"SELECT {SILVER_COLUMNS}, {at} AS batch FROM {rows}" for at, rows in enumerate(batches)
+    )
     return f"""(
         SELECT * EXCLUDE (batch) FROM ({numbered})
         QUALIFY row_number() OVER (PARTITION BY device, detailed_timestamp ORDER BY batch DESC) = 1
@@ -65,6 +68,11 @@ def enriched(silver: str, devices: str = "stored_devices") -> str:
 
 
 BRONZE = typed("landing_samples")
+CORRECTED_BRONZE = f"""(
+    SELECT * FROM {typed("resent_samples")}
+    UNION ALL
+    SELECT * FROM {typed("landing_samples", "received NOT IN (SELECT received FROM resent_samples)")}
+)"""
 GOLD = enriched(STORED)
 UPDATED_DEVICES = f"""(
     SELECT * FROM {accepted("landing_devices")}
@@ -130,6 +138,10 @@ FIX_DAYS_THROUGH_LAYERS = f"""
     SELECT {SILVER_COLUMNS}, area FROM {enriched(upserted(cleaned(BRONZE), cleaned(typed("resent_samples"))))}
 """
 
+FIX_DAYS_WITH_RETRACTIONS = f"SELECT * FROM {enriched(cleaned(CORRECTED_BRONZE))}"
+
+GOLD_COMPACTION = GOLD_SAMPLES
+
 _TWO_BATCHES = _batches("received < '2024-03-28'", "received >= '2024-03-28'")
 REFRESH_RESTART = f"""
     SELECT timestamp, area, count(*) AS readings, avg(humidity) AS avg_humidity

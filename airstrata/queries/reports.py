@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata.analytics import behaviour, reports
 from airstrata.operators.enrich import enrich
 from airstrata.queries.sandbox import Exports, new_lake
-from airstrata.sensors import readings
+from airstrata.sensors import devices, readings
 from airstrata.sensors.schemas import DEVICE_ATTRIBUTES
 
 
@@ -64,6 +64,12 @@ def report_by_area_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_averages_as_of(readings.to_silver(data.bronze), data.stored_devices, data.device_updates)
 
 
+def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each device has had, with the days between which it held. The device table has only the last."""
+    data = Exports(spark, data_dir)
+    return devices.history(data.stored_devices, data.device_updates)
+
+
 def top_co2_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten devices with the highest mean CO2 in each month and area."""
     data = Exports(spark, data_dir)

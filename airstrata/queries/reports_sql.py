@@ -3,6 +3,7 @@
 from airstrata.queries.layers_sql import BRONZE, GOLD, MEANS, STORED, accepted, cleaned
 
 _TIMELINE = "(PARTITION BY device ORDER BY detailed_timestamp)"
+_UPDATES = accepted("device_updates", "code, received")
 
 DEVICE_RANGE_LOOKUP = f"""
     SELECT * FROM {STORED} WHERE device = 'Hq7Vz2Rig0Kx' AND timestamp > '2024-02-28' AND timestamp < '2024-03-04'
@@ -16,7 +17,8 @@ LATEST_READING_PER_DEVICE = f"""
 """
 
 SILENT_DEVICES = f"""
-    SELECT *, (SELECT max(detailed_timestamp) FROM {STORED} WHERE device = code AND timestamp < '2024-03-16') AS last_seen
+    SELECT *,
+        (SELECT max(detailed_timestamp) FROM {STORED} WHERE device = code AND timestamp < '2024-03-16') AS last_seen
     FROM stored_devices
     WHERE code NOT IN (SELECT device FROM stored_samples WHERE timestamp BETWEEN '2024-03-16' AND '2024-03-18')
 """
@@ -37,13 +39,24 @@ REPORT_BY_AREA_AS_OF = f"""
     SELECT month(timestamp)::INTEGER AS month, nullif(if(u.code IS NULL, d.area, u.area), '') AS area,
         count(*) AS readings, {MEANS}
     FROM {cleaned(BRONZE)} AS s
-    ASOF LEFT JOIN {accepted("device_updates", "code, received")} AS u ON u.code = s.device AND u.received <= s.timestamp
+    ASOF LEFT JOIN {_UPDATES} AS u ON u.code = s.device AND u.received <= s.timestamp
     LEFT JOIN stored_devices AS d ON d.code = s.device
     GROUP BY ALL
 """
 
+DEVICE_HISTORY = f"""
+    SELECT code, type, area, customer, received AS valid_from, lead(received) OVER timeline AS valid_until
+    FROM (
+        SELECT * FROM (SELECT *, NULL::DATE AS received FROM stored_devices UNION ALL SELECT * FROM {_UPDATES})
+        QUALIFY lag([type, area, customer]) OVER (PARTITION BY code ORDER BY received NULLS FIRST)
+            IS DISTINCT FROM [type, area, customer]
+    )
+    WINDOW timeline AS (PARTITION BY code ORDER BY received NULLS FIRST)
+"""
+
 TOP_CO2_DEVICES = f"""
-    SELECT month, area, row_number() OVER (PARTITION BY month, area ORDER BY avg_co2_level DESC, device)::INTEGER AS place,
+    SELECT month, area,
+        row_number() OVER (PARTITION BY month, area ORDER BY avg_co2_level DESC, device)::INTEGER AS place,
         device, readings, avg_co2_level
     FROM (
         SELECT month, area, device, count(*) AS readings, avg(co2_level) AS avg_co2_level
@@ -75,16 +88,18 @@ STUCK_SENSOR_RUNS = f"""
     SELECT device, min(detailed_timestamp) AS started, max(detailed_timestamp) AS ended, count(*) AS readings,
         co2_level, humidity, temperature
     FROM (
-        SELECT *, row_number() OVER {_TIMELINE}
-            - row_number() OVER (PARTITION BY device, co2_level, humidity, temperature ORDER BY detailed_timestamp) AS run
+        SELECT *, row_number() OVER {_TIMELINE} - row_number() OVER (
+            PARTITION BY device, co2_level, humidity, temperature ORDER BY detailed_timestamp
+        ) AS run
         FROM {STORED} WHERE co2_level IS NOT NULL AND humidity IS NOT NULL AND temperature IS NOT NULL
     )
     GROUP BY device, run, co2_level, humidity, temperature HAVING count(*) >= 6
 """
 
 TRAILING_DAY_AVERAGES = f"""
-    SELECT device, detailed_timestamp, count(*) OVER last_day AS readings, avg(co2_level) OVER last_day AS avg_co2_level,
-        avg(humidity) OVER last_day AS avg_humidity, avg(temperature) OVER last_day AS avg_temperature
+    SELECT device, detailed_timestamp, count(*) OVER last_day AS readings,
+        avg(co2_level) OVER last_day AS avg_co2_level, avg(humidity) OVER last_day AS avg_humidity,
+        avg(temperature) OVER last_day AS avg_temperature
     FROM {STORED}
     WINDOW last_day AS (PARTITION BY device ORDER BY epoch_us(detailed_timestamp) RANGE 86399999999 PRECEDING)
 """

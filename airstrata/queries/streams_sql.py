@@ -4,7 +4,8 @@ from airstrata.queries.ingest_sql import BRONZE_RAW_LINES, DEVICE_UPDATES_REPLAY
 from airstrata.queries.layers_sql import BRONZE, GOLD, GOLD_SAMPLES, MEANS, cleaned
 
 _TIMELY = f"""(
-    SELECT * FROM {BRONZE} WHERE device IS NOT NULL AND detailed_timestamp IS NOT NULL AND received - timestamp IN (0, 1)
+    SELECT * FROM {BRONZE}
+    WHERE device IS NOT NULL AND detailed_timestamp IS NOT NULL AND received - timestamp IN (0, 1)
 )"""
 
 STREAM_BRONZE_INGEST = BRONZE_RAW_LINES

@@ -6,7 +6,7 @@ the same code. Where deliveries carry an arrival day in `received`, each day is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.text import tidy_label
@@ -21,10 +21,10 @@ def accepted_rows(delivery: DataFrame) -> DataFrame:
 
 def rejected_rows(delivery: DataFrame) -> DataFrame:
     """The distinct rows that are not accepted, with `reason` being `no_code` or `ambiguous`."""
-    key = _delivery_key(delivery)
-    ambiguous = delivery.join(_per_code(delivery).where("ambiguous").select(key), key, "left_semi")
-    without_code = delivery.where(F.col("code").isNull()).withColumn("reason", F.lit("no_code"))
-    return without_code.unionByName(ambiguous.withColumn("reason", F.lit("ambiguous"))).distinct()
+    key, distinct = _delivery_key(delivery), delivery.distinct()
+    ambiguous = distinct.join(_per_code(delivery).where("ambiguous").select(key), key, "left_semi")
+    without_code = distinct.where(F.col("code").isNull()).withColumn("reason", F.lit("no_code"))
+    return without_code.unionByName(ambiguous.withColumn("reason", F.lit("ambiguous")))
 
 
 def latest_accepted(updates: DataFrame) -> DataFrame:
@@ -33,6 +33,26 @@ def latest_accepted(updates: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("received", "last_received")
 
 
+def versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each code's stored row and accepted updates, at most one per day. `received` is null for the stored row."""
+    return accepted_rows(updates).unionByName(stored.select("code", *DEVICE_ATTRIBUTES), allowMissingColumns=True)
+
+
+def history(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each state that a device has had, from the day `valid_from` to the day before `valid_until`.
+
+    An update that changes nothing starts no new state. The stored state has no start, and the current one no end.
+    """
+    timeline, state = Window.partitionBy("code").orderBy("received"), F.struct(*DEVICE_ATTRIBUTES)
+    marked = versions(stored, updates).withColumn("repeats", F.lag(state).over(timeline).eqNullSafe(state))
+    return marked.where(~F.col("repeats")).select(
+        "code",
+        *DEVICE_ATTRIBUTES,
+        F.col("received").alias("valid_from"),
+        F.lead("received").over(timeline).alias("valid_until"),
+    )
+
+
 def change_feed(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """What a delivery would do to each code, with the `old_` and `new_` value of every attribute.
 

@@ -1,17 +1,17 @@
-"""Creating, extending and replacing tables.
+"""Creating, extending, replacing and compacting tables.
 
 `write_id` names a write, such as one micro-batch of a stream: a table takes each id only once.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.columns import quoted
 from airstrata.sinks.staging import Partition, arrange, finish_interrupted_write, needs_writing, publish
 from airstrata.sources.files import as_day
 from airstrata.sources.tables import LAYOUT_FILE, Layout, Table
@@ -84,6 +84,24 @@ def replace_days(table: Table, rows: DataFrame, days: Iterable[date | str], *, r
     publish(table, rows, layout, replacing=old, rebalance=rebalance)
 
 
+def compact(table: Table, *, smaller_than: int = 16 * 1024 * 1024) -> int:
+    """Merge the small files that appends and upserts leave in a partition, and return how many there were.
+
+    Files of at least `smaller_than` bytes are not read, and neither is a partition's only small file rewritten.
+    """
+    finish_interrupted_write(table)
+    rows, file = table.read(), F.col("_metadata.file_path")
+    small_files = rows.where(F.col("_metadata.file_size") < smaller_than).select(file).distinct()
+    small = [row.file_path for row in small_files.collect()]
+    per_partition = Counter(uri.rpartition("/")[0] for uri in small)
+    crowded = [uri for uri in small if per_partition[uri.rpartition("/")[0]] > 1]
+    if crowded:
+        layout, merged = table.layout(), rows.where(file.isin(crowded))
+        merged = merged if layout.partitions else merged.hint("rebalance")
+        publish(table, merged, layout, replacing=map(table.folder.name_of, crowded))
+    return len(crowded)
+
+
 def assign_by_name(rows: DataFrame, layout: Layout) -> list[Column | str]:
     """The columns of `rows` in the table's order and types. Extra ones are ignored; a missing one is an error."""
     types = {field.name: field.dataType for field in rows.schema}

@@ -15,6 +15,7 @@ from pyspark.sql.types import TimestampType
 
 from airstrata.functions.columns import quoted
 from airstrata.functions.text import null_if_empty
+from airstrata.operators.dedupe import repeated_keys
 from airstrata.session import cached
 from airstrata.sinks.staging import Partition, needs_writing, publish
 from airstrata.sinks.tables import assign_by_name, create
@@ -39,6 +40,7 @@ def upsert(
     key: Key,
     *,
     fixed_partitions: Sequence[str] = (),
+    deduplicated: bool = False,
     delete_flag: str | None = None,
     null_safe: bool = False,
     options: Mapping[str, str] | None = None,
@@ -52,6 +54,7 @@ def upsert(
 
     key: the columns to match on, or a map from the table's columns to the source's.
     fixed_partitions: partition columns that follow from the key. Only the source's values are searched.
+    deduplicated: the source is known to hold no key twice, which saves checking it.
     delete_flag: a boolean source column; where it is true, the matched row is removed and nothing inserted.
     null_safe: let null keys match each other. By default they never match, and are inserted on every run.
     """
@@ -65,7 +68,7 @@ def upsert(
     own = {name.lower() for name in layout.schema.names}
     extras = [quoted(name) for name in dict.fromkeys([*match.source, delete_flag]) if name and name.lower() not in own]
     with cached(source.select(*assign_by_name(source, layout), *extras)) as changes:
-        batch = _survey(table, layout, changes, match, fixed_partitions)
+        batch = _survey(table, layout, changes, match, fixed_partitions, deduplicated)
         if batch is None:
             return []
         candidates, keys = batch.partitions.where(batch.time_range), changes.select(match.keys(match.source))
@@ -125,7 +128,7 @@ class _Survey:
 
 
 def _survey(
-    table: Table, layout: Layout, changes: DataFrame, match: _Match, fixed_partitions: Sequence[str]
+    table: Table, layout: Layout, changes: DataFrame, match: _Match, fixed_partitions: Sequence[str], deduplicated: bool
 ) -> _Survey | None:
     """Nothing for an empty batch. Only one row per value of the fixed partition column is collected."""
     pairs = list(zip(match.target, match.source))
@@ -133,25 +136,32 @@ def _survey(
     timestamps = {field.name for field in changes.schema if field.dataType == TimestampType()}
     time = next((at for at, pair in enumerate(pairs) if timestamps.issuperset(pair)), None)
 
-    partition = null_if_empty(F.col(quoted(fixed)).cast("string")) if fixed else F.lit("")
-    at = F.lit(0) if time is None else F.unix_micros(f"_key_{time}")
-    per_key = changes.groupBy(*match.keys(match.source), partition.alias("part")).count()
-    found = per_key.groupBy("part").agg(F.max("count"), F.min(at), F.max(at)).collect()
+    keys = changes.select(*match.keys(match.source), F.expr(f"{quoted(fixed) if fixed else 0} AS part"))
+    per_key = keys.withColumn("count", F.lit(1)) if deduplicated else keys.groupBy(keys.columns).count()
+    instant = "0" if time is None else f"unix_micros(_key_{time})"
+    found = (
+        per_key.groupBy("part")
+        .agg(F.max("count").alias("copies"), F.expr(f"array(min({instant}), max({instant})) AS ends"))
+        .withColumn("part", null_if_empty(F.col("part").cast("string")))
+        .collect()
+    )
     if not found:
         return None
 
     time_range = F.lit(True)
     if time is not None:
-        column, ends = F.col(quoted(match.target[time])), [end for row in found for end in row[2:] if end is not None]
-        time_range = column.between(*[F.timestamp_micros(F.lit(end(ends, default=0))) for end in (min, max)])
+        column = F.col(quoted(match.target[time]))
+        ends = [end for row in found for end in row.ends if end is not None] or [0]
+        time_range = column.between(F.timestamp_micros(F.lit(min(ends))), F.timestamp_micros(F.lit(max(ends))))
         if match.null_safe:
             time_range |= column.isNull()
     partitions = table.read_where(fixed, [row.part for row in found]) if fixed else table.read()
-    return _Survey(partitions, time_range, any(row[1] > 1 for row in found))
+    return _Survey(partitions, time_range, any(row.copies > 1 for row in found))
 
 
 def _conflicts(stored: DataFrame, source: DataFrame, match: _Match) -> DataFrame:
-    repeated = source.groupBy(match.keys(match.source)).count().where("count > 1")
+    keys = source.select(match.keys(match.source))
+    repeated = repeated_keys(keys, keys.columns)
     return repeated.join(stored, match.on(match.target), "left_semi").toDF(*match.target, "source_rows")
 
 

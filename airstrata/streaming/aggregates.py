@@ -71,7 +71,7 @@ def add_to_averages(lake: Lake, table: Table, rows: DataFrame, time: str, write_
             parts = new.unionByName(stored)
         readings_count, *means = means_of_totals(MEASURES)
         updated = parts.groupBy(key).agg(readings_count, *means, *added_totals(MEASURES)[1:])
-        upsert(table, updated, key, null_safe=True, write_id=write_id)
+        upsert(table, updated, key, deduplicated=True, null_safe=True, write_id=write_id)
 
 
 def maintain_sessions(
@@ -108,7 +108,7 @@ def merge_into_sessions(lake: Lake, rows: DataFrame, max_silence: timedelta, wri
         # A stored session whose start is no longer that of a merged one has been absorbed, and is deleted.
         changes = merged.join(nearby.select("device", "started"), ["device", "started"], "full")
         changes = changes.withColumn("absorbed", F.col("landed").isNull())
-        upsert(table, changes, ["device", "started"], delete_flag="absorbed", write_id=write_id)
+        upsert(table, changes, ["device", "started"], deduplicated=True, delete_flag="absorbed", write_id=write_id)
 
 
 def _timely(landed: DataFrame) -> DataFrame:

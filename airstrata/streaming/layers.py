@@ -72,6 +72,7 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, write_id: str | None = None
             winners.withColumn("is_late", readings.is_late()),
             key,
             fixed_partitions=["timestamp"],
+            deduplicated=True,
             delete_flag="is_late",
             write_id=write_id,
         )

@@ -99,7 +99,7 @@ def test_heavy_devices_among_far_more_than_the_sketch_holds(spark):
 def test_adjusted_temperatures_do_not_depend_on_broadcasting(spark, awkward, monkeypatch):
     data = Exports(spark, awkward)
     broadcast = tuples(temperature_levels.adjusted_temperatures(data.stored_samples, data.stored_devices, passes=3))
-    monkeypatch.setattr(temperature_levels, "BROADCAST_SLOTS", 0)
+    monkeypatch.setattr(temperature_levels, "BROADCAST_BYTES", 0)
     shuffled = tuples(temperature_levels.adjusted_temperatures(data.stored_samples, data.stored_devices, passes=3))
     assert_same_rows(shuffled, broadcast)
 
@@ -118,7 +118,8 @@ def test_areas_are_predicted_without_the_own_label(spark, exported):
 
 
 def test_an_area_is_predicted_even_with_nothing_to_go_on(spark):
-    rows = [clean(device, at(hours=n), None, None, value) for n in range(50) for device, value in (("a", 20), ("b", None))]
+    warmth = {"a": 20, "b": None}
+    rows = [clean(device, at(hours=n), None, None, warmth[device]) for n in range(50) for device in warmth]
     found = areas.predict_areas(clean_frame(spark, [*rows, clean("rare", at())]), devices_frame(spark, []))
     assert sorted(tuples(found)) == [("a", 50, None, "office"), ("b", 50, None, "office")]
 
@@ -140,7 +141,9 @@ def test_every_later_reading_gets_a_humidity_without_being_looked_at(spark, hist
     inputs = [("a", 900, 21), ("a", None, None), ("a", 65535, -127), ("a", 2100, 10**9), ("new", 500, 20)]
 
     def filled(stored):
-        later = [clean(device, at(days=1, hours=n), co2, stored, warmth) for n, (device, co2, warmth) in enumerate(inputs)]
+        later = [
+            clean(device, at(days=1, hours=n), co2, stored, warmth) for n, (device, co2, warmth) in enumerate(inputs)
+        ]
         rows = humidity.fill_humidity(clean_frame(spark, training + later), day(2)).orderBy("detailed_timestamp")
         return tuples(rows, "predicted_humidity", "filled_humidity")
 
@@ -153,10 +156,10 @@ def test_every_later_reading_gets_a_humidity_without_being_looked_at(spark, hist
 
 def test_the_forecast_beats_the_device_mean(spark, exported):
     sql = """
-        WITH valid AS (SELECT * FROM stored_samples WHERE co2_level NOT IN (0, 65535))
+        WITH valid AS (SELECT * FROM stored_samples WHERE co2_level NOT IN (0, 65535)),
+        means AS (SELECT device, avg(co2_level) AS mean FROM valid WHERE timestamp < '2024-03-18' GROUP BY ALL)
         SELECT count(*), avg(abs(forecast_co2_level - co2_level)), avg(abs(mean - co2_level))
-        FROM valid JOIN result USING (device)
-        JOIN (SELECT device, avg(co2_level) AS mean FROM valid WHERE timestamp < '2024-03-18' GROUP BY ALL) USING (device)
+        FROM valid JOIN result USING (device) JOIN means USING (device)
         WHERE hour_start = date_trunc('hour', detailed_timestamp)"""
     ((rows, error, baseline),) = ask(exported, sql, estimates.forecast_device_co2(spark, exported))
     assert rows >= 1000 and error <= 0.6 * baseline
@@ -208,7 +211,8 @@ def test_planted_anomalies_get_the_highest_scores(spark):
     extras = [clean("busy", at(minutes=1), None, None, None), clean("lonely", at(), 500, None, 20)]
 
     scored = anomalies.score_readings(clean_frame(spark, [*rows.values(), *extras]), devices_frame(spark, []))
-    found = tuples(scored.orderBy(F.desc("anomaly_score")), "device", "detailed_timestamp", "anomaly_score", "main_measure")
+    ranked = scored.orderBy(F.desc("anomaly_score"))
+    found = tuples(ranked, "device", "detailed_timestamp", "anomaly_score", "main_measure")
     assert len(found) == len(rows) + len(extras) and all(math.isfinite(row[2]) for row in found)
     assert {row[:2] for row in found[:3]} == set(planted)
     assert found[0][3] == "temperature" and found[-1] == ("busy", at(minutes=1), 0.0, None)

@@ -123,7 +123,7 @@ def test_a_bad_spec_is_refused_before_any_write(spark, tmp_path, section, change
     raw = {
         "env": "dev",
         "extract": {"format": "json", "load": str(tmp_path / "in"), "source_partition": "day"},
-        "load": {"format": "table", "load_path": str(tmp_path / "out"), "mode": "merge", "merge_conditions": {"a": "a"}},
+        "load": {"format": "table", "load_path": f"{tmp_path}/out", "mode": "merge", "merge_conditions": {"a": "a"}},
     }
     parse_spec(raw)
     raw[section] = raw.get(section, {}) | change

@@ -160,12 +160,30 @@ def test_the_report_update_reads_only_new_files(spark, lake):
         assert bag(averages, "month", "readings", "avg_co2_level") == {(2, 1, 100.0): 1, (3, 3, 400.0): 1}
 
 
+def test_a_correction_retracts_readings_and_frees_those_that_a_late_copy_blocked(spark, lake, monkeypatch):
+    fill(lake, devices=offices(spark, "a"))
+    blocked = [landed("blocked", 1), landed("blocked", 1, 5, humidity=1)]
+    land(lake, [*blocked, landed("retracted", 5), landed("a", 5), landed("elsewhere", 4)])
+    layers.refresh_layers(lake)
+    land(lake, [landed("a", 5, humidity=60)])
+
+    # The first attempt fails after silver and gold are done.
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(maintenance, "replace_days", None)
+        maintenance.correct_days(lake, [day(5)])
+    maintenance.correct_days(lake, [day(5)])
+    expected = {("blocked", 50): 1, ("a", 60): 1, ("elsewhere", 50): 1}
+    for table in (lake.bronze, lake.silver, lake.gold):
+        assert bag(table.read(), "device", "humidity") == expected
+
+
 def test_relayout_leaves_the_old_table_alone(spark, lake):
     fill(lake, silver=clean_frame(spark, [clean("a", at()), clean("a", at(days=1)), clean("a", at(days=365))]))
     before = data_files(lake.silver.path)
     for _ in range(2):
         copy = maintenance.copy_by_year_and_month(lake.silver, lake.path("copy"))
-    assert sorted(str(Path(name).parent) for name in data_files(copy.path)) == ["year=2024/month=3", "year=2025/month=3"]
+    folders = sorted(str(Path(name).parent) for name in data_files(copy.path))
+    assert folders == ["year=2024/month=3", "year=2025/month=3"]
     with pytest.raises(ValueError):
         maintenance.copy_by_year_and_month(lake.silver, lake.silver.path + "/")
     assert data_files(lake.silver.path) == before

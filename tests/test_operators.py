@@ -62,7 +62,7 @@ def test_sessions_merge_in_any_order(shuffled, timelines):
     def sessions(parts):
         return merge_spans(parts, "key", GAP)
 
-    first, second = (spans(shuffled.where(test), "key", "taken", GAP) for test in ("value IS NULL", "value IS NOT NULL"))
+    first, second = (spans(shuffled.where(f"value IS {test}"), "key", "taken", GAP) for test in ("NULL", "NOT NULL"))
     expected = [
         (key, part[0][1], part[-1][1], len(part))
         for key, rows in timelines.items()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airstrata.session import session_settings
 from airstrata.sinks.reports import read_reports, write_report
-from airstrata.sinks.tables import append, create, overwrite, overwrite_partitions, replace_days
+from airstrata.sinks.tables import append, compact, create, overwrite, overwrite_partitions, replace_days
 from airstrata.sources.files import delivered_days, read_files
 from airstrata.sources.tables import Table
 from tests.helpers import bag, data_files, day, frame, tuples
@@ -98,6 +98,15 @@ def test_a_write_id_is_taken_once(spark, by_day):
     assert bag(by_day.read())[day(1), 5] == 2
 
 
+def test_compaction_merges_only_partitions_with_several_small_files(spark, by_day):
+    append(by_day, frame(spark, [(day(2), 2), (day(2), 3)], DAYS))
+    rows, before = bag(by_day.read()), data_files(by_day.path)
+    assert compact(by_day, smaller_than=1) == 0
+    assert [compact(by_day), compact(by_day)] == [2, 0]
+    assert bag(by_day.read()) == rows and len(data_files(by_day.path)) == 2
+    assert [str(day(1)) in name for name in before & data_files(by_day.path)] == [True]
+
+
 def test_a_missing_day_is_no_rows_in_a_table_but_an_error_among_files(spark, by_day):
     listed = by_day.read_where("day", ["2024-03-02", day(9)])
     assert tuples(listed) == [(day(2), 2)] and len(listed.inputFiles()) == 1

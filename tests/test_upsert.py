@@ -24,7 +24,8 @@ def table(spark, tmp_path):
 
 
 def test_keeps_replaces_and_inserts(spark, table):
-    upsert(table, frame(spark, [(None, "y", "ignored", 2), (30, "y", "ignored", 3)], "value int, area string, extra string, ID long"), ["id"])
+    reordered = "value int, area string, extra string, ID long"
+    upsert(table, frame(spark, [(None, "y", "ignored", 2), (30, "y", "ignored", 3)], reordered), ["id"])
     assert bag(table.read()) == {(1, "x", 10): 1, (2, "y", None): 1, (3, "y", 30): 1}
     assert table.read().dtypes == [("id", "int"), ("area", "string"), ("value", "int")]
 

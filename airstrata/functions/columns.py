@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """A reference to the column with exactly this name, even if the name holds dots or backticks."""
+    """A column's name as Spark's API must be given it, in case it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def is_among(name: str, texts: Collection[str | None]) -> Column:
+    """Whether a column has one of these values, given as text. Unlike with `isin`, `None` selects the nulls."""
+    column = F.col(quoted(name))
+    listed = column.isin(sorted(text for text in texts if text is not None))
+    return listed | column.isNull() if None in texts else listed
+
+
 def clamp(value: Column, low: float, high: float = math.inf) -> Column:
     """The nearest value within the bounds. Unlike with `least` and `greatest`, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,7 +86,7 @@ def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
             while (count * values[high - 1] - total) ** 2 > sigmas * sigmas * spread:
                 high -= 1
             if (low, high) == before:
-                return count, everything - count, rounds, total / count, spread**0.5 / count
+                return count, everything - count, rounds, total / count, math.sqrt(spread) / count
             rounds += 1
             for at in (*range(before[0], low), *range(high, before[1])):
                 count -= times[at]

@@ -54,10 +54,10 @@ def _number_in_window(rows: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def _number_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str], number: str, size: str) -> DataFrame:
-    # The row id lets even identical rows fall into different ranges. Spark draws the bounds from a sample,
-    # so the ranges are stored before they are used twice.
-    spread = rows.withColumn("_id", F.monotonically_increasing_id()).repartitionByRange(*key, *order, "_id")
-    ranged = materialize(spread.withColumn("_range", F.spark_partition_id()).drop("_id"))
+    # Their input partition lets even identical rows fall into different ranges. Spark draws the bounds from a
+    # sample, so the ranges are stored before they are used twice.
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*key, *order, "_origin")
+    ranged = materialize(spread.withColumn("_range", F.spark_partition_id()).drop("_origin"))
 
     by_range = Window.partitionBy(*key).orderBy("_range")
     whole = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,7 +20,7 @@ from airstrata.sensors.schemas import MAX_DELAY_DAYS, MEASURES, READING_KEY
 from airstrata.session import side_by_side
 from airstrata.sinks.reports import write_report
 from airstrata.sinks.staging import finish_interrupted_write
-from airstrata.sinks.tables import overwrite
+from airstrata.sinks.tables import create, overwrite
 from airstrata.sinks.upsert import upsert
 from airstrata.sources.folders import Folder
 
@@ -64,17 +64,22 @@ def update_averages(lake: Lake) -> DataFrame:
     totals of replaced files are dropped, whichever jobs changed gold in between.
     """
     table, gold = lake.gold_totals, lake.gold.read()
+    # A file is known by its last three path segments: month, area and name.
+    file = F.substring_index("_metadata.file_path", "/", -3)
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(file.alias("file"), "month", "area").agg(*totals(MEASURES))
+
     finish_interrupted_write(table)
-    depth = len(lake.gold.partitions) + 1
-    file = F.substring_index("_metadata.file_path", "/", -depth)
-    files = {"/".join(uri.split("/")[-depth:]) for uri in gold.inputFiles()}
-    counted = {row.file for row in table.read().select("file").collect()} if table.exists() else set()
-    if files != counted or not table.exists():
-        new = gold.where(file.isin(sorted(files - counted))) if counted else gold
-        current = new.groupBy(file.alias("file"), "month", "area").agg(*totals(MEASURES))
-        if counted:
-            current = current.unionByName(table.read().where(~F.col("file").isin(sorted(counted - files))))
-        overwrite(table, current)
+    if not table.exists():
+        create(table, totals_of(gold))
+    else:
+        stored = table.read()
+        counted = {row.file for row in stored.select("file").collect()}
+        present = {"/".join(uri.split("/")[-3:]) for uri in gold.inputFiles()}
+        if present != counted:
+            still_valid = stored.where(~F.col("file").isin(sorted(counted - present)))
+            overwrite(table, still_valid.unionByName(totals_of(gold.where(file.isin(sorted(present - counted))))))
     return table.read().groupBy("month", "area").agg(*means_of_totals(MEASURES))
 
 

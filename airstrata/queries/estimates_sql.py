@@ -20,7 +20,9 @@ CLIPPED_DEVICE_BASELINES = """
         ) WHERE len(kept) < n
     )
     SELECT device, len(remaining) AS kept, everything - len(remaining) AS removed, rounds,
-        list_avg(remaining) AS baseline, list_stddev_pop(remaining) AS spread
+        list_sum(remaining) / kept AS baseline,
+        sqrt(kept * list_sum(list_transform(remaining, lambda v: v * v)) - list_sum(remaining) * list_sum(remaining))
+            / kept AS spread
     FROM rounds QUALIFY row_number() OVER (PARTITION BY device ORDER BY rounds DESC) = 1
 """
 

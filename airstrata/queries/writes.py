@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.operators.merge import Match
 from airstrata.plans.maintenance import repair_padded_devices
 from airstrata.queries.sandbox import Exports, new_lake
 from airstrata.sensors.schemas import READING_KEY
 from airstrata.sinks.tables import create, overwrite, overwrite_partitions
-from airstrata.sinks.upsert import AmbiguousUpsertError, find_conflicts, upsert
+from airstrata.sinks.upsert import AmbiguousUpsertError, upsert
 from airstrata.sources.tables import Table
 
 
@@ -20,7 +21,7 @@ def upsert_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Exports(spark, data_dir)
     table, delivery = new_lake(spark, devices=data.stored_devices).devices, data.landing_devices
-    withheld = find_conflicts(table.read(), delivery, ["code"])
+    withheld = Match.of(["code"]).conflicts(table.read(), delivery)
     upsert(table, delivery.join(withheld, "code", "left_anti"), ["code"])
     return table.read()
 
@@ -33,7 +34,7 @@ def upsert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert(silver, data.bronze, READING_KEY, fixed_partitions=["timestamp"])
     except AmbiguousUpsertError as refusal:
         return refusal.conflicts
-    return find_conflicts(data.stored_samples, data.bronze, READING_KEY)
+    return Match.of(READING_KEY).conflicts(data.stored_samples, data.bronze)
 
 
 def upsert_mapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,9 +24,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh runs the same few plans batch after batch, and needs more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_persisting = threading.Lock()
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -101,8 +107,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
+    # By default a cached plan keeps all shuffle partitions, so a small batch would be thousands of empty tasks.
+    with _persisting, session_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

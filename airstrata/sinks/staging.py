@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,8 @@ def publish(
         if LAYOUT_FILE in replacing or not folder.exists(LAYOUT_FILE):
             folder.write_text(f"{work}/new/{LAYOUT_FILE}", layout.to_json())
         written = _partitions_in(folder, f"{work}/new", len(layout.partitions))
+        if not all(map(folder.exists, replacing)):
+            raise RuntimeError(f"another writer has changed {table.path} meanwhile; nothing was written")
         note = {"work": work, "replacing": replacing, "done": _done_note(write_id or name)}
         folder.write_text(f"{work}/{PENDING_FILE}", json.dumps(note))
     except Exception:
@@ -79,14 +81,11 @@ def finish_interrupted_write(table: Table) -> None:
     if not folder.exists(PENDING_FILE):
         return
     note = json.loads(folder.read_text(PENDING_FILE))
-    for name in note["replacing"]:
-        aside = f"{note['work']}/replaced/{name}"
-        if not folder.exists(aside):
-            folder.move(name, aside)
-    staged = f"{note['work']}/new"
+    aside, staged = f"{note['work']}/replaced", f"{note['work']}/new"
+    folder.move_all([(name, f"{aside}/{name}") for name in note["replacing"] if not folder.exists(f"{aside}/{name}")])
     if folder.exists(f"{staged}/{LAYOUT_FILE}"):
         folder.move(f"{staged}/{LAYOUT_FILE}", LAYOUT_FILE)
-    _move_in(folder, staged)
+    folder.move_all([(f"{staged}/{name}", name) for name in _arrivals(folder, staged)])
     folder.move(PENDING_FILE, note["done"])
 
 
@@ -100,13 +99,14 @@ def _done_note(write_id: str) -> str:
     return f"_writes/done/{quote(write_id, safe='')}.json"
 
 
-def _move_in(folder: Folder, staged: str, within: str = "") -> None:
+def _arrivals(folder: Folder, staged: str, within: str = "") -> Iterator[str]:
+    """What has yet to be moved in: a partition that the table lacks as a whole, any other file by file."""
     for entry in folder.data_names(f"{staged}/{within}"):
         name = within + entry
         if "=" in entry and folder.exists(name):
-            _move_in(folder, staged, f"{name}/")
+            yield from _arrivals(folder, staged, f"{name}/")
         else:
-            folder.move(f"{staged}/{name}", name)
+            yield name
 
 
 def _partitions_in(folder: Folder, name: str, depth: int) -> list[Partition]:

@@ -1,7 +1,11 @@
-"""Upsert by key into a Parquet table, as joins between the batch and the stored rows.
+"""Upsert by key into a Parquet table, in three Spark jobs.
 
-Only the files that hold a matched row are rewritten, so the cost follows the batch and not the table: a
-day's readings added to a month partition leave the rest of that month alone.
+1. One look at the batch tells which partitions and which span of time it can match.
+2. A semi join with the keys stored there finds the files that hold a matched row.
+3. The batch and those files' unmatched rows are written in exchange for those files.
+
+So the cost follows the batch and not the table: a day's readings added to a month partition leave the rest of that
+month alone.
 """
 
 from __future__ import annotations
@@ -13,15 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from airstrata.functions.columns import quoted
-from airstrata.functions.text import null_if_empty
-from airstrata.operators.dedupe import repeated_keys
+from airstrata.functions.columns import is_among, quoted
+from airstrata.operators.merge import Key, Match
 from airstrata.session import cached
 from airstrata.sinks.staging import Partition, needs_writing, publish
 from airstrata.sinks.tables import assign_by_name, create
-from airstrata.sources.tables import Layout, Table
-
-Key = Sequence[str] | Mapping[str, str]
+from airstrata.sources.tables import Table
 
 _FILE = "_metadata.file_path"
 
@@ -58,7 +59,7 @@ def upsert(
     delete_flag: a boolean source column; where it is true, the matched row is removed and nothing inserted.
     null_safe: let null keys match each other. By default they never match, and are inserted on every run.
     """
-    match = _Match.of(key, null_safe)
+    match = Match.of(key, null_safe)
     if not needs_writing(table, write_id):
         return []
     if not table.exists():
@@ -67,120 +68,81 @@ def upsert(
     layout = table.layout()
     own = {name.lower() for name in layout.schema.names}
     extras = [quoted(name) for name in dict.fromkeys([*match.source, delete_flag]) if name and name.lower() not in own]
+    in_key = [stored for stored, given in zip(match.stored, match.source) if stored == given]
+    fixed = next((name for name in layout.partitions if name in (*fixed_partitions, *in_key)), None)
+
     with cached(source.select(*assign_by_name(source, layout), *extras)) as changes:
-        batch = _survey(table, layout, changes, match, fixed_partitions, deduplicated)
-        if batch is None:
+        extent = _measure(changes, match, fixed, deduplicated)
+        if not extent.partitions:
             return []
-        candidates, keys = batch.partitions.where(batch.time_range), changes.select(match.keys(match.source))
-        if batch.repeats_keys:
-            if not _conflicts(candidates, changes, match).isEmpty():
-                raise AmbiguousUpsertError(table, _conflicts(candidates, source, match))
+        stored = table.read_where(fixed, extent.partitions) if fixed else table.read()
+        contenders = changes
+        if layout.partitions[:1] == (fixed,):
+            # Rows for a partition that does not exist yet, such as the newest day's, need no join.
+            new = extent.partitions - {None, *table.outer_partitions(layout).values()}
+            contenders = changes.where(~is_among(fixed, new).eqNullSafe(True))
+
+        candidates, keys = stored.where(extent.in_time_span), match.source_keys(contenders)
+        if extent.repeats_keys:
+            if not match.conflicts(candidates, contenders).isEmpty():
+                raise AmbiguousUpsertError(table, match.conflicts(candidates, source))
             keys = keys.distinct()
+        files, table_repeats_keys = _matched_files(candidates, keys, match)
 
-        files, stored_repeats = _matched_files(candidates, keys, match)
-        touched = batch.partitions.where(F.col(_FILE).isin(files))
-        incoming = _once_per_stored_row(changes, touched, match) if stored_repeats else changes
+        touched = stored.where(F.col(_FILE).isin(files))
+        incoming = match.once_per_stored_row(touched, changes) if table_repeats_keys else changes
         rows = _without_deletions(incoming, delete_flag).select(layout.columns)
         if files:
-            rows = rows.unionByName(touched.join(keys, match.on(match.target), "left_anti"))
-        if not layout.partitions:
-            rows = rows.hint("rebalance")
+            rows = rows.unionByName(match.unmatched(touched, keys))
+        rows = rows if layout.partitions else rows.hint("rebalance")
         replacing = map(table.folder.name_of, files)
         return publish(table, rows, layout, replacing=replacing, options=options, write_id=write_id)
 
 
-def find_conflicts(stored: DataFrame, source: DataFrame, key: Key, *, null_safe: bool = False) -> DataFrame:
-    """The keys on which several source rows match a stored row, with their number as `source_rows`."""
-    return _conflicts(stored, source, _Match.of(key, null_safe))
-
-
 @dataclass(frozen=True)
-class _Match:
-    """Target and source columns that must be equal. Frames of bare keys call them `_key_0`, `_key_1` and so on."""
-
-    target: tuple[str, ...]
-    source: tuple[str, ...]
-    null_safe: bool
-
-    @classmethod
-    def of(cls, key: Key, null_safe: bool) -> _Match:
-        if isinstance(key, str) or not key:
-            raise ValueError("an upsert needs a list or map of at least one key column")
-        return cls(tuple(key), tuple(key.values() if isinstance(key, Mapping) else key), null_safe)
-
-    @staticmethod
-    def keys(names: Sequence[str]) -> list[Column]:
-        return [F.expr(f"{quoted(name)} AS _key_{at}") for at, name in enumerate(names)]
-
-    def on(self, names: Sequence[str]) -> Column:
-        """The join condition between these columns and a frame of bare keys."""
-        equals = "<=>" if self.null_safe else "="
-        return F.expr(" AND ".join(f"{quoted(name)} {equals} _key_{at}" for at, name in enumerate(names)))
+class _Extent:
+    """A batch's values of the fixed partition column, a filter for its span of time, and whether a key repeats."""
 
-
-@dataclass(frozen=True)
-class _Survey:
-    """What one look at a batch tells: the stored partitions and times that it can match, and whether keys repeat."""
-
-    partitions: DataFrame
-    time_range: Column
+    partitions: set[str | None]
+    in_time_span: Column
     repeats_keys: bool
 
 
-def _survey(
-    table: Table, layout: Layout, changes: DataFrame, match: _Match, fixed_partitions: Sequence[str], deduplicated: bool
-) -> _Survey | None:
-    """Nothing for an empty batch. Only one row per value of the fixed partition column is collected."""
-    pairs = list(zip(match.target, match.source))
-    fixed = next((name for name in layout.partitions if name in fixed_partitions or (name, name) in pairs), None)
+def _measure(changes: DataFrame, match: Match, fixed: str | None, deduplicated: bool) -> _Extent:
+    """Collects one row per value of the fixed partition column: one if there is none, and none for an empty batch."""
     timestamps = {field.name for field in changes.schema if field.dataType == TimestampType()}
-    time = next((at for at, pair in enumerate(pairs) if timestamps.issuperset(pair)), None)
+    time = next((pair for pair in zip(match.stored, match.source) if timestamps.issuperset(pair)), None)
+    partition, instant = quoted(fixed) if fixed else "''", f"unix_micros({quoted(time[1])})" if time else "0"
 
-    keys = changes.select(*match.keys(match.source), F.expr(f"{quoted(fixed) if fixed else 0} AS part"))
-    per_key = keys.withColumn("count", F.lit(1)) if deduplicated else keys.groupBy(keys.columns).count()
-    instant = "0" if time is None else f"unix_micros(_key_{time})"
+    keys = changes.selectExpr(*map(quoted, match.source), f"{partition} AS _partition")
+    per_key = keys.withColumn("_copies", F.lit(1))
+    if not deduplicated:
+        per_key = keys.groupBy(*map(quoted, keys.columns)).agg(F.count("*").alias("_copies"))
     found = (
-        per_key.groupBy("part")
-        .agg(F.max("count").alias("copies"), F.expr(f"array(min({instant}), max({instant})) AS ends"))
-        .withColumn("part", null_if_empty(F.col("part").cast("string")))
+        per_key.groupBy("_partition")
+        .agg(F.expr(f"array_compact(array(min({instant}), max({instant}))) AS ends"), F.expr("max(_copies) AS copies"))
+        .selectExpr("nullif(string(_partition), '') AS partition", "ends", "copies")
         .collect()
     )
-    if not found:
-        return None
-
-    time_range = F.lit(True)
-    if time is not None:
-        column = F.col(quoted(match.target[time]))
-        ends = [end for row in found for end in row.ends if end is not None] or [0]
-        time_range = column.between(F.timestamp_micros(F.lit(min(ends))), F.timestamp_micros(F.lit(max(ends))))
-        if match.null_safe:
-            time_range |= column.isNull()
-    partitions = table.read_where(fixed, [row.part for row in found]) if fixed else table.read()
-    return _Survey(partitions, time_range, any(row.copies > 1 for row in found))
 
-
-def _conflicts(stored: DataFrame, source: DataFrame, match: _Match) -> DataFrame:
-    keys = source.select(match.keys(match.source))
-    repeated = repeated_keys(keys, keys.columns)
-    return repeated.join(stored, match.on(match.target), "left_semi").toDF(*match.target, "source_rows")
+    in_time_span = F.lit(True)
+    if time:
+        ends, column = [end for row in found for end in row.ends] or [0], F.col(quoted(time[0]))
+        in_time_span = column.between(F.timestamp_micros(F.lit(min(ends))), F.timestamp_micros(F.lit(max(ends))))
+        if match.null_safe:
+            in_time_span |= column.isNull()
+    return _Extent({row.partition for row in found}, in_time_span, any(row.copies > 1 for row in found))
 
 
-def _matched_files(stored: DataFrame, keys: DataFrame, match: _Match) -> tuple[list[str], bool]:
+def _matched_files(stored: DataFrame, keys: DataFrame, match: Match) -> tuple[list[str], bool]:
     """The files that hold a matched row, and whether the table holds a matched key more than once."""
-    target = [quoted(name) for name in match.target]
-    located = stored.select(*target, F.col(_FILE).alias("_file"))
-    matched = located.join(keys, match.on(match.target), "left_semi")
-    groups = matched.groupingSets([["_file"], target], "_file", *target).count()
-    found = {row[0] for row in groups.where("_file IS NOT NULL OR count > 1").select("_file").distinct().collect()}
+    key = [quoted(name) for name in match.stored]
+    matched = match.matched(stored.select(*key, F.col(_FILE).alias("_file")), keys)
+    # One aggregation answers both: groups by key have no file, and stay only if the key repeats.
+    groups = matched.groupingSets([["_file"], key], "_file", *key).agg(F.count("*").alias("_rows"))
+    found = {row[0] for row in groups.where("_file IS NOT NULL OR _rows > 1").select("_file").distinct().collect()}
     return sorted(found - {None}), None in found
 
 
-def _once_per_stored_row(changes: DataFrame, touched: DataFrame, match: _Match) -> DataFrame:
-    """Where the table repeats a key, each of its rows takes the source's values."""
-    stored_keys, on = touched.select(match.keys(match.target)), match.on(match.source)
-    updates = changes.join(stored_keys, on).drop(*stored_keys.columns)
-    return updates.unionByName(changes.join(stored_keys.distinct(), on, "left_anti"))
-
-
 def _without_deletions(rows: DataFrame, delete_flag: str | None) -> DataFrame:
     return rows.where(f"{quoted(delete_flag)} IS NOT TRUE").drop(delete_flag) if delete_flag else rows

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+_MOVES_IN_TURN = 64
+_MOVING_THREADS = 16
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         root = self._files.makeQualified(root)
@@ -67,6 +71,15 @@ class Folder:
         if not self._files.rename(self._at(name), target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Like `move` for each pair. A large write has thousands of files, whose renames then overlap."""
+        if len(moves) <= _MOVES_IN_TURN:
+            for name, new_name in moves:
+                self.move(name, new_name)
+            return
+        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+            list(pool.map(self.move, *zip(*moves)))
+
     def discard(self, name: str) -> None:
         """Remove a subfolder that the caller has just made itself."""
         self._files.delete(self._at(name), True)

@@ -10,10 +10,9 @@ from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from airstrata.functions.columns import quoted
+from airstrata.functions.columns import is_among, quoted
 from airstrata.sources.folders import Folder
 
 LAYOUT_FILE = "_layout.json"
@@ -96,15 +95,16 @@ class Table:
         layout, texts = self.layout(), {None if value is None else str(value) for value in values}
         paths = [self.path]
         if layout.partitions[:1] == (name,):
-            is_number = isinstance(layout.schema[name].dataType, IntegralType)
-            paths = []
-            for folder in self.folder.data_names():
-                text = partition_value(folder)
-                if (str(int(text)) if is_number and text else text) in texts:
-                    paths.append(f"{self.folder.path}/{folder}")
-        column = F.col(quoted(name))
-        listed = column.isin(sorted(texts - {None}))
-        return self._scan(layout, paths).where(listed | column.isNull() if None in texts else listed)
+            folders = [folder for folder, text in self.outer_partitions(layout).items() if text in texts]
+            paths = [f"{self.folder.path}/{folder}" for folder in folders]
+        return self._scan(layout, paths).where(is_among(name, texts))
+
+    def outer_partitions(self, layout: Layout) -> dict[str, str | None]:
+        """The folders of the first partition column, each with its value as Spark would cast it to text."""
+        texts = {folder: partition_value(folder) for folder in self.folder.data_names()}
+        if isinstance(layout.schema[layout.partitions[0]].dataType, IntegralType):
+            return {folder: text and str(int(text)) for folder, text in texts.items()}
+        return texts
 
     def _scan(self, layout: Layout, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(layout.schema)

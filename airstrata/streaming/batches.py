@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,13 +32,14 @@ def start(stream: DataFrame, write: WriteBatch, checkpoint: str, *, every: str |
     After a failure Spark repeats the last batch under the same `write_id`, which tables use to take it only once.
     The id includes that of the query, so a new checkpoint starts a new series.
     """
+    query_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Stateful streams switch adaptive execution off, but table writes rely on it to split hot partitions.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            write(batch, f"{query_id}-{batch_id}")
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(batch, f"{query_id.result()}-{batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    query_id.set_result(query.id)
+    return query

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("tests", "local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

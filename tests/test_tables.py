@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airstrata.session import session_settings
 from airstrata.sinks.reports import read_reports, write_report
+from airstrata.sinks.staging import publish
 from airstrata.sinks.tables import append, compact, create, overwrite, overwrite_partitions, replace_days
 from airstrata.sources.files import delivered_days, read_files
 from airstrata.sources.tables import Table
@@ -92,6 +93,21 @@ def test_replaced_files_are_kept(by_day):
     assert data_files(replaced) == before
 
 
+def test_a_write_that_another_writer_has_overtaken_is_dropped(spark, by_day):
+    planned = data_files(by_day.path)
+    overwrite(by_day, frame(spark, [(day(3), 3)], DAYS))
+    with pytest.raises(RuntimeError, match="another writer"):
+        publish(by_day, frame(spark, [(day(4), 4)], DAYS), by_day.layout(), replacing=planned)
+    assert tuples(by_day.read()) == [(day(3), 3)]
+
+
+def test_a_write_of_many_files(spark, by_day):
+    for value in (1, 2):
+        rows = [(day(number), value) for number in range(70)]
+        overwrite(by_day, frame(spark, rows, DAYS))
+    assert sorted(tuples(by_day.read())) == rows
+
+
 def test_a_write_id_is_taken_once(spark, by_day):
     for write_id in ("stream/1", "stream/1", "stream/2"):
         append(by_day, frame(spark, [(5, day(1))], "VALUE short, day date"), write_id=write_id)

@@ -4,10 +4,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from airstrata.queries.drill import FailingTable, PowerCut
+from airstrata.sinks.staging import publish
 from airstrata.sinks.tables import append, create, overwrite
 from airstrata.sinks.upsert import AmbiguousUpsertError, upsert
 from airstrata.sources.tables import Table, UnfinishedWriteError
@@ -55,6 +57,19 @@ def test_other_partitions_are_not_opened_when_the_key_fixes_the_partition(spark,
     assert tuples(table.read_where("area", ["y"])) == [(2, "y", 22)]
 
 
+def test_empty_text_finds_its_rows_in_the_null_partition(spark, table):
+    for rows in ([(3, "", 30)], [(3, "", 31), (4, "new", 40)]):
+        upsert(table, frame(spark, rows, ROWS), ["id"], fixed_partitions=["area"])
+    assert tuples(table.read_where("area", [None])) == [(3, None, 31)]
+
+
+def test_column_names_need_no_quoting(spark, tmp_path):
+    table, schema = Table(spark, str(tmp_path / "table"), ("the day",)), "`a.b` int, count int, `the day` string"
+    for rows in ([(1, 1, "x"), (2, 2, "x")], [(1, 1, "y"), (3, 3, "y")]):
+        upsert(table, frame(spark, rows, schema), ["a.b", "count"])
+    assert sorted(tuples(table.read())) == [(1, 1, "y"), (2, 2, "x"), (3, 3, "y")]
+
+
 def test_several_source_rows_for_a_stored_row_are_refused(spark, table):
     before = data_files(table.path)
     with pytest.raises(AmbiguousUpsertError) as refusal:
@@ -150,6 +165,28 @@ def test_a_failing_task_changes_nothing(spark, table):
     assert bag(table.read()) == {(1, "x", 10): 1, (2, "y", 20): 1}
 
 
+def test_retried_tasks_and_lost_blocks_change_nothing(spark, table, monkeypatch):
+    def fail_once_midway(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("planted failure")
+
+    def lose_cache_then_publish(*arguments, **options):
+        blocks = spark.sparkContext._jsc.getPersistentRDDs().values()
+        assert len(blocks) > 0
+        for rdd in blocks:
+            rdd.unpersist(True)
+        return publish(*arguments, **options)
+
+    flaky = spark.range(2, 30_000, numPartitions=2).mapInArrow(fail_once_midway, "id long")
+    batch = flaky.selectExpr("id", "'y' AS area", "0 AS value")
+    monkeypatch.setattr("airstrata.sinks.upsert.publish", lose_cache_then_publish)
+    upsert(table, batch, ["id"])
+    append(table, batch, rebalance=False)
+    assert bag(table.read().groupBy("id").count(), "count") == {(1,): 1, (2,): 29_998}
+
+
 @pytest.mark.parametrize("operation", ["upsert", "overwrite", "append"])
 def test_a_write_that_dies_at_any_rename_is_completed_by_a_rerun(spark, table, tmp_path, operation):
     batch = frame(spark, [(1, "y", 11), (3, "z", 30)], ROWS)

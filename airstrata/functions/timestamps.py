@@ -53,6 +53,11 @@ def period(time: Column | str, length: timedelta) -> Column:
     return F.call_function("div", elapsed - F.pmod(elapsed, step), step)
 
 
+def utc_day(time: Column | str) -> Column:
+    """The date of an instant in UTC."""
+    return F.date_from_unix_date(period(time, DAY).cast("int"))
+
+
 def utc_hour(time: Column | str) -> Column:
     """The hour of the day in UTC, 0 to 23."""
     return F.pmod(period(time, HOUR), F.lit(24)).cast("int")

@@ -26,11 +26,13 @@ def totals(measures: Sequence[str]) -> list[Column]:
 
 def added_totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates over rows of `totals` that are such totals again."""
-    return [F.sum(name).alias(name) for name in total_columns(measures)]
+    names = ["readings", *[f"{kind}_{name}" for kind in ("sum", "count") for name in measures]]
+    return [F.sum(name).alias(name) for name in names]
 
 
-def total_columns(measures: Sequence[str]) -> list[str]:
-    return ["readings", *[f"{kind}_{name}" for kind in ("sum", "count") for name in measures]]
+def with_means(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Rows of `totals`, each with its own means beside them."""
+    return rows.withColumns({f"avg_{name}": F.try_divide(f"sum_{name}", f"count_{name}") for name in measures})
 
 
 def means_of_totals(measures: Sequence[str]) -> list[Column]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from airstrata.functions.timestamps import micros, period
+from airstrata.operators.averages import with_means
 
 SLICE = timedelta(hours=6)
 
@@ -146,11 +147,8 @@ def trailing_averages(
     balances = bookings.unionByName(openings, allowMissingColumns=True).withColumns(
         {name: F.sum(name).over(so_far) for name in amounts}
     )
-    return balances.where(~F.col("_leaving")).select(
-        key,
-        F.timestamp_micros("_at").alias(time),
-        "readings",
-        *[F.try_divide(f"sum_{name}", f"count_{name}").alias(f"avg_{name}") for name in measures],
+    return with_means(balances.where(~F.col("_leaving")), measures).select(
+        key, F.timestamp_micros("_at").alias(time), "readings", *[f"avg_{name}" for name in measures]
     )
 
 

@@ -69,7 +69,7 @@ class Lake:
 
     @property
     def sessions(self) -> Table:
-        return self.table("report/device_sessions")
+        return self.table("report/device_sessions", "last_day")
 
     @property
     def hourly_averages(self) -> Table:

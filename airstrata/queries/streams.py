@@ -76,7 +76,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's periods of uninterrupted reporting, from a stream of landed readings."""
     lake = new_lake(spark)
     _replay(lake, _halves(Exports(spark, data_dir).landing_samples), aggregates.maintain_sessions)
-    return lake.sessions.read()
+    return lake.sessions.read().drop("last_day")
 
 
 def _halves(rows: DataFrame) -> list[DataFrame]:

@@ -72,16 +72,20 @@ def overwrite_partitions(
     writer.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite", list(layout.partitions))
 
 
-def replace_days(table: Table, rows: DataFrame, days: Iterable[date | str], *, rebalance: bool = True) -> None:
-    """In a table partitioned by day, replace the listed days by `rows`, which must lie within them.
+def replace_days(
+    table: Table, rows: DataFrame, days: Iterable[date | str], *, rebalance: bool = True, write_id: str | None = None
+) -> None:
+    """In a table partitioned by day, exchange the listed days for `rows`, which may be computed from them.
 
-    Unlike `overwrite_partitions`, this also empties a listed day for which there are no rows any more.
+    Unlike `overwrite_partitions`, this also empties a listed day for which there are no rows any more. Rows of
+    other days are added to those days.
     """
-    finish_interrupted_write(table)
+    if not needs_writing(table, write_id):
+        return
     rows, layout = _fitted(table, rows)
     listed = {f"{layout.partitions[0]}={as_day(day)}" for day in days}
     old = [name for name in table.folder.data_names() if name in listed]
-    publish(table, rows, layout, replacing=old, rebalance=rebalance)
+    publish(table, rows, layout, replacing=old, rebalance=rebalance, write_id=write_id)
 
 
 def compact(table: Table, *, smaller_than: int = 16 * 1024 * 1024) -> int:

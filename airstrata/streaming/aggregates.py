@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.functions.timestamps import HOUR, micros, period
-from airstrata.operators.averages import added_totals, means_of_totals, totals
+from airstrata.functions.timestamps import HOUR, micros, period, utc_day
+from airstrata.operators.averages import added_totals, totals, with_means
 from airstrata.operators.dedupe import thin_copies
 from airstrata.operators.timelines import merge_spans, spans
 from airstrata.plans.lake import Lake
@@ -17,8 +17,9 @@ from airstrata.sensors import readings
 from airstrata.sensors.schemas import MAX_DELAY_DAYS, MAX_SILENCE, MEASURES, READING_KEY
 from airstrata.session import cached, temporary_copy
 from airstrata.sinks.staging import needs_writing
-from airstrata.sinks.tables import create
+from airstrata.sinks.tables import replace_days
 from airstrata.sinks.upsert import upsert
+from airstrata.sources.files import delivered_days
 from airstrata.sources.tables import Table
 from airstrata.streaming.batches import start
 
@@ -69,8 +70,7 @@ def add_to_averages(lake: Lake, table: Table, rows: DataFrame, time: str, write_
         if table.exists():
             stored = table.read().select(new.columns).join(new.select(time), time, "left_semi")
             parts = new.unionByName(stored)
-        readings_count, *means = means_of_totals(MEASURES)
-        updated = parts.groupBy(key).agg(readings_count, *means, *added_totals(MEASURES)[1:])
+        updated = with_means(parts.groupBy(key).agg(*added_totals(MEASURES)), MEASURES)
         upsert(table, updated, key, deduplicated=True, null_safe=True, write_id=write_id)
 
 
@@ -90,25 +90,25 @@ def maintain_sessions(
 
 
 def merge_into_sessions(lake: Lake, rows: DataFrame, max_silence: timedelta, write_id: str) -> None:
-    """Add a batch of readings to the sessions table, once per `write_id`. A reading may join two sessions."""
-    table, new = lake.sessions, spans(rows, "device", "detailed_timestamp", max_silence)
-
-    def sessions(parts: DataFrame) -> DataFrame:
-        return merge_spans(parts, "device", max_silence).withColumnRenamed("count", "landed")
+    """Add a batch of readings to the sessions table, once per `write_id`. A reading may join two sessions.
 
+    Sessions are stored by the `last_day` on which they have a reading, so the days that lie too far before the
+    batch to be extended are neither read nor rewritten.
+    """
+    table, days = lake.sessions, []
     if not needs_writing(table, write_id):
         return
-    if not table.exists():
-        create(table, sessions(new), write_id=write_id)
-        return
-    with cached(new):
-        reach = new.groupBy("device").agg((F.unix_micros(F.min("started")) - micros(max_silence)).alias("since"))
-        nearby = table.read().join(reach, "device").where(F.unix_micros("ended") >= F.col("since")).drop("since")
-        merged = sessions(new.unionByName(nearby.withColumnRenamed("landed", "count")))
-        # A stored session whose start is no longer that of a merged one has been absorbed, and is deleted.
-        changes = merged.join(nearby.select("device", "started"), ["device", "started"], "full")
-        changes = changes.withColumn("absorbed", F.col("landed").isNull())
-        upsert(table, changes, ["device", "started"], deduplicated=True, delete_flag="absorbed", write_id=write_id)
+    with cached(spans(rows, "device", "detailed_timestamp", max_silence)) as parts:
+        if table.exists():
+            within_reach = F.timestamp_micros(F.unix_micros("started") - micros(max_silence))
+            (first_day,) = parts.agg(F.min(utc_day(within_reach))).first()
+            if first_day is None:
+                return
+            days = [day for day in delivered_days(lake.spark, table.path, "last_day") if day >= first_day]
+            stored = table.read_where("last_day", days).drop("last_day")
+            parts = parts.unionByName(stored.withColumnRenamed("landed", "count"))
+        sessions = merge_spans(parts, "device", max_silence).withColumnRenamed("count", "landed")
+        replace_days(table, sessions.withColumn("last_day", utc_day("ended")), days, write_id=write_id)
 
 
 def _timely(landed: DataFrame) -> DataFrame:

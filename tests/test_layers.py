@@ -135,6 +135,15 @@ def test_a_refresh_brings_day_late_readings_to_gold(spark, lake):
     ]
 
 
+def test_a_refresh_of_no_days_changes_nothing(spark, lake):
+    fill(lake, devices=offices(spark, "a"))
+    land(lake, [landed()])
+    layers.refresh_layers(lake)
+    before = data_files(lake.root)
+    layers.refresh_layers(lake, [])
+    assert data_files(lake.root) == before
+
+
 def test_a_newly_registered_device_leaves_the_null_area(spark, lake):
     fill(lake, silver=clean_frame(spark, [clean("a", at()), clean("b", at())]), devices=offices(spark, "a"))
     layers.build_gold(lake)
@@ -184,8 +193,9 @@ def test_relayout_leaves_the_old_table_alone(spark, lake):
         copy = maintenance.copy_by_year_and_month(lake.silver, lake.path("copy"))
     folders = sorted(str(Path(name).parent) for name in data_files(copy.path))
     assert folders == ["year=2024/month=3", "year=2025/month=3"]
-    with pytest.raises(ValueError):
-        maintenance.copy_by_year_and_month(lake.silver, lake.silver.path + "/")
+    for path in (lake.silver.path + "/", lake.path("silver"), lake.silver.path + "/copy"):
+        with pytest.raises(ValueError):
+            maintenance.copy_by_year_and_month(lake.silver, path)
     assert data_files(lake.silver.path) == before
 
 

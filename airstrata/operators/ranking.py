@@ -54,22 +54,25 @@ def _number_in_window(rows: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def _number_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str], number: str, size: str) -> DataFrame:
-    # Their input partition lets even identical rows fall into different ranges. Spark draws the bounds from a
-    # sample, so the ranges are stored before they are used twice.
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*key, *order, "_origin")
-    ranged = materialize(spread.withColumn("_range", F.spark_partition_id()).drop("_origin"))
+    # Their input partition lets even identical rows fall into different ranges. The number of ranges is explicit,
+    # or Spark would merge them again because copies compress so well.
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *key, *order, "_origin")
+    # Spark draws the bounds from a sample, so the ranges are stored before they are used twice.
+    ranged = materialize(
+        spread.sortWithinPartitions(*key, *order).withColumns(
+            {"_part": F.struct(*key, F.spark_partition_id().alias("_range")), "_at": F.monotonically_increasing_id()}
+        )
+    )
 
-    by_range = Window.partitionBy(*key).orderBy("_range")
+    by_range = Window.partitionBy(*[F.col("_part")[name] for name in key]).orderBy("_part._range")
     whole = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy(*key, "_range")
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            F.struct(*key, "_range").alias("_part"),
-            (F.sum("_rows").over(by_range) - F.col("_rows")).alias("_before"),
-            F.sum("_rows").over(whole).alias(size),
-        )
+    parts = ranged.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+    offsets = parts.select(
+        "_part",
+        (F.sum("_rows").over(by_range) - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
+        F.sum("_rows").over(whole).alias(size),
     )
-    placed = ranged.withColumn("_part", F.struct(*key, "_range")).join(offsets, "_part")
-    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return placed.select(*rows.columns, (F.col("_before") + within).cast("int").alias(number), size)
+    # At most one row per heavy key and one per range.
+    placed = ranged.join(F.broadcast(offsets), "_part")
+    return placed.select(*rows.columns, (F.col("_at") + F.col("_shift")).cast("int").alias(number), size)

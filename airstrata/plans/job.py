@@ -89,4 +89,4 @@ def write_target(rows: DataFrame, target: Target, run_date: date | str | None =
 
 
 def target_table(spark: SparkSession, target: Target) -> Table:
-    return Table(spark, target.path, target.partitions, target.sort_by)
+    return Table(spark, target.path, target.partitions, target.sort_by, target.cluster_by)

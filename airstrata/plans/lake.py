@@ -26,8 +26,8 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.env}/{name}"
 
-    def table(self, name: str, *partitions: str, sort_by: tuple[str, ...] = ()) -> Table:
-        return Table(self.spark, self.path(name), partitions, sort_by)
+    def table(self, name: str, *partitions: str, **arrangement: tuple[str, ...]) -> Table:
+        return Table(self.spark, self.path(name), partitions, **arrangement)
 
     def checkpoint(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")
@@ -57,7 +57,8 @@ class Lake:
 
     @property
     def gold(self) -> Table:
-        return self.table("gold/samples_devices", "month", "area")
+        """Partitioned for the report, but refreshed by event day, which the files therefore keep together."""
+        return self.table("gold/samples_devices", "month", "area", cluster_by=("timestamp",))
 
     @property
     def gold_totals(self) -> Table:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.operators.averages import means_of_totals, totals
@@ -24,6 +24,9 @@ from airstrata.sinks.tables import create, overwrite
 from airstrata.sinks.upsert import upsert
 from airstrata.sources.folders import Folder
 
+# A gold file is known by the end of its path: month, area and name. That stays the same if the lake is moved.
+_FILE_SEGMENTS = 3
+
 
 def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int = MAX_DELAY_DAYS) -> list[date]:
     """Clean the bronze readings of the listed arrival days, or all, and upsert them into silver.
@@ -64,25 +67,29 @@ def update_averages(lake: Lake) -> DataFrame:
     totals of replaced files are dropped, whichever jobs changed gold in between.
     """
     table, gold = lake.gold_totals, lake.gold.read()
-    # A file is known by its last three path segments: month, area and name.
-    file = F.substring_index("_metadata.file_path", "/", -3)
-
-    def totals_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(file.alias("file"), "month", "area").agg(*totals(MEASURES))
-
     finish_interrupted_write(table)
     if not table.exists():
-        create(table, totals_of(gold))
+        create(table, _totals_per_file(gold))
     else:
         stored = table.read()
         counted = {row.file for row in stored.select("file").collect()}
-        present = {"/".join(uri.split("/")[-3:]) for uri in gold.inputFiles()}
+        present = {"/".join(uri.split("/")[-_FILE_SEGMENTS:]) for uri in gold.inputFiles()}
         if present != counted:
             still_valid = stored.where(~F.col("file").isin(sorted(counted - present)))
-            overwrite(table, still_valid.unionByName(totals_of(gold.where(file.isin(sorted(present - counted))))))
+            new = gold.where(_file_key("_metadata.file_path").isin(sorted(present - counted)))
+            overwrite(table, still_valid.unionByName(_totals_per_file(new)))
     return table.read().groupBy("month", "area").agg(*means_of_totals(MEASURES))
 
 
+def _totals_per_file(gold: DataFrame) -> DataFrame:
+    per_file = gold.groupBy(F.col("_metadata.file_path").alias("file"), "month", "area").agg(*totals(MEASURES))
+    return per_file.withColumn("file", _file_key("file"))
+
+
+def _file_key(path: str) -> Column:
+    return F.substring_index(path, "/", -_FILE_SEGMENTS)
+
+
 def refresh_layers(lake: Lake, arrival_days: Days = None) -> None:
     """Carry the listed arrival days, or all, and any landed device list through bronze, silver and gold.
 

@@ -46,7 +46,7 @@ def publish(
     folder, name = table.folder, uuid.uuid4().hex
     work, replacing = f"_writes/{name}", list(replacing)
     try:
-        writer = arrange(rows, layout.partitions, table.sort_by, rebalance).write.options(**(options or {}))
+        writer = arrange(rows, table, layout.partitions, rebalance).write.options(**(options or {}))
         writer.partitionBy(*layout.partitions).parquet(f"{folder.path}/{work}/new")
         if LAYOUT_FILE in replacing or not folder.exists(LAYOUT_FILE):
             folder.write_text(f"{work}/new/{LAYOUT_FILE}", layout.to_json())
@@ -64,15 +64,15 @@ def publish(
     return written
 
 
-def arrange(rows: DataFrame, partitions: tuple[str, ...], sort_by: tuple[str, ...], rebalance: bool) -> DataFrame:
+def arrange(rows: DataFrame, table: Table, partitions: tuple[str, ...], rebalance: bool = True) -> DataFrame:
     """Bring each partition's rows together, for few files of even size.
 
     Unlike a repartition, a rebalance lets Spark spread a large partition over as many tasks as it needs.
     Rows that are read in the table's own partitioning can do without the shuffle.
     """
     if rebalance and partitions:
-        rows = rows.hint("rebalance", *[F.col(quoted(name)) for name in partitions])
-    return rows.sortWithinPartitions(*map(quoted, partitions + sort_by)) if sort_by else rows
+        rows = rows.hint("rebalance", *[F.col(quoted(name)) for name in partitions + table.cluster_by])
+    return rows.sortWithinPartitions(*map(quoted, partitions + table.sort_by)) if table.sort_by else rows
 
 
 def finish_interrupted_write(table: Table) -> None:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -68,7 +69,7 @@ def overwrite_partitions(
     if not layout.partitions:
         overwrite(table, rows, options=options)
         return
-    writer = arrange(rows, layout.partitions, table.sort_by, rebalance).write.options(**(options or {}))
+    writer = arrange(rows, table, layout.partitions, rebalance).write.options(**(options or {}))
     writer.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite", list(layout.partitions))
 
 
@@ -102,7 +103,7 @@ def compact(table: Table, *, smaller_than: int = 16 * 1024 * 1024) -> int:
     if crowded:
         layout, merged = table.layout(), rows.where(file.isin(crowded))
         merged = merged if layout.partitions else merged.hint("rebalance")
-        publish(table, merged, layout, replacing=map(table.folder.name_of, crowded))
+        publish(replace(table, cluster_by=()), merged, layout, replacing=map(table.folder.name_of, crowded))
     return len(crowded)
 
 

@@ -52,13 +52,15 @@ class Table:
     """A table at `path`, which need not exist yet.
 
     `partitions` applies when the table is created or replaced as a whole; afterwards the stored layout
-    counts. `sort_by` orders the rows within each file, so that scans can skip row groups.
+    counts. `sort_by` orders the rows within each file, so that scans can skip row groups. Within a partition, rows
+    that are equal in `cluster_by` are written to the same files, so that an upsert of one value touches few.
     """
 
     spark: SparkSession
     path: str
     partitions: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     @cached_property
     def folder(self) -> Folder:

@@ -109,9 +109,7 @@ def test_numbering_is_the_same_with_and_without_ranges(spark, heavy_rows):
         for number, value in enumerate(sorted(values, key=lambda value: (value is not None, value)), 1)
     ]
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table = frame(session, rows, "key string, value int").repartition(6)
+    table = frame(spark, rows, "key string, value int").repartition(6)
     assert len(heavy_keys(table, ["key"], heavy_rows)) == (2 if heavy_rows == 40 else 0)
     assert bag(number_rows(table, ["key"], ["value"], heavy_rows=heavy_rows)) == Counter(expected)
 

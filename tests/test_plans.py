@@ -52,11 +52,12 @@ def test_the_report_reads_only_the_measures(spark, folder, lake):
     assert "ReadSchema: struct<humidity:bigint,co2_level:bigint,temperature:bigint>" in plan
 
 
-def test_a_hot_device_is_split_in_the_join_and_in_the_write(cluster_like, folder):
+def test_a_hot_device_is_split_in_the_join_and_in_the_write(cluster_like, folder, lake):
     data = Exports(cluster_like, folder)
     flooded = F.when(F.hash("detailed_timestamp") % 3 == 0, "flooding").otherwise(F.col("device"))
-    silver = data.stored_samples.repartition(16).withColumn("device", flooded)
-    plan = final_plan(arrange(readings.to_gold(silver, data.stored_devices), ("month", "area"), (), rebalance=True))
+    crowded = F.when(flooded == "flooding", day(1)).otherwise(F.col("timestamp"))
+    silver = data.stored_samples.repartition(16).withColumns({"device": flooded, "timestamp": crowded})
+    plan = final_plan(arrange(readings.to_gold(silver, data.stored_devices), lake.gold, lake.gold.partitions))
     assert "SortMergeJoin(skew=true)" in plan
     assert len(re.findall(r"AQEShuffleRead .*skewed", plan)) == 2
 

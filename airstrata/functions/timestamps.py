@@ -34,12 +34,12 @@ def instant(text: Column) -> Column:
 def day_and_instant(text: Column) -> Column:
     """A struct of `day` and `instant`, which for a well-formed text takes one pattern match instead of two."""
     well_formed = F.struct(F.substring(text, 1, 10).try_cast("date").alias("day"), _as_utc(text).alias("instant"))
-    odd = F.struct(event_day(text).alias("day"), F.lit(None).cast("timestamp").alias("instant"))
+    odd = F.struct(event_day(text).alias("day"), F.lit(None).cast("timestamp_ltz").alias("instant"))
     return F.when(text.rlike(_WHOLE_INSTANT), well_formed).otherwise(odd)
 
 
 def _as_utc(text: Column) -> Column:
-    return F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp_ltz")
 
 
 def micros(span: timedelta) -> int:

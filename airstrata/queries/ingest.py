@@ -113,7 +113,7 @@ def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed JSON readings read with no schema at all, under the types that Spark infers."""
     landed = Exports(spark, data_dir).landing_samples
     lake = new_lake(spark)
-    deliver(landed, lake.readings_inbox, "json", ignoreNullFields="false")
+    deliver(landed, lake.readings_inbox, "json", compression="lz4", ignoreNullFields="false")
     return read_files(spark, "json", lake.readings_inbox).select(landed.columns)
 
 

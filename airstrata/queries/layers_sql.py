@@ -40,6 +40,11 @@ def cleaned(bronze: str) -> str:
     return f"(SELECT * FROM {preferred(bronze)} WHERE received - timestamp < 2)"
 
 
+def cleaned_batches(*conditions: str) -> list[str]:
+    """The landed readings that meet each condition, cleaned alone."""
+    return [cleaned(typed("landing_samples", condition)) for condition in conditions]
+
+
 def upserted(*batches: str) -> str:
     """Readings after each batch has replaced the rows of the batches before it."""
     numbered = " UNION ALL ".join(
@@ -124,12 +129,7 @@ INCREMENTAL_AVERAGE_REPORT = f"""
     SELECT month, area, count(*) AS readings, {MEANS} FROM {enriched(upserted(STORED, cleaned(BRONZE)))} GROUP BY ALL
 """
 
-
-def _batches(*conditions: str) -> list[str]:
-    return [cleaned(typed("landing_samples", condition)) for condition in conditions]
-
-
-_THREE_BATCHES = _batches(
+_THREE_BATCHES = cleaned_batches(
     "received <= '2024-03-24'", "received BETWEEN '2024-03-25' AND '2024-03-31'", "received > '2024-03-31'"
 )
 INCREMENTAL_REFRESH = f"SELECT * FROM {enriched(upserted(STORED, *_THREE_BATCHES))}"
@@ -141,9 +141,3 @@ FIX_DAYS_THROUGH_LAYERS = f"""
 FIX_DAYS_WITH_RETRACTIONS = f"SELECT * FROM {enriched(cleaned(CORRECTED_BRONZE))}"
 
 GOLD_COMPACTION = GOLD_SAMPLES
-
-_TWO_BATCHES = _batches("received < '2024-03-28'", "received >= '2024-03-28'")
-REFRESH_RESTART = f"""
-    SELECT timestamp, area, count(*) AS readings, avg(humidity) AS avg_humidity
-    FROM {enriched(upserted(*_TWO_BATCHES))} GROUP BY ALL
-"""

@@ -87,8 +87,11 @@ def fill(lake: Lake, **contents: DataFrame) -> Lake:
 
 
 def land_readings(lake: Lake, rows: DataFrame) -> None:
-    """Deliver readings as JSON lines, in place of any earlier delivery for their arrival days."""
-    deliver(rows.withColumnsRenamed(schemas.JSON_KEYS), lake.readings_inbox, "json")
+    """Deliver readings as JSON lines, in place of any earlier delivery for their arrival days.
+
+    Uncompressed, they would take up far more room than the whole rest of the lake.
+    """
+    deliver(rows.withColumnsRenamed(schemas.JSON_KEYS), lake.readings_inbox, "json", compression="lz4")
 
 
 def land_lines(lake: Lake, rows: DataFrame) -> None:

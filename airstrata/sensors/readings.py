@@ -21,6 +21,7 @@ from airstrata.sensors.schemas import (
     DEVICE_ATTRIBUTES,
     FAULT_CODES,
     GOLD_COLUMNS,
+    JSON_KEYS,
     MAX_DELAY_DAYS,
     MEASURES,
     READING_KEY,
@@ -30,8 +31,10 @@ from airstrata.sensors.schemas import (
 
 def to_bronze(landed: DataFrame) -> DataFrame:
     """Derive each reading's event day and instant from its timestamp text. Every row stays."""
-    parsed = landed.withColumn("time", once(day_and_instant(F.col("timestamp"))))
-    return parsed.select("co2_level", "device", "humidity", "temperature", "time.*", "received").toDF(*BRONZE_COLUMNS)
+    named = landed.withColumnsRenamed({key: name for name, key in JSON_KEYS.items()})
+    parsed = named.withColumn("time", once(day_and_instant(F.col("timestamp"))))
+    typed = parsed.withColumns({"timestamp": F.col("time.day"), "detailed_timestamp": F.col("time.instant")})
+    return typed.select(*BRONZE_COLUMNS)
 
 
 def to_silver(bronze: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:

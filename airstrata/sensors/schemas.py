@@ -34,7 +34,7 @@ LANDED_READINGS = (
 LANDED_LINES = "received date, file_name string, line string"
 CLEAN_READINGS = (
     "device string, co2_level bigint, humidity bigint, temperature bigint, "
-    "timestamp date, detailed_timestamp timestamp, received date"
+    "timestamp date, detailed_timestamp timestamp_ltz, received date"
 )
 DEVICES = "code string, type string, area string, customer string"
 DEVICE_UPDATES = f"{DEVICES}, received date"

@@ -7,7 +7,11 @@ from datetime import date, datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-CODES = ["Hq7Vz2Rig0Kx", "a", "A", " a ", "", "b", "c", "é", "é", "NULL", "\\N", 'x;"y"\r\nz', "😀", "￮"]
+# The accented codes look alike but differ in Unicode form; the last two sort differently in UTF-16 and by code point.
+CODES = [
+    *["Hq7Vz2Rig0Kx", "a", "A", " a ", "", "b", "c", "\u00e9", "e\u0301"],
+    *["NULL", "\\N", 'x;"y"\r\nz', "\U0001f600", "\uffee"],
+]
 AREAS = [None, "", "office", "Office", "office ", "007", "lab/clean room", "entrepôt", "a=b%2F #?[*]", "_x", "NULL"]
 TYPES = [None, "", "infrared", " Infrared "]
 CUSTOMERS = [None, "", "NULL", 'Oak, "North"; Annex', "two\nlines", "空調"]

@@ -34,27 +34,29 @@ def is_not_integer(value: Column) -> Column:
     return ~F.schema_of_variant(value).isin("BIGINT", "VOID")
 
 
-def typed_keys(line: Column) -> Column:
-    """An object's top-level entries as an array of `key` and `type`, repeated keys included.
+def marked_entries(line: Column) -> Column:
+    """An object's top-level entries as an array of `key` and `value` texts, repeated keys included.
 
-    The type is bigint, double, boolean, string, struct or array, or null for a JSON null.
+    As text, `"19"` and `19` would look alike, so every string, keys too, has an apostrophe put in front.
     """
-    # Read as text, `"19"` and `19` would look alike, so every string first gets an apostrophe in front.
     marked = F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', "\"'$1\"")
+    return F.map_entries(F.from_json(marked, "map<string,string>", STRICT))
 
-    def describe(entry: Column) -> Column:
-        text = entry["value"]
-        kind = (
-            F.when(text.startswith("'"), "string")
-            .when(text.startswith("{"), "struct")
-            .when(text.startswith("["), "array")
-            .when(text.isin("true", "false"), "boolean")
-            .when(text.rlike(r"\A-?\d+\z") & text.try_cast("bigint").isNotNull(), "bigint")
-            .when(text.isNotNull(), "double")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), kind.alias("type"))
-
-    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", STRICT)), describe)
+
+def unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
+
+
+def type_of_marked(text: Column) -> Column:
+    """The type of a marked value: bigint, double, boolean, string, struct or array; null for a JSON null."""
+    return (
+        F.when(text.startswith("'"), "string")
+        .when(text.startswith("{"), "struct")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(~text.contains(".") & text.try_cast("bigint").isNotNull(), "bigint")
+        .when(text.isNotNull(), "double")
+    )
 
 
 def last_entries(entries: Column) -> Column:

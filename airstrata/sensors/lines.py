@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.columns import once
-from airstrata.functions.json_lines import STRICT, is_not_integer, is_one_object, json_integer, last_entries, typed_keys
+from airstrata.functions.json_lines import (
+    STRICT,
+    is_not_integer,
+    is_one_object,
+    json_integer,
+    last_entries,
+    marked_entries,
+    type_of_marked,
+    unmarked,
+)
 from airstrata.functions.timestamps import instant
 from airstrata.sensors.schemas import JSON_KEYS, MEASURES
 
@@ -75,9 +84,9 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Integers mixed with other numbers are `double`; any other mix, or nothing but nulls, is `string`.
     """
     line = F.col("line")
-    objects = lines.select("received", once(F.when(is_one_object(line), typed_keys(line))).alias("entries"))
+    objects = lines.select("received", once(F.when(is_one_object(line), marked_entries(line))).alias("entries"))
     values = objects.select("received", F.inline(last_entries(F.col("entries"))))
-    per_type = values.groupBy(F.col("key").alias("field"), "type").agg(
+    per_type = values.groupBy("key", type_of_marked(F.col("value")).alias("type")).agg(
         F.count("*").alias("lines"), F.min("received").alias("first_received")
     )
     types = F.array_sort(F.collect_set("type"))
@@ -86,7 +95,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .when(types == F.array(F.lit("bigint"), F.lit("double")), "double")
         .otherwise("string")
     )
-    return per_type.groupBy("field").agg(
+    return per_type.groupBy(unmarked(F.col("key")).alias("field")).agg(
         inferred.alias("inferred_type"),
         F.sum(F.when(F.col("type").isNotNull(), F.col("lines")).otherwise(0)).alias("filled_lines"),
         F.min("first_received").alias("first_received"),

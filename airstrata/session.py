@@ -8,13 +8,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.sources.folders import Folder
 
+T = TypeVar("T")
+
 # Results never depend on these settings; they only make jobs cheaper or logs easier to read.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,8 +31,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-_persisting = threading.Lock()
+_changing_settings = threading.Lock()
 
 
 def build_session(
@@ -57,6 +58,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def call_under(spark: SparkSession, settings: Mapping[str, str], call: Callable[[], T]) -> T:
+    """Make one quick call under settings that Spark reads only then. Threads may share the session."""
+    with _changing_settings, session_settings(spark, settings):
+        return call()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
@@ -108,15 +115,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     # By default a cached plan keeps all shuffle partitions, so a small batch would be thousands of empty tasks.
-    with _persisting, session_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
-        rows.persist()
+    call_under(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}, rows.persist)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -87,6 +87,7 @@ def finish_interrupted_write(table: Table) -> None:
         folder.move(f"{staged}/{LAYOUT_FILE}", LAYOUT_FILE)
     folder.move_all([(f"{staged}/{name}", name) for name in _arrivals(folder, staged)])
     folder.move(PENDING_FILE, note["done"])
+    table.spark.catalog.refreshByPath(folder.path)
 
 
 def needs_writing(table: Table, write_id: str | None = None) -> bool:

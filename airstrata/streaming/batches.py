@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airstrata.session import session_settings
+from airstrata.session import call_under, session_settings
 
 WriteBatch = Callable[[DataFrame, str], None]
 
@@ -40,6 +40,8 @@ def start(stream: DataFrame, write: WriteBatch, checkpoint: str, *, every: str |
             write(batch, f"{query_id.result()}-{batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # No job waits for a watermark to emit its results, so a batch without data would only cost time.
+    query = call_under(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}, writer.start)
     query_id.set_result(query.id)
     return query

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from airstrata.session import session_settings
+from airstrata.session import cached, session_settings
 from airstrata.sinks.reports import read_reports, write_report
 from airstrata.sinks.staging import publish
 from airstrata.sinks.tables import append, compact, create, overwrite, overwrite_partitions, replace_days
@@ -86,6 +86,13 @@ def test_a_failed_overwrite_leaves_the_old_contents_and_nothing_else(by_day):
     assert sorted(Path(by_day.path).rglob("*.parquet")) == before
 
 
+def test_a_cached_scan_does_not_outlive_a_write(spark, by_day):
+    with cached(by_day.read()) as rows:
+        assert rows.count() == 2
+        overwrite(by_day, frame(spark, [(day(3), 3)], DAYS))
+        assert tuples(by_day.read()) == [(day(3), 3)]
+
+
 def test_replaced_files_are_kept(by_day):
     before = data_files(by_day.path)
     overwrite(by_day, by_day.read())

@@ -30,6 +30,7 @@ def clipped_statistics(
     if wide.isEmpty():
         return _clip_in_tasks(histogram, key, sigmas)
 
+    # A wide key stays `active` until it is `fitting` for a task, or `settled` because a round removed nothing.
     wide = materialize(wide)
     fitting, active = histogram.join(wide, key, "left_anti"), materialize(histogram.join(wide, key, "left_semi"))
     settled = []
@@ -46,6 +47,7 @@ def clipped_statistics(
 
 
 def _one_round(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
+    """Each key's statistics as they stand, and whether any of its values lies beyond the bound."""
     value, times = F.col("value").cast("double"), F.col("times")
     means = materialize(histogram.groupBy(key).agg((F.sum(value * times) / F.sum(times)).alias("mean")))
     distance = F.abs(value - F.col("mean"))
@@ -61,6 +63,7 @@ def _one_round(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
 
 
 def _without_outliers(histogram: DataFrame, state: DataFrame, key: str, sigmas: int) -> DataFrame:
+    """What is left of the keys in `state` after their round, with `removed` and `rounds` counted on."""
     outlier = F.abs(F.col("value") - F.col("mean")) > sigmas * F.col("deviation")
     judged = histogram.join(state.select(key, "mean", "deviation"), key)
     losses = materialize(judged.where(outlier).groupBy(key).agg(F.sum("times").alias("lost")))
@@ -73,6 +76,8 @@ def _without_outliers(histogram: DataFrame, state: DataFrame, key: str, sigmas:
 
 
 def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
+    """Finish each key's rounds on its sorted histogram, whose kept values are always one stretch of it."""
+
     # Python's integers keep the test exact for a value that lies right on the bound.
     def clip(values: list[int], times: list[int]) -> tuple[int, int, int, float, float]:
         low, high, rounds = 0, len(values), 0

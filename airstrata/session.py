@@ -96,11 +96,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize` for the length of a block, so that a job which runs for months leaves nothing behind."""
-    parent, _, name = scratch_path(rows.sparkSession, "step").rpartition("/")
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = shared.reserve("step-")
     try:
-        yield _stored_at(f"{parent}/{name}", rows)
+        yield _stored_at(f"{shared.path}/{name}", rows)
     finally:
-        Folder(rows.sparkSession, parent).discard(name)
+        shared.discard(name)
 
 
 def _stored_at(path: str, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote, unquote
 
@@ -43,8 +42,8 @@ def publish(
 
     Returns the partitions that got new files, with their values as text.
     """
-    folder, name = table.folder, uuid.uuid4().hex
-    work, replacing = f"_writes/{name}", list(replacing)
+    folder, replacing = table.folder, list(replacing)
+    work = folder.reserve("_writes/")
     try:
         writer = arrange(rows, table, layout.partitions, rebalance).write.options(**(options or {}))
         writer.partitionBy(*layout.partitions).parquet(f"{folder.path}/{work}/new")
@@ -53,14 +52,14 @@ def publish(
         written = _partitions_in(folder, f"{work}/new", len(layout.partitions))
         if not all(map(folder.exists, replacing)):
             raise RuntimeError(f"another writer has changed {table.path} meanwhile; nothing was written")
-        note = {"work": work, "replacing": replacing, "done": _done_note(write_id or name)}
+        note = {"work": work, "replacing": replacing, "done": _done_note(write_id or work.removeprefix("_writes/"))}
         folder.write_text(f"{work}/{PENDING_FILE}", json.dumps(note))
     except Exception:
         folder.discard(work)
         raise
     folder.move(f"{work}/{PENDING_FILE}", PENDING_FILE)
     finish_interrupted_write(table)
-    folder.discard(f"{work}/new")
+    folder.discard(work, "new")
     return written
 
 

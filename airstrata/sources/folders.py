@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
@@ -22,6 +23,7 @@ class Folder:
         root = self._files.makeQualified(root)
         self.path: str = root.toString()
         self._prefix: str = root.toUri().getPath().rstrip("/") + "/"
+        self._reserved: set[str] = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -80,6 +82,14 @@ class Folder:
         with ThreadPoolExecutor(_MOVING_THREADS) as pool:
             list(pool.map(self.move, *zip(*moves)))
 
-    def discard(self, name: str) -> None:
-        """Remove a subfolder that the caller has just made itself."""
-        self._files.delete(self._at(name), True)
+    def reserve(self, prefix: str) -> str:
+        """A name for a new subfolder, which nothing has used before."""
+        name = prefix + uuid.uuid4().hex
+        self._reserved.add(name)
+        return name
+
+    def discard(self, name: str, part: str = "") -> None:
+        """Remove a subfolder that this very object has reserved, or a part of it. Nothing else can be removed."""
+        if name not in self._reserved:
+            raise ValueError(f"{self.path}/{name} was not made here")
+        self._files.delete(self._at(f"{name}/{part}"), True)

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from airstrata.session import materialize, shared_folder, side_by_side, temporary_copy
+from airstrata.sources.folders import Folder
 
 
 def session_like(master, folder=None):
@@ -37,6 +38,13 @@ def test_a_temporary_copy_removes_only_itself(spark):
     assert set(Path(shared_folder(spark)).iterdir()) == before and kept.count() == 3
 
 
+def test_a_folder_that_was_there_before_cannot_be_discarded(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(ValueError):
+        Folder(spark, str(tmp_path)).discard("theirs")
+    assert (tmp_path / "theirs").is_dir()
+
+
 def test_side_by_side_keeps_the_order_and_passes_failures_on(spark):
     assert side_by_side(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.columns import once
 from airstrata.functions.text import fold_code
 from airstrata.functions.timestamps import event_day, instant
 from airstrata.sensors.readings import valid, with_devices
@@ -44,10 +45,9 @@ def measure_profile(landed: DataFrame) -> DataFrame:
 
 def delay_histogram(landed: DataFrame, devices: DataFrame) -> DataFrame:
     """Rows per device type and delay in days, with the share that a limit of this delay would let through."""
-    delay = F.datediff("received", event_day(F.col("timestamp")))
-    per_device = landed.groupBy("device", delay.alias("delay")).agg(F.count("*").alias("landed"))
+    delayed = landed.withColumn("delay", once(F.datediff("received", event_day(F.col("timestamp")))))
+    per_device = delayed.dropna(subset="delay").groupBy("device", "delay").agg(F.count("*").alias("landed"))
     per_type = with_devices(per_device, devices, ["type"]).groupBy("type", "delay").agg(F.sum("landed").alias("landed"))
-    per_type = per_type.dropna(subset="delay")
     up_to = Window.partitionBy("type").orderBy("delay")
     whole = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("landed").over(up_to) / F.sum("landed").over(whole)

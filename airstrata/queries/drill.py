@@ -45,7 +45,9 @@ class _FailingFolder(Folder):
         super().move(name, new_name)
 
 
-class _LakeWithFailingGold(Lake):
+class LakeWithFailingGold(Lake):
+    """The same folders, but the next write to gold dies halfway."""
+
     @property
     def gold(self) -> Table:
         table = super().gold
@@ -61,6 +63,6 @@ def refresh_restart(spark: SparkSession, data_dir: str, *, second_batch_from: da
 
     second_batch = [day for day in days if day >= second_batch_from]
     with suppress(PowerCut):
-        refresh_layers(_LakeWithFailingGold(spark, lake.root, lake.env), second_batch)
+        refresh_layers(LakeWithFailingGold(spark, lake.root, lake.env), second_batch)
     refresh_layers(lake, second_batch)
     return grouped_average(lake.gold.read(), ["timestamp", "area"], ["humidity"])

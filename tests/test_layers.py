@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.quality import QualityError, enforce
 from airstrata.plans import bronze, layers, maintenance
+from airstrata.queries.drill import LakeWithFailingGold, PowerCut
 from airstrata.queries.sandbox import fill, land_devices
 from airstrata.sensors import readings, schemas
 from airstrata.sinks.tables import overwrite
+from airstrata.sources.tables import UnfinishedWriteError
 from tests.helpers import (
     at,
     bag,
@@ -135,6 +137,22 @@ def test_a_refresh_brings_day_late_readings_to_gold(spark, lake):
     ]
 
 
+def test_a_refresh_that_dies_in_gold_is_simply_started_again(spark, lake):
+    fill(lake, devices=offices(spark, "a"))
+    land(lake, [landed("a", 1), landed("b", 1), landed("a", 1, 2, humidity=60), landed("a", 2)])
+    layers.refresh_layers(lake, [day(1)])
+    with pytest.raises(PowerCut):
+        layers.refresh_layers(LakeWithFailingGold(spark, lake.root, lake.env), [day(2)])
+    with pytest.raises(UnfinishedWriteError):
+        layers.publish_report(lake)
+    layers.refresh_layers(lake, [day(2)])
+    assert sorted(tuples(lake.gold.read(), "device", "timestamp", "humidity")) == [
+        ("a", day(1), 60),
+        ("a", day(2), 50),
+        ("b", day(1), 50),
+    ]
+
+
 def test_a_refresh_of_no_days_changes_nothing(spark, lake):
     fill(lake, devices=offices(spark, "a"))
     land(lake, [landed()])

@@ -44,32 +44,37 @@ class Lake:
 
     @property
     def devices(self) -> Table:
+        """The current state of each device code, without history."""
         return self.table("bronze/devices")
 
     @property
     def bronze(self) -> Table:
+        """Every landed reading with its event day and instant, copies and late rows included."""
         return self.table("bronze/samples", "received")
 
     @property
     def silver(self) -> Table:
-        """Partitioned by day, as a folder per device would be too many; sorting makes up for it in lookups."""
+        """One row per timely reading. A folder per device would be too many; sorting speeds up lookups instead."""
         return self.table("silver/samples", "timestamp", sort_by=schemas.READING_KEY)
 
     @property
     def gold(self) -> Table:
-        """Partitioned for the report, but refreshed by event day, which the files therefore keep together."""
+        """Silver with month and devices. It is refreshed by event day, which the files therefore keep together."""
         return self.table("gold/samples_devices", "month", "area", cluster_by=("timestamp",))
 
     @property
     def gold_totals(self) -> Table:
+        """Sums and counts per gold file, from which the report is kept up to date."""
         return self.table("gold/file_totals")
 
     @property
     def late_copies(self) -> Table:
+        """The late copies that the streaming silver job has seen, since they still compete with newer ones."""
         return self.table("silver/late_copies", "timestamp")
 
     @property
     def sessions(self) -> Table:
+        """Each device's periods of uninterrupted reporting."""
         return self.table("report/device_sessions", "last_day")
 
     @property
@@ -82,6 +87,7 @@ class Lake:
 
     @property
     def device_sketches(self) -> Table:
+        """A sketch of the reporting devices per event day and area."""
         return self.table("report/device_sketches", "timestamp")
 
     @property
@@ -98,14 +104,17 @@ class Lake:
 
     @property
     def reports(self) -> str:
+        """CSV files, in one folder per run date."""
         return self.path("report/month_area_avg_report")
 
     def landed_readings(self, days: Days = None) -> DataFrame:
+        """The readings of the listed arrival days, or all, under the declared schema."""
         return read_files(
             self.spark, "json", self.readings_inbox, schema=schemas.LANDED_JSON, day_column="received", days=days
         )
 
     def landed_lines(self, days: Days = None) -> DataFrame:
+        """The same files as unparsed lines."""
         text = read_files(
             self.spark,
             "text",

@@ -15,6 +15,7 @@ from airstrata.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, by default those of the process."""
     parser = argparse.ArgumentParser(prog="airstrata", description="Run one job from a spec, or refresh a whole lake.")
     what = parser.add_mutually_exclusive_group(required=True)
     what.add_argument("--conf-file", metavar="SPEC", help="a JSON spec, or the name of a shipped one")

@@ -44,6 +44,7 @@ def marked_entries(line: Column) -> Column:
 
 
 def unmarked(text: Column) -> Column:
+    """A marked key or string as it was written."""
     return F.substr(text, F.lit(2))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def null_if_empty(text: Column | str) -> Column:
+    """Null in place of empty text; spaces count as text."""
     return F.nullif(text, F.lit(""))
 
 

@@ -72,6 +72,7 @@ def apply_transform(rows: DataFrame, transform: Transform | None) -> DataFrame:
 
 
 def write_target(rows: DataFrame, target: Target, run_date: date | str | None = None) -> None:
+    """Write a dated CSV report, or upsert or overwrite a table. The session's overwrite mode plays no part."""
     if target.format == "csv":
         write_report(
             rows, target.path, run_date, mode=target.mode, options=target.options, single_file=target.single_file
@@ -89,4 +90,5 @@ def write_target(rows: DataFrame, target: Target, run_date: date | str | None =
 
 
 def target_table(spark: SparkSession, target: Target) -> Table:
+    """The table that a spec writes to, for reading the job's result."""
     return Table(spark, target.path, target.partitions, target.sort_by, target.cluster_by)

@@ -37,6 +37,7 @@ def preferred(bronze: str) -> str:
 
 
 def cleaned(bronze: str) -> str:
+    """The preferred copies that were on time."""
     return f"(SELECT * FROM {preferred(bronze)} WHERE received - timestamp < 2)"
 
 
@@ -65,6 +66,7 @@ def accepted(delivery: str, key: str = "code") -> str:
 
 
 def enriched(silver: str, devices: str = "stored_devices") -> str:
+    """Clean readings with their month and device, as in gold."""
     return f"""(
         SELECT device, humidity, co2_level, temperature, timestamp, month(timestamp)::INTEGER AS month,
             detailed_timestamp, type, nullif(area, '') AS area, customer, received

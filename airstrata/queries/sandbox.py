@@ -95,10 +95,12 @@ def land_readings(lake: Lake, rows: DataFrame) -> None:
 
 
 def land_lines(lake: Lake, rows: DataFrame) -> None:
+    """Deliver unparsed lines as text files in their arrival days' folders."""
     deliver(rows.select("line", "received"), lake.readings_inbox, "text")
 
 
 def land_devices(lake: Lake, rows: DataFrame) -> None:
+    """Deliver a device list as Parquet files."""
     rows.write.parquet(lake.devices_inbox)
 
 

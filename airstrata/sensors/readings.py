@@ -89,6 +89,7 @@ def delay() -> Column:
 
 
 def is_late(max_delay_days: int = MAX_DELAY_DAYS) -> Column:
+    """Whether a reading came too late for silver; null if it has no event day."""
     return delay() > max_delay_days
 
 

@@ -77,6 +77,15 @@ def test_each_step_can_be_replaced_alone(spark, raw, tmp_path):
     assert stored(spark, tmp_path) == {(7, 70): 1, (1, -10): 1}
 
 
+def test_the_spec_sets_the_mode_options_and_file_count_of_an_export(spark, raw, tmp_path):
+    raw["load"] |= {"format": "csv", "mode": "append", "options": {"sep": ";"}, "single_file": False}
+    for _ in range(2):
+        run_job(spark, parse_spec(raw), run_date=day(9), transform=lambda rows: rows.repartition(3, "day"))
+    files = list((tmp_path / f"dev/out/{day(9)}").glob("*.csv"))
+    lines = sorted(line for file in files for line in file.read_text().splitlines())
+    assert len(files) > 2 and lines == sorted(["1;10;2024-03-01", "2;20;2024-03-02", "1;30;2024-03-03"] * 2)
+
+
 def test_session_settings_hold_only_during_the_job(spark, raw):
     raw["spark_session"] = {"config": {"spark.sql.ansi.enabled": False, "spark.executor.memory": "1g"}}
     seen = []

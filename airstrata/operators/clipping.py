@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from airstrata.session import materialize
 
+_BROADCAST_KEYS = 100_000
+
 
 def clipped_statistics(
     rows: DataFrame, key: str, value: str, *, sigmas: int = 3, task_values: int = 100_000
@@ -31,11 +33,11 @@ def clipped_statistics(
         return _clip_in_tasks(histogram, key, sigmas)
 
     # A wide key stays `active` until it is `fitting` for a task, or `settled` because a round removed nothing.
-    wide = materialize(wide)
+    wide = _per_key(wide)
     fitting, active = histogram.join(wide, key, "left_anti"), materialize(histogram.join(wide, key, "left_semi"))
     settled = []
     while not active.isEmpty():
-        state = materialize(_one_round(active, key, sigmas))
+        state = _per_key(_one_round(active, key, sigmas))
         fits = F.col("values") <= task_values
         settled.append(state.where(~fits & ~F.col("has_outliers")))
         fitting = fitting.unionByName(active.join(state.where(fits), key, "left_semi"))
@@ -46,10 +48,16 @@ def clipped_statistics(
     return result
 
 
+def _per_key(rows: DataFrame) -> DataFrame:
+    """Store a frame with a row per wide key. While those are few it is broadcast, so no key gathers in a join."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_KEYS else stored
+
+
 def _one_round(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
     """Each key's statistics as they stand, and whether any of its values lies beyond the bound."""
     value, times = F.col("value").cast("double"), F.col("times")
-    means = materialize(histogram.groupBy(key).agg((F.sum(value * times) / F.sum(times)).alias("mean")))
+    means = _per_key(histogram.groupBy(key).agg((F.sum(value * times) / F.sum(times)).alias("mean")))
     distance = F.abs(value - F.col("mean"))
     deviation = F.sqrt(F.sum(distance * distance * times) / F.sum(times))
     state = histogram.join(means, key).groupBy(key, "mean", "rounds")
@@ -66,7 +74,7 @@ def _without_outliers(histogram: DataFrame, state: DataFrame, key: str, sigmas:
     """What is left of the keys in `state` after their round, with `removed` and `rounds` counted on."""
     outlier = F.abs(F.col("value") - F.col("mean")) > sigmas * F.col("deviation")
     judged = histogram.join(state.select(key, "mean", "deviation"), key)
-    losses = materialize(judged.where(outlier).groupBy(key).agg(F.sum("times").alias("lost")))
+    losses = _per_key(judged.where(outlier).groupBy(key).agg(F.sum("times").alias("lost")))
     return (
         judged.where(~outlier)
         .join(losses, key)

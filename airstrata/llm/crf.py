@@ -18,20 +18,30 @@ class Crf:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each label's score for tokens that have the features in a column of `features`."""
-        return sum(self.emission.take(row, axis=0) for row in features)
+        scores = self.emission.take(features[0], axis=0)
+        for row in features[1:]:
+            scores += self.emission.take(row, axis=0)
+        return scores
 
     def decode(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The most likely labels. `starts` tells of each token whether it opens a sequence.
 
-        Where "outside" leads by more than any transitions could make up for, every best path takes it. Viterbi's
-        algorithm runs on the stretches between such tokens, so that even a very long sequence takes few steps.
+        Viterbi's algorithm runs only on the stretches where the best path can leave "outside", which for most text
+        are few and short. The result is the same as if it ran everywhere.
         """
         scores, moves = self.scores(features), self.transition
-        gain = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        doubtful = (scores + gain)[:, 1:].max(axis=1, initial=-np.inf) >= scores[:, 0]
-        opens = (starts | ~np.roll(doubtful, 1))[doubtful]
+        leads = np.ascontiguousarray(scores.T[1:] - scores.T[0])
+        # A token is outside if no label would gain by replacing that, whatever its neighbours' labels are.
+        swap = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
+        doubtful = (leads + swap[1:, None]).max(axis=0) >= 0
+        opens = starts | ~np.roll(doubtful, 1)
+        # So is a whole stretch unless some token in it gains over staying outside, with the best way in and out.
+        visit = moves.max(axis=0) - moves[0, 0] + np.maximum(moves[:, 0] - moves[0, 0], 0)
+        stretch = np.cumsum(opens)
+        doubtful &= np.isin(stretch, stretch[doubtful & ((leads + visit[1:, None]).max(axis=0) >= 0)])
+
         labels = np.zeros(len(scores), np.int64)
-        labels[doubtful] = viterbi(scores[doubtful], moves, opens)
+        labels[doubtful] = viterbi(scores[doubtful], moves, opens[doubtful])
         return labels
 
 
@@ -84,7 +94,7 @@ def train(
     labels: np.ndarray,
     shape: tuple[int, int],
     *,
-    steps: int = 80,
+    steps: int = 50,
     rate: float = 0.5,
     penalty: float = 0.1,
 ) -> Crf:
@@ -96,10 +106,11 @@ def train(
 
     weights, squares = np.zeros((size + kinds, kinds)), np.full((size + kinds, kinds), 1e-8)
     model = Crf(weights[:size], weights[size:])
+    slots = features.ravel().astype(np.intp)
     for _ in range(steps):
         errors, expected = expectations(model.scores(features), model.transition, starts)
         errors[np.arange(len(labels)), labels] -= 1
-        by_feature = [np.bincount(features.ravel(), np.tile(error, len(features)), size) for error in errors.T]
+        by_feature = [np.bincount(slots, np.tile(error, len(features)), size) for error in errors.T]
         gradient = np.concatenate([np.transpose(by_feature), expected - seen]) + penalty * weights
         squares += gradient**2
         weights -= rate * gradient / np.sqrt(squares)

@@ -33,11 +33,15 @@ class Tagger:
     """Kind number k has the label 2k + 1 on a span's first word, and 2k + 2 on its others."""
 
     kinds: tuple[str, ...]
+    longest: int  # the most words in any labelled span
     attributes: np.ndarray  # ascending hashes
     crf: Crf
 
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        """Each text's tagged spans in code points, without the punctuation around them."""
+        """Each text's tagged spans in code points, without the punctuation around them.
+
+        A chain cannot count, so a span of over twice as many words as any labelled one is taken for a mistake.
+        """
         found = [[] for _ in range(len(texts))]
         lines = _Lines(texts)
         if not len(lines.words.values) or not self.kinds:
@@ -52,7 +56,7 @@ class Tagger:
             head, tail = (lines.words.values[word].as_py().decode() for word in (first, last))
             start += len(head) - len(head.lstrip("\"'[<{*"))
             end -= len(tail) - len(tail.rstrip(string.punctuation))
-            if start < end:
+            if start < end and last - first < 2 * self.longest:
                 found[lines.owner[first]].append((self.kinds[kind[first]], start, end))
         return found
 
@@ -66,30 +70,7 @@ def fit_tagger(labelled: DataFrame, *, max_bytes: int = 1 << 20) -> Tagger:
     rows = labelled.select(whole_text("text").alias("text"), "spans").where("text != ''")
     if (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > max_bytes:
         raise ValueError(f"the labelled texts exceed {max_bytes} bytes")
-    table = rows.toArrow().sort_by("text")
-    marked = [
-        (row, span["kind"], span["start"], span["end"])
-        for row, spans in enumerate(table["spans"].to_pylist())
-        for span in spans or []
-        if span and None not in span.values()
-    ]
-    kinds = tuple(sorted({kind for _, kind, _, _ in marked}))
-    lines = _Lines(table["text"].combine_chunks())
-    if not kinds or not len(lines.words.values):
-        return Tagger((), np.empty(0, np.uint64), Crf(np.zeros((0, 1)), np.zeros((1, 1))))
-
-    labels = np.zeros(len(lines.words.values), np.int64)
-    starts, ends = lines.bounds(np.arange(len(labels)))
-    for row, kind, start, end in marked:
-        words = np.arange(*lines.words.offsets[row : row + 2])
-        covered = words[(starts[words] < end) & (ends[words] > start)]
-        labels[covered] = 2 * kinds.index(kind) + 2
-        labels[covered[:1]] -= 1
-
-    seen, counts = np.unique(lines.attributes[:, lines.which], return_counts=True)
-    attributes = seen[counts >= _RAREST_ATTRIBUTE]
-    shape = (len(_NEIGHBOURS) * (len(attributes) + _RESERVED), 2 * len(kinds) + 1)
-    return Tagger(kinds, attributes, train(lines.features(attributes), lines.opens, labels, shape))
+    return _trained(rows.toArrow().sort_by("text"))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_column: str = "text") -> DataFrame:
@@ -115,6 +96,33 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_column: str = "t
     return with_derived(docs, whole_text(text_column), find, _SPANS)
 
 
+def _trained(table: pa.Table) -> Tagger:
+    marked = [
+        (row, span["kind"], span["start"], span["end"])
+        for row, spans in enumerate(table["spans"].to_pylist())
+        for span in spans or []
+        if span and None not in span.values()
+    ]
+    kinds = tuple(sorted({kind for _, kind, _, _ in marked}))
+    lines = _Lines(table["text"].combine_chunks())
+    if not kinds or not len(lines.words.values):
+        return Tagger((), 0, np.empty(0, np.uint64), Crf(np.zeros((0, 1)), np.zeros((1, 1))))
+
+    labels, longest = np.zeros(len(lines.words.values), np.int64), 0
+    starts, ends = lines.bounds(np.arange(len(labels)))
+    for row, kind, start, end in marked:
+        words = np.arange(*lines.words.offsets[row : row + 2])
+        covered = words[(starts[words] < end) & (ends[words] > start)]
+        labels[covered] = 2 * kinds.index(kind) + 2
+        labels[covered[:1]] -= 1
+        longest = max(longest, len(covered))
+
+    seen, counts = np.unique(lines.attributes[:, lines.which], return_counts=True)
+    attributes = seen[counts >= _RAREST_ATTRIBUTE]
+    shape = (len(_NEIGHBOURS) * (len(attributes) + _RESERVED), 2 * len(kinds) + 1)
+    return Tagger(kinds, longest, attributes, train(lines.features(attributes), lines.opens, labels, shape))
+
+
 class _Lines:
     """The words of some texts, with what the features need to know about each distinct one."""
 
@@ -139,14 +147,14 @@ class _Lines:
         """A column of feature numbers for each word."""
         at = np.searchsorted(known, self.attributes)
         is_known = np.append(known, np.uint64(0))[at] == self.attributes
-        numbers = np.where(is_known, at + _RESERVED, _UNKNOWN).astype(np.int32)[:, self.which]
-        line = np.cumsum(self.opens)
-        place, rows = np.arange(len(line)), []
-        for slot, distance in enumerate(_NEIGHBOURS):
-            same_line = (np.roll(line, -distance) == line) & (place + distance >= 0) & (place + distance < len(line))
-            neighbours = np.where(same_line, np.roll(numbers, -distance, axis=1), _EDGE)
-            rows.append(neighbours + slot * (len(known) + _RESERVED))
-        return np.concatenate(rows)
+        numbers = np.where(is_known, at + _RESERVED, _UNKNOWN).astype(np.int32).take(self.which, axis=1)
+        # Gaps between the lines keep a word from seeing those of other lines.
+        reach = max(_NEIGHBOURS)
+        place = np.arange(len(self.opens)) + reach * np.cumsum(self.opens)
+        spaced = np.full((len(numbers), place[-1] + reach + 1), _EDGE, np.int32)
+        spaced[:, place] = numbers
+        width = len(known) + _RESERVED
+        return np.concatenate([spaced.take(place + step, axis=1) + n * width for n, step in enumerate(_NEIGHBOURS)])
 
     def bounds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these words start and end within their texts, in code points."""

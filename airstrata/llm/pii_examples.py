@@ -34,16 +34,19 @@ _HARMLESS = (
     "commit|checksum|revision|sha {hex}",
     "the|a|its|The token|key|secret|password|name|phone|call|number|address|street|road is|was|of|and|to",
     "by|from|at|to|is|in|and|the|for|with {title}",
+    "by|from|at|to|is|in|and|the|for|with {heading}",
     "x|n|size|width|count = {digits}",
     "{digits} {title}",
     "{international}",
+    "{heading}",
+    "{echo}",
 )
 _STREETS = ("Street", "St.", "Road", "Rd.", "Avenue", "Ave.", "Lane", "Drive", "Boulevard")
 _COMMON = ("the", "of", "and", "to", "a", "in", "is", "at", "by", "from", "with", "on", "my", "for", "was")
 _ENDINGS = ("",) * 12 + (",", ",", ".", ".", ".", ":", "!", "?", ";", "!!", "***", "###", "%%%", "$$$", "&&&", " |")
 
 
-def starter_examples(spark: SparkSession, lines: int = 1200, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, lines: int = 2000, seed: int = 0) -> DataFrame:
     """Lines of filler with a phrase in most of them: `text`, and `spans` of `kind`, `start` and exclusive `end`."""
     chance = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_line(chance) for _ in range(lines)]), LABELLED)
@@ -93,6 +96,8 @@ def _value(chance: random.Random, kind: str) -> str:
         "digits": ("#", "##", "####", "#" * 9, "#" * 16, "##-##"),
         "hex": ("h" * length,),
         "title": ("W", "W W", "W W W"),
+        "heading": (" ".join("W" * chance.randint(3, 30)),),
+        "echo": (" ".join([chance.choice((*_STREETS, "Dr", "Mr.", "Dear"))] * chance.randint(3, 12)),),
         "international": ("+# (###) ###-####", "+## ### #######"),
     }
     alphabets = {"#": string.digits, "h": "0123456789abcdef", "x": string.ascii_letters + string.digits, "S": _STREETS}

@@ -115,7 +115,8 @@ class _Encoder:
         data, bounds = flat_bytes(texts)
         starts, first_pieces = piece_offsets(texts)
         pieces = cut(data, starts).dictionary_encode()
-        merged = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        merged = pa.array(self._ids_of(distinct), pa.large_binary())
         raw, piece_starts = flat_bytes(merged.take(pieces.indices))
         ids, offsets = raw.view(_ID), piece_starts[first_pieces] // _ID.itemsize
 

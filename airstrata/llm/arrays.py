@@ -79,8 +79,8 @@ def flags(test: pa.Array) -> np.ndarray:
 def hashes(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each value."""
     encoded = values.dictionary_encode()
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_pylist()), np.uint64)
-    return distinct[encoded.indices.to_numpy()]
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -23,6 +23,7 @@ from airstrata.llm.frames import (
     named,
     row_key,
     scratch_tables,
+    sift,
     slice_of,
     stored,
     unused_name,
@@ -78,7 +79,7 @@ def mark_copies(
             repeated: F.when(wins & (found["repeats"] > 1), found["row"]),
         }
 
-    marked = with_looked_up(docs, key, copies, "row", decide)
+    marked = with_looked_up(docs, key, copies, "row", decide, sparse=True)
     if not copies.where("row = winner AND repeats > 1").isEmpty():
         once = _kept_once(marked.where(F.col(repeated).isNotNull()), repeated)
         marked = marked.where(F.col(repeated).isNull()).union(once)
@@ -156,7 +157,8 @@ def _confirmed_groups(
     for attempt in count():
         groups = store(with_group_values(pending, ["fingerprint", "attempt"], "row", values, F.col("group_size") > 1))
         fresh = groups.where(F.col("attempt") == attempt).selectExpr("row", "best.row AS winner", "group_size")
-        chunks = texts.join(fresh, "row").select(*fresh.columns, _chunks(normalize(F.col("text")), chunk_chars))
+        compared = sift(texts, fresh, "row")[0].join(fresh, "row")
+        chunks = compared.select(*fresh.columns, _chunks(normalize(F.col("text")), chunk_chars))
         strangers = store(_unlike_their_winner(store(chunks)))
         if strangers.isEmpty():
             return groups

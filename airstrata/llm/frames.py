@@ -19,6 +19,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 Store = Callable[[DataFrame], DataFrame]
 
+_SIEVE_WORDS = 1 << 21
+
 _WHILE_STORING = {
     # Nothing reads a step's shuffle files once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -49,9 +51,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_derived(
-    rows: DataFrame, source: Column, derive: Callable[[pa.Array], Sequence], fields: str
-) -> DataFrame:
+def with_derived(rows: DataFrame, source: Column, derive: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:
     """Add the columns `fields` (DDL). `derive` gets a bounded run of `source` and returns one array for each."""
     struct = DataType.fromDDL(f"struct<{fields}>")
     layout = list(to_arrow_type(struct))
@@ -70,13 +70,42 @@ def with_derived(
 
 
 def with_looked_up(
-    rows: DataFrame, key: Column, table: DataFrame, table_key: str, columns: Callable[[Column], Mapping[str, Column]]
+    rows: DataFrame,
+    key: Column,
+    table: DataFrame,
+    table_key: str,
+    columns: Callable[[Column], Mapping[str, Column]],
+    *,
+    sparse: bool = False,
 ) -> DataFrame:
-    """Add the `columns` computed from the one row of `table` with this key, which is a struct, or null if absent."""
+    """Add the `columns` computed from the one row of `table` with this key, as a struct that is null if there is none.
+
+    If the table is `sparse`, holding few of the rows' keys, the rows are read twice but most are not shuffled.
+    """
     own, found = unused_name(rows, "key"), unused_name(rows, "found")
     entries = table.select(F.col(table_key).alias(own), F.struct(*table.columns).alias(found))
-    joined = rows.withColumn(own, key).join(entries, own, "left")
-    return joined.withColumns(dict(columns(F.col(found)))).drop(own, found)
+    keyed = rows.withColumn(own, key)
+    wanted, others = sift(keyed, entries, own) if sparse else (keyed, None)
+    joined = wanted.join(entries, own, "left").select(*map(named, rows.columns), found)
+    if sparse:
+        absent = F.lit(None).cast(entries.schema[found].dataType)
+        joined = joined.union(others.select(*map(named, rows.columns), absent))
+    return joined.withColumns(dict(columns(F.col(found)))).drop(found)
+
+
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, without shuffling them, into those whose `key` may be in `table` and those whose key is not.
+
+    The sieve is a bitmap of the keys' hashes, broadcast as at most `_SIEVE_WORDS` pairs of longs. It lets through 1% of
+    the other rows with a million keys and half of them with a hundred million, and never holds back a match.
+    """
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    own_word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS))
+    own_bit = F.xxhash64(key).bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), own_bit)
+    sieve = F.broadcast(table.groupBy(own_word.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    passes = (own_word == F.col(word)) & (F.getbit(bits, own_bit) == 1)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
 
 
 def with_group_values(

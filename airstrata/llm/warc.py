@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from airstrata.llm.frames import named, scratch_tables, with_group_values
+from airstrata.llm.frames import named, scratch_tables, with_group_values, with_looked_up
 from airstrata.llm.warc_format import (
     compressor,
     dictionary_frame,
@@ -84,9 +84,13 @@ def write_archives(
     with scratch_tables() as store:
         large = store(keyed.where(F.length("payload") >= min_revisit_bytes).select("page", "digest"))
         originals = with_group_values(large.distinct(), ["digest"], "page", {"original": (F.max, F.col("page"))})
-        revisits = store(originals.where("page != original"))
-        planned = keyed.join(revisits, ["page", "digest"], "left").sortWithinPartitions("page", "digest")
-        written = planned.select("page_id", "url", "payload", "original").mapInArrow(writer.write, _INDEX)
+        record = F.struct("page", "digest")
+        revisits = store(originals.where("page != original").select(record.alias("record"), "original"))
+        planned = with_looked_up(
+            keyed, record, revisits, "record", lambda found: {"original": found["original"]}, sparse=True
+        )
+        ordered = planned.sortWithinPartitions("page", "digest")
+        written = ordered.select("page_id", "url", "payload", "original").mapInArrow(writer.write, _INDEX)
         written.write.parquet(f"{folder.path}/index")
     return spark.read.schema(_INDEX).parquet(f"{folder.path}/index")
 

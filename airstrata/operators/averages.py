@@ -32,7 +32,8 @@ def added_totals(measures: Sequence[str]) -> list[Column]:
 
 def with_means(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Rows of `totals`, each with its own means beside them."""
-    return rows.withColumns({f"avg_{name}": F.try_divide(f"sum_{name}", f"count_{name}") for name in measures})
+    sums = {name: F.col(f"sum_{name}").cast("double") for name in measures}
+    return rows.withColumns({f"avg_{name}": F.try_divide(total, f"count_{name}") for name, total in sums.items()})
 
 
 def means_of_totals(measures: Sequence[str]) -> list[Column]:

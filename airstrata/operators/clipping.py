@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from airstrata.session import materialize
 
 _BROADCAST_KEYS = 100_000
+_HALF_BITS = 32
 
 
 def clipped_statistics(
@@ -23,7 +25,8 @@ def clipped_statistics(
     of the kept values. Null keys and values are ignored.
 
     Rows are first counted per value. A key with at most `task_values` distinct values, which covers every
-    16-bit sensor, then does all its rounds in one task. Wider keys do theirs as joins until they fit.
+    16-bit sensor, then does all its rounds in one task. Wider keys do theirs as joins until they fit. Both ways
+    apply one rule to exact sums, so a value right on the bound always stays.
     """
     counted = rows.dropna(subset=[key, value]).groupBy(key, F.col(value).alias("value"))
     histogram = counted.agg(F.count("*").alias("times"))
@@ -41,7 +44,7 @@ def clipped_statistics(
         fits = F.col("values") <= task_values
         settled.append(state.where(~fits & ~F.col("has_outliers")))
         fitting = fitting.unionByName(active.join(state.where(fits), key, "left_semi"))
-        active = materialize(_without_outliers(active, state.where(~fits & F.col("has_outliers")), key, sigmas))
+        active = materialize(_without_outliers(active, state.where(~fits & F.col("has_outliers")), key))
     result = _clip_in_tasks(fitting, key, sigmas)
     for part in settled:
         result = result.unionByName(part.select(result.columns))
@@ -54,26 +57,52 @@ def _per_key(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= _BROADCAST_KEYS else stored
 
 
+def _rule(sigmas: int) -> Callable[[int, int, int], tuple[int, int, float, float]]:
+    """From the count, sum and sum of squares of some integers: the least and greatest that stay, mean and deviation."""
+
+    def judge(count: int, total: int, squares: int) -> tuple[int, int, float, float]:
+        # A value stays if (count * value - total) ** 2 <= sigmas ** 2 * spread, all in Python's unbounded integers.
+        spread = count * squares - total * total
+        reach = math.isqrt(sigmas * sigmas * spread)
+        least, greatest = max(-((reach - total) // count), -(2**63)), min((total + reach) // count, 2**63 - 1)
+        return least, greatest, total / count, math.sqrt(spread) / count
+
+    return judge
+
+
 def _one_round(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
-    """Each key's statistics as they stand, and whether any of its values lies beyond the bound."""
-    value, times = F.col("value").cast("double"), F.col("times")
-    means = _per_key(histogram.groupBy(key).agg((F.sum(value * times) / F.sum(times)).alias("mean")))
-    distance = F.abs(value - F.col("mean"))
-    deviation = F.sqrt(F.sum(distance * distance * times) / F.sum(times))
-    state = histogram.join(means, key).groupBy(key, "mean", "rounds")
-    return state.agg(
+    """Each key's statistics as they stand, the range of values that stay, and whether any lies beyond it."""
+    judge = _rule(sigmas)
+
+    @F.pandas_udf("least long, greatest long, mean double, deviation double")
+    def judge_all(counts: pd.Series, sums: pd.Series) -> pd.DataFrame:
+        def whole(high: int, low: int, high_high: int, high_low: int, low_low: int) -> tuple[int, int]:
+            return (high << _HALF_BITS) + low, (((high_high << _HALF_BITS) + 2 * high_low) << _HALF_BITS) + low_low
+
+        results = [judge(count, *whole(*map(int, parts))) for count, parts in zip(counts.tolist(), sums)]
+        return pd.DataFrame(results, columns=["least", "greatest", "mean", "deviation"])
+
+    # Squares of longs overflow even a decimal, but products of their halves do not.
+    value = F.col("value").cast("long")
+    halves = (F.shiftright(value, _HALF_BITS), value.bitwiseAND(2**_HALF_BITS - 1))
+    high, low = (half.cast("decimal(10, 0)") for half in halves)
+    sums = [F.sum(term * F.col("times")).cast("string") for term in (high, low, high * high, high * low, low * low)]
+    state = histogram.groupBy(key, "rounds").agg(
         F.count("*").alias("values"),
-        F.sum(times).alias("kept"),
+        F.sum("times").alias("kept"),
         F.max("removed").alias("removed"),
-        deviation.alias("deviation"),
-        (F.max(distance) > sigmas * deviation).alias("has_outliers"),
+        F.min("value").alias("smallest"),
+        F.max("value").alias("largest"),
+        F.array(*sums).alias("sums"),
     )
+    judged = state.withColumn("judged", judge_all("kept", "sums")).select("*", "judged.*").drop("sums", "judged")
+    return judged.withColumn("has_outliers", F.expr("smallest < least OR largest > greatest"))
 
 
-def _without_outliers(histogram: DataFrame, state: DataFrame, key: str, sigmas: int) -> DataFrame:
+def _without_outliers(histogram: DataFrame, state: DataFrame, key: str) -> DataFrame:
     """What is left of the keys in `state` after their round, with `removed` and `rounds` counted on."""
-    outlier = F.abs(F.col("value") - F.col("mean")) > sigmas * F.col("deviation")
-    judged = histogram.join(state.select(key, "mean", "deviation"), key)
+    outlier = ~F.col("value").between(F.col("least"), F.col("greatest"))
+    judged = histogram.join(state.select(key, "least", "greatest"), key)
     losses = _per_key(judged.where(outlier).groupBy(key).agg(F.sum("times").alias("lost")))
     return (
         judged.where(~outlier)
@@ -85,21 +114,19 @@ def _without_outliers(histogram: DataFrame, state: DataFrame, key: str, sigmas:
 
 def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
     """Finish each key's rounds on its sorted histogram, whose kept values are always one stretch of it."""
+    judge = _rule(sigmas)
 
-    # Python's integers keep the test exact for a value that lies right on the bound.
     def clip(values: list[int], times: list[int]) -> tuple[int, int, int, float, float]:
         low, high, rounds = 0, len(values), 0
         count = everything = sum(times)
         total = sum(value * n for value, n in zip(values, times))
         squares = sum(value * value * n for value, n in zip(values, times))
         while True:
-            spread, before = count * squares - total * total, (low, high)
-            while (count * values[low] - total) ** 2 > sigmas * sigmas * spread:
-                low += 1
-            while (count * values[high - 1] - total) ** 2 > sigmas * sigmas * spread:
-                high -= 1
+            least, greatest, mean, deviation = judge(count, total, squares)
+            before = low, high
+            low, high = bisect_left(values, least, *before), bisect_right(values, greatest, *before)
             if (low, high) == before:
-                return count, everything - count, rounds, total / count, math.sqrt(spread) / count
+                return count, everything - count, rounds, mean, deviation
             rounds += 1
             for at in (*range(before[0], low), *range(high, before[1])):
                 count -= times[at]

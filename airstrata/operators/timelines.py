@@ -11,6 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 from pyspark.sql.window import WindowSpec
 
 from airstrata.functions.timestamps import micros, period
@@ -114,13 +115,15 @@ def trailing_averages(
 
     A sliding frame would add up the whole span again for every row. Here each row is booked in at its own
     time and booked out one span later, so a running sum holds the span's totals. The timeline is cut into
-    `slices` parts per span, each opened with the totals of the parts before it.
+    `slices` parts per span, each opened with the totals of the parts before it. Integer measures are added up
+    exactly, so that a huge value leaves no trace once it is booked out.
     """
     if micros(span) % slices:
         raise ValueError(f"a span of {span} cannot be cut into {slices} equal slices")
     amounts = {"readings": F.lit(1)}
     for name in measures:
-        amounts[f"sum_{name}"] = F.col(name).cast("double")
+        is_integer = isinstance(rows.select(name).schema[0].dataType, IntegralType)
+        amounts[f"sum_{name}"] = F.col(name).cast("decimal(38, 0)" if is_integer else "double")
         amounts[f"count_{name}"] = F.col(name).isNotNull().cast("int")
     own = rows.select(
         key,
@@ -135,7 +138,7 @@ def trailing_averages(
         "_leaving",
         (F.col("_slice") + leaving * slices).alias("_slice"),
         (F.col("_at") + leaving.cast("long") * micros(span)).alias("_at"),
-        *[(F.col(name) * (1 - 2 * leaving)).alias(name) for name in amounts],
+        *[F.when(F.col("_leaving"), -F.col(name)).otherwise(F.col(name)).alias(name) for name in amounts],
     )
     openings = (
         own.groupBy(key, "_slice")

@@ -1,6 +1,7 @@
 """The operators that split their work to survive hot keys, against plain loops over small random inputs."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -16,7 +17,7 @@ from airstrata.operators.dedupe import collapse_copies, repeated_keys, thin_copi
 from airstrata.operators.enrich import enrich_as_of
 from airstrata.operators.ranking import heavy_keys, number_rows
 from airstrata.operators.timelines import find_gaps, find_runs, merge_spans, spans, trailing_averages
-from tests.helpers import assert_same_rows, at, bag, day, frame, tuples
+from tests.helpers import assert_same_rows, at, bag, day, final_plan, frame, tuples
 
 GAP = timedelta(hours=6)
 TIMELINE = "key string, taken timestamp, state int, value int"
@@ -95,6 +96,15 @@ def test_trailing_averages(shuffled, timelines, span, slices):
     assert_same_rows(tuples(trailing_averages(shuffled, "key", "taken", ["value"], span, slices=slices)), expected)
 
 
+def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_span(spark):
+    values = {0: 2**62, 1: 2**63 - 1, 12: 400, 24: 500, 30: 600, 36: 700}
+    timeline = [("a", at(hours=hour), value) for hour, value in values.items()]
+    rows = frame(spark, timeline, "key string, taken timestamp, value long")
+    means = trailing_averages(rows, "key", "taken", ["value"], timedelta(days=1))
+    assert tuples(means.orderBy("taken"), "readings", "avg_value")[-2:] == [(3, 500.0), (3, 600.0)]
+    assert re.search(r"Exchange hashpartitioning\(key#\d+, _slice#", final_plan(means))
+
+
 @pytest.mark.parametrize("heavy_rows", [40, 1_000_000])
 def test_numbering_is_the_same_with_and_without_ranges(spark, heavy_rows):
     dice = random.Random(5)
@@ -125,14 +135,18 @@ def clip_by_hand(values):
         values, rounds = kept, rounds + 1
 
 
-@pytest.mark.parametrize("task_values", [100_000, 25])
+@pytest.mark.parametrize("task_values", [100_000, 25, 1])
 def test_clipping(spark, task_values):
     dice = random.Random(6)
     samples = {
         "single": [7],
         "exactly on the bound": [400] * 9 + [65535],
         "one round after another": [0] * 40 + [20**power for power in range(1, 6)],
+        "on a bound that doubles miss": [400] * 9 + [407],
         "huge": [2**62] + [-5] * 30,
+        "huge and close together": [2**62 + 400] * 9 + [2**62 + 407],
+        "huge with an outlier": [-(2**62)] * 20 + [-(2**62) + 1] * 20 + [-(2**62) + 9],
+        "the ends of a long": [-(2**63), 2**63 - 1],
         "wide and clean": list(range(60)),
         "wide with outliers": [*range(40), 900, -70_000],
         "wide until clipped": [*range(24)] * 3 + [500, 501, 90_000],

@@ -39,8 +39,16 @@ def marked_entries(line: Column) -> Column:
 
     As text, `"19"` and `19` would look alike, so every string, keys too, has an apostrophe put in front.
     """
-    marked = F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', "\"'$1\"")
-    return F.map_entries(F.from_json(marked, "map<string,string>", STRICT))
+    return F.map_entries(F.from_json(_marked(line), "map<string,string>", STRICT))
+
+
+def last_marked(line: Column, key: str) -> Column:
+    """The last value of a top-level key as marked text, whatever its earlier values were."""
+    return F.from_json(_marked(line), f"`'{key}` string", STRICT)[f"'{key}"]
+
+
+def _marked(line: Column) -> Column:
+    return F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', "\"'$1\"")
 
 
 def unmarked(text: Column) -> Column:

@@ -34,7 +34,7 @@ def upsert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert(silver, data.bronze, READING_KEY, fixed_partitions=["timestamp"])
     except AmbiguousUpsertError as refusal:
         return refusal.conflicts
-    return Match.of(READING_KEY).conflicts(data.stored_samples, data.bronze)
+    return Match.of(READING_KEY).conflicts(data.stored_samples.limit(0), data.bronze.limit(0))
 
 
 def upsert_mapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:

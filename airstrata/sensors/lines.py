@@ -1,11 +1,12 @@
 """Landing files read as unparsed lines, for deliveries that cannot be trusted to be well-formed JSON.
 
-Keys match by exact case, unknown keys are ignored, and of a repeated key the last counts.
+Keys match by exact case, unknown keys are ignored, and of a repeated key the last counts. A device that is neither
+text nor null is written anew as compact JSON, so `1.50` becomes `1.5`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.columns import once
@@ -15,6 +16,7 @@ from airstrata.functions.json_lines import (
     is_one_object,
     json_integer,
     last_entries,
+    last_marked,
     marked_entries,
     type_of_marked,
     unmarked,
@@ -49,9 +51,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     declared = F.when(is_one_object(line), F.from_json(line, f"{_FIELDS}, unreadable string", options))
     parsed = lines.where(line.rlike(r"(?U)\S")).withColumn("fields", once(declared))
     fields = F.col("fields")
-    wrong_type = fields["unreadable"].isNotNull()
-    for key in JSON_KEYS.values():
-        wrong_type |= is_not_integer(fields[key])
+
+    def mistyped(key: str) -> Column:
+        # The parser skips a value that it cannot hold as a variant, and does not say whether that was the key's last.
+        second_look = F.when(fields["unreadable"].isNotNull(), type_of_marked(last_marked(line, key)) != "bigint")
+        return F.coalesce(second_look | is_not_integer(fields[key]), F.lit(False))
+
+    parsed = parsed.withColumn("mistyped", once(F.array(*[mistyped(JSON_KEYS[name]) for name in MEASURES])))
+    wrong_type = F.array_contains("mistyped", True)
     reason = (
         F.when(fields.isNull(), "malformed")
         .when(wrong_type, "wrong_type")
@@ -64,7 +71,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         reason.alias("reason"),
         fields["device"].alias("device"),
         fields["timestamp"].alias("timestamp"),
-        *[json_integer(fields[JSON_KEYS[name]]).alias(name) for name in MEASURES],
+        *[
+            F.when(~F.col("mistyped")[at], json_integer(fields[JSON_KEYS[name]])).alias(name)
+            for at, name in enumerate(MEASURES)
+        ],
     )
 
 

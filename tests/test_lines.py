@@ -51,6 +51,10 @@ def test_reasons_and_values(spark):
         f'{{{GOOD}, "CO2_level": 21.0}}': ("wrong_type", "a", None),
         f'{{{GOOD}, "CO2_level": 1e2}}': ("wrong_type", "a", None),
         f'{{"humidity": {{"k": 1, "k": 2}}, {GOOD}, "CO2_level": 3}}': ("wrong_type", "a", 3),
+        f'{{{GOOD}, "CO2_level": {{"k": 1, "k": 2}}, "CO2_level": 5}}': (None, "a", 5),
+        f'{{{GOOD}, "CO2_level": {{"k": 1, "k": 2}}, "CO2_level": null}}': (None, "a", None),
+        f'{{{GOOD}, "CO2_level": 5, "CO2_level": {{"k": 1, "k": 2}}}}': ("wrong_type", "a", None),
+        '{"device": 1.50}': ("no_timestamp", "1.5", None),
         '{"device": {"id": 1}, "timestamp": "2024-03-01"}': ("bad_timestamp", '{"id":1}', None),
         '{"device": "", "timestamp": 17}': ("bad_timestamp", "", None),
         '{"device": 12, "Timestamp": "x"}': ("no_timestamp", "12", None),

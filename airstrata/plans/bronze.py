@@ -35,13 +35,17 @@ class LoadCounts:
 def load_readings(lake: Lake, days: Days = None) -> LoadCounts:
     """Type the landed readings of the listed arrival days, or of all, and replace those days in bronze.
 
-    Landing folders and bronze partitions are both arrival days, so this is one pass without a shuffle.
+    Landing folders and bronze partitions are both arrival days, so this is one pass without a shuffle. A listed day
+    whose files hold no reading any more is emptied.
     """
-    counts = Observation()
+    counts, days = Observation(), None if days is None else list(days)
     landed = lake.landed_readings(days).observe(
         counts, F.count("*").alias("rows"), F.count_if(any_null(REQUIRED_FIELDS)).alias("incomplete")
     )
-    overwrite_partitions(lake.bronze, readings.to_bronze(landed), rebalance=False)
+    if days is None:
+        overwrite_partitions(lake.bronze, readings.to_bronze(landed), rebalance=False)
+    else:
+        replace_days(lake.bronze, readings.to_bronze(landed), days, rebalance=False)
     result = LoadCounts(**counts.get)
     log.info("loaded %d readings, of which %d lack a device or timestamp", result.rows, result.incomplete)
     return result

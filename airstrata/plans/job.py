@@ -82,7 +82,8 @@ def write_target(rows: DataFrame, target: Target, run_date: date | str | None =
     options = {name.lower(): value for name, value in target.options.items()}
     dynamic = options.pop("partitionoverwritemode", "static").lower() == "dynamic"
     if target.mode == "merge":
-        upsert(table, rows, target.key, fixed_partitions=target.fixed_partitions, options=options)
+        partitions, day = target.fixed_partitions, target.fixed_day
+        upsert(table, rows, target.key, fixed_partitions=partitions, fixed_day=day, options=options)
     elif dynamic:
         overwrite_partitions(table, rows, options=options, rebalance=target.rebalance)
     else:

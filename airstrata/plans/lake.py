@@ -60,12 +60,12 @@ class Lake:
     @property
     def gold(self) -> Table:
         """Silver with month and devices. It is refreshed by event day, which the files therefore keep together."""
-        return self.table("gold/samples_devices", "month", "area", cluster_by=("timestamp",))
+        return self.table("gold/samples_devices", "month", "area", cluster_by=("timestamp",), sort_by=("timestamp",))
 
     @property
     def gold_totals(self) -> Table:
         """Sums and counts per gold file, from which the report is kept up to date."""
-        return self.table("gold/file_totals")
+        return self.table("gold/file_totals_by_month", "month")
 
     @property
     def late_copies(self) -> Table:

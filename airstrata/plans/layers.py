@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.operators.averages import means_of_totals, totals
@@ -19,13 +20,15 @@ from airstrata.sensors import readings
 from airstrata.sensors.schemas import MAX_DELAY_DAYS, MEASURES, READING_KEY
 from airstrata.session import side_by_side
 from airstrata.sinks.reports import write_report
-from airstrata.sinks.staging import finish_interrupted_write
-from airstrata.sinks.tables import create, overwrite
+from airstrata.sinks.staging import finish_interrupted_write, publish
+from airstrata.sinks.tables import create
 from airstrata.sinks.upsert import upsert
 from airstrata.sources.folders import Folder
+from airstrata.sources.tables import Table
 
 # A gold file is known by the end of its path: month, area and name. That stays the same if the lake is moved.
 _FILE_SEGMENTS = 3
+_LISTED_FILES = "file string, folder string, changed long"
 
 
 def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int = MAX_DELAY_DAYS) -> list[date]:
@@ -46,8 +49,8 @@ def build_gold(lake: Lake, event_days: Days = None) -> None:
 
 
 def upsert_gold(lake: Lake, rows: DataFrame) -> None:
-    """A reading's month follows from its instant, but its area does not: a changed device moves its rows."""
-    upsert(lake.gold, rows, READING_KEY, fixed_partitions=["month"])
+    """A reading's month and day follow from its instant, but its area does not: a changed device moves its rows."""
+    upsert(lake.gold, rows, READING_KEY, fixed_partitions=["month"], fixed_day="timestamp")
 
 
 def publish_report(lake: Lake, run_date: date | str | None = None) -> str:
@@ -63,31 +66,48 @@ def update_report(lake: Lake, run_date: date | str | None = None) -> str:
 def update_averages(lake: Lake) -> DataFrame:
     """The `readings` and means of gold per month and area, from stored totals per gold file.
 
-    A file never changes once it is written, and neither do its totals. So only new files are read, and the
-    totals of replaced files are dropped, whichever jobs changed gold in between.
+    A file never changes once it is written, and neither do its totals. They are stored by month, with the time at which
+    the file's folder last changed. So only months with a changed folder are listed and rewritten, and only their new
+    files are read, whichever jobs changed gold in between and whether or not an earlier update was cut off.
     """
-    table, gold = lake.gold_totals, lake.gold.read()
+    table, gold = lake.gold_totals, lake.gold
     finish_interrupted_write(table)
-    if not table.exists():
-        create(table, _totals_per_file(gold))
-    else:
-        stored = table.read()
-        counted = {row.file for row in stored.select("file").collect()}
-        present = {"/".join(uri.split("/")[-_FILE_SEGMENTS:]) for uri in gold.inputFiles()}
-        if present != counted:
-            still_valid = stored.where(~F.col("file").isin(sorted(counted - present)))
-            new = gold.where(_file_key("_metadata.file_path").isin(sorted(present - counted)))
-            overwrite(table, still_valid.unionByName(_totals_per_file(new)))
+    now, is_new = gold.partition_times(), not table.exists()
+    counted = {} if is_new else dict(table.read().select("folder", "changed").distinct().collect())
+    months = {_month_of(folder) for folder, _ in now.items() ^ counted.items()}
+    if months or is_new:
+        files = _files_in(gold, {folder: changed for folder, changed in now.items() if _month_of(folder) in months})
+        if is_new:
+            create(table, _totals_per_file(gold, files))
+        else:
+            outdated = table.folder.present(months)
+            known = table.read_files(outdated).drop("folder", "changed")
+            rows = known.join(files, "file").unionByName(_totals_per_file(gold, files.join(known, "file", "left_anti")))
+            layout = table.layout()
+            publish(table, rows.select(layout.columns), layout, replacing=outdated)
     return table.read().groupBy("month", "area").agg(*means_of_totals(MEASURES))
 
 
-def _totals_per_file(gold: DataFrame) -> DataFrame:
-    per_file = gold.groupBy(F.col("_metadata.file_path").alias("file"), "month", "area").agg(*totals(MEASURES))
-    return per_file.withColumn("file", _file_key("file"))
+def _month_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
-def _file_key(path: str) -> Column:
-    return F.substring_index(path, "/", -_FILE_SEGMENTS)
+def _files_in(gold: Table, folders: dict[str, int]) -> DataFrame:
+    """Each `file` in these folders, with its `folder` and the time at which that `changed`."""
+    files = [
+        {"file": folder + name, "folder": folder, "changed": changed}
+        for folder, changed in folders.items()
+        for name in gold.folder.data_names(folder)
+    ]
+    return gold.spark.createDataFrame(pa.Table.from_pylist(files) if files else [], _LISTED_FILES)
+
+
+def _totals_per_file(gold: Table, files: DataFrame) -> DataFrame:
+    rows = gold.read_files(files.select("file").toArrow()[0].to_pylist())
+    per_uri = rows.groupBy(F.col("_metadata.file_path").alias("file"), "month", "area").agg(*totals(MEASURES))
+    # Spark reports a path as a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -_FILE_SEGMENTS), F.lit("+"), F.lit("%2B")))
+    return per_uri.withColumn("file", name).join(files, "file")
 
 
 def refresh_layers(lake: Lake, arrival_days: Days = None) -> None:

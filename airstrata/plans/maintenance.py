@@ -70,7 +70,7 @@ def correct_days(lake: Lake, arrival_days: Iterable[date | str]) -> None:
         gold = readings.to_gold(silver, lake.devices.read())
         for table, rows, partition in ((lake.silver, silver, "timestamp"), (lake.gold, gold, "month")):
             flagged = rows.withColumn("gone", F.col("received").isNull())
-            upsert(table, flagged, key, fixed_partitions=[partition], delete_flag="gone")
+            upsert(table, flagged, key, fixed_partitions=[partition], fixed_day="timestamp", delete_flag="gone")
     replace_days(lake.bronze, corrected, days, rebalance=False)
 
 

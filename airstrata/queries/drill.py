@@ -38,11 +38,11 @@ class _FailingFolder(Folder):
         super().__init__(spark, path)
         self._moves_left = moves
 
-    def move(self, name: str, new_name: str) -> None:
+    def _rename(self, name: str, new_name: str) -> None:
         if self._moves_left == 0:
             raise PowerCut(self.path)
         self._moves_left -= 1
-        super().move(name, new_name)
+        super()._rename(name, new_name)
 
 
 class LakeWithFailingGold(Lake):

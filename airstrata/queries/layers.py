@@ -15,7 +15,7 @@ from airstrata.queries.sandbox import Exports, land_readings, new_lake
 from airstrata.sensors import devices, readings
 from airstrata.sensors.schemas import AVERAGE_REPORT, SILVER_COLUMNS
 from airstrata.sinks.reports import read_reports
-from airstrata.sinks.tables import append, compact
+from airstrata.sinks.tables import append, compact, create
 from airstrata.sources.files import delivered_days
 
 
@@ -163,9 +163,10 @@ def fix_days_with_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after it was appended to week by week and its small files merged. The rows are the same."""
     data, lake = Exports(spark, data_dir), new_lake(spark)
-    days = bronze.arrival_days(data.stored_samples)
+    arrivals = lake.table("gold/by_arrival", "received")
+    days = sorted(partition["received"] for partition in create(arrivals, data.gold))
     for first in range(0, len(days) or 1, 7):
-        append(lake.gold, data.gold.where(F.col("received").isin(days[first : first + 7])))
+        append(lake.gold, arrivals.read_where("received", days[first : first + 7]))
     compact(lake.gold)
     return lake.gold.read()
 

@@ -8,14 +8,16 @@ Here Spark writes the new files into a hidden folder of the table, and only then
     _writes/<name>/replaced/    the files that the write took out of the table
     _writes/done/               one small note per finished write
 
-Replaced files are kept, never deleted: how long they stay is for the storage's retention rules to decide.
-A table takes one writer at a time.
+A partition whose files are all replaced takes two renames, however many they are. Replaced files are kept, never
+deleted here; `expired_folders` tells a clean-up job which of them may go. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterable, Iterator, Mapping
+from datetime import timedelta
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -50,9 +52,10 @@ def publish(
         if LAYOUT_FILE in replacing or not folder.exists(LAYOUT_FILE):
             folder.write_text(f"{work}/new/{LAYOUT_FILE}", layout.to_json())
         written = _partitions_in(folder, f"{work}/new", len(layout.partitions))
-        if not all(map(folder.exists, replacing)):
+        if folder.present(replacing) != set(replacing):
             raise RuntimeError(f"another writer has changed {table.path} meanwhile; nothing was written")
-        note = {"work": work, "replacing": replacing, "done": _done_note(write_id or work.removeprefix("_writes/"))}
+        done = _done_note(write_id or work.removeprefix("_writes/"))
+        note = {"work": work, "replacing": folder.condensed(replacing), "done": done}
         folder.write_text(f"{work}/{PENDING_FILE}", json.dumps(note))
     except Exception:
         folder.discard(work)
@@ -81,7 +84,9 @@ def finish_interrupted_write(table: Table) -> None:
         return
     note = json.loads(folder.read_text(PENDING_FILE))
     aside, staged = f"{note['work']}/replaced", f"{note['work']}/new"
-    folder.move_all([(name, f"{aside}/{name}") for name in note["replacing"] if not folder.exists(f"{aside}/{name}")])
+    moves = [(name, f"{aside}/{name}") for name in note["replacing"]]
+    already_aside = folder.present(target for _, target in moves)
+    folder.move_all([(name, target) for name, target in moves if target not in already_aside])
     if folder.exists(f"{staged}/{LAYOUT_FILE}"):
         folder.move(f"{staged}/{LAYOUT_FILE}", LAYOUT_FILE)
     folder.move_all([(f"{staged}/{name}", name) for name in _arrivals(folder, staged)])
@@ -95,6 +100,20 @@ def needs_writing(table: Table, write_id: str | None = None) -> bool:
     return write_id is None or not table.folder.exists(_done_note(write_id))
 
 
+def expired_folders(table: Table, older_than: timedelta) -> list[str]:
+    """The paths of the folders that hold only files which the table has replaced at least this long ago.
+
+    Nothing reads them, so they can be deleted at any time. Live files, the notes of write ids, and the files of a write
+    that is running or waits to be finished are never among them.
+    """
+    folder, cutoff = table.folder, (time.time() - older_than.total_seconds()) * 1000
+    works = [f"_writes/{name}" for name, changed in folder.change_times("_writes").items() if changed <= cutoff]
+    replaced = folder.present(f"{work}/replaced" for work in works if work != "_writes/done")
+    if folder.exists(PENDING_FILE):
+        replaced.discard(f"{json.loads(folder.read_text(PENDING_FILE))['work']}/replaced")
+    return [f"{folder.path}/{name}" for name in sorted(replaced)]
+
+
 def _done_note(write_id: str) -> str:
     return f"_writes/done/{quote(write_id, safe='')}.json"
 

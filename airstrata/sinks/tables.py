@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
@@ -17,6 +16,8 @@ from airstrata.sinks.staging import Partition, arrange, finish_interrupted_write
 from airstrata.sources.files import as_day
 from airstrata.sources.tables import LAYOUT_FILE, Layout, Table
 
+_FILES_PER_COMPACTION = 10_000
+
 
 def create(
     table: Table,
@@ -34,11 +35,12 @@ def create(
     return publish(table, rows, _new_layout(table, rows), options=options, rebalance=rebalance, write_id=write_id)
 
 
-def append(table: Table, rows: DataFrame, *, rebalance: bool = True, write_id: str | None = None) -> None:
-    """Add `rows` to the table, creating it if absent."""
-    if needs_writing(table, write_id):
-        rows, layout = _fitted(table, rows)
-        publish(table, rows, layout, rebalance=rebalance, write_id=write_id)
+def append(table: Table, rows: DataFrame, *, rebalance: bool = True, write_id: str | None = None) -> list[Partition]:
+    """Add `rows` to the table, creating it if absent, and return the partitions written."""
+    if not needs_writing(table, write_id):
+        return []
+    rows, layout = _fitted(table, rows)
+    return publish(table, rows, layout, rebalance=rebalance, write_id=write_id)
 
 
 def overwrite(
@@ -89,22 +91,28 @@ def replace_days(
     publish(table, rows, layout, replacing=old, rebalance=rebalance, write_id=write_id)
 
 
-def compact(table: Table, *, smaller_than: int = 16 * 1024 * 1024) -> int:
+def compact(
+    table: Table, *, smaller_than: int = 16 * 1024 * 1024, tolerated: int = 1, days: Iterable[date | str] | None = None
+) -> int:
     """Merge the small files that appends and upserts leave in a partition, and return how many there were.
 
-    Files of at least `smaller_than` bytes are not read, and neither is a partition's only small file rewritten.
+    Files of at least `smaller_than` bytes are not read, nor are up to `tolerated` small ones in a partition. The
+    work goes partition by partition, in writes of a bounded number of files, so an interrupted run keeps what it has
+    done. In a table partitioned by day alone, `days` limits it to these.
     """
     finish_interrupted_write(table)
-    rows, file = table.read(), F.col("_metadata.file_path")
-    small_files = rows.where(F.col("_metadata.file_size") < smaller_than).select(file).distinct()
-    small = [row.file_path for row in small_files.collect()]
-    per_partition = Counter(uri.rpartition("/")[0] for uri in small)
-    crowded = [uri for uri in small if per_partition[uri.rpartition("/")[0]] > 1]
-    if crowded:
-        layout, merged = table.layout(), rows.where(file.isin(crowded))
-        merged = merged if layout.partitions else merged.hint("rebalance")
-        publish(replace(table, cluster_by=()), merged, layout, replacing=map(table.folder.name_of, crowded))
-    return len(crowded)
+    layout, crowded, merged = table.layout(), [], 0
+    listed = None if days is None else {f"{layout.partitions[0]}={as_day(day)}" for day in days}
+    folders = table.partition_times() if listed is None else [f"{name}/" for name in sorted(listed)]
+    for at, folder in enumerate(folders, start=1):
+        small = [name for name, size in table.folder.file_sizes(folder).items() if size < smaller_than]
+        crowded += [folder + name for name in small] if len(small) > tolerated else []
+        if crowded and (len(crowded) >= _FILES_PER_COMPACTION or at == len(folders)):
+            rows = table.read_files(crowded)
+            rows = rows if layout.partitions else rows.hint("rebalance")
+            publish(replace(table, cluster_by=()), rows, layout, replacing=crowded)
+            merged, crowded = merged + len(crowded), []
+    return merged
 
 
 def assign_by_name(rows: DataFrame, layout: Layout) -> list[Column | str]:

@@ -1,6 +1,6 @@
 """Upsert by key into a Parquet table, in three Spark jobs.
 
-1. One look at the batch tells which partitions and which span of time it can match.
+1. One look at the batch tells which partitions, days and span of time it can match.
 2. A semi join with the keys stored there finds the files that hold a matched row.
 3. The batch and those files' unmatched rows are written in exchange for those files.
 
@@ -41,6 +41,7 @@ def upsert(
     key: Key,
     *,
     fixed_partitions: Sequence[str] = (),
+    fixed_day: str | None = None,
     deduplicated: bool = False,
     delete_flag: str | None = None,
     null_safe: bool = False,
@@ -55,6 +56,7 @@ def upsert(
 
     key: the columns to match on, or a map from the table's columns to the source's.
     fixed_partitions: partition columns that follow from the key. Only the source's values are searched.
+    fixed_day: a date column that follows from the key. Within those partitions, only the source's days are read.
     deduplicated: the source is known to hold no key twice, which saves checking it.
     delete_flag: a boolean source column; where it is true, the matched row is removed and nothing inserted.
     null_safe: let null keys match each other. By default they never match, and are inserted on every run.
@@ -72,7 +74,7 @@ def upsert(
     fixed = next((name for name in layout.partitions if name in (*fixed_partitions, *in_key)), None)
 
     with cached(source.select(*assign_by_name(source, layout), *extras)) as changes:
-        extent = _measure(changes, match, fixed, deduplicated)
+        extent = _measure(changes, match, fixed, fixed_day, deduplicated)
         if not extent.partitions:
             return []
         stored = table.read_where(fixed, extent.partitions) if fixed else table.read()
@@ -82,56 +84,58 @@ def upsert(
             new = extent.partitions - {None, *table.outer_partitions(layout).values()}
             contenders = changes.where(~is_among(fixed, new).eqNullSafe(True))
 
-        candidates, keys = stored.where(extent.in_time_span), match.source_keys(contenders)
+        candidates, keys = stored.where(extent.within_reach), match.source_keys(contenders)
         if extent.repeats_keys:
             if not match.conflicts(candidates, contenders).isEmpty():
                 raise AmbiguousUpsertError(table, match.conflicts(candidates, source))
             keys = keys.distinct()
-        files, table_repeats_keys = _matched_files(candidates, keys, match)
+        uris, table_repeats_keys = _matched_files(candidates, keys, match)
 
-        touched = stored.where(F.col(_FILE).isin(files))
+        files = [table.folder.name_of(uri) for uri in uris]
+        touched = table.read_files(files)
         incoming = match.once_per_stored_row(touched, changes) if table_repeats_keys else changes
         rows = _without_deletions(incoming, delete_flag).select(layout.columns)
         if files:
             rows = rows.unionByName(match.unmatched(touched, keys))
         rows = rows if layout.partitions else rows.hint("rebalance")
-        replacing = map(table.folder.name_of, files)
-        return publish(table, rows, layout, replacing=replacing, options=options, write_id=write_id)
+        return publish(table, rows, layout, replacing=files, options=options, write_id=write_id)
 
 
 @dataclass(frozen=True)
 class _Extent:
-    """A batch's values of the fixed partition column, a filter for its span of time, and whether a key repeats."""
+    """A batch's values of the fixed partition column, a filter for its days and times, and whether a key repeats."""
 
     partitions: set[str | None]
-    in_time_span: Column
+    within_reach: Column
     repeats_keys: bool
 
 
-def _measure(changes: DataFrame, match: Match, fixed: str | None, deduplicated: bool) -> _Extent:
-    """Collects one row per value of the fixed partition column: one if there is none, and none for an empty batch."""
+def _measure(changes: DataFrame, match: Match, fixed: str | None, day: str | None, deduplicated: bool) -> _Extent:
+    """Collects one row per value of the fixed partition column and day: one without them, none for an empty batch."""
     timestamps = {field.name for field in changes.schema if field.dataType == TimestampType()}
     time = next((pair for pair in zip(match.stored, match.source) if timestamps.issuperset(pair)), None)
-    partition, instant = quoted(fixed) if fixed else "''", f"unix_micros({quoted(time[1])})" if time else "0"
+    partition, day_value = (quoted(name) if name else "''" for name in (fixed, day))
+    instant = f"unix_micros({quoted(time[1])})" if time else "0"
 
-    keys = changes.selectExpr(*map(quoted, match.source), f"{partition} AS _partition")
+    keys = changes.selectExpr(*map(quoted, match.source), f"{partition} AS _partition", f"{day_value} AS _day")
     per_key = keys.withColumn("_copies", F.lit(1))
     if not deduplicated:
         per_key = keys.groupBy(*map(quoted, keys.columns)).agg(F.count("*").alias("_copies"))
     found = (
-        per_key.groupBy("_partition")
+        per_key.groupBy("_partition", "_day")
         .agg(F.expr(f"array_compact(array(min({instant}), max({instant}))) AS ends"), F.expr("max(_copies) AS copies"))
-        .selectExpr("nullif(string(_partition), '') AS partition", "ends", "copies")
+        .selectExpr("nullif(string(_partition), '') AS partition", "string(_day) AS day", "ends", "copies")
         .collect()
     )
 
-    in_time_span = F.lit(True)
+    # Unlike one span of time, a list of days is not widened by a single wrong clock, and dates have statistics in
+    # every Parquet file, whichever session wrote it.
+    within_reach = is_among(day, {row.day for row in found}) if day else F.lit(True)
     if time:
         ends, column = [end for row in found for end in row.ends] or [0], F.col(quoted(time[0]))
         in_time_span = column.between(F.timestamp_micros(F.lit(min(ends))), F.timestamp_micros(F.lit(max(ends))))
-        if match.null_safe:
-            in_time_span |= column.isNull()
-    return _Extent({row.partition for row in found}, in_time_span, any(row.copies > 1 for row in found))
+        within_reach &= in_time_span | column.isNull() if match.null_safe else in_time_span
+    return _Extent({row.partition for row in found}, within_reach, any(row.copies > 1 for row in found))
 
 
 def _matched_files(stored: DataFrame, keys: DataFrame, match: Match) -> tuple[list[str], bool]:
@@ -140,7 +144,7 @@ def _matched_files(stored: DataFrame, keys: DataFrame, match: Match) -> tuple[li
     matched = match.matched(stored.select(*key, F.col(_FILE).alias("_file")), keys)
     # One aggregation answers both: groups by key have no file, and stay only if the key repeats.
     groups = matched.groupingSets([["_file"], key], "_file", *key).agg(F.count("*").alias("_rows"))
-    found = {row[0] for row in groups.where("_file IS NOT NULL OR _rows > 1").select("_file").distinct().collect()}
+    found = set(groups.where("_file IS NOT NULL OR _rows > 1").select("_file").distinct().toArrow()[0].to_pylist())
     return sorted(found - {None}), None in found
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
@@ -17,7 +18,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         root = self._files.makeQualified(root)
@@ -35,15 +37,44 @@ class Folder:
         """What lies directly in a subfolder; nothing if the subfolder is absent."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at(name)))
+        if not len(paths):
+            return []
+        # The listing crosses from Java as one text, `{a,b}`, since each call to an entry would be a round trip.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
     def data_names(self, name: str = "") -> list[str]:
         """Like `names`, without the hidden entries that Spark's readers skip."""
-        return [
-            entry
-            for entry in self.names(name)
-            if not entry.startswith(".") and (not entry.startswith("_") or "=" in entry)
-        ]
+        return [entry for entry in self.names(name) if _is_data(entry)]
+
+    def change_times(self, name: str = "") -> dict[str, int]:
+        """Like `data_names`, with the millisecond at which each last changed. A folder does when its entries do."""
+        return {entry: status.getModificationTime() for entry, status in self._statuses(name)}
+
+    def file_sizes(self, name: str = "") -> dict[str, int]:
+        return {entry: status.getLen() for entry, status in self._statuses(name) if "=" not in entry}
+
+    def _statuses(self, name: str) -> list[tuple]:
+        statuses = self._files.listStatus(self._at(name)) if self.exists(name) else []
+        named = ((status.getPath().getName(), status) for status in statuses)
+        return [(entry, status) for entry, status in named if _is_data(entry)]
+
+    def present(self, names: Iterable[str]) -> set[str]:
+        """Those of the names that exist, from one listing of each folder that they lie in."""
+        found = set()
+        for parent, entries in _by_parent(names).items():
+            found.update(parent + entry for entry in entries.intersection(self.names(parent)))
+        return found
+
+    def condensed(self, names: Iterable[str]) -> list[str]:
+        """The same data under fewer names: a subfolder stands for its entries if they are all named."""
+        result = []
+        for parent, entries in _by_parent(names).items():
+            whole = parent and entries == set(self.data_names(parent))
+            result += [parent.rstrip("/")] if whole else [parent + entry for entry in entries]
+        return sorted(result)
 
     def name_of(self, uri: str) -> str:
         """The relative name of a file that Spark reports as a URI."""
@@ -66,21 +97,27 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder; fails if the new name is taken."""
-        target = self._at(new_name)
-        if self._files.exists(target):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._at(name), target):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        self.move_all([(name, new_name)])
 
     def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
-        """Like `move` for each pair. A large write has thousands of files, whose renames then overlap."""
+        """Like `move` for each pair, at the cost of one rename each. In a large write those overlap."""
+        targets = [new_name for _, new_name in moves]
+        # A folder such as that of the finished writes grows without end, so a single name is looked up instead.
+        taken = self.present(targets) if len(targets) > 1 else set(filter(self.exists, targets))
+        if taken:
+            raise FileExistsError(f"{self.path}/{min(taken)}")
+        for parent in _by_parent(targets):
+            self._files.mkdirs(self._at(parent))
         if len(moves) <= _MOVES_IN_TURN:
             for name, new_name in moves:
-                self.move(name, new_name)
+                self._rename(name, new_name)
             return
         with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-            list(pool.map(self.move, *zip(*moves)))
+            list(pool.map(self._rename, *zip(*moves)))
+
+    def _rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
     def reserve(self, prefix: str) -> str:
         """A name for a new subfolder, which nothing has used before."""
@@ -93,3 +130,16 @@ class Folder:
         if name not in self._reserved:
             raise ValueError(f"{self.path}/{name} was not made here")
         self._files.delete(self._at(f"{name}/{part}"), True)
+
+
+def _is_data(entry: str) -> bool:
+    return not entry.startswith(".") and (not entry.startswith("_") or "=" in entry)
+
+
+def _by_parent(names: Iterable[str]) -> dict[str, set[str]]:
+    """The last parts of the names by all that precedes them, which is empty or ends in a slash."""
+    entries = defaultdict(set)
+    for name in names:
+        parent, slash, entry = name.rpartition("/")
+        entries[parent + slash].add(entry)
+    return entries

@@ -101,6 +101,18 @@ class Table:
             paths = [f"{self.folder.path}/{folder}" for folder in folders]
         return self._scan(layout, paths).where(is_among(name, texts))
 
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files, by their names within it. No other file is listed or opened."""
+        return self._scan(self.layout(), [f"{self.folder.path}/{name}" for name in self.folder.condensed(names)])
+
+    def partition_times(self) -> dict[str, int]:
+        """The innermost partition folders, each with the time of its last change, found without listing any file."""
+        times = {"": 0}
+        for _ in self.layout().partitions:
+            inner = ((outer, self.folder.change_times(outer)) for outer in times)
+            times = {f"{outer}{name}/": time for outer, entries in inner for name, time in entries.items()}
+        return times
+
     def outer_partitions(self, layout: Layout) -> dict[str, str | None]:
         """The folders of the first partition column, each with its value as Spark would cast it to text."""
         texts = {folder: partition_value(folder) for folder in self.folder.data_names()}

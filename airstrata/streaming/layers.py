@@ -18,10 +18,12 @@ from airstrata.sensors import lines, readings
 from airstrata.sensors.schemas import COPY_ORDER, LANDED_JSON, READING_KEY
 from airstrata.session import cached
 from airstrata.sinks.staging import finish_interrupted_write
-from airstrata.sinks.tables import append
+from airstrata.sinks.tables import append, compact
 from airstrata.sinks.upsert import upsert
 from airstrata.streaming.batches import start, watch_folder
 
+_LATE_FILES_PER_DAY = 8
+
 
 def watch_landed_readings(lake: Lake) -> DataFrame:
     """The lake's landing zone as a stream of readings under the declared schema."""
@@ -76,7 +78,8 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, write_id: str | None = None
             delete_flag="is_late",
             write_id=write_id,
         )
-        append(lake.late_copies, best.where(readings.is_late()), write_id=write_id)
+        written = append(lake.late_copies, best.where(readings.is_late()), write_id=write_id)
+    compact(lake.late_copies, days=[partition["timestamp"] for partition in written], tolerated=_LATE_FILES_PER_DAY)
 
 
 def maintain_gold(lake: Lake, silver: DataFrame, *, every: str | None = None) -> StreamingQuery:

@@ -90,6 +90,13 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows):
+    """How many rows the file scans of a plan without shuffles decode, before any filter but Parquet's own."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
 def assert_same_rows(found, expected):
     """Equal as bags, with doubles equal up to rounding."""
 

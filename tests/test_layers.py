@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.quality import QualityError, enforce
 from airstrata.plans import bronze, layers, maintenance
-from airstrata.queries.drill import LakeWithFailingGold, PowerCut
+from airstrata.plans.lake import Lake
+from airstrata.queries.drill import FailingTable, LakeWithFailingGold, PowerCut
 from airstrata.queries.sandbox import fill, land_devices
 from airstrata.sensors import readings, schemas
-from airstrata.sinks.tables import overwrite
-from airstrata.sources.tables import UnfinishedWriteError
+from airstrata.sinks import upsert as upserts
+from airstrata.sinks.tables import append, overwrite
+from airstrata.sources.folders import Folder
+from airstrata.sources.tables import Table, UnfinishedWriteError
 from tests.helpers import (
+    assert_same_rows,
     at,
     bag,
     clean,
@@ -25,6 +29,7 @@ from tests.helpers import (
     land_text,
     landed,
     landed_frame,
+    rows_scanned,
     tuples,
 )
 
@@ -87,6 +92,14 @@ def test_bronze_replaces_only_the_listed_days(lake):
     assert len(before & data_files(lake.bronze.path)) == 1
 
 
+def test_a_listed_day_that_was_corrected_to_nothing_is_emptied(lake):
+    land(lake, [landed("a", 1), landed("b", 2)])
+    bronze.load_readings(lake)
+    land_text(lake, day(2), [])
+    assert bronze.load_readings(lake, [day(2)]).rows == 0
+    assert tuples(lake.bronze.read(), "device") == [("a",)]
+
+
 def test_rejected_devices_are_set_aside_and_a_rerun_changes_nothing(spark, lake):
     delivery = [("a", None, "", "x")] * 2 + [("b", "t", "1", None), ("b", "t", "2", None), (None, "t", "3", None)]
     fill(lake, devices=offices(spark, "a", "b", "c"), landed_devices=devices_frame(spark, delivery))
@@ -187,6 +200,77 @@ def test_the_report_update_reads_only_new_files(spark, lake):
         assert bag(averages, "month", "readings", "avg_co2_level") == {(2, 1, 100.0): 1, (3, 3, 400.0): 1}
 
 
+def assert_report_is_current(lake):
+    full = readings.to_report(lake.gold.read())
+    assert_same_rows(tuples(layers.update_averages(lake).drop("readings")), tuples(full))
+
+
+def test_a_one_day_refresh_lists_no_file_of_another_month(spark, lake, monkeypatch):
+    stored = clean_frame(spark, [clean("a", at(days=-1)), clean("a", at())])
+    fill(lake, devices=offices(spark, "a"), gold=readings.to_gold(stored, offices(spark, "a")))
+    layers.update_averages(lake)
+    february_totals = {name for name in data_files(lake.gold_totals.path) if name.startswith("month=2")}
+
+    listed = []
+    for owner, method in ((Folder, "names"), (Folder, "_statuses"), (Table, "_scan")):
+        original = getattr(owner, method)
+
+        def record(self, *arguments, original=original):
+            if self.path.endswith("gold/samples_devices"):
+                listed.extend(arguments[-1] if isinstance(self, Table) else arguments)
+            return original(self, *arguments)
+
+        monkeypatch.setattr(owner, method, record)
+    land(lake, [landed("a", 2)])
+    layers.refresh(lake, [day(2)])
+    monkeypatch.undo()
+
+    assert any("month=3/area" in name for name in listed)
+    assert not any("month=2/area" in name or name.endswith(("samples_devices", "devices/month=2")) for name in listed)
+    assert february_totals < data_files(lake.gold_totals.path)
+    assert_report_is_current(lake)
+
+
+def test_the_report_follows_area_moves_emptied_months_and_crashes(spark, lake, monkeypatch):
+    stored = clean_frame(spark, [clean("a", at(days=-1), 100), clean("a", at(), 200), clean("b", at(), 400)])
+    fill(lake, devices=offices(spark, "a", "b"), gold=readings.to_gold(stored, offices(spark, "a", "b")))
+    layers.update_averages(lake)
+    overwrite(lake.devices, devices_frame(spark, [("a", None, "a+b %2F/é", None), ("b", "infrared", "office", "Oak")]))
+    maintenance.apply_device_changes(lake)
+
+    dying = FailingTable(spark, lake.gold_totals.path, lake.gold_totals.partitions)
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(Lake, "gold_totals", dying)
+        layers.update_averages(lake)
+    assert_report_is_current(lake)
+
+    for rest in ("month = 3", "false"):
+        overwrite(lake.gold, lake.gold.read().where(rest))
+        assert_report_is_current(lake)
+
+
+def test_a_clock_that_runs_ahead_does_not_widen_the_scan_of_gold(spark, tmp_path, monkeypatch):
+    # Unlike the library's sessions, Spark by default writes timestamps without usable statistics.
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    lake, devices = Lake(plain, str(tmp_path)), offices(plain, "a")
+    for number in range(6):
+        rows = [clean("a", at(days=number, minutes=minute)) for minute in range(10)]
+        append(lake.gold, readings.to_gold(clean_frame(plain, rows), devices))
+
+    scanned, matched_files = [], upserts._matched_files
+
+    def measure(candidates, *arguments):
+        scanned.append(rows_scanned(candidates))
+        return matched_files(candidates, *arguments)
+
+    monkeypatch.setattr(upserts, "_matched_files", measure)
+    batch = clean_frame(plain, [clean("a", at(days=1), 900), clean("a", at(days=380))])
+    layers.upsert_gold(lake, readings.to_gold(batch, devices))
+    assert scanned == [10]
+    assert bag(lake.gold.read(), "co2_level") == {(500,): 60, (900,): 1}
+
+
 def test_a_correction_retracts_readings_and_frees_those_that_a_late_copy_blocked(spark, lake, monkeypatch):
     fill(lake, devices=offices(spark, "a"))
     blocked = [landed("blocked", 1), landed("blocked", 1, 5, humidity=1)]

@@ -11,7 +11,7 @@ from airstrata.queries import audits, layers
 from airstrata.queries import reports as report_queries
 from airstrata.queries.sandbox import Exports, fill
 from airstrata.sensors import readings, schemas
-from airstrata.sinks.staging import arrange
+from airstrata.sinks.staging import arrange, publish
 from tests.helpers import day, final_plan
 
 
@@ -80,3 +80,15 @@ def test_a_hot_device_is_split_in_the_join_and_in_the_write(cluster_like, folder
 def test_no_forced_broadcast_single_partition_or_python(cluster_like, folder, query):
     plan = query(cluster_like, folder)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+
+
+def test_compacting_gold_reads_the_exported_readings_once(spark, folder, monkeypatch):
+    sources = []
+
+    def note_sources(table, rows, *arguments, **options):
+        sources.extend(name for name in rows.inputFiles() if "stored_samples" in name)
+        return publish(table, rows, *arguments, **options)
+
+    monkeypatch.setattr("airstrata.sinks.tables.publish", note_sources)
+    assert layers.gold_compaction(spark, folder).count() == Exports(spark, folder).stored_samples.count()
+    assert len(sources) == 1

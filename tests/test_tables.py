@@ -1,4 +1,5 @@
-from datetime import date
+import shutil
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -6,11 +7,13 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from airstrata.queries.drill import FailingTable, PowerCut
 from airstrata.session import cached, session_settings
 from airstrata.sinks.reports import read_reports, write_report
-from airstrata.sinks.staging import publish
+from airstrata.sinks.staging import expired_folders, publish
 from airstrata.sinks.tables import append, compact, create, overwrite, overwrite_partitions, replace_days
 from airstrata.sources.files import delivered_days, read_files
+from airstrata.sources.folders import Folder
 from airstrata.sources.tables import Table
 from tests.helpers import bag, data_files, day, frame, tuples
 
@@ -100,6 +103,28 @@ def test_replaced_files_are_kept(by_day):
     assert data_files(replaced) == before
 
 
+def test_expiry_names_only_what_finished_writes_replaced(spark, by_day):
+    rows = frame(spark, [(day(3), 3)], DAYS)
+    replace_days(by_day, rows, [day(1)], write_id="first")
+    with pytest.raises(PowerCut):
+        overwrite(FailingTable(spark, by_day.path, by_day.partitions), by_day.read())
+    assert len(list(Path(by_day.path).glob("_writes/*/replaced"))) == 2
+    assert expired_folders(by_day, timedelta(days=1)) == []
+
+    (expired,) = expired_folders(by_day, timedelta(0))
+    assert [name.split("/")[0] for name in data_files(expired.removeprefix("file:"))] == [f"day={day(1)}"]
+    shutil.rmtree(expired.removeprefix("file:"))
+    replace_days(by_day, rows, [day(2)], write_id="first")
+    assert bag(by_day.read()) == {(day(2), 2): 1, (day(3), 3): 1}
+
+
+def test_listings_keep_odd_names_whole(spark, tmp_path):
+    names = sorted(["a,b", ",", "{x}", "two\nlines", "é +%20", "_hidden"])
+    for name in names:
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == names
+
+
 def test_a_write_that_another_writer_has_overtaken_is_dropped(spark, by_day):
     planned = data_files(by_day.path)
     overwrite(by_day, frame(spark, [(day(3), 3)], DAYS))
@@ -130,6 +155,16 @@ def test_compaction_merges_only_partitions_with_several_small_files(spark, by_da
     assert [str(day(1)) in name for name in before & data_files(by_day.path)] == [True]
 
 
+def test_compaction_keeps_to_listed_days_and_writes_in_steps(spark, by_day, monkeypatch):
+    monkeypatch.setattr("airstrata.sinks.tables._FILES_PER_COMPACTION", 2)
+    for _ in range(2):
+        append(by_day, frame(spark, [(day(number), 0) for number in (1, 2, 3)], DAYS))
+    rows = bag(by_day.read())
+    assert compact(by_day, days=[day(3), day(9)], tolerated=2) == 0 and compact(by_day, days=[day(3), day(9)]) == 2
+    assert compact(by_day) == 6 and len(list(Path(by_day.path).glob("_writes/*/replaced"))) == 3
+    assert bag(by_day.read()) == rows and len(data_files(by_day.path)) == 3
+
+
 def test_a_missing_day_is_no_rows_in_a_table_but_an_error_among_files(spark, by_day):
     listed = by_day.read_where("day", ["2024-03-02", day(9)])
     assert tuples(listed) == [(day(2), 2)] and len(listed.inputFiles()) == 1

@@ -12,6 +12,7 @@ from airstrata.queries.drill import FailingTable, PowerCut
 from airstrata.sinks.staging import publish
 from airstrata.sinks.tables import append, create, overwrite
 from airstrata.sinks.upsert import AmbiguousUpsertError, upsert
+from airstrata.sources.folders import Folder
 from airstrata.sources.tables import Table, UnfinishedWriteError
 from tests.helpers import at, bag, data_files, frame, in_parallel, tuples
 
@@ -48,6 +49,30 @@ def test_only_files_with_a_match_are_rewritten(spark, table):
     assert sorted(tuples(table.read(), "id", "value")) == [(1, 10), (2, 20), (3, 31), (4, 40), (5, 50)]
 
 
+def test_a_rerun_over_many_files_costs_no_call_or_literal_per_file(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "many"), ("area",))
+    rows = frame(spark, [(number, "xy"[number % 2], 0) for number in range(120)], ROWS)
+    create(table, rows, options={"maxRecordsPerFile": "1"})
+    calls, plans = Counter(), []
+    for method in ("exists", "_rename"):
+
+        def counted(*arguments, method=method, original=getattr(Folder, method)):
+            calls[method] += 1
+            return original(*arguments)
+
+        monkeypatch.setattr(Folder, method, counted)
+
+    def note_plan(target, written, *arguments, **options):
+        plans.append(written._jdf.queryExecution().analyzed().toString())
+        return publish(target, written, *arguments, **options)
+
+    monkeypatch.setattr("airstrata.sinks.upsert.publish", note_plan)
+    upsert(table, rows.where("id > 0").withColumn("value", F.lit(1)), ["id"])
+    # Area y is exchanged as a whole. In area x one file stays, so the other 59 are moved one by one.
+    assert calls["_rename"] == 2 + 2 + 59 + 1 and calls["exists"] < 40 and "file_path" not in plans[0]
+    assert bag(table.read(), "value") == {(0,): 1, (1,): 119}
+
+
 def test_other_partitions_are_not_opened_when_the_key_fixes_the_partition(spark, table):
     # The file is deliberately made unreadable.
     (other,) = Path(table.path).glob("area=x/*.parquet")

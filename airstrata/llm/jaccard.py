@@ -34,9 +34,11 @@ from airstrata.llm.frames import (
     named,
     row_key,
     scratch_tables,
+    sift,
     slice_numbers,
     slice_of,
     stored,
+    unused_name,
     whole_text,
     with_derived,
     with_group_values,
@@ -66,11 +68,43 @@ def mark_near_copies(
     that is null or has no word links with nothing. Rows that share an id are judged apart by their texts, and rows
     that share both get the same results. `tile_rows` bounds a task's memory and never changes the result.
     """
+    results = _leaders(docs, id_column, text_column, words, threshold, tile_rows)
+
+    def decide(found: Column) -> dict[str, Column]:
+        return {
+            "n_shingles": F.coalesce(found["size"], F.lit(0)),
+            "component_id": F.when(found.isNull(), named(id_column)).otherwise(found["leader"]["id"]),
+            "representative": F.coalesce(found["row"] == found["leader"], F.lit(True)),
+        }
+
+    return with_looked_up(docs, row_key(id_column, text_column), results, "row", decide)
+
+
+def drop_near_copies(
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    threshold: float | Fraction = 0.8,
+    tile_rows: int = 1024,
+) -> DataFrame:
+    """The rows that `mark_near_copies` calls representative, as they came. Few of their texts are shuffled."""
+    dropped = _leaders(docs, id_column, text_column, words, threshold, tile_rows).where("row != leader").select("row")
+    key, stays = row_key(id_column, text_column), unused_name(docs, "stays")
+    marked = with_looked_up(docs, key, dropped, "row", lambda found: {stays: found.isNull()}, sparse=True)
+    return marked.where(stays).drop(stays)
+
+
+def _leaders(
+    docs: DataFrame, id_column: str, text_column: str, words: int, threshold: float | Fraction, tile_rows: int
+) -> DataFrame:
+    """For each distinct `row` that has words, the `size` of its set and the row that is its component's `leader`."""
     threshold = Fraction(threshold).limit_denominator(10_000)
     if not 0 < threshold <= 1 or words < 1 or tile_rows < 1:
         raise ValueError("threshold must be above 0 and at most 1, and words and tile_rows positive")
-    key, shingler = row_key(id_column, text_column), _Shingler(words)
-    texts = docs.select(key.alias("row"), whole_text(text_column).alias("text"))
+    texts = docs.select(row_key(id_column, text_column).alias("row"), whole_text(text_column).alias("text"))
+    shingler = _Shingler(words)
 
     with scratch_tables() as store:
         described = with_derived(texts, F.col("text"), shingler.describe, "size long, digest long, checksum long")
@@ -80,7 +114,7 @@ def mark_near_copies(
         sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         hopeful = store(_hopeful_sets(sets, texts, shingler, threshold))
-        examples = texts.join(hopeful, "row").dropDuplicates(["node"])
+        examples = sift(texts, hopeful, "row")[0].join(hopeful, "row").dropDuplicates(["node"])
         matrix = store(with_derived(examples, F.col("text"), shingler.sets, "shingles array<long>").drop("row", "text"))
         blocks = store(_blocks(matrix, threshold, tile_rows, store))
         components = _components(matrix, blocks, threshold, tile_rows, store)
@@ -88,16 +122,7 @@ def mark_near_copies(
         labelled = _labelled(sets, components)
         led = with_group_values(labelled, ["label"], "node", {"leader": (F.min, F.col("earliest"))})
         leaders = store(led.select("digest", "checksum", F.col("leader.row").alias("leader")))
-        results = stored(rows.distinct().join(leaders, ["digest", "checksum"]).select("row", "size", "leader"))
-
-    def decide(found: Column) -> dict[str, Column]:
-        return {
-            "n_shingles": F.coalesce(found["size"], F.lit(0)),
-            "component_id": F.when(found.isNull(), named(id_column)).otherwise(found["leader"]["id"]),
-            "representative": F.coalesce(found["row"] == found["leader"], F.lit(True)),
-        }
-
-    return with_looked_up(docs, key, results, "row", decide)
+        return stored(rows.distinct().join(leaders, ["digest", "checksum"]).select("row", "size", "leader"))
 
 
 @dataclass(frozen=True)

@@ -50,16 +50,19 @@ class Vocabulary:
         return cls(tuple(by_rank[rank] for rank in range(len(by_rank))))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text", packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Add `n_tokens`, `token_ids`, and `token_offsets`, the byte at which each token starts in the UTF-8 text.
 
     Ids and offsets are arrays or, if `packed`, little-endian unsigned 32-bit integers in one binary value, as training
-    loaders read them. Null and empty texts have no tokens. There are no special tokens: their names are ordinary text.
+    loaders read them. With `verify`, the same task decodes the ids again, and `round_trip` tells if that gave the text.
+    Null and empty texts have no tokens. There are no special tokens: their names are ordinary text.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(_merge_tables(vocabulary.tokens))
+    tables = docs.sparkSession.sparkContext.broadcast(_tables(vocabulary.tokens))
     kind = "binary" if packed else "array<int>"
-    fields = f"n_tokens long, token_ids {kind}, token_offsets {kind}"
-    return with_derived(docs, whole_text(text_column), _Encoder(tables, packed), fields)
+    fields = f"n_tokens long, token_ids {kind}, token_offsets {kind}" + (", round_trip boolean" if verify else "")
+    return with_derived(docs, whole_text(text_column), _Encoder(tables, packed, verify), fields)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids") -> DataFrame:
@@ -80,9 +83,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_
             ids = values.flatten().fill_null(-1).to_numpy()
             offsets = offsets_of(pc.list_value_length(values).fill_null(0).to_numpy())
         unknown = (ids < 0) | (ids >= len(shared.value))
-        data, starts = flat_bytes(shared.value.take(np.where(unknown, 0, ids)))
         sound = pc.and_(values.is_valid(), pa.array(np.diff(offsets_of(unknown)[offsets]) == 0))
-        return [pc.if_else(sound, cut(data, starts[offsets]), None)]
+        return [pc.if_else(sound, _spelled(shared.value, np.where(unknown, 0, ids), offsets), None)]
 
     return with_derived(rows, source, join, "decoded binary")
 
@@ -94,22 +96,27 @@ def decode_range(text: Column, offsets: Column, first: Column, end: Column) -> C
     return F.substr(data, start + 1, stop - start)
 
 
-def _merge_tables(tokens: Sequence[bytes]) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
-    """Each token's rank, and for all pairs of tokens that join to one, their ascending keys and that token."""
+def _spelled(tokens: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each stretch of ids."""
+    data, starts = flat_bytes(tokens.take(ids))
+    return cut(data, starts[offsets])
+
+
+def _tables(tokens: Sequence[bytes]) -> tuple[pa.Array, dict[bytes, int], np.ndarray, np.ndarray]:
+    """The tokens, their ranks, and for all pairs of tokens that join to one, their ascending keys and that token."""
     ranks = {token: rank for rank, token in enumerate(tokens)}
     splits = ((token[:at], token[at:], rank) for token, rank in ranks.items() for at in range(1, len(token)))
     merges = sorted((ranks[a] * len(ranks) + ranks[b], rank) for a, b, rank in splits if a in ranks and b in ranks)
     keys, merged = zip(*merges, (len(ranks) ** 2, _NO_MERGE))
-    return ranks, np.array(keys, np.int64), np.array(merged, _ID)
+    return pa.array(tokens, pa.large_binary()), ranks, np.array(keys, np.int64), np.array(merged, _ID)
 
 
 class _Encoder:
     """Encodes runs of texts within one task, with a bounded cache from pieces to their packed ids."""
 
-    def __init__(self, tables: Broadcast, packed: bool):
-        self._tables, self._packed = tables, packed
+    def __init__(self, tables: Broadcast, packed: bool, verify: bool):
+        self._tables, self._packed, self._verify = tables, packed, verify
         self._cache: dict[bytes, bytes] = {}
-        self._lengths: np.ndarray | None = None
 
     def __call__(self, texts: pa.Array) -> list:
         data, bounds = flat_bytes(texts)
@@ -120,11 +127,10 @@ class _Encoder:
         raw, piece_starts = flat_bytes(merged.take(pieces.indices))
         ids, offsets = raw.view(_ID), piece_starts[first_pieces] // _ID.itemsize
 
-        if self._lengths is None:
-            self._lengths = np.array([len(token) for token in self._tables.value[0]])
-        counts = np.diff(offsets)
-        positions = offsets_of(self._lengths[ids])[:-1] - np.repeat(bounds[:-1], counts)
-        return [counts, self._per_text(ids, offsets), self._per_text(positions.astype(_ID), offsets)]
+        tokens, counts = self._tables.value[0], np.diff(offsets)
+        positions = offsets_of(pc.binary_length(tokens).to_numpy()[ids])[:-1] - np.repeat(bounds[:-1], counts)
+        checks = [pc.equal(_spelled(tokens, ids, offsets), cut(data, bounds))] if self._verify else []
+        return [counts, self._per_text(ids, offsets), self._per_text(positions.astype(_ID), offsets), *checks]
 
     def _per_text(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         if self._packed:
@@ -132,7 +138,7 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, numbers.astype(np.int32))
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        ranks, keys, merged = self._tables.value
+        _, ranks, keys, merged = self._tables.value
         if len(self._cache) > _CACHED_PIECES:
             self._cache.clear()
         long, by_length = {}, [[] for _ in range(_SHORT_PIECE + 1)]

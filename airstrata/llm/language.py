@@ -86,9 +86,9 @@ def identify_languages(
 ) -> DataFrame:
     """Add `lang_pred`, `score` and `ambiguous` to every row, from its whole text alone.
 
-    `score`, from 0 to 1, is the share by which the nearest codeword is nearer than the next. Below `min_score` a text is
-    ambiguous, as very short, mixed and foreign ones are. Ties go to the language that sorts first. A text that is null
-    or has no letter is `und` with score 0, as is every text if the model knows no language.
+    `score`, from 0 to 1, is the share by which the nearest codeword is nearer than the next. Below `min_score` a text
+    is ambiguous, as very short, mixed and foreign ones are. Ties go to the language that sorts first. A text that is
+    null or has no letter is `und` and ambiguous with score 0, as is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.code, model.log_ratios, model.reliability))
     names = np.array([*model.languages, UNDETERMINED])

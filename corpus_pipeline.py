@@ -9,13 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airstrata.llm import bpe
+from airstrata.llm import bpe, jaccard
 from airstrata.llm.exact_dedup import mark_copies
-from airstrata.llm.frames import stored, whole_text
-from airstrata.llm.jaccard import mark_near_copies
-from airstrata.llm.language import UNDETERMINED, fit_languages, identify_languages
+from airstrata.llm.frames import stored
+from airstrata.llm.language import fit_languages, identify_languages
 from airstrata.llm.mixing import mix_sources
 from airstrata.llm.queries import MIXTURE, read_table, standard_vocabulary
 
@@ -34,8 +32,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A row needs no `lang` of its own to stay, but if no row has one, no language is known and all go.
     """
     model = fit_languages(docs)
-    identified = (F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")
-    return _choose(docs, lambda rows: identify_languages(rows, model).where(identified))
+    return _choose(docs, lambda rows: identify_languages(rows, model).where("NOT ambiguous"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words stay, and so do repeats of a kept row, which the stage before removes.
     """
-    return _choose(docs, lambda rows: mark_near_copies(rows, words=5, threshold=0.8).where("representative"))
+    return jaccard.drop_near_copies(docs, words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's tokens, packed as 32-bit integers, and whether they decode to its text. A null text has none."""
-    vocabulary = standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary)
-    round_trip = F.col("decoded") == whole_text("text").cast("binary")
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+    encoded = bpe.encode(docs, standard_vocabulary(), packed=True, verify=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip")
 
 
 STAGES = [

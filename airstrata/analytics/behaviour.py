@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.timestamps import DAY
+from airstrata.functions.timestamps import DAY, HOUR
 from airstrata.operators.clipping import clipped_statistics
-from airstrata.operators.timelines import find_gaps, find_runs, trailing_averages
+from airstrata.operators.timelines import find_gaps, find_runs, interpolated_means, trailing_averages
 from airstrata.sensors.readings import valid, with_sound_clock
-from airstrata.sensors.schemas import MAX_SILENCE, MEASURES, READING_KEY
+from airstrata.sensors.schemas import MAX_SILENCE, MEASURES, READING_KEY, SHORT_NAMES
 
 
 def outages(silver: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
@@ -41,6 +41,21 @@ def trailing_means(silver: DataFrame, span: timedelta = DAY) -> DataFrame:
     return trailing_averages(silver, *READING_KEY, MEASURES, span)
 
 
+def hourly_series(silver: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
+    """Each device's time-weighted means per UTC hour, and how much of the hour each rests on. Faults are skipped."""
+    usable = with_sound_clock(silver).withColumns({name: valid(name) for name in MEASURES})
+    values = usable.unpivot(list(READING_KEY), list(MEASURES), "measure", "value")
+    hours = interpolated_means(values, ["device", "measure"], "detailed_timestamp", "value", HOUR, max_silence)
+
+    def of(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+    return hours.groupBy("device", F.col("start").alias("hour_start")).agg(
+        *[of(name, "mean").alias(f"avg_{name}") for name in MEASURES],
+        *[F.coalesce(of(name, "coverage"), F.lit(0.0)).alias(f"{SHORT_NAMES[name]}_coverage") for name in MEASURES],
+    )
+
+
 def co2_baselines(silver: DataFrame, *, sigmas: int = 3) -> DataFrame:
     """Each device's normal CO2 level and spread, with spikes and fault codes clipped away rather than listed."""
     clipped = clipped_statistics(silver, "device", "co2_level", sigmas=sigmas)

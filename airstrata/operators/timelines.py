@@ -1,4 +1,4 @@
-"""Gaps, sessions, runs and trailing means along each key's timeline.
+"""Gaps, sessions, runs, trailing means and regular series along each key's timeline.
 
 A window over a whole key would put a chatty device's history into one task. These operators work on slices
 of a few hours instead, and pass only a short summary of each slice to the step that joins them up.
@@ -155,6 +155,33 @@ def trailing_averages(
     )
 
 
+def interpolated_means(
+    rows: DataFrame, key: Sequence[str], time: str, value: str, step: timedelta, max_gap: timedelta
+) -> DataFrame:
+    """Per key and `step` since the epoch, the time-weighted `mean` of the straight lines between neighbouring values.
+
+    Null values are skipped, and neighbours more than `max_gap` apart are not joined. `coverage` is the share of the
+    step from `start` that lines cover; steps without any have no row. A row's successor lies in its own slice of
+    `max_gap` or is the first of the next, so each slice is lent that one row.
+    """
+    point = F.struct(F.unix_micros(time).alias("at"), F.col(value).cast("double").alias("value"))
+    points = rows.dropna(subset=[time, value]).select(*key, period(time, max_gap).alias("_slice"), point.alias("_from"))
+    lent = points.groupBy(*key, (F.col("_slice") - 1).alias("_slice")).agg(F.min("_from").alias("_from"))
+    in_slice = Window.partitionBy(*key, "_slice").orderBy("_from")
+    paired = points.union(lent).withColumn("_to", F.lead("_from").over(in_slice))
+    begin, end, width = F.col("_from.at"), F.col("_to.at"), micros(step)
+    lines = paired.where((end > begin) & (end - begin <= micros(max_gap)))
+
+    start = F.col("_start")
+    pieces = lines.withColumn("_start", F.explode(F.sequence(begin - F.pmod(begin, width), end - 1, F.lit(width))))
+    left, right = F.greatest(begin, start) - begin, F.least(end, start + width) - begin
+    halfway = F.col("_from.value") + (F.col("_to.value") - F.col("_from.value")) * ((left + right) / 2 / (end - begin))
+    covered = F.sum(right - left)
+    return pieces.groupBy(*key, F.timestamp_micros(start).alias("start")).agg(
+        (F.sum(halfway * (right - left)) / covered).alias("mean"), (covered / width).alias("coverage")
+    )
+
+
 def _elapsed(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

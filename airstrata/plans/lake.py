@@ -57,6 +57,11 @@ class Lake:
         """One row per timely reading. A folder per device would be too many; sorting speeds up lookups instead."""
         return self.table("silver/samples", "timestamp", sort_by=schemas.READING_KEY)
 
+    @property
+    def archive(self) -> Table:
+        """Sums and counts per device and event day of the readings that have aged out of silver."""
+        return self.table("silver/daily_archive", "timestamp")
+
     @property
     def gold(self) -> Table:
         """Silver with month and devices. It is refreshed by event day, which the files therefore keep together."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.analytics.reports import monthly_averages
-from airstrata.plans import bronze, layers, maintenance
+from airstrata.plans import bronze, layers, maintenance, retention
 from airstrata.plans.lake import Lake
 from airstrata.queries.sandbox import Exports, land_readings, new_lake
 from airstrata.sensors import devices, readings
@@ -59,6 +59,16 @@ def silver_relayout_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.copy_by_year_and_month(lake.silver, lake.path("silver/samples_by_month")).read()
 
 
+def silver_retention(
+    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[str] = ("2024-03-01", "2024-03-08")
+) -> DataFrame:
+    """Every device's days, from silver or its archive, after older readings were aged out at each of the cutoffs."""
+    lake = new_lake(spark, silver=Exports(spark, data_dir).stored_samples)
+    for cutoff in cutoffs:
+        retention.retire_days(lake, cutoff)
+    return retention.device_days(lake)
+
+
 def gold_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as first created from the stored silver and device tables."""
     data = Exports(spark, data_dir)

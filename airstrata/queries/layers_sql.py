@@ -143,3 +143,10 @@ FIX_DAYS_THROUGH_LAYERS = f"""
 FIX_DAYS_WITH_RETRACTIONS = f"SELECT * FROM {enriched(cleaned(CORRECTED_BRONZE))}"
 
 GOLD_COMPACTION = GOLD_SAMPLES
+
+SILVER_RETENTION = f"""
+    SELECT device, timestamp, timestamp < '2024-03-08' AS archived, count(*) AS readings,
+        count(co2_level) AS co2_values, count(humidity) AS humidity_values, count(temperature) AS temperature_values,
+        {MEANS}
+    FROM stored_samples GROUP BY device, timestamp
+"""

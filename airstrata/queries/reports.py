@@ -94,3 +94,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its device's means over the preceding 24 hours."""
     return behaviour.trailing_means(Exports(spark, data_dir).stored_samples)
+
+
+def resample_device_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's readings as a regular hourly series, so that devices with different rates can be compared."""
+    return behaviour.hourly_series(Exports(spark, data_dir).stored_samples)

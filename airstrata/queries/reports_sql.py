@@ -103,3 +103,31 @@ TRAILING_DAY_AVERAGES = f"""
     FROM {STORED}
     WINDOW last_day AS (PARTITION BY device ORDER BY epoch_us(detailed_timestamp) RANGE 86399999999 PRECEDING)
 """
+
+RESAMPLE_DEVICE_HOURS = f"""
+    WITH points AS (
+        UNPIVOT (
+            SELECT device, epoch_us(detailed_timestamp) AS t, nullif(nullif(co2_level, 0), 65535) AS co2,
+                nullif(humidity, 255) AS humidity, nullif(temperature, -127) AS temperature
+            FROM {STORED} WHERE timestamp <= received
+        ) ON co2, humidity, temperature INTO NAME measure VALUE v
+    ), lines AS (
+        SELECT *, lead(t) OVER w AS t1, lead(v) OVER w AS v1 FROM points
+        WINDOW w AS (PARTITION BY device, measure ORDER BY t) QUALIFY t1 - t BETWEEN 1 AND 21600000000
+    ), pieces AS (
+        SELECT *, greatest(t, hour) - t AS a, least(t1, hour + 3600000000) - t AS b
+        FROM (SELECT *, unnest(range(t // 3600000000 * 3600000000, t1, 3600000000)) AS hour FROM lines)
+    ), hours AS (
+        SELECT device, measure, hour, sum(b - a) / 3600000000 AS coverage,
+            sum((b - a) * (v + (v1::DOUBLE - v) * (a + b) / 2 / (t1 - t))) / sum(b - a) AS mean
+        FROM pieces GROUP BY ALL
+    )
+    SELECT device, make_timestamp(hour) AS hour_start,
+        max(mean) FILTER (measure = 'co2') AS avg_co2_level,
+        max(mean) FILTER (measure = 'humidity') AS avg_humidity,
+        max(mean) FILTER (measure = 'temperature') AS avg_temperature,
+        coalesce(max(coverage) FILTER (measure = 'co2'), 0) AS co2_coverage,
+        coalesce(max(coverage) FILTER (measure = 'humidity'), 0) AS humidity_coverage,
+        coalesce(max(coverage) FILTER (measure = 'temperature'), 0) AS temperature_coverage
+    FROM hours GROUP BY device, hour
+"""

@@ -8,6 +8,9 @@ from datetime import timedelta
 
 MEASURES = ("co2_level", "humidity", "temperature")
 
+# How a measure is called at the start of a derived column's name.
+SHORT_NAMES = {"co2_level": "co2", "humidity": "humidity", "temperature": "temperature"}
+
 # What a sensor sends instead of a value when it has a fault.
 FAULT_CODES = {"co2_level": (0, 65535), "humidity": (255,), "temperature": (-127,)}
 

@@ -2,9 +2,20 @@
 
 from datetime import date
 
-from airstrata.analytics import cleaning_audits, landing_audits, reports
+from airstrata.analytics import behaviour, cleaning_audits, landing_audits, reports
 from airstrata.sensors import devices, readings, schemas
-from tests.helpers import assert_same_rows, at, clean, clean_frame, day, devices_frame, frame, landed, landed_frame, tuples
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    clean,
+    clean_frame,
+    day,
+    devices_frame,
+    frame,
+    landed,
+    landed_frame,
+    tuples,
+)
 
 EIGHT = at(hours=8)
 
@@ -154,8 +165,8 @@ def test_subtotals_are_means_over_readings_and_differ_from_null_groups(spark):
 
 def test_customers_are_told_apart_exactly(spark):
     owners = {"a": "Oak", "b": "Oak", "c": "oak", "d": "", "e": "NULL", "f": None}
-    rows = [clean("a", at(), 65535), clean("a", at(hours=1), 0), clean("b", at(), 3, None), clean("a", at(days=1), None)]
-    rows += [clean(device, at(), 1) for device in "cdef?"]
+    rows = [clean("a", at(), 65535), clean("a", at(hours=1), 0), clean("b", at(), 3, None)]
+    rows += [clean("a", at(days=1), None)] + [clean(device, at(), 1) for device in "cdef?"]
     known = devices_frame(spark, [(code, None, None, customer) for code, customer in owners.items()])
     expect(
         reports.customer_days(clean_frame(spark, rows), known),
@@ -187,6 +198,24 @@ def test_the_ten_highest_need_twenty_valid_readings_and_tie_by_code_point(spark)
     )
 
 
+def test_hourly_series_join_values_up_to_six_hours_apart(spark):
+    ahead = (*clean("a", at(hours=2), 9000)[:-1], day(0))
+    rows = [clean("a", at(minutes=-30), 100, 10, None), clean("a", at(minutes=30), 65535, 30, None), ahead]
+    rows += [clean("a", at(hours=5, minutes=30), 700, None, 20), clean("a", at(hours=11, minutes=30, milliseconds=1))]
+    rows += [clean("alone", at())]
+    expect(
+        behaviour.hourly_series(clean_frame(spark, rows)),
+        "device hour_start avg_co2_level avg_humidity avg_temperature co2_coverage humidity_coverage "
+        "temperature_coverage",
+        [
+            ("a", at(hours=-1), 125.0, 15.0, None, 0.5, 0.5, 0.0),
+            ("a", at(), 200.0, 25.0, None, 1.0, 0.5, 0.0),
+            *[("a", at(hours=hour), 200.0 + 100 * hour, None, None, 1.0, 0.0, 0.0) for hour in range(1, 5)],
+            ("a", at(hours=5), 675.0, None, None, 0.5, 0.0, 0.0),
+        ],
+    )
+
+
 def test_silence_includes_both_end_days_and_ignores_later_rows(spark):
     last_moment = at(days=15, milliseconds=-1)
     rows = [clean("first day", at(days=15), None, None, None), clean("last day", at(days=18, milliseconds=-1))]
@@ -197,7 +226,7 @@ def test_silence_includes_both_end_days_and_ignores_later_rows(spark):
     expect(
         reports.devices_without_readings(clean_frame(spark, rows), devices_frame(spark, known), *days),
         "code type area customer last_seen",
-        [("stopped", "t", "", None, last_moment), ("starts later", "t", "", None, None), ("never", "t", "", None, None)],
+        [("stopped", "t", "", None, last_moment), *[(code, "t", "", None, None) for code in ("starts later", "never")]],
     )
 
 
@@ -223,5 +252,8 @@ def test_delays_count_every_row_with_an_event_day(spark):
     expect(
         landing_audits.delay_histogram(landed_frame(spark, rows), devices_frame(spark, known)),
         "type delay landed share_within",
-        [("x", -2, 1, 0.25), ("x", 0, 2, 0.75), ("x", 1, 1, 1.0), ("", 2, 1, 1.0), (None, 0, 2, 0.5), (None, 1, 2, 1.0)],
+        [
+            *[("x", -2, 1, 0.25), ("x", 0, 2, 0.75), ("x", 1, 1, 1.0)],
+            *[("", 2, 1, 1.0), (None, 0, 2, 0.5), (None, 1, 2, 1.0)],
+        ],
     )

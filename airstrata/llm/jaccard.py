@@ -14,7 +14,7 @@ intersections. Nearly all of them are too small to matter, and the sizes of the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -44,9 +44,15 @@ from airstrata.llm.frames import (
     with_group_values,
     with_looked_up,
 )
-from airstrata.llm.overlaps import linked_labels
+from airstrata.llm.overlaps import first_reachable, similar_rows
 
 _SHINGLES_PER_TILE_ROW = 1024
+_LINK = (
+    "array_sort(array(one_set.id, other_set.id))[0] AS class_id",
+    "array_sort(array(one_set.id, other_set.id))[1] AS other_id",
+    "shared",
+    "shared / (one_set.size + other_set.size - shared) AS jaccard",
+)
 
 
 def mark_near_copies(
@@ -68,7 +74,7 @@ def mark_near_copies(
     that is null or has no word links with nothing. Rows that share an id are judged apart by their texts, and rows
     that share both get the same results. `tile_rows` bounds a task's memory and never changes the result.
     """
-    results = _leaders(docs, id_column, text_column, words, threshold, tile_rows)
+    results = _leaders(_texts(docs, id_column, text_column), words, _exact(threshold), tile_rows)
 
     def decide(found: Column) -> dict[str, Column]:
         return {
@@ -90,36 +96,83 @@ def drop_near_copies(
     tile_rows: int = 1024,
 ) -> DataFrame:
     """The rows that `mark_near_copies` calls representative, as they came. Few of their texts are shuffled."""
-    dropped = _leaders(docs, id_column, text_column, words, threshold, tile_rows).where("row != leader").select("row")
+    leaders = _leaders(_texts(docs, id_column, text_column), words, _exact(threshold), tile_rows)
+    dropped = leaders.where("row != leader").select("row")
     key, stays = row_key(id_column, text_column), unused_name(docs, "stays")
     marked = with_looked_up(docs, key, dropped, "row", lambda found: {stays: found.isNull()}, sparse=True)
     return marked.where(stays).drop(stays)
 
 
-def _leaders(
-    docs: DataFrame, id_column: str, text_column: str, words: int, threshold: float | Fraction, tile_rows: int
-) -> DataFrame:
-    """For each distinct `row` that has words, the `size` of its set and the row that is its component's `leader`."""
-    threshold = Fraction(threshold).limit_denominator(10_000)
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    threshold: float | Fraction = 0.8,
+    tile_rows: int = 1024,
+) -> tuple[DataFrame, DataFrame]:
+    """The links of `mark_near_copies` themselves, between classes of equal sets, and which rows each class stands for.
+
+    The first frame has each link once, as `class_id`, a larger `other_id`, `shared` shingles and `jaccard`. The second
+    has `doc_id` and `class_id`, the smallest id with the same set, for each distinct row that has words. A group of
+    near copies has quadratically many links, so prefer `mark_near_copies` if the groups are all you need.
+    """
+    exact = _exact(threshold)
+
+    def pairs_in(tile: pa.Table) -> pa.Table:
+        able, overlap, linked = _multiplied(tile, exact)
+        nodes = tile["node"].to_numpy()[able]
+        one, other = np.nonzero(linked & (nodes[:, None] < nodes))
+        return pa.table({"one": nodes[one], "other": nodes[other], "shared": overlap[one, other]})
+
+    with scratch_tables() as store:
+        rows, sets, matrix, blocks = _prepared(_texts(docs, id_column, text_column), words, exact, tile_rows, store)
+        paired = blocks.withColumn("partner", every_slice("slices"))
+        tiles = paired.withColumns({"across": F.least("slice", "partner"), "slice": F.greatest("slice", "partner")})
+        links = store(_per_tile(tiles, matrix, pairs_in, "one long, other long, shared long").distinct())
+        for end in ("one", "other"):
+            described = F.struct(F.col("earliest.row.id").alias("id"), "size").alias(f"{end}_set")
+            links = links.join(sets.select(F.col("node").alias(end), described), end)
+        members = rows.distinct().join(sets, ["digest", "checksum"])
+        return (
+            stored(links.selectExpr(*_LINK)),
+            stored(members.selectExpr("row.id AS doc_id", "earliest.row.id AS class_id")),
+        )
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(row_key(id_column, text_column).alias("row"), whole_text(text_column).alias("text"))
+
+
+def _exact(threshold: float | Fraction) -> Fraction:
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _prepared(
+    texts: DataFrame, words: int, threshold: Fraction, tile_rows: int, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The rows that have words, their distinct sets, the matrix of those that may have a partner, and its blocks."""
     if not 0 < threshold <= 1 or words < 1 or tile_rows < 1:
         raise ValueError("threshold must be above 0 and at most 1, and words and tile_rows positive")
-    texts = docs.select(row_key(id_column, text_column).alias("row"), whole_text(text_column).alias("text"))
     shingler = _Shingler(words)
+    described = with_derived(texts, F.col("text"), shingler.describe, "size long, digest long, checksum long")
+    rows = store(described.drop("text").where("size > 0"))
+    earliest = F.min(F.struct(F.col("row.id").isNull(), "row")).alias("earliest")
+    distinct = rows.groupBy("digest", "checksum", "size").agg(earliest)
+    sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    hopeful = store(_hopeful_sets(sets, texts, shingler, threshold))
+    examples = sift(texts, hopeful, "row")[0].join(hopeful, "row").dropDuplicates(["node"])
+    matrix = store(with_derived(examples, F.col("text"), shingler.sets, "shingles array<long>").drop("row", "text"))
+    return rows, sets, matrix, store(_blocks(matrix, threshold, tile_rows, store))
 
+
+def _leaders(texts: DataFrame, words: int, threshold: Fraction, tile_rows: int) -> DataFrame:
+    """For each distinct `row` that has words, the `size` of its set and the row that is its component's `leader`."""
     with scratch_tables() as store:
-        described = with_derived(texts, F.col("text"), shingler.describe, "size long, digest long, checksum long")
-        rows = store(described.drop("text").where("size > 0"))
-        earliest = F.min(F.struct(F.col("row.id").isNull(), "row")).alias("earliest")
-        distinct = rows.groupBy("digest", "checksum", "size").agg(earliest)
-        sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-        hopeful = store(_hopeful_sets(sets, texts, shingler, threshold))
-        examples = sift(texts, hopeful, "row")[0].join(hopeful, "row").dropDuplicates(["node"])
-        matrix = store(with_derived(examples, F.col("text"), shingler.sets, "shingles array<long>").drop("row", "text"))
-        blocks = store(_blocks(matrix, threshold, tile_rows, store))
-        components = _components(matrix, blocks, threshold, tile_rows, store)
-
-        labelled = _labelled(sets, components)
+        rows, sets, matrix, blocks = _prepared(texts, words, threshold, tile_rows, store)
+        labelled = _labelled(sets, _components(matrix, blocks, threshold, tile_rows, store))
         led = with_group_values(labelled, ["label"], "node", {"leader": (F.min, F.col("earliest"))})
         leaders = store(led.select("digest", "checksum", F.col("leader.row").alias("leader")))
         return stored(rows.distinct().join(leaders, ["digest", "checksum"]).select("row", "size", "leader"))
@@ -208,16 +261,27 @@ def _load(tile_rows: int) -> Column:
     return F.least(F.ceil(F.col("size") / _SHINGLES_PER_TILE_ROW), F.lit(tile_rows))
 
 
+def _per_tile(tiles: DataFrame, matrix: DataFrame, solve: Callable[[pa.Table], pa.Table], result: str) -> DataFrame:
+    """Bring the rows of each tile together with their `shingles`."""
+    filled = tiles.drop("size", "slices").join(matrix.drop("size"), "node")
+    return filled.groupBy("block", "across", "slice").applyInArrow(solve, result)
+
+
+def _multiplied(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shingles = tile["shingles"].combine_chunks()
+    rows = owners(offsets_of(pc.list_value_length(shingles).to_numpy()))
+    return similar_rows(rows, shingles.flatten().to_numpy(), threshold)
+
+
 def _components(matrix: DataFrame, blocks: DataFrame, threshold: Fraction, tile_rows: int, store: Store) -> DataFrame:
+    def stars_in(tile: pa.Table) -> pa.Table:
+        able, _, linked = _multiplied(tile, threshold)
+        labels = tile["label"].to_numpy()[able]
+        roots = labels[first_reachable(linked)]
+        return pa.table({"node": labels[labels != roots], "component": roots[labels != roots]})
+
     def links(tiles: DataFrame) -> DataFrame:
-        def multiply(tile: pa.Table) -> pa.Table:
-            shingles = tile["shingles"].combine_chunks()
-            rows = owners(offsets_of(pc.list_value_length(shingles).to_numpy()))
-            found = linked_labels(rows, shingles.flatten().to_numpy(), tile["label"].to_numpy(), threshold)
-            return pa.table({"node": found[:, 0], "component": found[:, 1]})
-
-        filled = tiles.join(matrix, "node").select("block", "across", "slice", "label", "shingles")
-        return filled.groupBy("block", "across", "slice").applyInArrow(multiply, "node long, component long")
+        return _per_tile(tiles, matrix, stars_in, "node long, component long")
 
     # A block's smallest row joins every slice, which connects the slices of a group of near copies.
     slices = F.when(F.col("node") == F.col("block"), slice_numbers("slices")).otherwise(F.array("slice"))

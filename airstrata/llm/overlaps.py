@@ -10,26 +10,27 @@ _SPARSE_COLUMN = 16
 _COLUMNS_PER_BLOCK = 1024
 
 
-def linked_labels(rows: np.ndarray, shingles: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Pairs of labels that connect just what the similar rows of a tile connect, and fewer than there are rows.
+def similar_rows(
+    rows: np.ndarray, shingles: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the matrix with an entry at each `rows[i], shingles[i]`, the rows that share enough entries to have a partner.
 
-    The matrix has an entry at each `rows[i], shingles[i]`, and row r carries `labels[r]`.
+    Returns their numbers, and for each two of them their overlap and whether it reaches the threshold.
     """
-    sizes = np.bincount(rows, minlength=len(labels))
+    sizes = np.bincount(rows)
     order = np.argsort(shingles)
     rows, shingles = rows[order], shingles[order]
     columns = np.cumsum(np.concatenate([[False], shingles[1:] != shingles[:-1]]))
 
     shared = np.bincount(columns)[columns] > 1
-    able = np.bincount(rows[shared], minlength=len(labels)) * threshold.denominator >= sizes * threshold.numerator
+    able = np.bincount(rows[shared], minlength=len(sizes)) * threshold.denominator >= sizes * threshold.numerator
     wanted = shared & able[rows]
     overlap = overlap_counts((np.cumsum(able) - 1)[rows[wanted]], columns[wanted], int(able.sum()))
 
     # |a & b| >= t |a | b| is the same as (1 + t) |a & b| >= t (|a| + |b|).
     needed = sizes[able] * threshold.numerator
     linked = overlap * (threshold.denominator + threshold.numerator) - needed >= needed[:, None]
-    pairs = np.stack([labels[able], labels[able][_first_reachable(linked)]], axis=1)
-    return pairs[pairs[:, 0] != pairs[:, 1]]
+    return np.flatnonzero(able), overlap, linked
 
 
 def overlap_counts(rows: np.ndarray, columns: np.ndarray, height: int) -> np.ndarray:
@@ -57,7 +58,8 @@ def overlap_counts(rows: np.ndarray, columns: np.ndarray, height: int) -> np.nda
     return overlap
 
 
-def _first_reachable(linked: np.ndarray) -> np.ndarray:
+def first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row, the first one in its connected component."""
     first = np.full(len(linked), -1)
     for row in range(len(linked)):
         frontier = [row] if first[row] < 0 else []

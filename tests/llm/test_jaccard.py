@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from airstrata.llm.jaccard import mark_near_copies
+from airstrata.llm.jaccard import mark_near_copies, similar_pairs
 from airstrata.llm.overlaps import overlap_counts
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -18,14 +18,22 @@ from tests.llm.corpus import (
 )
 
 
-def by_hand(texts, words, threshold):
+def shingle_sets(texts, words):
     sets = []
     for text in texts:
         parts = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
         sets.append({tuple(parts[at : at + words]) for at in range(max(1, len(parts) - words + 1))} if parts else set())
+    return sets
+
+
+def all_links(sets, threshold):
     pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= Fraction(str(threshold)) * len(a | b)]
-    label = smallest_reachable(range(len(texts)), links)
+    return [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= Fraction(str(threshold)) * len(a | b)]
+
+
+def by_hand(texts, words, threshold):
+    sets = shingle_sets(texts, words)
+    label = smallest_reachable(range(len(texts)), all_links(sets, threshold))
     return in_order((number, len(each), label[number]) for number, each in enumerate(sets))
 
 
@@ -61,6 +69,19 @@ def test_equals_comparing_all_pairs(spark, words, threshold, tile_rows):
     assert found == by_hand(texts, words, threshold)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = [*tangled_texts(), None]
+    sets = shingle_sets(texts, 3)
+    classes = {number: sets.index(each) for number, each in enumerate(sets) if each}
+    expected = [
+        (i, j, len(sets[i] & sets[j]), len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in all_links(sets, 0.7)
+        if (classes[i], classes[j]) == (i, j)
+    ]
+    links, members = similar_pairs(documents(spark, texts), words=3, threshold=0.7, tile_rows=20)
+    assert in_order(links.collect()) == in_order(expected) and dict(members.collect()) == classes
+
+
 def test_odd_texts_and_pairs_right_at_the_threshold(spark):
     words, long = [f"w{number}" for number in range(103)], prose(4, 150_000)
     others = [word.replace("w", "v") for word in words]

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SCALAR_TYPES = ("string", "bigint", "double", "boolean")
 
 
 def is_one_object(line: Column) -> Column:
@@ -47,6 +48,15 @@ def last_marked(line: Column, key: str) -> Column:
     return F.from_json(_marked(line), f"`'{key}` string", STRICT)[f"'{key}"]
 
 
+def marked_as(text: Column, kind: str) -> Column:
+    """A marked value as one of `SCALAR_TYPES`, or null if it was written as something else or is not finite."""
+    written = type_of_marked(text)
+    if kind == "double":
+        number = F.when(written.isin("bigint", "double"), text.try_cast("double"))
+        return F.when(F.abs(number) < float("inf"), number)
+    return F.when(written == kind, unmarked(text) if kind == "string" else text.try_cast(kind))
+
+
 def _marked(line: Column) -> Column:
     return F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', "\"'$1\"")
 

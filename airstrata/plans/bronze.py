@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -38,14 +39,16 @@ def load_readings(lake: Lake, days: Days = None) -> LoadCounts:
     Landing folders and bronze partitions are both arrival days, so this is one pass without a shuffle. A listed day
     whose files hold no reading any more is emptied.
     """
-    counts, days = Observation(), None if days is None else list(days)
-    landed = lake.landed_readings(days).observe(
+    finish_interrupted_write(lake.bronze)
+    counts, days, added = Observation(), None if days is None else list(days), lake.added_fields()
+    landed = lake.landed_readings(days, added).observe(
         counts, F.count("*").alias("rows"), F.count_if(any_null(REQUIRED_FIELDS)).alias("incomplete")
     )
+    rows = readings.to_bronze(landed, list(added))
     if days is None:
-        overwrite_partitions(lake.bronze, readings.to_bronze(landed), rebalance=False)
+        overwrite_partitions(lake.bronze, rows, rebalance=False)
     else:
-        replace_days(lake.bronze, readings.to_bronze(landed), days, rebalance=False)
+        replace_days(lake.bronze, rows, days, rebalance=False)
     result = LoadCounts(**counts.get)
     log.info("loaded %d readings, of which %d lack a device or timestamp", result.rows, result.incomplete)
     return result
@@ -54,14 +57,17 @@ def load_readings(lake: Lake, days: Days = None) -> LoadCounts:
 def load_lines(lake: Lake, days: Days = None) -> None:
     """Like `load_readings` for damaged files: only JSON objects reach bronze, and offending lines are set aside."""
     days = delivered_days(lake.spark, lake.readings_inbox, "received") if days is None else list(days)
-    with cached(parse_for_loading(lake.landed_lines(days))) as parsed:
-        replace_days(lake.bronze, readings.to_bronze(lines.readable(parsed)), days, rebalance=False)
+    finish_interrupted_write(lake.bronze)
+    added = lake.added_fields()
+    with cached(parse_for_loading(lake.landed_lines(days), added)) as parsed:
+        replace_days(lake.bronze, readings.to_bronze(lines.readable(parsed), list(added)), days, rebalance=False)
         replace_days(lake.quarantined_lines, lines.offending(parsed), days)
 
 
-def parse_for_loading(landed_lines: DataFrame) -> DataFrame:
+def parse_for_loading(landed_lines: DataFrame, added: Mapping[str, str] | None = None) -> DataFrame:
     """Parsed lines in a form that is cheap to keep for two writes: only offenders still have their text."""
-    return lines.parse_lines(landed_lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    parsed = lines.parse_lines(landed_lines, added)
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def quarantine_lines(lake: Lake, landed_lines: DataFrame) -> None:

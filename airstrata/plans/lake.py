@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +14,8 @@ from airstrata.sources.tables import Table
 
 Days = Iterable[date | str] | None
 
+_STANDARD = frozenset(schemas.BRONZE_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -112,11 +114,16 @@ class Lake:
         """CSV files, in one folder per run date."""
         return self.path("report/month_area_avg_report")
 
-    def landed_readings(self, days: Days = None) -> DataFrame:
-        """The readings of the listed arrival days, or all, under the declared schema."""
-        return read_files(
-            self.spark, "json", self.readings_inbox, schema=schemas.LANDED_JSON, day_column="received", days=days
-        )
+    def added_fields(self) -> dict[str, str]:
+        """The names and types of the fields that bronze has been given besides the standard ones."""
+        bronze = self.bronze
+        fields = bronze.layout().schema if bronze.exists() else []
+        return {each.name: each.dataType.simpleString() for each in fields if each.name.lower() not in _STANDARD}
+
+    def landed_readings(self, days: Days = None, added: Mapping[str, str] | None = None) -> DataFrame:
+        """The readings of the listed arrival days, or all, under the declared schema and with the `added` fields."""
+        schema = ", ".join([schemas.LANDED_JSON, *(f"{name} {kind}" for name, kind in (added or {}).items())])
+        return read_files(self.spark, "json", self.readings_inbox, schema=schema, day_column="received", days=days)
 
     def landed_lines(self, days: Days = None) -> DataFrame:
         """The same files as unparsed lines."""

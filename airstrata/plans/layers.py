@@ -17,7 +17,7 @@ from airstrata.operators.quality import enforce
 from airstrata.plans.bronze import load_devices, load_readings
 from airstrata.plans.lake import Days, Lake
 from airstrata.sensors import readings
-from airstrata.sensors.schemas import MAX_DELAY_DAYS, MEASURES, READING_KEY
+from airstrata.sensors.schemas import MAX_DELAY_DAYS, MEASURES, READING_KEY, SILVER_COLUMNS
 from airstrata.session import side_by_side
 from airstrata.sinks.reports import write_report
 from airstrata.sinks.staging import finish_interrupted_write, publish
@@ -37,7 +37,8 @@ def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int =
     Copies compete only within this batch; a survivor always replaces the stored row. Returns the event days
     that were written, which are the days to give `build_gold`.
     """
-    cleaned = readings.to_silver(lake.bronze.read_where("received", arrival_days), max_delay_days)
+    added = list(lake.added_fields())
+    cleaned = readings.to_silver(lake.bronze.read_where("received", arrival_days), max_delay_days, added)
     verified = enforce(cleaned, READING_KEY, readings.silver_rules(max_delay_days))
     written = upsert(lake.silver, verified, READING_KEY, fixed_partitions=["timestamp"], deduplicated=True)
     return sorted(date.fromisoformat(partition["timestamp"]) for partition in written)
@@ -45,7 +46,9 @@ def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int =
 
 def build_gold(lake: Lake, event_days: Days = None) -> None:
     """Enrich the silver readings of the listed event days, or all, with today's devices and upsert them."""
-    upsert_gold(lake, readings.to_gold(lake.silver.read_where("timestamp", event_days), lake.devices.read()))
+    silver = lake.silver.read_where("timestamp", event_days)
+    added = [name for name in silver.columns if name.lower() not in SILVER_COLUMNS]
+    upsert_gold(lake, readings.to_gold(silver, lake.devices.read(), added))
 
 
 def upsert_gold(lake: Lake, rows: DataFrame) -> None:

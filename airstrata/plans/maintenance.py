@@ -1,4 +1,4 @@
-"""Occasional jobs on stored tables: repairs, changes of layout, and the quality gate."""
+"""Occasional jobs on stored tables: repairs, new fields, changes of layout, and the quality gate."""
 
 from __future__ import annotations
 
@@ -9,18 +9,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.json_lines import SCALAR_TYPES
 from airstrata.operators.quality import QualityError, any_null, count_violations
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import upsert_gold
 from airstrata.sensors import readings
-from airstrata.sensors.schemas import DEVICE_ATTRIBUTES, MEASURES, READING_KEY, SILVER_COLUMNS
+from airstrata.sensors.schemas import (
+    DEVICE_ATTRIBUTES,
+    GOLD_COLUMNS,
+    LANDED_READINGS,
+    MEASURES,
+    READING_KEY,
+    SILVER_COLUMNS,
+)
 from airstrata.session import materialize, temporary_copy
 from airstrata.sinks.staging import finish_interrupted_write
-from airstrata.sinks.tables import overwrite, replace_days
+from airstrata.sinks.tables import add_columns, create, overwrite, replace_days
 from airstrata.sinks.upsert import upsert
 from airstrata.sources.files import as_day
 from airstrata.sources.tables import Table
 
+# Columns of the layers, and those that the jobs use on the way.
+_RESERVED_NAMES = {*GOLD_COLUMNS, "code", "file_name", "line", "reason", "time", "gone"}
+
 
 def apply_device_changes(lake: Lake) -> DataFrame:
     """Bring every gold row up to its device's current attributes, and account for the moves between areas.
@@ -57,23 +68,43 @@ def correct_days(lake: Lake, arrival_days: Iterable[date | str]) -> None:
     all its copies in bronze, and is deleted if none survives. That takes a scan of bronze, but no shuffle of it
     beyond the affected event days. Bronze is replaced last, so a rerun after a failure still finds the old keys.
     """
-    days, key = [as_day(day) for day in arrival_days], list(READING_KEY)
-    stored, corrected = lake.bronze.read(), readings.to_bronze(lake.landed_readings(days))
+    finish_interrupted_write(lake.bronze)
+    days, key, fields = [as_day(day) for day in arrival_days], list(READING_KEY), lake.added_fields()
+    added = list(fields)
+    stored, corrected = lake.bronze.read(), readings.to_bronze(lake.landed_readings(days, fields), added)
     is_replaced = F.col("received").isin(days)
     both = readings.with_key(stored.where(is_replaced).unionByName(corrected))
     affected = materialize(both.select(*key, "timestamp").distinct())
     event_days = [row.timestamp for row in affected.select("timestamp").distinct().collect()]
 
     copies = stored.where(~is_replaced & F.col("timestamp").isin(event_days)).unionByName(corrected)
-    outcome = affected.join(readings.to_silver(copies).drop("timestamp"), key, "left")
-    with temporary_copy(outcome.select(*SILVER_COLUMNS)) as silver:
-        gold = readings.to_gold(silver, lake.devices.read())
+    outcome = affected.join(readings.to_silver(copies, added=added).drop("timestamp"), key, "left")
+    with temporary_copy(outcome.select(*SILVER_COLUMNS, *added)) as silver:
+        gold = readings.to_gold(silver, lake.devices.read(), added)
         for table, rows, partition in ((lake.silver, silver, "timestamp"), (lake.gold, gold, "month")):
             flagged = rows.withColumn("gone", F.col("received").isNull())
             upsert(table, flagged, key, fixed_partitions=[partition], fixed_day="timestamp", delete_flag="gone")
     replace_days(lake.bronze, corrected, days, rebalance=False)
 
 
+def add_fields(lake: Lake, fields: Mapping[str, str]) -> None:
+    """Give bronze, silver and gold further fields of the landed JSON, by name and type. No data file is touched.
+
+    Stored rows read as null, and the batch jobs fill the fields from then on. Doing it again changes nothing, and
+    finishes a run that stopped halfway. The streaming jobs know only the standard fields, and refuse such tables.
+    """
+    for name, kind in fields.items():
+        if not name.isidentifier() or name.lower() in _RESERVED_NAMES or kind not in SCALAR_TYPES:
+            raise ValueError(f"a field needs a plain, unused name and one of the types {SCALAR_TYPES}: {name} {kind}")
+    finish_interrupted_write(lake.bronze)
+    if not lake.bronze.exists():
+        create(lake.bronze, readings.to_bronze(lake.spark.createDataFrame([], LANDED_READINGS)))
+    # Bronze goes last, because the loads follow its columns.
+    for table in (lake.gold, lake.silver, lake.bronze):
+        if table.exists():
+            add_columns(table, fields)
+
+
 def repair_padded_devices(silver: Table) -> None:
     """Strip outer spaces from the device codes in silver. The key itself changes, so the upsert maps it."""
     finish_interrupted_write(silver)

@@ -1,6 +1,16 @@
 """The landing zone and bronze in DuckDB's SQL."""
 
-from airstrata.queries.layers_sql import BRONZE, CORRECTED_BRONZE, INSTANT, UPDATED_DEVICES, accepted, typed
+from airstrata.queries.layers_sql import (
+    BRONZE,
+    CORRECTED_BRONZE,
+    INSTANT,
+    OBJECTS,
+    PARSED_LINES,
+    UPDATED_DEVICES,
+    accepted,
+    json_integer,
+    typed,
+)
 
 BRONZE_DEVICES = f"SELECT * FROM {UPDATED_DEVICES}"
 
@@ -17,30 +27,12 @@ BRONZE_SAMPLES = f"SELECT * FROM {BRONZE}"
 
 BRONZE_FIX_DAYS = f"SELECT * FROM {CORRECTED_BRONZE}"
 
-# Each line with `doc`, its JSON object, which is null if the line is anything else.
-_OBJECTS = """(
-    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line::JSON END END AS doc
-    FROM landing_lines
-)"""
-
-
-def _integer(value: str) -> str:
-    return rf"CASE WHEN regexp_full_match(({value})::VARCHAR, '-?\d+') THEN try_cast(({value})::VARCHAR AS BIGINT) END"
-
 
 def _wrong_type(key: str) -> str:
-    return f"""((doc ->> '{key}') IS NOT NULL AND {_integer(f"doc -> '{key}'")} IS NULL)"""
-
+    return f"""((doc ->> '{key}') IS NOT NULL AND {json_integer(f"doc -> '{key}'")} IS NULL)"""
 
-_PARSED = f"""(
-    SELECT doc ->> 'device' AS device, doc ->> 'timestamp' AS timestamp, received,
-        {_integer("doc -> 'CO2_level'")} AS co2_level,
-        {_integer("doc -> 'humidity'")} AS humidity,
-        {_integer("doc -> 'temperature'")} AS temperature
-    FROM {_OBJECTS} WHERE doc IS NOT NULL
-)"""
 
-BRONZE_RAW_LINES = f"SELECT * FROM {typed(_PARSED)}"
+BRONZE_RAW_LINES = f"SELECT * FROM {typed(PARSED_LINES)}"
 
 LANDING_QUARANTINE = rf"""
     SELECT received, file_name, line, CASE
@@ -51,15 +43,15 @@ LANDING_QUARANTINE = rf"""
         WHEN NOT regexp_full_match(doc ->> 'timestamp', '{INSTANT}')
             OR try_cast(rtrim(doc ->> 'timestamp', 'Z') AS TIMESTAMP) IS NULL THEN 'bad_timestamp'
     END AS reason
-    FROM {_OBJECTS} WHERE regexp_matches(line, '\S') AND reason IS NOT NULL
+    FROM {OBJECTS} WHERE regexp_matches(line, '\S') AND reason IS NOT NULL
 """
 
 INFER_LANDING_SCHEMA = f"""
     WITH fields AS (
-        SELECT received, doc, unnest(json_keys(doc)) AS field FROM {_OBJECTS} WHERE doc IS NOT NULL
+        SELECT received, doc, unnest(json_keys(doc)) AS field FROM {OBJECTS} WHERE doc IS NOT NULL
     ), kinds AS (
         SELECT received, field, CASE
-            WHEN {_integer("doc -> field")} IS NOT NULL THEN 'bigint'
+            WHEN {json_integer("doc -> field")} IS NOT NULL THEN 'bigint'
             ELSE CASE json_type(doc -> field)
                 WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
                 WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array' ELSE 'double' END

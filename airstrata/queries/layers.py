@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,6 +170,20 @@ def fix_days_with_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def new_fields_through_layers(
+    spark: SparkSession, data_dir: str, *, fields: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Gold after the layers gained fields that newer sensors send, and then took in the newest landing files."""
+    data, fields = Exports(spark, data_dir), fields or {"firmware": "string", "battery": "double"}
+    lake = new_lake(
+        spark, landed_lines=data.landing_lines, silver=data.stored_samples, gold=data.gold, devices=data.stored_devices
+    )
+    maintenance.add_fields(lake, fields)
+    bronze.load_lines(lake)
+    layers.build_gold(lake, layers.build_silver(lake))
+    return lake.gold.read().select(*SILVER_COLUMNS, "area", *fields)
+
+
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after it was appended to week by week and its small files merged. The rows are the same."""
     data, lake = Exports(spark, data_dir), new_lake(spark)

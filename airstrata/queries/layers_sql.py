@@ -15,7 +15,7 @@ STORED = """(
 )"""
 
 
-def typed(landed: str, condition: str = "true") -> str:
+def typed(landed: str, condition: str = "true", further: str = "") -> str:
     """Landed readings with their event day and instant."""
     return f"""(
         SELECT co2_level, device, humidity, temperature,
@@ -23,7 +23,7 @@ def typed(landed: str, condition: str = "true") -> str:
                 THEN try_cast(ltrim(timestamp, ' ')[:10] AS DATE) END AS timestamp,
             CASE WHEN regexp_full_match(timestamp, '{INSTANT}') AND NOT timestamp ^@ '0000'
                 THEN try_cast(rtrim(timestamp, 'Z') AS TIMESTAMP) END AS detailed_timestamp,
-            received
+            received{further}
         FROM {landed} WHERE {condition}
     )"""
 
@@ -150,3 +150,43 @@ SILVER_RETENTION = f"""
         {MEANS}
     FROM stored_samples GROUP BY device, timestamp
 """
+
+# Each line with `doc`, its JSON object, which is null if the line is anything else.
+OBJECTS = """(
+    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line::JSON END END AS doc
+    FROM landing_lines
+)"""
+
+
+def json_integer(value: str) -> str:
+    return rf"CASE WHEN regexp_full_match(({value})::VARCHAR, '-?\d+') THEN try_cast(({value})::VARCHAR AS BIGINT) END"
+
+
+PARSED_LINES = f"""(
+    SELECT doc ->> 'device' AS device, doc ->> 'timestamp' AS timestamp, received,
+        {json_integer("doc -> 'CO2_level'")} AS co2_level,
+        {json_integer("doc -> 'humidity'")} AS humidity,
+        {json_integer("doc -> 'temperature'")} AS temperature,
+        CASE WHEN json_type(doc, 'firmware') = 'VARCHAR' THEN doc ->> 'firmware' END AS firmware,
+        CASE WHEN json_type(doc, 'battery') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite((doc -> 'battery')::DOUBLE)
+            THEN (doc -> 'battery')::DOUBLE END AS battery
+    FROM {OBJECTS} WHERE doc IS NOT NULL
+)"""
+
+NEW_FIELDS_THROUGH_LAYERS = f"""
+    WITH preferred AS (
+        SELECT {SILVER_COLUMNS}, firmware, battery FROM {typed(PARSED_LINES, further=", firmware, battery")}
+        WHERE device IS NOT NULL AND detailed_timestamp IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY device, detailed_timestamp ORDER BY {COPY_ORDER}, firmware NULLS FIRST, battery NULLS FIRST
+        ) = 1
+    ), survivors AS (
+        SELECT * FROM preferred WHERE received - timestamp < 2
+    ), silver AS (
+        SELECT * FROM survivors
+        UNION ALL BY NAME
+        SELECT * FROM {STORED} AS s ANTI JOIN survivors USING (device, detailed_timestamp)
+    )
+    SELECT {SILVER_COLUMNS}, nullif(area, '') AS area, firmware, battery
+    FROM silver LEFT JOIN stored_devices ON code = device
+"""

@@ -6,6 +6,8 @@ text nor null is written anew as compact JSON, so `1.50` becomes `1.5`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from airstrata.functions.json_lines import (
     json_integer,
     last_entries,
     last_marked,
+    marked_as,
     marked_entries,
     type_of_marked,
     unmarked,
@@ -40,11 +43,12 @@ def from_text_files(text: DataFrame) -> DataFrame:
     return text.select(received, "_metadata.file_name", "value").toDF("received", "file_name", "line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, added: Mapping[str, str] | None = None) -> DataFrame:
     """Add the declared fields to each non-blank line, and the first `reason` to object to it, if there is one.
 
     A `malformed` line has no fields. With `wrong_type`, the measures that are not integers are null. The other
-    reasons are `no_device`, `no_timestamp` and `bad_timestamp`.
+    reasons are `no_device`, `no_timestamp` and `bad_timestamp`. The `added` fields, by name and type, are optional:
+    a value of another type is null and no offence.
     """
     line = F.col("line")
     options = {**STRICT, "columnNameOfCorruptRecord": "unreadable"}
@@ -58,7 +62,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.coalesce(second_look | is_not_integer(fields[key]), F.lit(False))
 
     parsed = parsed.withColumn("mistyped", once(F.array(*[mistyped(JSON_KEYS[name]) for name in MEASURES])))
-    wrong_type = F.array_contains("mistyped", True)
+    wrong_type, added = F.array_contains("mistyped", True), added or {}
+    if added:
+        texts = F.when(fields.isNotNull(), F.array(*[last_marked(line, name) for name in added]))
+        parsed = parsed.withColumn("added", once(texts))
     reason = (
         F.when(fields.isNull(), "malformed")
         .when(wrong_type, "wrong_type")
@@ -75,12 +82,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             F.when(~F.col("mistyped")[at], json_integer(fields[JSON_KEYS[name]])).alias(name)
             for at, name in enumerate(MEASURES)
         ],
+        *[marked_as(F.col("added")[at], kind).alias(name) for at, (name, kind) in enumerate(added.items())],
     )
 
 
 def readable(parsed: DataFrame) -> DataFrame:
     """The landed readings among parsed lines: one for each JSON object, however incomplete."""
-    return parsed.where(~F.col("reason").eqNullSafe("malformed")).select("device", "timestamp", *MEASURES, "received")
+    return parsed.where(~F.col("reason").eqNullSafe("malformed")).drop("file_name", "line", "reason")
 
 
 def offending(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The steps that take readings from the landing zone through bronze, silver and gold to the report."""
+"""The steps that take readings from the landing zone through bronze, silver and gold to the report.
+
+`added` names the fields that a lake stores besides the standard ones. They are carried along, and break the last ties.
+"""
 
 from __future__ import annotations
 
@@ -29,26 +32,26 @@ from airstrata.sensors.schemas import (
 )
 
 
-def to_bronze(landed: DataFrame) -> DataFrame:
+def to_bronze(landed: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """Derive each reading's event day and instant from its timestamp text. Every row stays."""
     named = landed.withColumnsRenamed({key: name for name, key in JSON_KEYS.items()})
     parsed = named.withColumn("time", once(day_and_instant(F.col("timestamp"))))
     typed = parsed.withColumns({"timestamp": F.col("time.day"), "detailed_timestamp": F.col("time.instant")})
-    return typed.select(*BRONZE_COLUMNS)
+    return typed.select(*BRONZE_COLUMNS, *added)
 
 
-def to_silver(bronze: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
+def to_silver(bronze: DataFrame, max_delay_days: int = MAX_DELAY_DAYS, added: Sequence[str] = ()) -> DataFrame:
     """Keep the preferred copy of each reading, and then drop it if it came late.
 
     The order matters: a reading whose preferred copy is late is lost, even if another copy was on time.
     """
-    return drop_late(preferred_copies(bronze), "timestamp", "received", max_delay_days)
+    return drop_late(preferred_copies(bronze, added), "timestamp", "received", max_delay_days)
 
 
-def to_gold(silver: DataFrame, devices: DataFrame) -> DataFrame:
+def to_gold(silver: DataFrame, devices: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """Add the month of the year and the device's attributes. Readings of unknown devices stay."""
     enriched = with_devices(silver, devices, DEVICE_ATTRIBUTES)
-    return enriched.withColumn("month", F.month("timestamp")).select(*GOLD_COLUMNS)
+    return enriched.withColumn("month", F.month("timestamp")).select(*GOLD_COLUMNS, *added)
 
 
 def to_report(gold: DataFrame, *, with_keys: bool = True) -> DataFrame:
@@ -73,9 +76,9 @@ def with_sound_clock(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("timestamp") <= F.col("received"))
 
 
-def preferred_copies(bronze: DataFrame) -> DataFrame:
+def preferred_copies(bronze: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """The preferred copy of each reading, late or not."""
-    return keep_first(with_key(bronze).select(*SILVER_COLUMNS), READING_KEY, COPY_ORDER)
+    return keep_first(with_key(bronze).select(*SILVER_COLUMNS, *added), READING_KEY, [*COPY_ORDER, *added])
 
 
 def with_devices(rows: DataFrame, devices: DataFrame, attributes: Sequence[str] = ("area",)) -> DataFrame:

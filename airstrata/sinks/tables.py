@@ -1,4 +1,4 @@
-"""Creating, extending, replacing and compacting tables.
+"""Creating, extending, widening, replacing and compacting tables.
 
 `write_id` names a write, such as one micro-batch of a stream: a table takes each id only once.
 """
@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from airstrata.sinks.staging import Partition, arrange, finish_interrupted_write, needs_writing, publish
 from airstrata.sources.files import as_day
@@ -91,6 +92,20 @@ def replace_days(
     publish(table, rows, layout, replacing=old, rebalance=rebalance, write_id=write_id)
 
 
+def add_columns(table: Table, types: Mapping[str, str]) -> None:
+    """Extend the table's layout by those columns that it lacks. Its files stay, and read as null in them."""
+    finish_interrupted_write(table)
+    layout = table.layout()
+    present = {field.name.lower(): field.dataType for field in layout.schema}
+    wanted = [StructField(name, DataType.fromDDL(kind)) for name, kind in types.items()]
+    if clashes := [field.name for field in wanted if present.get(field.name.lower(), field.dataType) != field.dataType]:
+        raise ValueError(f"{table.path} has these columns with other types: {', '.join(clashes)}")
+    if new := [field for field in wanted if field.name.lower() not in present]:
+        wider = Layout(StructType([*layout.schema, *new]), layout.partitions)
+        old = [LAYOUT_FILE] if table.folder.exists(LAYOUT_FILE) else []
+        publish(table, table.spark.createDataFrame([], wider.schema), wider, replacing=old)
+
+
 def compact(
     table: Table, *, smaller_than: int = 16 * 1024 * 1024, tolerated: int = 1, days: Iterable[date | str] | None = None
 ) -> int:

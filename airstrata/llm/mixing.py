@@ -14,12 +14,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.llm.frames import WHITE_SPACE, named, scratch_tables, stored, unused_name, whole_text, with_looked_up
+from airstrata.llm.frames import (
+    WHITE_SPACE,
+    Store,
+    named,
+    scratch_tables,
+    stored,
+    unused_name,
+    whole_text,
+    with_looked_up,
+)
 
 # One aggregation evaluates all midpoints that five halvings could visit.
 _HALVINGS_PER_PASS = 5
 _PASSES = 4
 _TOLERANCE = 1e-9
+_LAST_DRAW = 2**63 - 1
 
 
 def word_count(text: Column) -> Column:
@@ -63,7 +73,7 @@ def mix_sources(
         block_sizes = store(blocked.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")))
         totals = store(block_sizes.groupBy("source").agg(F.sum("tokens").alias("total")).where("total > 0"))
         quotas = store(source_quotas(totals, budget, target_entropy, max_epochs))
-        plan = stored(quotas.join(_first_left_out(blocked, block_sizes, quotas, seed), "source", "left"))
+        plan = stored(quotas.join(_first_left_out(blocked, block_sizes, quotas, seed, store), "source"))
 
     entry, drawn = unused_name(docs, "entry"), unused_name(docs, "draw")
     planned = with_looked_up(docs.withColumn(drawn, draw), source, plan, "source", lambda found: {entry: found})
@@ -73,7 +83,7 @@ def mix_sources(
         block = F.pmod(drawn, F.lit(blocks))
         return F.struct(_shuffled(own["source"], block, epoch, seed).alias("block"), F.col(drawn).alias("draw"))
 
-    in_last_pass = own["left_out"].isNull() | (position(own["passes"]) < own["left_out"])
+    in_last_pass = position(own["passes"]) < own["left_out"]
     copies = own["passes"] + ((own["rest"] > 0) & in_last_pass).cast("long")
     repeated = planned.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
     described = {"position": position(F.col("epoch")), "weight": own["weight"], "exponent": own["exponent"]}
@@ -140,24 +150,28 @@ def _shuffled(source: Column, block: Column, epoch: Column, seed: int) -> Column
     return F.xxhash64(F.lit(seed), source, epoch, block)
 
 
-def _first_left_out(rows: DataFrame, block_sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+def _first_left_out(rows: DataFrame, block_sizes: DataFrame, quotas: DataFrame, seed: int, store: Store) -> DataFrame:
     """For each source, the position at which its partial pass has used up its quota.
 
-    Running sums go over a source's blocks, and then over the rows of the one block in which the quota ends.
+    The search narrows from blocks to rows, each time by the leading byte first, so no running sum covers more than a
+    256th of a source's blocks or of one block's rows.
     """
-    ordered = block_sizes.join(quotas, "source").withColumn(
-        "order", _shuffled(F.col("source"), F.col("block"), F.col("passes"), seed)
-    )
-    running = F.sum("tokens").over(Window.partitionBy("source").orderBy("order"))
-    last_blocks = (
-        ordered.withColumn("room", F.col("rest") - running + F.col("tokens"))
-        .where("room >= 0 AND room < tokens")
-        .select("source", "block", "order", "room")
-    )
-    inside = rows.join(last_blocks, ["source", "block"]).groupBy("source", "order", "room", "draw").sum("tokens")
-    tokens = F.col("sum(tokens)")
-    middle = F.sum(tokens).over(Window.partitionBy("source").orderBy("draw")) - tokens / 2
-    first_over = inside.withColumn("over", F.when(middle > F.col("room"), F.col("draw"))).groupBy("source", "order")
-    # If the whole block fits, the pass ends right after it.
-    end = F.coalesce(F.min("over"), F.lit(2**63 - 1)).alias("draw")
-    return first_over.agg(end).select("source", F.struct(F.col("order").alias("block"), "draw").alias("left_out"))
+    ordered = block_sizes.join(quotas.select("source", "passes", F.col("rest").alias("room")), "source")
+    order = _shuffled(F.col("source"), F.col("block"), F.col("passes"), seed)
+    last_blocks = store(_where_room_ends(ordered.withColumn("order", order), "order", "block"))
+    last_rows = _where_room_ends(rows.join(last_blocks.drop("tokens"), ["source", "block"]), "draw", "order")
+    # The row in which the quota ends is taken if at least half of it fits.
+    end = F.col("draw") + ((F.col("tokens") <= 2 * F.col("room")) & (F.col("draw") < _LAST_DRAW)).cast("long")
+    return last_rows.select("source", F.struct(F.col("order").alias("block"), end.alias("draw")).alias("left_out"))
+
+
+def _where_room_ends(items: DataFrame, key: str, carried: str) -> DataFrame:
+    """Per source, the `key` within whose `tokens` the `room` is used up when keys ascend, and the room left for it."""
+
+    def narrowed(rows: DataFrame, *by: str) -> DataFrame:
+        sums = rows.groupBy("source", "room", *by).agg(F.sum("tokens").alias("tokens"))
+        before = F.sum("tokens").over(Window.partitionBy("source").orderBy(*by)) - F.col("tokens")
+        return sums.withColumn("room", F.col("room") - before).where("room >= 0 AND room < tokens")
+
+    led = items.withColumn("byte", F.shiftright(key, 56))
+    return narrowed(led.drop("room").join(narrowed(led, "byte").drop("tokens"), ["source", "byte"]), key, carried)

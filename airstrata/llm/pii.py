@@ -1,7 +1,8 @@
 """Finding personal data: patterns for the kinds with a fixed form, and a conditional random field for the others.
 
 The field tags the words of each line. Its features are the shape of a word and of its two neighbours on each side, the
-shapes' lengths, and those words themselves if the labelled table holds them often, which picks up cues like "Dr.".
+shapes' lengths, and those words themselves, with and without punctuation, if the labelled table holds them often,
+which picks up cues like "Dr.".
 """
 
 from __future__ import annotations
@@ -141,7 +142,8 @@ class _Lines:
         length = np.searchsorted(_LENGTH_STEPS, pc.binary_length(core).to_numpy(), "right").astype(np.uint64)
         # Keys and codes alternate between letters and digits at random, so only the start of a long shape is telling.
         whole, inner = (hashes(pc.binary_slice(shapes(each), 0, 6)) for each in (distinct, core))
-        self.attributes = np.stack([whole, mixed(inner + length + np.uint64(1)), ~hashes(pc.ascii_lower(core))])
+        bare, written = (hashes(pc.ascii_lower(each)) for each in (core, distinct))
+        self.attributes = np.stack([whole, mixed(inner + length + np.uint64(1)), ~bare, mixed(written)])
 
     def features(self, known: np.ndarray) -> np.ndarray:
         """A column of feature numbers for each word."""

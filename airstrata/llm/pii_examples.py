@@ -35,6 +35,7 @@ _HARMLESS = (
     "the|a|its|The token|key|secret|password|name|phone|call|number|address|street|road is|was|of|and|to",
     "by|from|at|to|is|in|and|the|for|with {title}",
     "by|from|at|to|is|in|and|the|for|with {heading}",
+    "is.|Is.|is|is,|was.|at.|to.|name. {title}",
     "x|n|size|width|count = {digits}",
     "{digits} {title}",
     "{international}",

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,20 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """What lies directly in a subfolder; nothing if the subfolder is absent."""
-        if not self.exists(name):
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at(name)))
-        if not len(paths):
+        folder = self._at(name)
+        if not self._files.exists(folder):
             return []
         # The listing crosses from Java as one text, `{a,b}`, since each call to an entry would be a round trip.
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        parent = paths[0].toString().rpartition("/")[0]
-        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
+        paths_of, as_text = self._listing_helpers
+        paths = paths_of(self._files.listStatus(folder))
+        listing = as_text(paths)[1:-1]
+        parent = listing and paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing}".split(f",{parent}/")[1:])
+
+    @cached_property
+    def _listing_helpers(self) -> tuple[Callable, Callable]:
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        return files.stat2Paths, getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
 
     def data_names(self, name: str = "") -> list[str]:
         """Like `names`, without the hidden entries that Spark's readers skip."""
@@ -70,11 +76,13 @@ class Folder:
 
     def condensed(self, names: Iterable[str]) -> list[str]:
         """The same data under fewer names: a subfolder stands for its entries if they are all named."""
-        result = []
+        single, whole = [], []
         for parent, entries in _by_parent(names).items():
-            whole = parent and entries == set(self.data_names(parent))
-            result += [parent.rstrip("/")] if whole else [parent + entry for entry in entries]
-        return sorted(result)
+            if parent and entries == set(self.data_names(parent)):
+                whole.append(parent.rstrip("/"))
+            else:
+                single += [parent + entry for entry in entries]
+        return sorted(single + (self.condensed(whole) if whole else []))
 
     def name_of(self, uri: str) -> str:
         """The relative name of a file that Spark reports as a URI."""

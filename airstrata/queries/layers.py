@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.analytics.reports import monthly_averages
-from airstrata.plans import bronze, layers, maintenance, retention
+from airstrata.plans import bronze, erasure, layers, maintenance, retention
 from airstrata.plans.lake import Lake
-from airstrata.queries.sandbox import Exports, land_readings, new_lake
+from airstrata.queries.sandbox import Exports, disposable_lake, land_readings, new_lake
 from airstrata.sensors import devices, readings
 from airstrata.sensors.schemas import AVERAGE_REPORT, SILVER_COLUMNS
 from airstrata.sinks.reports import read_reports
@@ -184,6 +184,18 @@ def new_fields_through_layers(
     return lake.gold.read().select(*SILVER_COLUMNS, "area", *fields)
 
 
+def erase_customer(spark: SparkSession, data_dir: str, *, customer: str = "Ovrelkin Estates") -> DataFrame:
+    """The rows erased and remaining per layer and arrival day, after a customer has left every file of the lake."""
+    data = Exports(spark, data_dir)
+    lake, discard = disposable_lake(
+        spark, devices=data.stored_devices, bronze=data.bronze, silver=data.stored_samples, gold=data.gold
+    )
+    account, leftovers = erasure.erase_customer(lake, customer)
+    for path in leftovers:
+        discard(path)
+    return account
+
+
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after it was appended to week by week and its small files merged. The rows are the same."""
     data, lake = Exports(spark, data_dir), new_lake(spark)

@@ -190,3 +190,15 @@ NEW_FIELDS_THROUGH_LAYERS = f"""
     SELECT {SILVER_COLUMNS}, nullif(area, '') AS area, firmware, battery
     FROM silver LEFT JOIN stored_devices ON code = device
 """
+
+ERASE_CUSTOMER = """
+    WITH layers AS (
+        SELECT 'devices' AS layer, NULL::DATE AS received, code AS device FROM stored_devices
+        UNION ALL SELECT 'bronze', received, device FROM landing_samples
+        UNION ALL SELECT 'silver', received, device FROM stored_samples
+        UNION ALL SELECT 'gold', received, device FROM stored_samples
+    )
+    SELECT layer, received, count(code) AS erased, count(*) - count(code) AS remaining
+    FROM layers LEFT JOIN stored_devices ON code = device AND customer = 'Ovrelkin Estates'
+    GROUP BY layer, received
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.plans.lake import Lake
 from airstrata.sensors import readings, schemas
-from airstrata.session import scratch_path, side_by_side
+from airstrata.session import shared_folder, side_by_side
 from airstrata.sinks.tables import create
+from airstrata.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,21 @@ class Exports:
 
 def new_lake(spark: SparkSession, **contents: DataFrame) -> Lake:
     """A lake of its own in the shared folder, filled as by `fill`."""
-    return fill(Lake(spark, scratch_path(spark, "lake")), **contents)
+    return disposable_lake(spark, **contents)[0]
+
+
+def disposable_lake(spark: SparkSession, **contents: DataFrame) -> tuple[Lake, Callable[[str], None]]:
+    """Like `new_lake`, with a function that deletes a folder within this lake, all of which this run has made."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.reserve("lake-")
+    root = f"{shared.path}/{name}"
+
+    def discard(path: str) -> None:
+        if not path.startswith(f"{root}/") or ".." in path.split("/"):
+            raise ValueError(f"{path} was not made here")
+        shared.discard(name, path.removeprefix(f"{root}/"))
+
+    return fill(Lake(spark, root), **contents), discard
 
 
 def fill(lake: Lake, **contents: DataFrame) -> Lake:

@@ -114,6 +114,17 @@ def expired_folders(table: Table, older_than: timedelta) -> list[str]:
     return [f"{folder.path}/{name}" for name in sorted(replaced)]
 
 
+def unread_folders(table: Table) -> list[str]:
+    """The paths of all folders with files that the table has replaced, or that a failed write has left behind.
+
+    Only the table's one writer may ask, since a write that is still running looks like one that has failed.
+    """
+    finish_interrupted_write(table)
+    works = [f"_writes/{name}" for name in table.folder.names("_writes") if name != "done"]
+    present = table.folder.present(f"{work}/{part}" for work in works for part in ("new", "replaced"))
+    return [f"{table.folder.path}/{name}" for name in sorted(present)]
+
+
 def _done_note(write_id: str) -> str:
     return f"_writes/done/{quote(write_id, safe='')}.json"
 

@@ -22,9 +22,11 @@ from airstrata.operators.merge import Key, Match
 from airstrata.session import cached
 from airstrata.sinks.staging import Partition, needs_writing, publish
 from airstrata.sinks.tables import assign_by_name, create
-from airstrata.sources.tables import Table
+from airstrata.sources.tables import Layout, Table
 
-_FILE = "_metadata.file_path"
+FILE = "_file"
+
+_PARTITIONS_PER_DELETE = 64
 
 
 class AmbiguousUpsertError(ValueError):
@@ -97,8 +99,55 @@ def upsert(
         rows = _without_deletions(incoming, delete_flag).select(layout.columns)
         if files:
             rows = rows.unionByName(match.unmatched(touched, keys))
-        rows = rows if layout.partitions else rows.hint("rebalance")
-        return publish(table, rows, layout, replacing=files, options=options, write_id=write_id)
+        return publish(table, _evened(rows, layout), layout, replacing=files, options=options, write_id=write_id)
+
+
+def with_file(stored: DataFrame) -> DataFrame:
+    """Add `FILE`, the file that each of a table's rows is read from."""
+    return stored.withColumn(FILE, F.col("_metadata.file_path"))
+
+
+def upsert_located(
+    table: Table, source: DataFrame, key: Key, *, delete_flag: str | None = None, write_id: str | None = None
+) -> list[Partition]:
+    """Like `upsert`, for a caller that has already joined the table, which is therefore not searched again.
+
+    The source's column `FILE` names the file of each row's match, and is null for new keys. No key may repeat.
+    """
+    match = Match.of(key)
+    if not needs_writing(table, write_id):
+        return []
+    if not table.exists():
+        return create(table, _without_deletions(source.drop(FILE), delete_flag), write_id=write_id)
+
+    layout = table.layout()
+    with cached(source) as changes:
+        uris = _files_of(changes)
+        if not uris:
+            return []
+        files = [table.folder.name_of(uri) for uri in sorted(uris - {None})]
+        rows = _without_deletions(changes, delete_flag).select(assign_by_name(changes, layout))
+        if files:
+            keys = match.source_keys(changes.where(F.col(FILE).isNotNull()))
+            rows = rows.unionByName(match.unmatched(table.read_files(files), keys))
+        return publish(table, _evened(rows, layout), layout, replacing=files, write_id=write_id)
+
+
+def delete(table: Table, source: DataFrame, key: Key) -> None:
+    """Remove all stored rows that `source` matches, rewriting only the files that hold one. Null matches nothing.
+
+    The work goes through the partitions a few at a time, so an interrupted run keeps what it has done.
+    """
+    match = Match.of(key)
+    if not needs_writing(table) or not table.exists():
+        return
+    layout, keys = table.layout(), match.source_keys(source)
+    values = list(table.outer_partitions(layout).values()) if layout.partitions else [None]
+    for first in range(0, len(values), _PARTITIONS_PER_DELETE):
+        some = values[first : first + _PARTITIONS_PER_DELETE]
+        stored = table.read_where(layout.partitions[0], some) if layout.partitions else table.read()
+        if files := [table.folder.name_of(uri) for uri in sorted(_files_of(match.matched(with_file(stored), keys)))]:
+            publish(table, _evened(match.unmatched(table.read_files(files), keys), layout), layout, replacing=files)
 
 
 @dataclass(frozen=True)
@@ -141,12 +190,21 @@ def _measure(changes: DataFrame, match: Match, fixed: str | None, day: str | Non
 def _matched_files(stored: DataFrame, keys: DataFrame, match: Match) -> tuple[list[str], bool]:
     """The files that hold a matched row, and whether the table holds a matched key more than once."""
     key = [quoted(name) for name in match.stored]
-    matched = match.matched(stored.select(*key, F.col(_FILE).alias("_file")), keys)
+    matched = match.matched(with_file(stored).select(*key, FILE), keys)
     # One aggregation answers both: groups by key have no file, and stay only if the key repeats.
-    groups = matched.groupingSets([["_file"], key], "_file", *key).agg(F.count("*").alias("_rows"))
-    found = set(groups.where("_file IS NOT NULL OR _rows > 1").select("_file").distinct().toArrow()[0].to_pylist())
+    groups = matched.groupingSets([[FILE], key], FILE, *key).agg(F.count("*").alias("_rows"))
+    found = _files_of(groups.where(f"{FILE} IS NOT NULL OR _rows > 1"))
     return sorted(found - {None}), None in found
 
 
+def _files_of(rows: DataFrame) -> set[str | None]:
+    return set(rows.select(FILE).distinct().toArrow()[0].to_pylist())
+
+
+def _evened(rows: DataFrame, layout: Layout) -> DataFrame:
+    """`publish` evens out the files of a partitioned table by itself."""
+    return rows if layout.partitions else rows.hint("rebalance")
+
+
 def _without_deletions(rows: DataFrame, delete_flag: str | None) -> DataFrame:
     return rows.where(f"{quoted(delete_flag)} IS NOT TRUE").drop(delete_flag) if delete_flag else rows

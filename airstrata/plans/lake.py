@@ -117,12 +117,12 @@ class Lake:
     def added_fields(self) -> dict[str, str]:
         """The names and types of the fields that bronze has been given besides the standard ones."""
         bronze = self.bronze
-        fields = bronze.layout().schema if bronze.exists() else []
+        fields = bronze.latest_layout().schema if bronze.exists() else []
         return {each.name: each.dataType.simpleString() for each in fields if each.name.lower() not in _STANDARD}
 
     def landed_readings(self, days: Days = None, added: Mapping[str, str] | None = None) -> DataFrame:
         """The readings of the listed arrival days, or all, under the declared schema and with the `added` fields."""
-        schema = ", ".join([schemas.LANDED_JSON, *(f"{name} {kind}" for name, kind in (added or {}).items())])
+        schema = schemas.landed_json(added or {})
         return read_files(self.spark, "json", self.readings_inbox, schema=schema, day_column="received", days=days)
 
     def landed_lines(self, days: Days = None) -> DataFrame:

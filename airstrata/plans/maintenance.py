@@ -90,8 +90,8 @@ def correct_days(lake: Lake, arrival_days: Iterable[date | str]) -> None:
 def add_fields(lake: Lake, fields: Mapping[str, str]) -> None:
     """Give bronze, silver and gold further fields of the landed JSON, by name and type. No data file is touched.
 
-    Stored rows read as null, and the batch jobs fill the fields from then on. Doing it again changes nothing, and
-    finishes a run that stopped halfway. The streaming jobs know only the standard fields, and refuse such tables.
+    Stored rows read as null, and the jobs fill the fields from then on; streams do once they are started again. Doing
+    it again changes nothing, and finishes a run that stopped halfway.
     """
     for name, kind in fields.items():
         if not name.isidentifier() or name.lower() in _RESERVED_NAMES or kind not in SCALAR_TYPES:
@@ -100,7 +100,7 @@ def add_fields(lake: Lake, fields: Mapping[str, str]) -> None:
     if not lake.bronze.exists():
         create(lake.bronze, readings.to_bronze(lake.spark.createDataFrame([], LANDED_READINGS)))
     # Bronze goes last, because the loads follow its columns.
-    for table in (lake.gold, lake.silver, lake.bronze):
+    for table in (lake.gold, lake.silver, lake.late_copies, lake.bronze):
         if table.exists():
             add_columns(table, fields)
 

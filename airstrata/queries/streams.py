@@ -17,7 +17,7 @@ from airstrata.plans.lake import Lake
 from airstrata.queries.sandbox import Exports, land_lines, new_lake
 from airstrata.sensors.schemas import MEASURES
 from airstrata.streaming import aggregates, layers
-from airstrata.streaming.batches import watch_folder
+from airstrata.streaming.batches import await_complete, watch_folder
 
 _AVERAGES = ("readings", *[f"avg_{name}" for name in MEASURES])
 
@@ -91,4 +91,4 @@ def _replay(lake: Lake, deliveries: list[DataFrame], job: Callable[[Lake, DataFr
     inbox = lake.path("landing_zone/feed")
     for rows in deliveries:
         rows.write.mode("append").parquet(inbox)
-        job(lake, watch_folder(lake.spark, "parquet", inbox, rows.schema)).awaitTermination()
+        await_complete(job(lake, watch_folder(lake.spark, "parquet", inbox, rows.schema)))

@@ -4,6 +4,7 @@
 event day from bronze onward, where `detailed_timestamp` holds the instant.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 MEASURES = ("co2_level", "humidity", "temperature")
@@ -58,3 +59,8 @@ GOLD_COLUMNS = (
     "customer",
     "received",
 )
+
+
+def landed_json(added: Mapping[str, str]) -> str:
+    """`LANDED_JSON` with further fields, by name and type."""
+    return ", ".join([LANDED_JSON, *(f"{name} {kind}" for name, kind in added.items())])

@@ -83,6 +83,11 @@ class Table:
         subfolders = self.folder.name_of(rows.inputFiles()[0]).split("/")[:-1]
         return Layout(rows.schema, tuple(name.partition("=")[0] for name in subfolders if "=" in name))
 
+    def latest_layout(self) -> Layout:
+        """Like `layout`, for a reader of the columns alone, which a write in progress need not hold up."""
+        saved = self.folder.exists(LAYOUT_FILE)
+        return Layout.from_json(self.folder.read_text(LAYOUT_FILE)) if saved else self.layout()
+
     def read(self) -> DataFrame:
         """The current rows. Like any Spark scan of files, it must be read anew after a write."""
         return self._scan(self.layout(), [self.path])

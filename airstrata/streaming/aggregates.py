@@ -38,7 +38,8 @@ def maintain_hourly_averages(lake: Lake, landed: DataFrame, *, every: str | None
 
     Deliveries must come in order of arrival day. A timely reading is then never more than its allowed delay plus
     one day behind the newest, so the watermark bounds the memory of seen readings without dropping any row. The
-    newest hours are in the table at once; nothing waits for the watermark.
+    newest hours are in the table at once; nothing waits for the watermark. Wait with `batches.await_complete`, which
+    raises an error if deliveries break that order and rows are lost.
     """
     first_seen = (
         thin_copies(_timely(landed).select(*READING_KEY, *MEASURES))

@@ -14,6 +14,10 @@ from airstrata.session import call_under, session_settings
 WriteBatch = Callable[[DataFrame, str], None]
 
 
+class DroppedRowsError(RuntimeError):
+    """Deliveries came so far out of order that a watermark has dropped rows."""
+
+
 def watch_folder(
     spark: SparkSession,
     file_format: str,
@@ -45,3 +49,16 @@ def start(stream: DataFrame, write: WriteBatch, checkpoint: str, *, every: str |
     query = call_under(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}, writer.start)
     query_id.set_result(query.id)
     return query
+
+
+def await_complete(query: StreamingQuery, timeout: int | None = None) -> bool:
+    """Wait for a query to stop, or for `timeout` seconds, and tell whether it has stopped.
+
+    Spark drops rows that lie behind a watermark without a word. This raises an error if a recent batch has lost any,
+    so call it in a loop for a query that keeps running.
+    """
+    query.awaitTermination(timeout)
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise DroppedRowsError(f"{dropped} rows arrived behind the watermark and are missing from the results")
+    return not query.isActive

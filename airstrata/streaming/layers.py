@@ -1,12 +1,13 @@
 """Bronze, silver, gold and the device table, each kept current from a stream.
 
 Neither the order of rows nor their split into batches changes the outcome. No job here has a watermark, because
-a copy that is weeks late can still change silver; what they must remember is in tables.
+a copy that is weeks late can still change silver; what they must remember is in tables. A job takes the lake's
+added fields as they are when it starts, and fails on tables that are widened later, until it is started again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,27 +16,30 @@ from airstrata.plans.bronze import apply_device_updates, parse_for_loading
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import upsert_gold
 from airstrata.sensors import lines, readings
-from airstrata.sensors.schemas import COPY_ORDER, LANDED_JSON, READING_KEY
+from airstrata.sensors.schemas import BRONZE_COLUMNS, COPY_ORDER, READING_KEY, landed_json
 from airstrata.session import cached
 from airstrata.sinks.staging import finish_interrupted_write
 from airstrata.sinks.tables import append, compact
-from airstrata.sinks.upsert import upsert
+from airstrata.sinks.upsert import FILE, upsert_located, with_file
 from airstrata.streaming.batches import start, watch_folder
 
 _LATE_FILES_PER_DAY = 8
 
 
 def watch_landed_readings(lake: Lake) -> DataFrame:
-    """The lake's landing zone as a stream of readings under the declared schema."""
-    return watch_folder(lake.spark, "json", lake.readings_inbox, LANDED_JSON)
+    """The lake's landing zone as a stream of readings under the declared schema, with the lake's added fields."""
+    return watch_folder(lake.spark, "json", lake.readings_inbox, landed_json(lake.added_fields()))
 
 
 def ingest_lines(lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Append each landing file's JSON objects to bronze as it appears, and set its offending lines aside."""
+    finish_interrupted_write(lake.bronze)
+    added = lake.added_fields()
 
     def write(batch: DataFrame, write_id: str) -> None:
-        with cached(parse_for_loading(batch)) as parsed:
-            append(lake.bronze, readings.to_bronze(lines.readable(parsed)), rebalance=False, write_id=write_id)
+        with cached(parse_for_loading(batch, added)) as parsed:
+            typed = readings.to_bronze(lines.readable(parsed), list(added))
+            append(lake.bronze, typed, rebalance=False, write_id=write_id)
             append(lake.quarantined_lines, lines.offending(parsed), write_id=write_id)
 
     text = watch_folder(lake.spark, "text", lake.readings_inbox, lines.TEXT_SCHEMA, lines.TEXT_OPTIONS)
@@ -48,7 +52,7 @@ def maintain_silver(lake: Lake, landed: DataFrame, *, every: str | None = None)
     def write(batch: DataFrame, write_id: str) -> None:
         merge_into_silver(lake, batch, write_id)
 
-    return start(readings.to_bronze(landed), write, lake.checkpoint("silver"), every=every)
+    return start(readings.to_bronze(landed, list(lake.added_fields())), write, lake.checkpoint("silver"), every=every)
 
 
 def merge_into_silver(lake: Lake, bronze: DataFrame, write_id: str | None = None) -> None:
@@ -57,36 +61,33 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, write_id: str | None = None
     Silver holds the best copy of a reading if that was on time. Late copies are kept in a table beside it, since a
     late winner must go on shutting out worse copies. Only readings whose winner changes are upserted or deleted.
     """
-    key = list(READING_KEY)
+    key, added = list(READING_KEY), [name for name in bronze.columns if name.lower() not in BRONZE_COLUMNS]
     for table in (lake.silver, lake.late_copies):
         finish_interrupted_write(table)
-    with cached(readings.preferred_copies(bronze)) as best:
+    with cached(readings.preferred_copies(bronze, added)) as best:
         days = [row.timestamp for row in best.select("timestamp").distinct().collect()]
-        contenders = best.withColumn("is_new", F.lit(True))
-        for table in (lake.silver, lake.late_copies):
-            if table.exists():
-                rivals = table.read_where("timestamp", days).join(best, key, "left_semi")
-                contenders = contenders.unionByName(rivals.withColumn("is_new", F.lit(False)))
-        winners = keep_first(contenders, key, [*COPY_ORDER, "is_new"]).where("is_new").drop("is_new")
+        earlier = [with_file(lake.silver.read_where("timestamp", days))] if lake.silver.exists() else []
+        earlier += [lake.late_copies.read_where("timestamp", days)] if lake.late_copies.exists() else []
+        contenders = best.withColumns({"is_new": F.lit(True), FILE: F.lit(None).cast("string")})
+        for stored in earlier:
+            rivals = stored.join(best, key, "left_semi").withColumn("is_new", F.lit(False))
+            contenders = contenders.unionByName(rivals, allowMissingColumns=True)
+        # A winner takes over its stored rival's file name, which saves the upsert a search of silver.
+        located = contenders.withColumn(FILE, F.max(FILE).over(Window.partitionBy(key)))
+        winners = keep_first(located, key, [*COPY_ORDER, *added, "is_new"]).where("is_new").select(*best.columns, FILE)
         # Silver goes first: if the late table were ahead of it, a repeated batch would find nothing new to do.
-        upsert(
-            lake.silver,
-            winners.withColumn("is_late", readings.is_late()),
-            key,
-            fixed_partitions=["timestamp"],
-            deduplicated=True,
-            delete_flag="is_late",
-            write_id=write_id,
-        )
+        changes = winners.withColumn("is_late", readings.is_late())
+        upsert_located(lake.silver, changes, key, delete_flag="is_late", write_id=write_id)
         written = append(lake.late_copies, best.where(readings.is_late()), write_id=write_id)
     compact(lake.late_copies, days=[partition["timestamp"] for partition in written], tolerated=_LATE_FILES_PER_DAY)
 
 
 def maintain_gold(lake: Lake, silver: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of clean readings into gold. Each batch sees the device table as it is at that time."""
+    added = list(lake.added_fields())
 
     def write(batch: DataFrame, _: str) -> None:
-        upsert_gold(lake, readings.to_gold(batch, lake.devices.read()))
+        upsert_gold(lake, readings.to_gold(batch, lake.devices.read(), added))
 
     return start(silver, write, lake.checkpoint("gold"), every=every)
 

@@ -5,6 +5,8 @@ import pytest
 from airstrata.plans import bronze, layers, maintenance
 from airstrata.queries.sandbox import fill
 from airstrata.sensors import lines, readings, schemas
+from airstrata.streaming import layers as streams
+from airstrata.streaming.batches import watch_folder
 from tests.helpers import at, bag, clean, clean_frame, data_files, day, devices_frame, frame, land_text, tuples
 
 FIELDS = {"firmware": "string", "battery": "double"}
@@ -47,6 +49,26 @@ def test_history_stays_as_it_is_and_later_jobs_fill_the_fields(spark, lake):
     assert set(tuples(lake.gold.read(), *FIELDS)) == {(None, None), ("c", None), (None, 4.5)}
 
 
+def test_streams_fill_the_fields_once_they_are_started_again(spark, lake, tmp_path):
+    fill(lake, devices=devices_frame(spark, []))
+
+    def catch_up():
+        streams.ingest_lines(lake).awaitTermination()
+        streams.maintain_silver(lake, streams.watch_landed_readings(lake)).awaitTermination()
+
+    land_text(lake, day(2), [line("old", '"humidity": 9, "firmware": "unread"'), line("late", '"humidity": 9', -5)])
+    catch_up()
+    maintenance.add_fields(lake, FIELDS)
+    land_text(lake, day(3), [line("old", f'"humidity": 8, "firmware": "{name}"') for name in "ba"])
+    catch_up()
+    assert bag(lake.bronze.read(), "firmware") == {(None,): 2, ("a",): 1, ("b",): 1}
+
+    silver, feed = lake.silver.read(), str(tmp_path / "feed")
+    silver.write.parquet(feed)
+    streams.maintain_gold(lake, watch_folder(spark, "parquet", feed, silver.schema)).awaitTermination()
+    assert tuples(lake.gold.read(), "device", "humidity", *FIELDS) == [("old", 8, "a", None)]
+
+
 @pytest.mark.parametrize("fields", [{"Area": "string"}, {"a b": "string"}, {"x": "date"}, {"battery": "string"}])
 def test_unfit_fields_are_refused(lake, fields):
     maintenance.add_fields(lake, FIELDS)

@@ -28,6 +28,8 @@ def cluster_like(spark):
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    # As in a session that the caller has built.
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     return session
 
 

@@ -32,17 +32,16 @@ def erase_customer(lake: Lake, customer: str) -> Erasure:
     Tables never delete the files that they replace, so the erasure is complete only once the caller has deleted the
     `leftovers`: the hidden folders of replaced and staged files, which nothing reads. A rerun lists them again.
     """
-    layers = {"devices": lake.devices, "bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold}
     by_device = [lake.bronze, lake.silver, lake.gold, lake.late_copies, lake.archive, lake.sessions]
     for table in (lake.devices, *by_device):
         finish_interrupted_write(table)
 
     with temporary_copy(lake.devices.read().where(F.col("customer") == customer).select("code")) as codes:
-        before = materialize(_row_counts(layers))
+        before = materialize(_row_counts(lake.layers))
         side_by_side(lake.spark, *[partial(delete, table, codes, {"device": "code"}) for table in by_device])
         delete(lake.devices, codes, ["code"])
 
-    after = _row_counts(layers).withColumnRenamed("rows", "remaining")
+    after = _row_counts(lake.layers).withColumnRenamed("rows", "remaining")
     counts = before.withColumn("remaining", F.lit(0)).unionByName(after, allowMissingColumns=True)
     account = counts.groupBy("layer", "received").agg(
         (F.sum("rows") - F.sum("remaining")).alias("erased"), F.sum("remaining").alias("remaining")

@@ -28,7 +28,7 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.env}/{name}"
 
-    def table(self, name: str, *partitions: str, **arrangement: tuple[str, ...]) -> Table:
+    def table(self, name: str, *partitions: str, **arrangement: tuple[str, ...] | bool) -> Table:
         return Table(self.spark, self.path(name), partitions, **arrangement)
 
     def checkpoint(self, stream: str) -> str:
@@ -61,18 +61,34 @@ class Lake:
 
     @property
     def archive(self) -> Table:
-        """Sums and counts per device and event day of the readings that have aged out of silver."""
+        """Sums and counts of the readings that have aged out of silver. `retention.device_days` adds them up."""
         return self.table("silver/daily_archive", "timestamp")
 
     @property
     def gold(self) -> Table:
         """Silver with month and devices. It is refreshed by event day, which the files therefore keep together."""
-        return self.table("gold/samples_devices", "month", "area", cluster_by=("timestamp",), sort_by=("timestamp",))
+        by_day = ("timestamp",)
+        return self.table("gold/samples_devices", "month", "area", cluster_by=by_day, sort_by=by_day, stamped=True)
+
+    @property
+    def layers(self) -> dict[str, Table]:
+        """The four tables from which all others are derived."""
+        return {"devices": self.devices, "bronze": self.bronze, "silver": self.silver, "gold": self.gold}
 
     @property
     def gold_totals(self) -> Table:
         """Sums and counts per gold file, from which the report is kept up to date."""
-        return self.table("gold/file_totals_by_month", "month")
+        return self.table("gold/totals_per_file", "month")
+
+    @property
+    def gold_findings(self) -> Table:
+        """The missing and stale rows that each check of gold has found, with their right values."""
+        return self.table("gold/findings", "checked_at")
+
+    @property
+    def loaded_deliveries(self) -> Table:
+        """A fingerprint of the landing files of each arrival day, as they were when a catch-up loaded them."""
+        return self.table("bronze/loaded_deliveries")
 
     @property
     def late_copies(self) -> Table:

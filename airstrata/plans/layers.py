@@ -8,9 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airstrata.operators.averages import means_of_totals, totals
 from airstrata.operators.quality import enforce
@@ -20,15 +18,9 @@ from airstrata.sensors import readings
 from airstrata.sensors.schemas import MAX_DELAY_DAYS, MEASURES, READING_KEY, SILVER_COLUMNS
 from airstrata.session import side_by_side
 from airstrata.sinks.reports import write_report
-from airstrata.sinks.staging import finish_interrupted_write, publish
-from airstrata.sinks.tables import create
+from airstrata.sinks.rollup import update_file_totals
 from airstrata.sinks.upsert import upsert
 from airstrata.sources.folders import Folder
-from airstrata.sources.tables import Table
-
-# A gold file is known by the end of its path: month, area and name. That stays the same if the lake is moved.
-_FILE_SEGMENTS = 3
-_LISTED_FILES = "file string, folder string, changed long"
 
 
 def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int = MAX_DELAY_DAYS) -> list[date]:
@@ -46,9 +38,14 @@ def build_silver(lake: Lake, arrival_days: Days = None, *, max_delay_days: int =
 
 def build_gold(lake: Lake, event_days: Days = None) -> None:
     """Enrich the silver readings of the listed event days, or all, with today's devices and upsert them."""
+    upsert_gold(lake, enriched_silver(lake, event_days))
+
+
+def enriched_silver(lake: Lake, event_days: Days = None) -> DataFrame:
+    """What gold should hold for the listed event days, or for all that silver has."""
     silver = lake.silver.read_where("timestamp", event_days)
     added = [name for name in silver.columns if name.lower() not in SILVER_COLUMNS]
-    upsert_gold(lake, readings.to_gold(silver, lake.devices.read(), added))
+    return readings.to_gold(silver, lake.devices.read(), added)
 
 
 def upsert_gold(lake: Lake, rows: DataFrame) -> None:
@@ -61,56 +58,19 @@ def publish_report(lake: Lake, run_date: date | str | None = None) -> str:
     return write_report(readings.to_report(lake.gold.read()), lake.reports, run_date)
 
 
-def update_report(lake: Lake, run_date: date | str | None = None) -> str:
+def update_report(lake: Lake, run_date: date | str | None = None, *, rescan: bool = False) -> str:
     """Publish the same report as `publish_report`, reading only what gold has gained since the last update."""
-    return write_report(update_averages(lake).drop("readings"), lake.reports, run_date)
+    return write_report(update_averages(lake, rescan=rescan).drop("readings"), lake.reports, run_date)
 
 
-def update_averages(lake: Lake) -> DataFrame:
+def update_averages(lake: Lake, *, rescan: bool = False) -> DataFrame:
     """The `readings` and means of gold per month and area, from stored totals per gold file.
 
-    A file never changes once it is written, and neither do its totals. They are stored by month, with the time at which
-    the file's folder last changed. So only months with a changed folder are listed and rewritten, and only their new
-    files are read, whichever jobs changed gold in between and whether or not an earlier update was cut off.
+    Every write to gold stamps the months that it changes. Only those are listed, and only their new files are read.
+    Pass `rescan` once after a tool other than this library has changed gold's files.
     """
-    table, gold = lake.gold_totals, lake.gold
-    finish_interrupted_write(table)
-    now, is_new = gold.partition_times(), not table.exists()
-    counted = {} if is_new else dict(table.read().select("folder", "changed").distinct().collect())
-    months = {_month_of(folder) for folder, _ in now.items() ^ counted.items()}
-    if months or is_new:
-        files = _files_in(gold, {folder: changed for folder, changed in now.items() if _month_of(folder) in months})
-        if is_new:
-            create(table, _totals_per_file(gold, files))
-        else:
-            outdated = table.folder.present(months)
-            known = table.read_files(outdated).drop("folder", "changed")
-            rows = known.join(files, "file").unionByName(_totals_per_file(gold, files.join(known, "file", "left_anti")))
-            layout = table.layout()
-            publish(table, rows.select(layout.columns), layout, replacing=outdated)
-    return table.read().groupBy("month", "area").agg(*means_of_totals(MEASURES))
-
-
-def _month_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
-def _files_in(gold: Table, folders: dict[str, int]) -> DataFrame:
-    """Each `file` in these folders, with its `folder` and the time at which that `changed`."""
-    files = [
-        {"file": folder + name, "folder": folder, "changed": changed}
-        for folder, changed in folders.items()
-        for name in gold.folder.data_names(folder)
-    ]
-    return gold.spark.createDataFrame(pa.Table.from_pylist(files) if files else [], _LISTED_FILES)
-
-
-def _totals_per_file(gold: Table, files: DataFrame) -> DataFrame:
-    rows = gold.read_files(files.select("file").toArrow()[0].to_pylist())
-    per_uri = rows.groupBy(F.col("_metadata.file_path").alias("file"), "month", "area").agg(*totals(MEASURES))
-    # Spark reports a path as a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.substring_index("file", "/", -_FILE_SEGMENTS), F.lit("+"), F.lit("%2B")))
-    return per_uri.withColumn("file", name).join(files, "file")
+    update_file_totals(lake.gold, lake.gold_totals, totals(MEASURES), rescan=rescan)
+    return lake.gold_totals.read().groupBy("month", "area").agg(*means_of_totals(MEASURES))
 
 
 def refresh_layers(lake: Lake, arrival_days: Days = None) -> None:

@@ -119,8 +119,7 @@ def repair_padded_devices(silver: Table) -> None:
 def copy_by_year_and_month(silver: Table, path: str) -> Table:
     """Copy silver into a table with a partition per year and month, for a history too long for daily folders."""
     target = Table(silver.spark, path, ("year", "month"), sort_by=("timestamp", *READING_KEY))
-    shorter, longer = sorted([f"{target.folder.path}/", f"{silver.folder.path}/"], key=len)
-    if longer.startswith(shorter):
+    if target.folder.overlaps(silver.folder):
         raise ValueError("the copy needs a folder of its own, neither within nor around the old table")
     rows = silver.read()
     overwrite(target, rows.withColumns({"year": F.year("timestamp"), "month": F.month("timestamp")}))

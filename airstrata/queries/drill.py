@@ -51,7 +51,7 @@ class LakeWithFailingGold(Lake):
     @property
     def gold(self) -> Table:
         table = super().gold
-        return FailingTable(table.spark, table.path, table.partitions, table.sort_by, table.cluster_by)
+        return FailingTable(table.spark, table.path, table.partitions, table.sort_by, table.cluster_by, stamped=True)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, *, second_batch_from: date = date(2024, 3, 28)) -> DataFrame:

@@ -7,6 +7,7 @@ Here Spark writes the new files into a hidden folder of the table, and only then
     _pending.json               present during the renames, so that the next writer can finish them
     _writes/<name>/replaced/    the files that the write took out of the table
     _writes/done/               one small note per finished write
+    _stamps.json                in a stamped table, the write that last changed each outermost partition
 
 A partition whose files are all replaced takes two renames, however many they are. Replaced files are kept, never
 deleted here; `expired_folders` tells a clean-up job which of them may go. A table takes one writer at a time.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.columns import quoted
 from airstrata.sources.folders import Folder
-from airstrata.sources.tables import LAYOUT_FILE, PENDING_FILE, Layout, Table, partition_value
+from airstrata.sources.tables import LAYOUT_FILE, PENDING_FILE, STAMPS_FILE, Layout, Table, partition_value
 
 Partition = dict[str, str | None]
 
@@ -36,13 +37,16 @@ def publish(
     layout: Layout,
     *,
     replacing: Iterable[str] = (),
+    replacing_written: bool = False,
+    stamps: Mapping[str, str | None] | None = None,
     options: Mapping[str, str] | None = None,
     rebalance: bool = True,
     write_id: str | None = None,
 ) -> list[Partition]:
     """Add `rows` to the table in exchange for the files and folders named in `replacing`.
 
-    Returns the partitions that got new files, with their values as text.
+    With `replacing_written`, they also replace all that their partitions held. `stamps` are saved in place of the
+    table's own. Returns the partitions that got new files, with their values as text.
     """
     folder, replacing = table.folder, list(replacing)
     work = folder.reserve("_writes/")
@@ -51,7 +55,12 @@ def publish(
         writer.partitionBy(*layout.partitions).parquet(f"{folder.path}/{work}/new")
         if LAYOUT_FILE in replacing or not folder.exists(LAYOUT_FILE):
             folder.write_text(f"{work}/new/{LAYOUT_FILE}", layout.to_json())
-        written = _partitions_in(folder, f"{work}/new", len(layout.partitions))
+        written = [name[len(f"{work}/new/") :] for name in folder.leaves(f"{work}/new", len(layout.partitions))]
+        replacing += folder.present(written) if replacing_written else []
+        if stamps is None and layout.partitions and table.keeps_stamps():
+            stamps = _stamped(table, [*written, *replacing], work.removeprefix("_writes/"))
+        if stamps is not None:
+            folder.write_text(f"{work}/new/{STAMPS_FILE}", json.dumps(stamps))
         if folder.present(replacing) != set(replacing):
             raise RuntimeError(f"another writer has changed {table.path} meanwhile; nothing was written")
         done = _done_note(write_id or work.removeprefix("_writes/"))
@@ -63,7 +72,7 @@ def publish(
     folder.move(f"{work}/{PENDING_FILE}", PENDING_FILE)
     finish_interrupted_write(table)
     folder.discard(work, "new")
-    return written
+    return [_partition_of(name) for name in written]
 
 
 def arrange(rows: DataFrame, table: Table, partitions: tuple[str, ...], rebalance: bool = True) -> DataFrame:
@@ -90,6 +99,10 @@ def finish_interrupted_write(table: Table) -> None:
     if folder.exists(f"{staged}/{LAYOUT_FILE}"):
         folder.move(f"{staged}/{LAYOUT_FILE}", LAYOUT_FILE)
     folder.move_all([(f"{staged}/{name}", name) for name in _arrivals(folder, staged)])
+    if folder.exists(f"{staged}/{STAMPS_FILE}"):
+        if folder.exists(STAMPS_FILE):
+            folder.move(STAMPS_FILE, f"{aside}/{STAMPS_FILE}")
+        folder.move(f"{staged}/{STAMPS_FILE}", STAMPS_FILE)
     folder.move(PENDING_FILE, note["done"])
     table.spark.catalog.refreshByPath(folder.path)
 
@@ -97,7 +110,11 @@ def finish_interrupted_write(table: Table) -> None:
 def needs_writing(table: Table, write_id: str | None = None) -> bool:
     """Get the table ready for a write, and tell whether the write with this id has yet to happen."""
     finish_interrupted_write(table)
-    return write_id is None or not table.folder.exists(_done_note(write_id))
+    return write_id is None or not has_written(table, write_id)
+
+
+def has_written(table: Table, write_id: str) -> bool:
+    return table.folder.exists(_done_note(write_id))
 
 
 def expired_folders(table: Table, older_than: timedelta) -> list[str]:
@@ -139,11 +156,12 @@ def _arrivals(folder: Folder, staged: str, within: str = "") -> Iterator[str]:
             yield name
 
 
-def _partitions_in(folder: Folder, name: str, depth: int) -> list[Partition]:
-    if depth == 0:
-        return [{}]
-    found = []
-    for entry in folder.data_names(name):
-        own = {unquote(entry.partition("=")[0]): partition_value(entry)}
-        found += [own | inner for inner in _partitions_in(folder, f"{name}/{entry}", depth - 1)]
-    return found
+def _stamped(table: Table, changed: list[str], stamp: str) -> dict[str, str]:
+    """The table's stamps after a write that changes these files and folders. Unstamped partitions get one too."""
+    saved = table.saved_stamps()
+    kept = {name: saved.get(name) or stamp for name in table.folder.data_names()}
+    return kept | {name.partition("/")[0]: stamp for name in changed if name != LAYOUT_FILE}
+
+
+def _partition_of(name: str) -> Partition:
+    return {unquote(entry.partition("=")[0]): partition_value(entry) for entry in name.split("/") if entry}

@@ -62,7 +62,7 @@ def overwrite_partitions(
     """Replace the partitions that occur in `rows`, and leave the files of all others alone.
 
     The batch alone decides what these partitions hold, so a rerun repairs any interruption and Spark's
-    dynamic overwrite is all that is needed.
+    dynamic overwrite is all that is needed. Only a stamped table takes a staged write, which renews its stamps.
     """
     finish_interrupted_write(table)
     if not table.exists():
@@ -72,6 +72,9 @@ def overwrite_partitions(
     if not layout.partitions:
         overwrite(table, rows, options=options)
         return
+    if table.keeps_stamps():
+        publish(table, rows, layout, replacing_written=True, options=options, rebalance=rebalance)
+        return
     writer = arrange(rows, table, layout.partitions, rebalance).write.options(**(options or {}))
     writer.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite", list(layout.partitions))
 
@@ -118,7 +121,8 @@ def compact(
     finish_interrupted_write(table)
     layout, crowded, merged = table.layout(), [], 0
     listed = None if days is None else {f"{layout.partitions[0]}={as_day(day)}" for day in days}
-    folders = table.partition_times() if listed is None else [f"{name}/" for name in sorted(listed)]
+    names = table.folder.leaves("", len(layout.partitions)) if listed is None else sorted(listed)
+    folders = [name and f"{name}/" for name in names]
     for at, folder in enumerate(folders, start=1):
         small = [name for name, size in table.folder.file_sizes(folder).items() if size < smaller_than]
         crowded += [folder + name for name in small] if len(small) > tolerated else []

@@ -55,6 +55,18 @@ class Folder:
         """Like `names`, without the hidden entries that Spark's readers skip."""
         return [entry for entry in self.names(name) if _is_data(entry)]
 
+    def leaves(self, name: str, depth: int) -> list[str]:
+        """The entries that lie `depth` levels below a subfolder, such as its innermost partitions."""
+        found = [name]
+        for _ in range(depth):
+            found = [f"{outer}/{entry}" if outer else entry for outer in found for entry in self.data_names(outer)]
+        return found
+
+    def overlaps(self, other: Folder) -> bool:
+        """Whether the two are the same folder, or one lies within the other."""
+        shorter, longer = sorted([f"{self.path}/", f"{other.path}/"], key=len)
+        return longer.startswith(shorter)
+
     def change_times(self, name: str = "") -> dict[str, int]:
         """Like `data_names`, with the millisecond at which each last changed. A folder does when its entries do."""
         return {entry: status.getModificationTime() for entry, status in self._statuses(name)}

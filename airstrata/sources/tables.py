@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
@@ -17,6 +17,7 @@ from airstrata.sources.folders import Folder
 
 LAYOUT_FILE = "_layout.json"
 PENDING_FILE = "_pending.json"
+STAMPS_FILE = "_stamps.json"
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -54,6 +55,7 @@ class Table:
     `partitions` applies when the table is created or replaced as a whole; afterwards the stored layout
     counts. `sort_by` orders the rows within each file, so that scans can skip row groups. Within a partition, rows
     that are equal in `cluster_by` are written to the same files, so that an upsert of one value touches few.
+    A `stamped` table gets `stamps` with its next write, and every later write keeps them, whoever makes it.
     """
 
     spark: SparkSession
@@ -61,6 +63,7 @@ class Table:
     partitions: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    stamped: bool = field(default=False, kw_only=True)
 
     @cached_property
     def folder(self) -> Folder:
@@ -110,13 +113,22 @@ class Table:
         """The rows of some of the table's files, by their names within it. No other file is listed or opened."""
         return self._scan(self.layout(), [f"{self.folder.path}/{name}" for name in self.folder.condensed(names)])
 
-    def partition_times(self) -> dict[str, int]:
-        """The innermost partition folders, each with the time of its last change, found without listing any file."""
-        times = {"": 0}
-        for _ in self.layout().partitions:
-            inner = ((outer, self.folder.change_times(outer)) for outer in times)
-            times = {f"{outer}{name}/": time for outer, entries in inner for name, time in entries.items()}
-        return times
+    def stamps(self) -> dict[str, str | None]:
+        """The folders of the first partition column, each with a mark that changes whenever a write changes its files.
+
+        Unlike a folder's time, that holds on any file system. A folder that no stamping write has seen has `None`.
+        """
+        if not self.layout().partitions:
+            raise ValueError(f"{self.path} has no partitions to stamp")
+        saved = self.saved_stamps()
+        return {name: saved.get(name) for name in self.folder.data_names()}
+
+    def saved_stamps(self) -> dict[str, str | None]:
+        """The stamps as the last write left them."""
+        return json.loads(self.folder.read_text(STAMPS_FILE)) if self.folder.exists(STAMPS_FILE) else {}
+
+    def keeps_stamps(self) -> bool:
+        return self.stamped or self.folder.exists(STAMPS_FILE)
 
     def outer_partitions(self, layout: Layout) -> dict[str, str | None]:
         """The folders of the first partition column, each with its value as Spark would cast it to text."""

@@ -24,10 +24,13 @@ def totals(measures: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("readings"), *sums, *counts]
 
 
+def total_names(measures: Sequence[str]) -> list[str]:
+    return ["readings", *[f"{kind}_{name}" for kind in ("sum", "count") for name in measures]]
+
+
 def added_totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates over rows of `totals` that are such totals again."""
-    names = ["readings", *[f"{kind}_{name}" for kind in ("sum", "count") for name in measures]]
-    return [F.sum(name).alias(name) for name in names]
+    return [F.sum(name).alias(name) for name in total_names(measures)]
 
 
 def with_means(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

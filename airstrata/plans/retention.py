@@ -1,50 +1,114 @@
-"""Ageing readings out of silver into daily summaries, from which long-term means can still be reported."""
+"""Ageing readings out of silver into daily summaries, from which long-term means can still be reported.
+
+The archive is only added to. Each run appends sums and counts per device, event day and arrival day under an id of its
+own, and takes the readings out of silver by a write of the same id. Until that write is done the run's summaries do not
+count, and the next run withdraws them. So a reading is counted in one table or in the other, never in both.
+"""
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.averages import totals, with_means
+from airstrata.operators.averages import added_totals, total_names, totals, with_means
 from airstrata.operators.quality import QualityError
 from airstrata.plans.lake import Lake
 from airstrata.sensors.schemas import MEASURES, SHORT_NAMES
-from airstrata.sinks.staging import finish_interrupted_write
-from airstrata.sinks.tables import replace_days
-from airstrata.sinks.upsert import upsert
+from airstrata.sinks.staging import finish_interrupted_write, has_written, unread_folders
+from airstrata.sinks.tables import add_columns, append, replace_days
+from airstrata.sinks.upsert import delete
 from airstrata.sources.files import as_day, delivered_days
 
 _DEVICE_DAY = ["device", "timestamp"]
+_DELIVERY = [*_DEVICE_DAY, "received"]
+_SUMMARY = [*_DELIVERY, "first_at", "last_at"]
+# An archive that has only totals per device and day gains these columns, as nulls.
+_BOOKKEEPING = {"received": "date", "first_at": "timestamp_ltz", "last_at": "timestamp_ltz", "run": "string"}
+# Hidden folders of the archive, with an empty file named after each run.
+_OPEN, _CLOSED = "_runs/open", "_runs/closed"
 
 
-def retire_days(lake: Lake, cutoff: date | str) -> None:
+def retire_days(lake: Lake, cutoff: date | str) -> list[str]:
     """Summarise the event days before `cutoff` in the archive, check that, and only then take them out of silver.
 
-    Summaries are upserted by device and day, so a rerun after any failure doubles nothing. For the same reason, a day
-    that comes back into silver replaces its devices' summaries: backfill retired days as a whole.
+    Readings that reach a day after it was retired are added to it. If they include all that a summary stands for,
+    because their arrival day was loaded again, they replace that summary. The archive keeps no keys, so it tells this
+    by the summary's first and last instant and its count, and takes a part of a delivery that comes back for new.
+    A day's count never shrinks, and a rerun after any failure doubles nothing.
+
+    Tables never delete the files that they replace. Returns the hidden folders of silver in which the expired files now
+    lie; nothing reads them, and deleting them frees the space.
     """
     finish_interrupted_write(lake.silver)
+    if lake.archive.exists():
+        add_columns(lake.archive, _BOOKKEEPING)
+    _settle_open_runs(lake)
     days = [day for day in delivered_days(lake.spark, lake.silver.path, "timestamp") if day < as_day(cutoff)]
-    expired = lake.silver.read_where("timestamp", days)
-    upsert(lake.archive, _summaries(expired), _DEVICE_DAY, deduplicated=True, null_safe=True)
-    if not days:
-        return
-    counted = expired.groupBy(_DEVICE_DAY).agg(F.count("*").alias("readings"))
-    if not counted.subtract(lake.archive.read_where("timestamp", days).select(counted.columns)).isEmpty():
-        raise QualityError(f"{lake.archive.path} does not account for all expired readings; silver keeps them")
-    replace_days(lake.silver, expired.limit(0), days)
+    if days or not lake.archive.exists():
+        run, expired = f"retire-{uuid.uuid4().hex}", lake.silver.read_where("timestamp", days)
+        lake.archive.folder.write_text(f"{_OPEN}/{run}", "")
+        _archive(lake, expired, days, run)
+        _verify(lake, expired, days, run)
+        replace_days(lake.silver, expired.limit(0), days, write_id=run)
+        _settle_open_runs(lake)
+    return unread_folders(lake.silver)
 
 
 def device_days(lake: Lake) -> DataFrame:
-    """Counts and means per device and event day over the whole history, and whether the day is `archived`."""
-    archived = lake.archive.read().withColumn("archived", F.lit(True))
-    both = archived.unionByName(_summaries(lake.silver.read()).withColumn("archived", F.lit(False)))
+    """Counts and means per device and event day over the whole history, and whether the day is `archived`.
+
+    Late readings of a retired day have a row of their own until the next run archives them.
+    """
+    summaries = lake.archive.read()
+    for run in _stopped_runs(lake):
+        summaries = summaries.where(~F.col("run").eqNullSafe(run))
+    archived = summaries.groupBy(_DEVICE_DAY).agg(*added_totals(MEASURES), F.lit(True).alias("archived"))
+    recent = lake.silver.read().groupBy(_DEVICE_DAY).agg(*totals(MEASURES), F.lit(False).alias("archived"))
+    both = with_means(archived.unionByName(recent), MEASURES)
     counts = [F.col(f"count_{name}").alias(f"{SHORT_NAMES[name]}_values") for name in MEASURES]
-    means = [f"avg_{name}" for name in MEASURES]
-    return with_means(both, MEASURES).select(*_DEVICE_DAY, "archived", "readings", *counts, *means)
+    return both.select(*_DEVICE_DAY, "archived", "readings", *counts, *[f"avg_{name}" for name in MEASURES])
+
+
+def _stopped_runs(lake: Lake) -> list[str]:
+    """The runs whose readings are still in silver."""
+    return [run for run in lake.archive.folder.data_names(_OPEN) if not has_written(lake.silver, run)]
+
+
+def _settle_open_runs(lake: Lake) -> None:
+    archive = lake.archive
+    for run in _stopped_runs(lake):
+        delete(archive, lake.spark.range(1).select(F.lit(run).alias("run")), ["run"])
+    archive.folder.move_all([(f"{_OPEN}/{run}", f"{_CLOSED}/{run}") for run in archive.folder.data_names(_OPEN)])
+
+
+def _archive(lake: Lake, expired: DataFrame, days: list[date], run: str) -> None:
+    rows = _summaries(expired)
+    if retired_before := set(days) & set(delivered_days(lake.spark, lake.archive.path, "timestamp")):
+        rows = rows.unionByName(_reversals(lake.archive.read_where("timestamp", retired_before), expired))
+    append(lake.archive, rows.withColumn("run", F.lit(run)))
 
 
 def _summaries(silver: DataFrame) -> DataFrame:
-    return silver.groupBy(_DEVICE_DAY).agg(*totals(MEASURES))
+    ends = [F.min("detailed_timestamp").alias("first_at"), F.max("detailed_timestamp").alias("last_at")]
+    return silver.groupBy(_DELIVERY).agg(*ends, *totals(MEASURES))
+
+
+def _reversals(archived: DataFrame, expired: DataFrame) -> DataFrame:
+    """Negative totals that cancel those summaries whose readings are all among the expired ones again."""
+    standing = archived.groupBy(_SUMMARY).agg(*added_totals(MEASURES)).where("readings > 0")
+    is_back = """
+        any(detailed_timestamp = first_at) AND any(detailed_timestamp = last_at)
+        AND count_if(detailed_timestamp BETWEEN first_at AND last_at) >= readings
+    """
+    compared = standing.join(expired, _DELIVERY).groupBy(standing.columns).agg(F.expr(is_back).alias("is_back"))
+    return compared.where("is_back").select(*_SUMMARY, *[(-F.col(name)).alias(name) for name in total_names(MEASURES)])
+
+
+def _verify(lake: Lake, expired: DataFrame, days: list[date], run: str) -> None:
+    counted = expired.groupBy(_DELIVERY).agg(F.count("*").alias("readings"))
+    written = lake.archive.read_where("timestamp", days).where(F.col("run") == run)
+    if not counted.subtract(written.select(counted.columns)).isEmpty():
+        raise QualityError(f"{lake.archive.path} does not account for all expired readings; silver keeps them")

@@ -1,9 +1,18 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
+from airstrata.operators.averages import totals
 from airstrata.operators.quality import QualityError
-from airstrata.plans import retention
+from airstrata.plans import bronze, layers, retention
+from airstrata.plans.lake import Lake
+from airstrata.queries.drill import FailingTable, PowerCut
+from airstrata.queries.layers import silver_retention
 from airstrata.queries.sandbox import fill
-from tests.helpers import at, bag, clean, clean_frame, data_files, day, tuples
+from airstrata.sensors.schemas import MEASURES, READING_KEY
+from airstrata.sinks.upsert import upsert
+from tests.helpers import at, bag, clean, clean_frame, data_files, day, land, landed, tuples
 
 DAYS = {("a", day(1), True, 2, 1, 100.0), ("b", day(1), True, 1, 0, None), ("a", day(2), False, 1, 1, 65535.0)}
 
@@ -36,3 +45,66 @@ def test_nothing_leaves_silver_unless_the_archive_accounts_for_it(filled, monkey
     with pytest.raises(QualityError):
         retention.retire_days(filled, day(2))
     assert len(tuples(filled.silver.read())) == 4
+
+
+def arrive(lake, *rows):
+    upsert(lake.silver, clean_frame(lake.spark, rows), READING_KEY)
+
+
+def retired(lake):
+    retention.retire_days(lake, day(2))
+    return tuples(retention.device_days(lake), "archived", "readings", "avg_co2_level")
+
+
+def test_a_late_reading_is_added_to_its_retired_day_once(lake):
+    arrive(lake, *[clean("a", at(hours=hour), 100) for hour in range(17)])
+    assert retired(lake) == [(True, 17, 100.0)]
+    for _ in range(2):
+        arrive(lake, clean("a", at(minutes=90), 280))
+        assert retired(lake) == [(True, 18, 110.0)]
+    assert retired(lake) == [(True, 18, 110.0)]
+
+
+def test_an_arrival_day_that_is_loaded_again_replaces_its_summary(lake):
+    def load(rows, arrival_day):
+        land(lake, rows)
+        bronze.load_readings(lake, [arrival_day])
+        layers.build_silver(lake, [arrival_day])
+
+    load([landed(co2=100, time=f"0{hour}:00:00.000") for hour in (1, 2, 3)], day(1))
+    load([landed(co2=500, received=2, time="23:00:00.000")], day(2))
+    assert retired(lake) == [(True, 4, 200.0)]
+    load([landed(co2=200, time=f"0{hour}:00:00.000") for hour in (1, 2, 3, 4)], day(1))
+    assert retired(lake) == [(True, 5, 260.0)]
+
+
+def test_silver_may_change_between_a_stopped_run_and_its_rerun(lake, monkeypatch):
+    arrive(lake, *[clean("a", at(hours=hour), 100) for hour in range(3)])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(retention, "replace_days", None)
+        retention.retire_days(lake, day(2))
+    assert tuples(retention.device_days(lake), "archived", "readings") == [(False, 3)]
+    arrive(lake, clean("a", at(hours=5), 500))
+    assert retired(lake) == [(True, 4, 200.0)]
+
+
+@pytest.mark.parametrize(("name", "moves"), [("archive", 1), ("archive", 3), ("silver", 1), ("silver", 2)])
+def test_a_run_that_dies_among_its_renames_is_simply_started_again(filled, monkeypatch, name, moves):
+    table = getattr(filled, name)
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(Lake, name, FailingTable(table.spark, table.path, table.partitions, moves=moves))
+        retention.retire_days(filled, day(2))
+    retention.retire_days(filled, day(2))
+    assert history(filled) == dict.fromkeys(DAYS, 1)
+
+
+def test_an_archive_of_plain_daily_totals_is_added_to(spark, lake):
+    old = clean_frame(spark, [clean("a", at(), 100)]).groupBy("device", "timestamp").agg(*totals(MEASURES))
+    arrive(fill(lake, archive=old), clean("a", at(hours=1), 300))
+    assert retired(lake) == [(True, 2, 200.0)]
+
+
+def test_the_query_keeps_no_file_of_an_expired_day(spark, data_root):
+    files = silver_retention(spark, str(data_root / "sf0.001")).inputFiles()
+    silver = next(Path(urlsplit(uri).path).parents[1] for uri in files if "/silver/samples/" in uri)
+    assert min(path.parent.name for path in silver.rglob("*.parquet")) == "timestamp=2024-03-08"

@@ -7,9 +7,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from airstrata.plans.catch_up import catch_up
 from airstrata.plans.job import run_job
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import refresh
+from airstrata.plans.repair import repair_gold
 from airstrata.plans.spec import SpecError, read_spec
 from airstrata.session import build_session
 
@@ -20,6 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     what = parser.add_mutually_exclusive_group(required=True)
     what.add_argument("--conf-file", metavar="SPEC", help="a JSON spec, or the name of a shipped one")
     what.add_argument("--refresh", action="store_true", help="run all five sensor jobs in order")
+    what.add_argument("--catch-up", action="store_true", help="refresh the arrival days that are new or have changed")
+    what.add_argument("--repair-gold", action="store_true", help="check all of gold against silver, and repair it")
     parser.add_argument("--root", help="the lake's folder; fills {ROOT} in a spec")
     parser.add_argument("--env", help="the environment; overrides the spec's")
     parser.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DAY", help="only these days")
@@ -29,10 +33,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("airstrata").setLevel(logging.INFO)
 
-    if given.refresh:
+    if not given.conf_file:
         if not (given.root and given.env):
-            parser.error("--refresh needs --root and --env")
-        print(refresh(Lake(build_session("refresh"), given.root, given.env), given.dates, given.run_date))
+            parser.error("a job on a whole lake needs --root and --env")
+        if given.dates and not given.refresh:
+            parser.error("this job finds its days itself, and takes no --dates")
+        lake = Lake(build_session("lake"), given.root, given.env)
+        if given.refresh:
+            print(refresh(lake, given.dates, given.run_date))
+        elif given.catch_up:
+            print(*catch_up(lake, run_date=given.run_date))
+        else:
+            print(f"{repair_gold(lake).count()} readings repaired")
         return
     variables = {name: value for name, _, value in (pair.partition("=") for pair in given.set)}
     if given.root:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.analytics.reports import monthly_averages
-from airstrata.plans import bronze, erasure, layers, maintenance, retention
+from airstrata.plans import bronze, erasure, layers, maintenance, masking, repair, retention
+from airstrata.plans.catch_up import catch_up
 from airstrata.plans.lake import Lake
-from airstrata.queries.sandbox import Exports, disposable_lake, land_readings, new_lake
+from airstrata.queries.sandbox import Exports, disposable_lake, fill, land_readings, new_lake
 from airstrata.sensors import devices, readings
-from airstrata.sensors.schemas import AVERAGE_REPORT, SILVER_COLUMNS
+from airstrata.sensors.schemas import AVERAGE_REPORT, GOLD_COLUMNS, SILVER_COLUMNS
 from airstrata.sinks.reports import read_reports
 from airstrata.sinks.tables import append, compact, create
 from airstrata.sources.files import delivered_days
@@ -63,9 +66,10 @@ def silver_retention(
     spark: SparkSession, data_dir: str, *, cutoffs: Sequence[str] = ("2024-03-01", "2024-03-08")
 ) -> DataFrame:
     """Every device's days, from silver or its archive, after older readings were aged out at each of the cutoffs."""
-    lake = new_lake(spark, silver=Exports(spark, data_dir).stored_samples)
+    lake, discard = disposable_lake(spark, silver=Exports(spark, data_dir).stored_samples)
     for cutoff in cutoffs:
-        retention.retire_days(lake, cutoff)
+        for path in retention.retire_days(lake, cutoff):
+            discard(path)
     return retention.device_days(lake)
 
 
@@ -150,6 +154,22 @@ def incremental_refresh(
     return lake.gold.read()
 
 
+def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report after two refreshes that were given no days: one of a full landing zone, one after corrections."""
+    data = Exports(spark, data_dir)
+    lake = new_lake(
+        spark,
+        landed_readings=data.landing_samples,
+        silver=data.stored_samples,
+        gold=data.gold,
+        devices=data.stored_devices,
+    )
+    catch_up(lake)
+    land_readings(lake, data.resent_samples)
+    catch_up(lake)
+    return layers.update_averages(lake)
+
+
 def fix_days_through_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a full load and then a corrected delivery of some arrival days. Corrections never delete."""
     data = Exports(spark, data_dir)
@@ -196,6 +216,43 @@ def erase_customer(spark: SparkSession, data_dir: str, *, customer: str = "Ovrel
     return account
 
 
+def masked_environment_copy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_env: str = "preprod",
+    target_env: str = "nonprod",
+    key: str = "example-mask-key",
+) -> DataFrame:
+    """Every row of the four layers, with its `layer`, as copied to another environment under pseudonyms."""
+    data, target = Exports(spark, data_dir), replace(new_lake(spark), env=target_env)
+    source = replace(target, env=source_env)
+    fill(source, devices=data.stored_devices, bronze=data.bronze, silver=data.stored_samples, gold=data.gold)
+    masking.copy_masked(source, target, key)
+    copies = [
+        table.read().withColumnRenamed("code", "device").withColumn("layer", F.lit(name))
+        for name, table in target.layers.items()
+    ]
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), copies)
+    return rows.select("layer", *GOLD_COLUMNS)
+
+
+def repair_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows found missing or stale, as repaired, after devices and corrected readings bypassed the gold job."""
+    data = Exports(spark, data_dir)
+    lake = new_lake(
+        spark,
+        bronze=readings.to_bronze(data.resent_samples),
+        silver=data.stored_samples,
+        gold=data.gold,
+        devices=data.stored_devices,
+        landed_devices=data.landing_devices,
+    )
+    bronze.load_devices(lake)
+    layers.build_silver(lake)
+    return repair.repair_gold(lake)
+
+
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after it was appended to week by week and its small files merged. The rows are the same."""
     data, lake = Exports(spark, data_dir), new_lake(spark)

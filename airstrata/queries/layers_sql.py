@@ -202,3 +202,38 @@ ERASE_CUSTOMER = """
     FROM layers LEFT JOIN stored_devices ON code = device AND customer = 'Ovrelkin Estates'
     GROUP BY layer, received
 """
+
+_RESENT = cleaned(typed("resent_samples"))
+
+CATCH_UP_REFRESH = f"""
+    SELECT month, area, count(*) AS readings, {MEANS}
+    FROM {enriched(upserted(STORED, cleaned(BRONZE), _RESENT))} GROUP BY ALL
+"""
+
+REPAIR_GOLD = f"""
+    SELECT due.*, CASE
+        WHEN was.device IS NULL THEN 'missing'
+        WHEN (due.co2_level, due.humidity, due.temperature, due.timestamp, due.received) IS DISTINCT FROM
+             (was.co2_level, was.humidity, was.temperature, was.timestamp, was.received) THEN 'stale_reading'
+        WHEN (due.type, due.area, due.customer) IS DISTINCT FROM (was.type, was.area, was.customer) THEN 'stale_device'
+    END AS finding
+    FROM {enriched(upserted(STORED, _RESENT), UPDATED_DEVICES)} AS due
+    LEFT JOIN {GOLD} AS was ON was.device = due.device AND was.detailed_timestamp = due.detailed_timestamp
+    WHERE finding IS NOT NULL
+"""
+
+
+def _pseudonym(text: str, key: bytes = b"example-mask-key") -> str:
+    inner, outer = (bytes(byte ^ pad for byte in key.ljust(64, b"\0")).hex() for pad in (0x36, 0x5C))
+    digest = f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode({text}))))"
+    return f"CASE WHEN {text} = '' THEN '' ELSE {digest} END"
+
+
+MASKED_ENVIRONMENT_COPY = f"""
+    SELECT * REPLACE ({_pseudonym("device")} AS device, {_pseudonym("customer")} AS customer) FROM (
+        SELECT 'gold' AS layer, * FROM {GOLD}
+        UNION ALL BY NAME SELECT 'silver' AS layer, * FROM {STORED}
+        UNION ALL BY NAME SELECT 'bronze' AS layer, * FROM {BRONZE}
+        UNION ALL BY NAME SELECT 'devices' AS layer, code AS device, type, area, customer FROM stored_devices
+    )
+"""

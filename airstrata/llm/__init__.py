@@ -3,6 +3,7 @@
 They share these conventions:
 
 - A null text is an empty one, and bytes that are not UTF-8 count as U+FFFD.
+- A table without rows gives a result without rows, with the usual columns.
 - Operators that judge rows return their input with further columns. An input column that has the name of such a
   result column is replaced; all others pass through, whatever they are called.
 - Intermediate results are Parquet tables in `spark.checkpoint.dir`, so losing an executor costs only its running tasks.

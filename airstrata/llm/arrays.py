@@ -20,9 +20,13 @@ _SHAPE[ord("0") : ord("9") + 1] = ord("9")
 
 
 def runs(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of a text, binary or list array that hold about `RUN_BYTES`, or one larger value."""
-    is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-    lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
+    """Consecutive slices of a text, binary or list array that hold about `RUN_BYTES`, or one larger value.
+
+    Structs are measured by their first field.
+    """
+    measured = values.field(0) if pa.types.is_struct(values.type) else values
+    is_list = pa.types.is_list(measured.type) or pa.types.is_large_list(measured.type)
+    lengths = (pc.list_value_length if is_list else pc.binary_length)(measured).fill_null(0).to_numpy()
     offsets = offsets_of(lengths.astype(np.int64) * (8 if is_list else 1) + 1)
     start = 0
     while start < len(values):

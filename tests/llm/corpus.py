@@ -1,7 +1,9 @@
 """Small tables for the corpus operators. All texts, addresses and numbers in these tests are made up."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ CLASHING = [
     *["_key", "_found", "_derived", "_salt", "_entry", "_draw", "_origin", "_repeated", "a.b"],
 ]
 
+# A memory pool has to outlive the buffers that it gave out.
+_POOLS = []
+
 
 def documents(spark, texts):
     """From a list of texts, numbered from 0, or of pairs of id and text."""
@@ -49,3 +54,16 @@ def smallest_reachable(nodes, links):
         for a, b in changed:
             label[a] = label[b] = min(label[a], label[b])
     return label
+
+
+def peak_megabytes(work):
+    """The result of `work`, and the most memory that Python, numpy and Arrow held for it at once, or a little more."""
+    usual = pa.default_memory_pool()
+    _POOLS.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(_POOLS[-1])
+    tracemalloc.start()
+    try:
+        return work(), (tracemalloc.get_traced_memory()[1] + _POOLS[-1].max_memory()) / 1e6
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)

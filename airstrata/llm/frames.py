@@ -159,3 +159,15 @@ def scratch_tables() -> Iterator[Store]:
                 return copies.enter_context(temporary_copy(rows))
 
         yield store
+
+
+@contextmanager
+def successive_tables() -> Iterator[Store]:
+    """Like `scratch_tables` for the steps of an iteration: once a table is stored, the one before it is removed."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(scratch_tables())(rows)
+
+        yield store

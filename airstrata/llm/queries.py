@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.llm import bpe, url_filter, warc
+from airstrata.llm import bpe, codebooks, infill, url_filter, warc
 from airstrata.llm.exact_dedup import mark_copies, without_white_space
-from airstrata.llm.frames import whole_text
+from airstrata.llm.frames import stored, whole_text, with_looked_up
+from airstrata.llm.html_examples import starter_pages
 from airstrata.llm.jaccard import mark_near_copies
 from airstrata.llm.language import fit_languages, identify_languages
+from airstrata.llm.main_text import extract_main_text, fit_extractor
 from airstrata.llm.mixing import mix_sources, word_count
-from airstrata.llm.neighbours import quantized, top_inner_products
+from airstrata.llm.neighbours import top_inner_products
 from airstrata.llm.pii import find_personal_data, fit_tagger
 from airstrata.llm.pii_examples import starter_examples
 from airstrata.llm.pii_patterns import PATTERN_KINDS
 from airstrata.llm.quality import fit_quality, score_quality
+from airstrata.llm.vectors import quantized
 from airstrata.session import scratch_path
 
 URL_RULES = (
@@ -129,3 +133,36 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those linked by sharing at least 85% of their four-word shingles."""
     marked = mark_near_copies(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
     return marked.select("doc_id", "n_shingles", "component_id")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, with digests of the result and of the text restored."""
+    return infill.fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and squared error in 1/1024, its label's total error, and the books' digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = codebooks.compress(vectors.withColumn("embedding", quantized(F.col("embedding"))))
+    total = F.when(F.bool_and(F.isnotnull("error")), F.try_sum("error"))
+    per_label = stored(coded.groupBy(F.struct("label").alias("key")).agg(total.alias("total")))
+    labelled = with_looked_up(coded, F.struct("label"), per_label, "key", lambda found: {"label_error": found["total"]})
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return labelled.select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and markup."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), fit_extractor(starter_pages(spark)))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept")

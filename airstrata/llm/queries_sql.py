@@ -60,3 +60,70 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+INFILLED_DOCUMENTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+           len(units) AS n, sha256('1:' || doc_id) AS digest
+    FROM documents
+), numbered AS (
+    SELECT *, list_transform([1, 9, 17, 25], lambda place: CAST('0x' || substr(digest, place, 8) AS BIGINT)) AS h
+    FROM drawn
+), parts AS (
+    SELECT doc_id, whole, n, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           coalesce(array_to_string(units[1:a], ''), '') AS head,
+           coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+           coalesce(array_to_string(units[b + 1:n], ''), '') AS tail,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM numbered
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+
+def _assignment(step: int) -> str:
+    return f"""assigned{step} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((x - y) * (x - y)) AS distance
+    FROM components JOIN books{step} USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)"""
+
+
+def _lloyd_round(step: int) -> str:
+    return f"""{_assignment(step)}, books{step + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(mean, y) AS y
+    FROM books{step} LEFT JOIN (
+        SELECT part, entry, place, CAST(floor(sum(x) / count(*)) AS BIGINT) AS mean
+        FROM components JOIN assigned{step} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+
+EMBEDDING_CODES = f"""
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: CAST(floor(1024 * CAST(x AS DOUBLE)) AS BIGINT)) AS v,
+           row_number() OVER (ORDER BY vec_id) - 1 AS serial
+    FROM embeddings
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), components AS MATERIALIZED (
+    SELECT vec_id, serial, 4 * place // width AS part, place, x
+    FROM (SELECT vec_id, serial, len(v) AS width, unnest(range(len(v))) AS place, unnest(v) AS x FROM vectors)
+), books0 AS (
+    SELECT part, serial AS entry, place, x AS y FROM components WHERE serial < 256
+), {", ".join(map(_lloyd_round, range(4)))}, {_assignment(4)}, coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, CAST(sum(distance) AS BIGINT) AS error
+    FROM assigned4 GROUP BY vec_id
+)
+SELECT vec_id, code, error, CAST(sum(error) OVER (PARTITION BY label) AS BIGINT) AS label_error,
+       (SELECT sha256(string_agg(CAST(y AS VARCHAR), ',' ORDER BY part, entry, place)) FROM books4) AS codebooks_sha256
+FROM coded JOIN vectors USING (vec_id)
+"""

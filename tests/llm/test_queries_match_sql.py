@@ -8,6 +8,8 @@ QUERIES = {
     queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
     queries.exact_copies: queries_sql.EXACT_COPIES,
     queries.near_copy_components: queries_sql.NEAR_COPY_COMPONENTS,
+    queries.infilled_documents: queries_sql.INFILLED_DOCUMENTS,
+    queries.embedding_codes: queries_sql.EMBEDDING_CODES,
 }
 
 

@@ -34,7 +34,7 @@ def source(spark, lake):
 
 @pytest.mark.parametrize("key", ["k", "é" * 32, "x" * 65])
 def test_pseudonyms_are_the_standard_hmac(spark, key):
-    texts = [None, "", " ", "a", "A", "a ", "é", "é", "雨\n", "x" * 2000]
+    texts = [None, "", " ", "a", "A", "a ", "é", "e\u0301", "雨\n", "x" * 2000]
     rows = frame(spark, [(text,) for text in texts], "text string")
     assert dict(tuples(rows, "text", pseudonym(F.col("text"), key))) == {text: masked(text, key) for text in texts}
 

@@ -1,36 +1,46 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu et al., 2012).
 
-One more coordinate puts all candidates on a sphere, and queries are scaled onto it, so a higher inner product is a
-shorter distance. Every vector belongs to the cell of its nearest pivot. From a small summary of each cell, the triangle
-inequality bounds how far the neighbours of a cell's queries can be, and a candidate is sent only to those groups of
-query cells for which it might be close enough. Each group is then solved exactly, in blocks of bounded size.
+1. Every vector belongs to the cell of the pivot that is nearest in direction. Its `radius` is its angle to that pivot.
+2. Each query searches its own cell first. The k-th score found there is a `floor` for its result.
+3. From that floor and a summary of each cell, `voronoi.Cells` tells from what radius on a cell's candidates can matter.
+   Query cells that lie close together form a group, and a candidate is sent only to the groups for which it can.
+4. Groups are solved in blocks of bounded size, in which each query again skips the cells that it cannot need.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airstrata.llm.frames import every_slice, named, slice_of, stored, with_derived
+from airstrata.llm.frames import every_slice, named, scratch_tables, slice_of, stored, with_derived
+from airstrata.llm.vectors import EXACT_IN_DOUBLES, LONGEST, ROUNDING, is_complete, matrix_of
+from airstrata.llm.voronoi import Cells, Queries, choose_pivots, group_nearby, in_steps, place
 
-# By the Cauchy-Schwarz inequality, products of vectors with smaller squared lengths fit a long, or a double exactly.
-_FITS_LONG = 9.2e18
-_FITS_DOUBLE = 9e15
-# Distances are rounded, so their bounds are widened by far more than that error.
-_SLACK = 1e-5
-_SCORES_AT_ONCE = 1 << 21
-_RESULT = "query_id long, vec_id long, score long"
+_SAMPLE_PER_PIVOT = 16
+_SMALLEST_BLOCK = 2048
+_FOUND = "query_id long, vec_id long, score long, overflow long"
+_FLOORED = "id long, vector array<long>, cell int, serial long, floor double"
 
 
-def quantized(vector: Column, scale: int = 1024) -> Column:
-    """Each component times `scale`, rounded down. Null if the vector or a component is null or not finite."""
-    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+@dataclass(frozen=True)
+class Work:
+    """Counts the pairs `scored` and the candidates `shipped` to groups. A task that runs again counts again."""
+
+    scored: Accumulator
+    shipped: Accumulator
+
+    @classmethod
+    def counter(cls, spark: SparkSession) -> Work:
+        return cls(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
 
 
 def top_inner_products(
@@ -40,174 +50,217 @@ def top_inner_products(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    pivots: int = 256,
+    pivots: int | None = None,
+    sample_values: int = 1 << 23,
     block_values: int = 1 << 21,
+    work: Work | None = None,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Ids and vector components are integers. Ties go to the smaller id, and a query never finds its own id. Rows take no
-    part if their id, their vector or a component is null, or if the vector is longer than 3e9, so that scores could
-    overflow. Missing components of a shorter vector are 0. A repeated candidate can be found repeatedly, and queries
-    that share an id share one ranking.
+    part if their id, their vector or a component is null. Missing components of a shorter vector are 0. A repeated
+    candidate can be found repeatedly, and queries that share an id share one ranking. Scores are exact for vectors of
+    any length; only if one that is to be returned does not fit a long, reading it fails.
 
-    `pivots` rows become the cells' centres, and a task gets about `block_values` numbers from each side. Neither
-    changes the result. Only the pivots, and `k + 1` distances for each, reach the coordinating process.
+    There are `pivots` cells, by default the root of the number of candidates, as far as a sample of `sample_values`
+    numbers can place them. A task gets about `block_values` numbers from each side. None of the three changes the
+    result. Only that sample and a summary of each cell reach the coordinating process.
     """
-    if k < 1 or pivots < 1:
+    if k < 1 or (pivots is not None and pivots < 1):
         raise ValueError("k and pivots must be positive")
     spark = queries.sparkSession
     asked, offered = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
-    longest, width = offered.agg(F.max("square"), F.max(F.size("vector"))).first()
-    if longest is None:
-        return _ranked(spark.createDataFrame([], _RESULT), k)
-
-    centres = offered.orderBy(F.xxhash64("id", "vector")).limit(pivots).toArrow()["vector"].combine_chunks()
-    cells = _Cells.around(centres, width, longest)
-    serial = F.monotonically_increasing_id()
-    asked, offered = (
-        stored(with_derived(rows, F.col("vector"), place, "cell int, radius double").withColumn("serial", serial))
-        for rows, place in ((asked, cells.place_queries), (offered, cells.place_candidates))
+    rows, width = offered.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    if not rows:
+        return _ranked(spark.createDataFrame([], _FOUND), k)
+    centres = _pivots(offered, rows, width, pivots or math.isqrt(rows), sample_values)
+    block_rows = max(1, block_values // width)
+
+    def placed(side: DataFrame) -> DataFrame:
+        fields = "cell int, radius double, length double"
+        located = with_derived(side, F.col("vector"), lambda each: place(matrix_of(each, width), centres), fields)
+        return located.withColumn("serial", F.monotonically_increasing_id())
+
+    with scratch_tables() as store:
+        asked, offered = store(placed(asked)), stored(placed(offered))
+        cells, plan = _summaries(centres, asked, offered, block_rows)
+        search, per_cell = _Search(cells, k, work), F.broadcast(spark.createDataFrame(plan))
+        at_home = _together(asked.withColumn("floor", F.lit(-math.inf)), offered).join(per_cell, "cell")
+        pieces = at_home.withColumn("piece", slice_of("serial", "pieces")).groupBy("cell", "piece")
+        floored = pieces.applyInArrow(lambda piece: search.floors(piece), _FLOORED)
+        asked = stored(floored.join(per_cell.select("cell", "group", "query_slices"), "cell"))
+
+    # Few queries would otherwise leave most cores without a block.
+    data_rows = min(block_rows, max(rows // spark.sparkContext.defaultParallelism + 1, _SMALLEST_BLOCK))
+    routes = stored(_routes(asked, search, per_cell, data_rows))
+    sent_queries = asked.join(F.broadcast(routes.select("group", "data_slices").distinct()), "group").withColumns(
+        {"row": slice_of("serial", "query_slices"), "column": every_slice("data_slices")}
     )
-    block_rows = max(1, block_values // max(1, width))
-    groups, routes = (F.broadcast(spark.createDataFrame(each)) for each in _plan(cells, asked, offered, k, block_rows))
-
-    sent_queries = asked.join(groups, "cell").select(
-        "group", slice_of("serial", "query_slices"), every_slice("data_slices"), F.lit(True), "id", "vector", "square"
-    )
-    sent_data = offered.join(routes, "cell").where("radius >= least_radius").select(
-        "group", every_slice("query_slices"), slice_of("serial", "data_slices"), F.lit(False), "id", "vector", "square"
-    )
-    blocks = sent_queries.union(sent_data).toDF("group", "row", "column", "asks", "id", "vector", "square")
-    found = blocks.groupBy("group", "row", "column").applyInArrow(lambda block: _solve(block, width, k), _RESULT)
-    return _ranked(found, k)
+    own_slice = F.expr(f"int((before + pmod(xxhash64(serial), rows)) div {data_rows})")
+    sent_data = offered.join(routes, "cell").where("radius >= least_radius")
+    sent_data = sent_data.withColumns({"row": every_slice("query_slices"), "column": own_slice})
+    blocks = _together(sent_queries, sent_data, "group", "row", "column").groupBy("group", "row", "column")
+    return _ranked(blocks.applyInArrow(lambda block: search.solve(block), _FOUND), k)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     typed = rows.select(named(id_column).cast("long"), named(vector_column).cast("array<long>")).toDF("id", "vector")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.withColumn("square", square).where(F.col("id").isNotNull() & (F.col("square") < _FITS_LONG))
-
-
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Components beyond `width` meet only zeros in every candidate."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    return typed.where(F.col("id").isNotNull() & is_complete(F.col("vector")))
+
+
+def _pivots(offered: DataFrame, rows: int, width: int, wanted: int, sample_values: int) -> np.ndarray:
+    count = max(1, min(wanted, sample_values // (width * _SAMPLE_PER_PIVOT)))
+    size = count * _SAMPLE_PER_PIVOT
+    sample = offered.where(F.pmod(F.xxhash64("id"), F.lit(rows)) < size).orderBy("id").limit(size).toArrow()
+    return choose_pivots(matrix_of(sample["vector"].combine_chunks(), width), count)
+
+
+def _summaries(pivots: np.ndarray, asked: DataFrame, offered: DataFrame, block_rows: int) -> tuple[Cells, pa.Table]:
+    """The cells, and a row for each: its candidate `rows`, its `pieces` at home, and its queries' `group`."""
+    sides = offered.select("cell", "radius", "length").unionByName(asked.select("cell"), allowMissingColumns=True)
+    totals = [F.count_if(F.isnull("radius")), F.count("radius"), F.max("radius"), F.max("length")]
+    found = sides.groupBy("cell").agg(*totals).fillna(0).toArrow()
+    summary = np.zeros((len(totals), len(pivots)))
+    summary[:, found["cell"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+    queries, rows = summary[:2].astype(np.int64)
+
+    group = group_nearby(pivots, queries > 0, -(-queries.sum() // block_rows))
+    plan = {
+        "cell": np.arange(len(pivots), dtype=np.int32),
+        "rows": rows,
+        "pieces": np.maximum(queries, rows) // block_rows + 1,
+        "group": group,
+        "query_slices": -(-np.bincount(group, queries).astype(np.int64) // block_rows)[group],
+    }
+    return Cells(pivots, np.where(rows > 0, summary[2], -np.inf), summary[3]), pa.table(plan)
+
+
+def _routes(asked: DataFrame, search: _Search, per_cell: DataFrame, data_rows: int) -> DataFrame:
+    """From what `least_radius` on each `group` needs each `cell`, and how many rows of other cells come `before` it."""
+    needs = asked.mapInArrow(search.needs, "group long, query_slices long, cell int, least_radius double")
+    routes = needs.groupBy("group", "query_slices", "cell").agg(F.min("least_radius").alias("least_radius"))
+    group = Window.partitionBy("group")
+    return routes.join(per_cell.select("cell", "rows"), "cell").withColumns(
+        {
+            "before": F.sum("rows").over(group.orderBy("cell")) - F.col("rows"),
+            "data_slices": F.ceil(F.sum("rows").over(group) / data_rows),
+        }
+    )
 
 
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = np.square(points).sum(axis=1)[:, None] + np.square(others).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(np.maximum(squares, 0))
+def _together(queries: DataFrame, data: DataFrame, *key: str) -> DataFrame:
+    """Queries are the rows with a `floor`, and candidates those with a `radius`."""
+    shared = [*key, "id", "vector", "cell", "serial"]
+    return queries.select(*shared, "floor").unionByName(data.select(*shared, "radius"), allowMissingColumns=True)
 
 
-def _on_sphere(vectors: np.ndarray, length: float) -> np.ndarray:
-    inside = vectors / length
-    return np.column_stack([inside, np.sqrt(np.maximum(1 - np.square(inside).sum(axis=1), 0))])
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    complaint = F.format_string("the score of query %d and vector %d does not fit a long", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint)).alias("score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)
 
 
-@dataclass(frozen=True)
-class _Cells:
-    pivots: np.ndarray
-    width: int
-    length: float
+class _Side(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    floats: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
-    def around(cls, centres: pa.Array, width: int, longest_square: float) -> _Cells:
-        length = max(longest_square, 1) ** 0.5
-        return cls(_on_sphere(_matrix(centres, width), length), width, length)
-
-    def place_candidates(self, vectors: pa.Array) -> list[np.ndarray]:
-        return self._nearest(_on_sphere(_matrix(vectors, self.width), self.length))
-
-    def place_queries(self, vectors: pa.Array) -> list[np.ndarray]:
-        points = _matrix(vectors, self.width).astype(float)
-        directions = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
-        return self._nearest(np.column_stack([directions, np.zeros(len(points))]))
+    def of(cls, rows: pa.Table, width: int) -> _Side:
+        vectors = matrix_of(rows["vector"].combine_chunks(), width)
+        floats = vectors.astype(float)
+        return cls(rows["id"].to_numpy(), vectors, floats, np.linalg.norm(floats, axis=1))
 
-    def _nearest(self, points: np.ndarray) -> list[np.ndarray]:
-        distances = _distances(points, self.pivots)
-        return [distances.argmin(axis=1), distances.min(axis=1)]
+    def take(self, rows: np.ndarray | slice) -> _Side:
+        return _Side(*[each[rows] for each in self])
 
 
-def _extents(placed: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's number of rows and its radius."""
-    counts, radii = np.zeros(cells, np.int64), np.zeros(cells)
-    for cell, rows, radius in placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
-        counts[cell], radii[cell] = rows, radius
-    return counts, radii
-
-
-def _plan(cells: _Cells, asked: DataFrame, offered: DataFrame, k: int, block_rows: int) -> tuple[pa.Table, pa.Table]:
-    """Each query cell's group, and from what radius on a candidate cell's rows go to a group.
-
-    The tables have at most a row per pivot and per pair of pivots.
-    """
-    apart = _distances(cells.pivots, cells.pivots)
-    query_counts, query_radii = _extents(asked, len(apart))
-    data_counts, data_radii = _extents(offered, len(apart))
-    innermost = F.row_number().over(Window.partitionBy("cell").orderBy("radius", "id"))
-    summary = offered.select("id", "cell", "radius", innermost.alias("place")).where(F.col("place") <= k + 1).toArrow()
-    _, distinct = np.unique(summary["id"].to_numpy(), return_index=True)
-
-    # Of any k + 1 ids at most one is a query's own, so its k neighbours are no farther away than they are.
-    reach = np.full(len(apart), np.inf)
-    if len(distinct) > k:
-        witnesses = apart[:, summary["cell"].to_numpy()[distinct]] + summary["radius"].to_numpy()[distinct]
-        reach = query_radii + np.partition(witnesses, k, axis=1)[:, k]
-    least_radii = apart - (query_radii + reach + _SLACK)[:, None]
-
-    used = np.flatnonzero(query_counts)
-    group_of = _group_nearby(apart[np.ix_(used, used)], -(-query_counts.sum() // block_rows))
-    groups = group_of.max(initial=-1) + 1
-    least_radius = np.full((groups, len(apart)), np.inf)
-    np.minimum.at(least_radius, group_of, least_radii[used])
-    needed = (least_radius <= data_radii) & (data_counts > 0)
-    query_slices = -(-np.bincount(group_of, query_counts[used], groups).astype(np.int64) // block_rows)
-    data_slices = np.maximum(-(-(needed @ data_counts) // block_rows), 1)
-
-    def table(group: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        slices = {"query_slices": query_slices[group], "data_slices": data_slices[group]}
-        return pa.table({"group": group, **columns, **slices})
-
-    receiver, sender = np.nonzero(needed)
-    return table(group_of, cell=used), table(receiver, cell=sender, least_radius=least_radius[needed])
-
-
-def _group_nearby(apart: np.ndarray, groups: int) -> np.ndarray:
-    """Number the cells' groups: seeds are chosen farthest first, and each cell joins the nearest."""
-    group_of, nearest = np.zeros(len(apart), np.int64), np.full(len(apart), np.inf)
-    for group in range(min(groups, len(apart))):
-        to_seed = apart[nearest.argmax()]
-        group_of[to_seed < nearest] = group
-        nearest = np.minimum(nearest, to_seed)
-    return np.unique(group_of, return_inverse=True)[1]
-
-
-def _solve(block: pa.Table, width: int, k: int) -> pa.Table:
-    """The best `k` of a block's candidates for each of its queries."""
-    block = block.sort_by("id")
-    asks, ids = block["asks"].to_numpy(), block["id"].to_numpy()
-    exact = np.float64 if pc.max(block["square"]).as_py() < _FITS_DOUBLE else np.int64
-    vectors = _matrix(block["vector"].combine_chunks(), width).astype(exact)
-    query_ids, queries, data_ids, data = ids[asks], vectors[asks], ids[~asks], vectors[~asks]
-
-    found = [np.empty((3, 0), np.int64)]
-    k, step = min(k, len(data)), max(1, _SCORES_AT_ONCE // max(1, len(data)))
-    for start in range(0, len(queries) if k else 0, step):
-        asking = query_ids[start : start + step]
-        scores = (queries[start : start + step] @ data.T).astype(np.int64)
-        own = asking[:, None] == data_ids
-        scores[own] = np.iinfo(np.int64).min
-        last = np.partition(scores, -k, axis=1)[:, -k, None]
-        above, tied = scores > last, scores == last
-        # Candidates are ordered by id, so the first of the tied ones fill the remaining places.
-        chosen = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
-        query, candidate = np.nonzero(chosen & ~own)
-        found.append(np.stack([asking[query], data_ids[candidate], scores[query, candidate]]))
-    return pa.table(dict(zip(["query_id", "vec_id", "score"], np.concatenate(found, axis=1))))
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks do. Finds are columns of a query's place, a candidate's id, the score, and its overflow's sign."""
+
+    cells: Cells
+    k: int
+    work: Work | None
+
+    def floors(self, block: pa.Table) -> pa.Table:
+        asking, _, floors = self._best(block)
+        return asking.select(["id", "vector", "cell", "serial"]).append_column("floor", pa.array(floors))
+
+    def needs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everywhere = np.arange(len(self.cells.pivots), dtype=np.int32)
+        for batch in batches:
+            groups, (_, queries) = batch["group"].to_numpy(), self._queries(pa.table(batch))
+            for group in np.unique(groups):
+                members, least = np.flatnonzero(groups == group), np.full(len(everywhere), np.inf)
+                for some in in_steps(members, len(everywhere)):
+                    least = np.minimum(least, self.cells.least_radii(queries.take(some), everywhere).min(axis=0))
+                needed = least <= self.cells.radii
+                labels = batch.select(["group", "query_slices"]).take(np.full(needed.sum(), members[0]))
+                yield labels.append_column("cell", everywhere[needed]).append_column("least_radius", least[needed])
+
+    def solve(self, block: pa.Table) -> pa.Table:
+        asking, (query, *rest), _ = self._best(block)
+        if self.work:
+            self.work.shipped.add(len(block) - len(asking))
+        return pa.table([asking["id"].take(query), *rest], ["query_id", "vec_id", "score", "overflow"])
+
+    def _queries(self, rows: pa.Table) -> tuple[_Side, Queries]:
+        side = _Side.of(rows, self.cells.pivots.shape[1])
+        return side, self.cells.queries(side.floats, rows["cell"].to_numpy(), rows["floor"].to_numpy().copy())
+
+    def _best(self, block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """A block's queries, the best `k` finds of each that reach its floor, and the floors as those raise them."""
+        asking, offering = (block.filter(block[name].is_valid()) for name in ("floor", "radius"))
+        offering = offering.sort_by([("cell", "ascending"), ("id", "ascending")])
+        (side, queries), data = self._queries(asking), _Side.of(offering, self.cells.pivots.shape[1])
+        cells, starts = np.unique(offering["cell"].to_numpy(), return_index=True)
+
+        radii, finds = offering["radius"].to_numpy(), [np.empty((4, 0), np.int64)]
+        for cell, (start, end) in zip(cells, pairwise([*starts, len(offering)])):
+            reaching = np.flatnonzero(self.cells.least_radii(queries, [cell])[:, 0] <= radii[start:end].max())
+            if self.work:
+                self.work.scored.add(len(reaching) * int(end - start))
+            for some in in_steps(reaching, end - start):
+                query, *rest = _contenders(side.take(some), data.take(slice(start, end)), queries.floors[some], self.k)
+                finds.append(np.stack([some[query], *rest]))
+                if sum(each.shape[1] for each in finds) > 3 * self.k * len(asking):
+                    finds = [_leading(finds, queries.floors, self.k)]
+        return asking, _leading(finds, queries.floors, self.k), queries.floors
+
+
+def _contenders(queries: _Side, data: _Side, floors: np.ndarray, k: int) -> list[np.ndarray]:
+    """Finds that include each query's best `k` among candidates which are ordered by id, and few others."""
+    scores = low = high = queries.floats @ data.floats.T
+    if queries.lengths.max() * data.lengths.max() >= EXACT_IN_DOUBLES:
+        bounds = np.outer(queries.lengths, data.lengths)
+        doubt = np.where(bounds < EXACT_IN_DOUBLES, 0, bounds * ROUNDING)
+        low, high = scores - doubt, scores + doubt
+    contends = (high >= floors[:, None]) & (queries.ids[:, None] != data.ids)
+    if len(crowded := np.flatnonzero(contends.sum(axis=1) > k)):
+        at_least, at_most = np.where(contends[crowded], low[crowded], -np.inf), high[crowded]
+        last = np.partition(at_least, -k, axis=1)[:, -k, None]
+        # What can at best tie with the k-th score is beaten once k smaller ids have surely reached that.
+        sure = at_least >= last
+        contends[crowded] &= (at_most > last) | ((at_most == last) & (sure.cumsum(axis=1, dtype=np.int32) - sure < k))
+
+    pairs = query, candidate = np.nonzero(contends)
+    rounded = low[pairs] < high[pairs]
+    score, overflow = np.where(rounded, 0, scores[pairs]).astype(np.int64), np.zeros(len(query), np.int64)
+    for pair in np.flatnonzero(rounded):
+        exact = math.sumprod(queries.vectors[query[pair]].tolist(), data.vectors[candidate[pair]].tolist())
+        score[pair] = fitting = min(max(exact, -LONGEST - 1), LONGEST)
+        overflow[pair] = (exact > fitting) - (exact < fitting)
+    return [query, data.ids[candidate], score, overflow]
+
+
+def _leading(finds: list[np.ndarray], floors: np.ndarray, k: int) -> np.ndarray:
+    """Each query's best `k` finds. If it has that many, its floor is raised to the last one's score."""
+    query, candidate, score, overflow = found = np.concatenate(finds, axis=1)
+    query, _, score, overflow = found = found[:, np.lexsort((candidate, ~score, -overflow, query))]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    last = (rank == k - 1) & (overflow >= 0)
+    floors[query[last]] = np.maximum(floors[query[last]], score[last])
+    return found[:, rank < k]

@@ -13,10 +13,10 @@ import xxhash
 RUN_BYTES = 1 << 20
 
 # What each byte stands for in a word's shape. Letters beyond ASCII count as lower case.
-_SHAPE = np.arange(256, dtype=np.uint8)
-_SHAPE[ord("A") : ord("Z") + 1] = ord("A")
-_SHAPE[ord("a") : ord("z") + 1] = _SHAPE[128:] = ord("a")
-_SHAPE[ord("0") : ord("9") + 1] = ord("9")
+SHAPE = np.arange(256, dtype=np.uint8)
+SHAPE[ord("A") : ord("Z") + 1] = ord("A")
+SHAPE[ord("a") : ord("z") + 1] = SHAPE[128:] = ord("a")
+SHAPE[ord("0") : ord("9") + 1] = ord("9")
 
 
 def runs(values: pa.Array) -> Iterator[pa.Array]:
@@ -35,6 +35,30 @@ def runs(values: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
+def windows(texts: pa.Array, last_cut: Callable[[pa.Array], int] | None = None) -> Iterator[pa.Array]:
+    """A run as it is or, if it is one long text, consecutive parts of that with about `RUN_BYTES` each.
+
+    `last_cut` gives the last byte offset at which a part may end, or 0 if there is none, which doubles the part.
+    """
+    data, _ = flat_bytes(texts)
+    start, size = 0, RUN_BYTES
+    while len(texts) == 1 and start + size < len(data):
+        part = window(data, start, size)
+        if length := last_cut(part) if last_cut else len(flat_bytes(part)[0]):
+            yield window(data, start, length)
+        start, size = start + length, RUN_BYTES if length else 2 * size
+    if not start or start < len(data):
+        yield window(data, start, size) if start else texts
+
+
+def window(data: np.ndarray, start: int, size: int) -> pa.Array:
+    """So many bytes of a text, and the rest of their last character, as an array of one text. Nothing is copied."""
+    end = min(start + size, len(data))
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return cut(data[start:end], np.array([0, end - start])).view(pa.large_string())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -109,7 +133,7 @@ def ngram_hashes(items: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.nda
 def shapes(words: pa.Array) -> pa.Array:
     """Each word with its runs of capitals, small letters, digits or one symbol shortened to `A`, `a`, `9` or it."""
     data, offsets = flat_bytes(words)
-    kinds = _SHAPE.take(data)
+    kinds = SHAPE.take(data)
     changes = np.ones(len(kinds) + 1, bool)
     changes[1:-1] = kinds[1:] != kinds[:-1]
     changes[offsets] = True
@@ -125,11 +149,13 @@ class Words:
     offsets: np.ndarray  # of each text in `values`
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, alone: np.ndarray | None = None) -> Words:
+        """The bytes that are flagged in `alone` are words by themselves."""
         data, bounds = flat_bytes(texts)
         solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = solid[1:] & solid[:-1]
+        sticky = solid if alone is None else solid & ~alone
+        joined[1:-1] = sticky[1:] & sticky[:-1]
         joined[bounds] = False
         starts, lasts = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:])
         return cls(cut(data[solid], offsets_of(lasts - starts + 1)), starts, np.searchsorted(starts, bounds))

@@ -6,10 +6,14 @@ Sequences lie end to end in one array of tokens, and are processed position by p
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+_REMEMBERED_STEPS = 12
+
 
 @dataclass(frozen=True)
 class Crf:
@@ -23,25 +27,31 @@ class Crf:
             scores += self.emission.take(row, axis=0)
         return scores
 
+    def bundled(self, bundles: np.ndarray) -> Crf:
+        """The same field with one feature for each column of `bundles`, which stands for all features in it."""
+        return Crf(self.scores(bundles), self.transition)
+
+    def surely_outside(self, scores: np.ndarray) -> np.ndarray:
+        """Tokens that the best path leaves outside, however the last sequence goes on. Sequences can be cut there.
+
+        No token can gain more over "outside" than with its best label and the best way in and out. The best path leaves
+        "outside" only for stretches in which those gains add up to something, and running sums find them all.
+        """
+        moves = self.transition
+        visit = moves.max(axis=0) - moves[0, 0] + np.maximum(moves[:, 0] - moves[0, 0], 0)
+        gains = np.ascontiguousarray(scores.T[1:] + visit[1:, None]).max(axis=0) - scores[:, 0]
+        sums = np.cumsum(np.concatenate([[0], gains, [(moves - moves[0]).max()]]), dtype=np.float64)
+        return np.maximum.accumulate(sums[::-1])[-2:0:-1] < np.minimum.accumulate(sums[:-2])
+
     def decode(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The most likely labels. `starts` tells of each token whether it opens a sequence.
 
         Viterbi's algorithm runs only on the stretches where the best path can leave "outside", which for most text
         are few and short. The result is the same as if it ran everywhere.
         """
-        scores, moves = self.scores(features), self.transition
-        leads = np.ascontiguousarray(scores.T[1:] - scores.T[0])
-        # A token is outside if no label would gain by replacing that, whatever its neighbours' labels are.
-        swap = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        doubtful = (leads + swap[1:, None]).max(axis=0) >= 0
-        opens = starts | ~np.roll(doubtful, 1)
-        # So is a whole stretch unless some token in it gains over staying outside, with the best way in and out.
-        visit = moves.max(axis=0) - moves[0, 0] + np.maximum(moves[:, 0] - moves[0, 0], 0)
-        stretch = np.cumsum(opens)
-        doubtful &= np.isin(stretch, stretch[doubtful & ((leads + visit[1:, None]).max(axis=0) >= 0)])
-
-        labels = np.zeros(len(scores), np.int64)
-        labels[doubtful] = viterbi(scores[doubtful], moves, opens[doubtful])
+        scores = self.scores(features)
+        doubtful, labels = ~self.surely_outside(scores), np.zeros(len(scores), np.int64)
+        labels[doubtful] = viterbi(scores[doubtful], self.transition, (starts | ~np.roll(doubtful, 1))[doubtful])
         return labels
 
 
@@ -89,29 +99,62 @@ def expectations(scores: np.ndarray, transition: np.ndarray, starts: np.ndarray)
 
 
 def train(
+    bundles: np.ndarray,
     features: np.ndarray,
     starts: np.ndarray,
     labels: np.ndarray,
     shape: tuple[int, int],
     *,
-    steps: int = 50,
-    rate: float = 0.5,
-    penalty: float = 0.1,
+    steps: int = 60,
+    penalty: float = 0.5,
 ) -> Crf:
-    """Maximise the L2-penalised likelihood of `labels` by AdaGrad, for `shape` features and labels."""
+    """Maximise the L2-penalised likelihood of `labels` for `shape` features and labels.
+
+    The tokens' `features` are numbers of columns in `bundles`, as `Crf.bundled` takes them.
+    """
     size, kinds = shape
     seen = np.zeros((kinds, kinds))
     np.add.at(seen, (np.where(starts, 0, np.roll(labels, 1)), labels), 1)
     np.add.at(seen, (labels[np.append(starts[1:], True)], 0), 1)
 
-    weights, squares = np.zeros((size + kinds, kinds)), np.full((size + kinds, kinds), 1e-8)
-    model = Crf(weights[:size], weights[size:])
-    slots = features.ravel().astype(np.intp)
-    for _ in range(steps):
-        errors, expected = expectations(model.scores(features), model.transition, starts)
+    def per_feature(per_token: np.ndarray) -> np.ndarray:
+        return _added_up(_added_up(per_token, features, bundles.shape[1]), bundles, size)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        model = Crf(weights[:size], weights[size:])
+        errors, expected = expectations(model.bundled(bundles).scores(features), model.transition, starts)
         errors[np.arange(len(labels)), labels] -= 1
-        by_feature = [np.bincount(slots, np.tile(error, len(features)), size) for error in errors.T]
-        gradient = np.concatenate([np.transpose(by_feature), expected - seen]) + penalty * weights
-        squares += gradient**2
-        weights -= rate * gradient / np.sqrt(squares)
-    return Crf(model.emission.astype(np.float32), model.transition.astype(np.float32))
+        return np.concatenate([per_feature(errors), expected - seen]) + penalty * weights
+
+    uses = np.concatenate([per_feature(np.eye(kinds)[labels]), seen])
+    weights = _minimum(gradient, 1 / np.sqrt(uses + 10), steps).astype(np.float32)
+    return Crf(weights[:size], weights[size:])
+
+
+def _minimum(gradient: Callable[[np.ndarray], np.ndarray], scales: np.ndarray, steps: int) -> np.ndarray:
+    """L-BFGS from zero for a strictly convex function. `scales` is a first guess at its inverse curvatures."""
+    point, history = np.zeros_like(scales), deque(maxlen=_REMEMBERED_STEPS)
+    slope = gradient(point)
+    length = 0.1 / max(np.abs(slope * scales).max(), 1)
+    for _ in range(steps):
+        if np.abs(slope).max() < 1e-6:
+            break
+        move, factors = -slope, []
+        for step, change in reversed(history):
+            factors.append(np.vdot(step, move) / np.vdot(step, change))
+            move -= factors[-1] * change
+        move *= length * scales
+        for step, change in history:
+            move += (factors.pop() - np.vdot(change, move) / np.vdot(step, change)) * step
+        move /= max(np.abs(move).max(), 1)
+        while np.vdot(reached := gradient(point + move), move) > -0.5 * np.vdot(slope, move):
+            move /= 2
+        history.append((move, change := reached - slope))
+        point, slope, length = point + move, reached, np.vdot(move, change) / np.vdot(change, scales * change)
+    return point
+
+
+def _added_up(errors: np.ndarray, features: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` features, the sum of the rows of `errors` whose column in `features` holds it."""
+    slots = features.ravel().astype(np.intp)
+    return np.column_stack([np.bincount(slots, np.tile(error, len(features)), size) for error in errors.T])

@@ -1,13 +1,14 @@
 """Finding personal data: patterns for the kinds with a fixed form, and a conditional random field for the others.
 
-The field tags the words of each line. Its features are the shape of a word and of its two neighbours on each side, the
-shapes' lengths, and those words themselves, with and without punctuation, if the labelled table holds them often,
-which picks up cues like "Dr.".
+The field tags the tokens of each line: words, and the quotes, brackets and separators between them, so that a value
+stands alone in `KEY=value` and in JSON. It sees a token and two neighbours on each side: their shapes and lengths,
+their classes from `pii_words`, and the tokens themselves if the labelled table holds them often.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,88 +17,134 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Words, flat_bytes, hashes, mixed, offsets_of, owners, shapes
+from airstrata.llm.arrays import RUN_BYTES, SHAPE, Words, flags, flat_bytes, hashes, mixed, owners, shapes, window
 from airstrata.llm.crf import Crf, train
 from airstrata.llm.frames import whole_text, with_derived
 from airstrata.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from airstrata.llm.pii_words import SECRET_ENDINGS, WORD_CLASSES
+
+Span = tuple[str, int, int]
 
 _NEIGHBOURS = (-2, -1, 0, 1, 2)
+# A token's features depend on so many others on each side, since a neighbour's depend on whether it is repeated.
+_REACH = max(_NEIGHBOURS) + 1
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 10, 11, 12, 13, 16, 20)
-_RAREST_ATTRIBUTE = 3
-# Attributes that the table lacked share one number, and so does the edge of a line.
-_UNKNOWN, _EDGE, _RESERVED = 0, 1, 2
+_RAREST_ATTRIBUTE = 8
+# Attributes that the table lacked share one number. So do the edge of a line, and words that repeat their neighbour.
+_UNKNOWN, _EDGE, _ECHO, _RESERVED = range(4)
 _SPANS = "spans: array<struct<kind: string, start: int, end: int>>"
 
+_STANDS_ALONE = np.isin(np.arange(256), list(b"=:,;\"'`()[]{}<>?&|"))
+# A bit each for capitals, other letters, digits and the rest.
+_INGREDIENT = np.select([SHAPE == ord(shape) for shape in "Aa9"], [1, 2, 4], 8).astype(np.uint8)
+
 
 @dataclass(frozen=True)
 class Tagger:
-    """Kind number k has the label 2k + 1 on a span's first word, and 2k + 2 on its others."""
+    """Kind number k has the label 2k + 1 on a span's first token, and 2k + 2 on its others."""
 
     kinds: tuple[str, ...]
-    longest: int  # the most words in any labelled span
+    classes: dict[str, int]  # by word in lower case
     attributes: np.ndarray  # ascending hashes
     crf: Crf
 
-    def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        """Each text's tagged spans in code points, without the punctuation around them.
-
-        A chain cannot count, so a span of over twice as many words as any labelled one is taken for a mistake.
+    def spans(self, texts: pa.Array, window_bytes: int = RUN_BYTES) -> list[list[Span]]:
+        """Each text's tagged spans in code points, without the punctuation around them."""
+        data, _ = flat_bytes(texts)
+        if not self.kinds:
+            return [[] for _ in range(len(texts))]
+        if len(texts) == 1 and len(data) > window_bytes:
+            return [list(self._in_windows(data, window_bytes))]
+        lines = _Lines(texts, self.classes)
+        crf, features = self._applied_to(lines)
+        return self._spans_of(lines, crf.decode(features, lines.opens))
+
+    def _applied_to(self, lines: _Lines) -> tuple[Crf, np.ndarray]:
+        bundles, features = lines.features(self.attributes)
+        return self.crf.bundled(bundles), features
+
+    def _in_windows(self, data: np.ndarray, window_bytes: int) -> Iterator[Span]:
+        """The same spans for one long text. It is cut after tokens that end a line or that every best path leaves out.
+
+        Each window starts a few tokens before the cut, which serve as context only. One without any cut is doubled.
         """
-        found = [[] for _ in range(len(texts))]
-        lines = _Lines(texts)
-        if not len(lines.words.values) or not self.kinds:
-            return found
-        labels = self.crf.decode(lines.features(self.attributes), lines.opens)
-        kind = (labels - 1) // 2
+        start = chars = settled = 0
+        size = window_bytes
+        while True:
+            lines, is_last = _Lines(window(data, start, size), self.classes), start + size >= len(data)
+            crf, features = self._applied_to(lines)
+            outside = crf.surely_outside(crf.scores(features[:, : -_REACH - 1]))
+            ends = np.flatnonzero(outside | lines.opens[1:-_REACH]) + 1
+            end = len(lines.opens) if is_last else ends.max(initial=0)
+            if not is_last and end <= _REACH:
+                size *= 2
+                continue
+            labels, opens = np.zeros(len(lines.opens), np.int64), lines.opens[settled:end].copy()
+            opens[:1] = True
+            labels[settled:end] = crf.decode(features[:, settled:end], opens)
+            yield from ((kind, chars + first, chars + last) for kind, first, last in self._spans_of(lines, labels)[0])
+            if is_last:
+                return
+            step = int(lines.words.starts[end - _REACH])
+            chars += int(np.count_nonzero((data[start : start + step] & 0xC0) != 0x80))
+            start, size, settled = start + step, window_bytes, _REACH
+
+    def _spans_of(self, lines: _Lines, labels: np.ndarray) -> list[list[Span]]:
+        found, kind = [[] for _ in lines.words.offsets[1:]], (labels - 1) // 2
         continues = (labels % 2 == 0) & (kind == np.roll(kind, 1)) & ~lines.opens
         firsts = np.flatnonzero((labels > 0) & ~continues)
-        lasts = np.flatnonzero((labels > 0) & ~np.append(continues[1:], False))
+        lasts = np.flatnonzero((labels > 0) & ~np.roll(continues, -1))
         starts, ends = lines.bounds(firsts)[0], lines.bounds(lasts)[1]
         for first, last, start, end in zip(firsts.tolist(), lasts.tolist(), starts.tolist(), ends.tolist()):
             head, tail = (lines.words.values[word].as_py().decode() for word in (first, last))
             start += len(head) - len(head.lstrip("\"'[<{*"))
-            end -= len(tail) - len(tail.rstrip(string.punctuation))
-            if start < end and last - first < 2 * self.longest:
+            end -= len(tail) - len(tail.rstrip(string.punctuation).removesuffix("'s"))
+            if start < end:
                 found[lines.owner[first]].append((self.kinds[kind[first]], start, end))
         return found
 
 
-def fit_tagger(labelled: DataFrame, *, max_bytes: int = 1 << 20) -> Tagger:
+def fit_tagger(
+    labelled: DataFrame, *, word_classes: Mapping[str, str] = WORD_CLASSES, max_bytes: int = 1 << 20
+) -> Tagger:
     """Learn from a table like `pii_examples.starter_examples`, whose texts may total `max_bytes`; more is refused.
 
-    A word takes the kind of a span that it overlaps. Null texts, spans and parts of spans are ignored, and a table
-    without any span gives a tagger that finds nothing.
+    `word_classes` lists words in lower case that behave alike, such as given names. A token takes the kind of a span
+    that it overlaps. Null texts, spans and parts of spans are ignored, and a table without any span gives a tagger that
+    finds nothing.
     """
     rows = labelled.select(whole_text("text").alias("text"), "spans").where("text != ''")
     if (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > max_bytes:
         raise ValueError(f"the labelled texts exceed {max_bytes} bytes")
-    return _trained(rows.toArrow().sort_by("text"))
+    classes = {word: number for number, words in enumerate(word_classes.values()) for word in words.split()}
+    return _trained(rows.toArrow().sort_by("text"), classes)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_column: str = "text") -> DataFrame:
     """Add `spans`: the `kind`, `start` and exclusive `end`, in code points, of the personal data in each whole text.
 
-    All spans of `pii_patterns` are there, and those of the tagger that overlap none of them. They are ordered by kind,
-    the patterns' first and the others alphabetically, and then by start. Null and empty texts have none.
+    All spans of `pii_patterns` are there, and those of the tagger that overlap none of them, however long. They are
+    ordered by kind, the patterns' first and the others alphabetically, and then by start. Null and empty texts have
+    none, and equal texts have equal ones. A long text is tagged in windows, with the same result.
     """
-    order = {kind: place for place, kind in enumerate(dict.fromkeys([*PATTERN_KINDS, *tagger.kinds]))}
+    return with_derived(docs, whole_text(text_column), lambda texts: [all_spans(texts, tagger)], _SPANS)
 
-    def find(texts: pa.Array) -> list:
-        found = []
-        for text, tagged in zip(texts.to_pylist(), tagger.spans(texts)):
-            spans = pattern_spans(text)
-            if tagged:
-                taken = np.zeros(len(text), bool)
-                for _, start, end in spans:
-                    taken[start:end] = True
-                spans += [(kind, start, end) for kind, start, end in tagged if not taken[start:end].any()]
-            found.append(sorted(spans, key=lambda span: (order[span[0]], span[1])))
-        return [found]
 
-    return with_derived(docs, whole_text(text_column), find, _SPANS)
+def all_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
+    """What `find_personal_data` adds, for texts that a task holds."""
+    order, found = {kind: place for place, kind in enumerate(dict.fromkeys([*PATTERN_KINDS, *tagger.kinds]))}, []
+    for tagged, text in zip(tagger.spans(texts), texts.to_pylist()):
+        spans = pattern_spans(text)
+        if tagged:
+            taken = np.zeros(len(text), bool)
+            for _, start, end in spans:
+                taken[start:end] = True
+            spans += [(kind, start, end) for kind, start, end in tagged if not taken[start:end].any()]
+        found.append(sorted(spans, key=lambda span: (order[span[0]], span[1])))
+    return found
 
 
-def _trained(table: pa.Table) -> Tagger:
+def _trained(table: pa.Table, classes: dict[str, int]) -> Tagger:
     marked = [
         (row, span["kind"], span["start"], span["end"])
         for row, spans in enumerate(table["spans"].to_pylist())
@@ -105,61 +152,89 @@ def _trained(table: pa.Table) -> Tagger:
         if span and None not in span.values()
     ]
     kinds = tuple(sorted({kind for _, kind, _, _ in marked}))
-    lines = _Lines(table["text"].combine_chunks())
-    if not kinds or not len(lines.words.values):
-        return Tagger((), 0, np.empty(0, np.uint64), Crf(np.zeros((0, 1)), np.zeros((1, 1))))
+    lines = _Lines(table["text"].combine_chunks(), classes)
+    if not kinds or not len(lines.opens):
+        return Tagger((), classes, np.empty(0, np.uint64), Crf(np.zeros((0, 1)), np.zeros((1, 1))))
 
-    labels, longest = np.zeros(len(lines.words.values), np.int64), 0
+    labels = np.zeros(len(lines.opens), np.int64)
     starts, ends = lines.bounds(np.arange(len(labels)))
     for row, kind, start, end in marked:
         words = np.arange(*lines.words.offsets[row : row + 2])
         covered = words[(starts[words] < end) & (ends[words] > start)]
         labels[covered] = 2 * kinds.index(kind) + 2
         labels[covered[:1]] -= 1
-        longest = max(longest, len(covered))
 
     seen, counts = np.unique(lines.attributes[:, lines.which], return_counts=True)
     attributes = seen[counts >= _RAREST_ATTRIBUTE]
     shape = (len(_NEIGHBOURS) * (len(attributes) + _RESERVED), 2 * len(kinds) + 1)
-    return Tagger(kinds, longest, attributes, train(lines.features(attributes), lines.opens, labels, shape))
+    return Tagger(kinds, classes, attributes, train(*lines.features(attributes), lines.opens, labels, shape))
 
 
 class _Lines:
-    """The words of some texts, with what the features need to know about each distinct one."""
+    """The tokens of some texts, with what the features need to know about each distinct one."""
 
-    def __init__(self, texts: pa.Array):
-        self._data, self._bounds = flat_bytes(texts)
-        self.words = Words.of(texts)
+    def __init__(self, texts: pa.Array, classes: dict[str, int]):
+        data, self._bounds = flat_bytes(texts)
+        self._continuing = np.flatnonzero((data & 0xC0) == 0x80)
+        self.words = Words.of(texts, _standing_alone(data, self._bounds))
         self.owner = owners(self.words.offsets)
         opens = np.zeros(len(self.words.values) + 1, bool)
         opens[self.words.offsets] = True
-        opens[np.searchsorted(self.words.starts, np.flatnonzero(self._data == ord("\n")))] = True
+        opens[np.searchsorted(self.words.starts, np.flatnonzero(data == ord("\n")))] = True
         self.opens = opens[:-1]
 
         encoded = self.words.values.dictionary_encode()
-        self.which, distinct = encoded.indices.to_numpy(), encoded.dictionary.view(pa.large_string())
-        core = pc.ascii_trim(distinct, string.punctuation)
-        length = np.searchsorted(_LENGTH_STEPS, pc.binary_length(core).to_numpy(), "right").astype(np.uint64)
-        # Keys and codes alternate between letters and digits at random, so only the start of a long shape is telling.
-        whole, inner = (hashes(pc.binary_slice(shapes(each), 0, 6)) for each in (distinct, core))
-        bare, written = (hashes(pc.ascii_lower(each)) for each in (core, distinct))
-        self.attributes = np.stack([whole, mixed(inner + length + np.uint64(1)), ~bare, mixed(written)])
-
-    def features(self, known: np.ndarray) -> np.ndarray:
-        """A column of feature numbers for each word."""
+        self.which, self.attributes = encoded.indices.to_numpy(), _attributes(encoded.dictionary, classes)
+
+    def features(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Columns of feature numbers that occur together, and for each token the column of each of its neighbours."""
         at = np.searchsorted(known, self.attributes)
-        is_known = np.append(known, np.uint64(0))[at] == self.attributes
-        numbers = np.where(is_known, at + _RESERVED, _UNKNOWN).astype(np.int32).take(self.which, axis=1)
-        # Gaps between the lines keep a word from seeing those of other lines.
-        reach = max(_NEIGHBOURS)
-        place = np.arange(len(self.opens)) + reach * np.cumsum(self.opens)
-        spaced = np.full((len(numbers), place[-1] + reach + 1), _EDGE, np.int32)
-        spaced[:, place] = numbers
+        numbers = np.where(np.append(known, np.uint64(0))[at] == self.attributes, at + _RESERVED, _UNKNOWN)
+        numbers = np.column_stack([numbers, np.tile([_ECHO, _EDGE], (len(numbers), 1))])
+        # Most words differ only in attributes that are unknown, and so share a column.
         width = len(known) + _RESERVED
-        return np.concatenate([spaced.take(place + step, axis=1) + n * width for n, step in enumerate(_NEIGHBOURS)])
+        keys = mixed((numbers + width * np.arange(len(numbers))[:, None]).astype(np.uint64)).sum(axis=0)
+        _, firsts, column_of = np.unique(keys, return_index=True, return_inverse=True)
+
+        repeats = (self.which == np.roll(self.which, 1)) & ~self.opens
+        # Gaps between the lines keep a token from seeing those of other lines.
+        place = np.arange(len(self.opens)) + _REACH * np.cumsum(self.opens)
+        spaced = np.full(place.max(initial=0) + _REACH + 1, column_of[-1], np.int32)
+        spaced[place] = column_of[np.where(repeats | np.roll(repeats, -1), -2, self.which)]
+        bundles = np.concatenate([numbers[:, firsts] + n * width for n in range(len(_NEIGHBOURS))], axis=1)
+        return bundles, np.stack([spaced.take(place + step) + n * len(firsts) for n, step in enumerate(_NEIGHBOURS)])
 
     def bounds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where these words start and end within their texts, in code points."""
-        before = offsets_of((self._data & 0xC0) != 0x80)
-        starts = before[self.words.starts[words]] - before[self._bounds[self.owner[words]]]
+        """Where these tokens start and end within their texts, in code points."""
+        places = np.stack([self.words.starts[words], self._bounds[self.owner[words]]])
+        starts = np.subtract(*(places - np.searchsorted(self._continuing, places)))
         return starts, starts + pc.utf8_length(self.words.values.take(words).view(pa.large_string())).to_numpy()
+
+
+def _standing_alone(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bytes that are tokens by themselves. An apostrophe between two letters of one text is not."""
+    alone = _STANDS_ALONE.take(data)
+    inner = np.setdiff1d(np.flatnonzero(data == ord("'")), np.concatenate([bounds, bounds - 1]))
+    alone[inner] = (_INGREDIENT[data[inner - 1]] & 3 == 0) | (_INGREDIENT[data[inner + 1]] & 3 == 0)
+    return alone
+
+
+def _attributes(tokens: pa.Array, classes: dict[str, int]) -> np.ndarray:
+    """A column of hashes for each token."""
+    written = tokens.view(pa.large_string())
+    core = pc.ascii_trim(written, string.punctuation)
+    core = pc.if_else(pc.equal(core, ""), written, core)
+    bare, (data, offsets) = pc.ascii_lower(core), flat_bytes(core)
+    length = np.searchsorted(_LENGTH_STEPS, np.diff(offsets), "right").astype(np.uint64)
+    # Keys and codes alternate between letters and digits at random, so only the start of a long shape is telling.
+    outline = shapes(core)
+    shape, opening = (hashes(pc.binary_slice(outline, 0, runs)) for runs in (5, 2))
+    ingredients = np.bitwise_or.reduceat(_INGREDIENT.take(data), offsets[:-1]).astype(np.uint64)
+    ends_sentence = flags(pc.match_substring_regex(written, r"[.!][[:punct:]]*$")).astype(np.uint64)
+
+    listed = pc.index_in(bare, pa.array(classes, pa.large_string())).fill_null(-1).to_numpy()
+    names_secret = flags(pc.match_substring_regex(bare, f"(?:{'|'.join(SECRET_ENDINGS)})$"))
+    word_class = np.where(listed < 0, names_secret, np.array([*classes.values(), 0])[listed] + 2).astype(np.uint64)
+    rows = [shape, shape + length, ingredients, ingredients + (length << 4), hashes(bare)]
+    rows += [word_class, 2 * word_class + ends_sentence, opening + word_class]
+    return np.stack([mixed(mixed(row) + np.uint64(number)) for number, row in enumerate(rows, start=1)])

@@ -1,6 +1,7 @@
 """A small labelled table to start the personal-data tagger from. Every name, number and key in it is made up.
 
-It teaches English cue words and common shapes. Add labelled lines of your own corpus for anything beyond that.
+It teaches English sentences, forms, settings and JSON, with look-alikes that are harmless. Add labelled lines of your
+own corpus for other languages and styles.
 """
 
 from __future__ import annotations
@@ -12,98 +13,184 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.llm.pii_words import SECRET_ENDINGS, WORD_CLASSES
+
 LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-# A slot named after a kind is filled with a value of it and labelled; `|` separates alternative words.
-_PHRASES = (
-    "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Dr {name}",
-    "my|My name is {name}",
-    "Name:|name:|Patient:|Customer:|Dear|Signed: {name}",
-    "lives|living|live at {street}",
-    "Address:|address:|to|at {street}",
-    "call|Call|Tel:|tel.|Phone:|phone|fax|mobile {local_phone}",
-    "SSN|SSN:|ssn|number|no. {id_number}",
-    "born|Born|DOB:|birthday|birthdate: {birth_date}",
-    "token|TOKEN|api_key|API_KEY|secret|password|key =|: {secret}",
-    "password:|Password:|token:|secret:|Bearer {secret}",
+# `[a|b]` is a choice, and `<slot>` is one of the forms below or a word of that class, capitalised if the slot is.
+# Slots that are named in `_KINDS` are labelled.
+_PERSONAL = (
+    "[|<Small> <words> |<words> <small> ]<Honorific>[.|] [<name>|<name>|<surname>][| <small> <words>| <speaks>|,]",
+    "[My|my|His|Her|The <person>'s] [|full ]name [is|was] <name>",
+    "[I am|I'm|This is|It was] <known_name>[|, <words>| from <title>]",
+    "[<Greeting>|<Greeting>|<Word> <greeting>][|,] [<name>|<first_name>][,|!|]",
+    "[<Person>|<person>|<Person> name|Full name|From|To|<Done by>]: <name>",
+    "[|<Small> |<small> ][<person>|<Person>][|,] <name>[|,] <small> <words>",
+    "[|<Weekday> |<Weekday>, |<Small> <word>, ]<name> <speaks> [<small>|<word>|that] <words>",
+    '"<Word> <words>," <speaks> <name>',
+    "[|Please |We |I |<words> <small> ][<spoken to>|<Spoken to>] <name> [<small> <words>|on <Weekday>|<word>]",
+    "[<Done by>|<Small> <word> was <done by>] by <name>",
+    "[According to|spoke to|spoke with|on behalf of|belongs to|an interview with] <name>",
+    "<name>[ was| has been| is|,] [<befalls>|born] [on <Weekday>|in <title>|<small> <words>]",
+    "<name>[, <age>,| (<age>)] <words>",
+    "[|<Small> <words> |<words> <small> |<Word> ]<known_name>[|,|'s] [<small> <words>|<words>|and <known_name>]",
+    "<words> <small> <known_name>",
+    '[{|, |]"[<person>|name]":[| ]"<name>"[,|}]',
+    "[<person>|name][=| = ]\"<name>\"",
+    "[lives|living|located|resides|<word>|us] [at|at|to|on|is] <street>[|, <title>| in <title>|, <title> <postcode>]",
+    "[Address:|address:|Ship to:|<known_name>,|<Small> <words> <small>|] <street>[|, <title>|, <Dwelling> <age>]",
+    '"[address|street|<word>]":[| ]"<street>[|, <title>]"',
+    "[<phone>|<Phone>][|:|.| me at| us on| her on| him at| number is| is] <local_phone>",
+    '"[<phone>|<phone>_number]":[| ]"<local_phone>"',
+    "[<words> <small> |<phone>=|<known_name>, ]<grouped_phone>",
+    "[SSN|ssn|<identity> number|<Identity> No.|<Identity>|Social Security number][:| is|] <id_number>",
+    '["<identity>":"<id_number>"|"<identity>": "<id_number>"|<identity>=<id_number>|<words> <grouped_id>]',
+    "[<birth>|<Birth>|DOB|D.O.B.|Date of birth|Date of Birth|was born][:| on| is|] <birth_date>",
+    '["<birth>":"<birth_date>"|"<birth>": "<birth_date>"|<birth>=<birth_date>|born in <Word> on <birth_date>]',
+    *["[|export |set |const |--|?|&]<key>[=| = |: |:][<secret>|\"<secret>\"|\"<secret>\"|'<secret>']"] * 3,
+    "[|export |--|user=<word> ]<key>[=| = |: ][<password>|\"<password>\"|'<password>']",
+    "[{|, |][\"<key>\":\"<secret>\"|\"<key>\": \"<secret>\"|'<key>': '<secret>'|\"<key>\":\"<password>\"][,|}]",
+    "[Authorization: Bearer|Bearer|<small> <key>|<small> <key> is|--<key>] <secret>",
+    "[<Small>|<small>] [|<word> ][password|passphrase|<key>] [is|was|to] <password>",
+    "<words> <issued_secret>",
 )
 _HARMLESS = (
-    "released|updated|on|since|dated {date}",
-    "version|Version|release|section|page {version}",
-    "order|item|serial|total|about|of {digits}",
-    "commit|checksum|revision|sha {hex}",
-    "the|a|its|The token|key|secret|password|name|phone|call|number|address|street|road is|was|of|and|to",
-    "by|from|at|to|is|in|and|the|for|with {title}",
-    "by|from|at|to|is|in|and|the|for|with {heading}",
-    "is.|Is.|is|is,|was.|at.|to.|name. {title}",
-    "x|n|size|width|count = {digits}",
-    "{digits} {title}",
-    "{international}",
-    "{heading}",
-    "{echo}",
+    "[released|updated|on|since|dated|due|Date:|Published|<words> on|<words> <small>] <date>",
+    "[version|Version|release|section|page|<word>] <version>",
+    "[order|item|serial|total|about|invoice|ticket|<word>][| number| no.|:| number is] [<digits>|<reference>]",
+    "[<digest>|<Digest>][ |: |=| is |:]<hex>",
+    '"[<digest>|id|<word>]":[| ]["<hex>"|"<date>"|"<title>"|<digits>|"<word>"]',
+    "[<Small>|<small>] [<key>|<person>|<phone>|<road>|<birth>|<identity>|address] [is|was|of|and|to|<word>] <words>",
+    "<key>[=|: | = ][true|None|null|<digits>|<word>|\"\"|\"<word>\"|<word>.<word>(<word>)|$<setting>|<word>_<word>]",
+    "[|export ]<setting>[=|: | = ][<digits>|<word>|<word><age>|\"<title>\"|<version>|/<word>/<word>/<word>|<reference>]",
+    "[<small>|<Small>|<words> <small>] [<title>|<organisation>] [<small>|<word>] <words>",
+    "[|<Small> |<Greeting> |<spoken to> |<spoken to> the |<done by> by ]<organisation>[|,| <speaks>| <small>] <words>",
+    "<title> [<small>|<word>|was <word>] <words>",
+    "[<person>|<Person>|<spoken to>|<greeting>|<Greeting>|<speaks>] [<words>|<small> <words>]",
+    "[<Small>|<Word>|<Small> <word>|<Small> <person>] [<speaks>|was <befalls>] <small> <words>",
+    "[<small>|<person>|<road>|<word>|<spoken to>|<particle>][.|!|?] <title>",
+    "[<Road>|<Particle>|<Small>][.|,|] [<Word>|<word>] <words>",
+    "[|<small> ][<digits>|<version>|<age>] [<title>|<words>|<organisation>|<Month>|<word> <road>]",
+    "[on|since|by|next] [<Weekday>|<Month>][|, <title>]",
+    "<Word> [<particle>|<small>|<particle> <particle>] <title>",
+    "[<international>|<word>.<age>@<word>.<word>|https://<word>.<word>/<hex>|<word><word><word><word>]",
+    "<words> <small> [^^|^^^|^^ ^^-^^|^^^ <title>|^.] [<version>|<words>|<Word>]",
+    "[<word>|<Word>] <particle> [<particle>|<word>] [<particle>|<word>]",
+    "[<Given>|<word> <given>|<small> <given>|<Word> <particle> <given>] [<small>|<particle>|<word>|<word>] <words>",
+    "[|<small> ]<heading>",
+    "<echo>",
 )
-_STREETS = ("Street", "St.", "Road", "Rd.", "Avenue", "Ave.", "Lane", "Drive", "Boulevard")
-_COMMON = ("the", "of", "and", "to", "a", "in", "is", "at", "by", "from", "with", "on", "my", "for", "was")
-_ENDINGS = ("",) * 12 + (",", ",", ".", ".", ".", ":", "!", "?", ";", "!!", "***", "###", "%%%", "$$$", "&&&", " |")
-
-
-def starter_examples(spark: SparkSession, lines: int = 2000, seed: int = 0) -> DataFrame:
-    """Lines of filler with a phrase in most of them: `text`, and `spans` of `kind`, `start` and exclusive `end`."""
+_KINDS = {
+    **dict.fromkeys(("name", "known_name", "first_name", "surname"), "name"),
+    **dict.fromkeys(("secret", "password", "issued_secret"), "secret"),
+    **dict.fromkeys(("local_phone", "grouped_phone"), "local_phone"),
+    **dict.fromkeys(("id_number", "grouped_id"), "id_number"),
+    **{"street": "street", "birth_date": "birth_date"},
+}
+_DAY = "[#|1#|2#]"
+_DATE = f"[YEAR-0#-1#|[0#|1#|#]/{_DAY}/YEAR|1#.0#.YEAR|{_DAY}[||th] <Month> YEAR|<Month> {_DAY}[||th], YEAR]"
+# `#` is a digit, and `^` a capital.
+_FORMS = {
+    "name": "[<Given>|<Word>] [||||^. |<Given> |<particle> ]<family>",
+    "known_name": "<Given> [|||||^. |<Given> |<particle> ]<family>",
+    "first_name": "<Given>",
+    "surname": "<family>",
+    "family": "[<Word>|<Word>|<Word>|<Word>|<Word>|<Word>-<Word>|O'<Word>|Mc<Word>|<Given>]",
+    "street": "[#|##|###|####|##^|###^] [<Word>|<Word>|<Word> <Word>|<Given>|<Body>|<Word> <Word>|<Word> ##th] <Road>",
+    "local_phone": "[(###) ###-####|###-###-####|###.###.####|### ### ####|0### #######|0#### ######|0## #### ####]",
+    "grouped_phone": "[(###) ###-####|###-###-####]",
+    "id_number": "[###-##-####|###-##-####|### ## ####|#########|^########|^^######^]",
+    "grouped_id": "###-##-####",
+    "birth_date": _DATE.replace("YEAR", "19##"),
+    "secret": "[<hex>|<random>|<random>|<word>_<random>|<word>-<random>|<random>/<random>|<random>.<random>|AKIA<caps>]",
+    "issued_secret": "[sk-<random>|ghp_<random>|sk_live_<random>|AKIA<caps>]",
+    "password": "[<Word>|<word>|^#<word>][#|##|####|!#|#<Word>|#<word>#|_##|@##|-<word>-##]",
+    "caps": "[^|^|#]" * 16,
+    "date": _DATE.replace("YEAR", "[20|20|19]##"),
+    "version": "[#|#.#|#.#.#|##|###.##.###.##|##.###.#.###]",
+    "digits": "[#|##|####|######|#########|################|##-##|####-####|#,###|##:##]",
+    "reference": "[^^-####|^########|^^^-####-###|###-#-##-######-#]",
+    "age": "##",
+    "postcode": "[#####|^^ #####|^^# #^^]",
+    "setting": "[<word>|<word>_<word>|^^^_^^^^|<word><Word>]",
+    "title": "[<Word>|<Word>|<Word> <Word>|<Word> <Word> <Word>]",
+    "organisation": "[<Word>|<Person>|<Word> <Word>|<Body>|<Person> <Body>|<Word> <Body>|<Word> <Given>] <Body>",
+    "international": "[+# (###) ###-####|+## ### #######]",
+}
+_CLASSES = {name: words.split() for name, words in WORD_CLASSES.items()}
+_LETTERS = string.ascii_lowercase * 4 + "äéèñöü"
+_ENDINGS = (*[""] * 16, *",,,....:!?;")
+_NOISE = ("!!", "***", "###", "%%%", "$$$", "&&&", " |")
+
+
+def starter_examples(spark: SparkSession, lines: int = 6000, seed: int = 0) -> DataFrame:
+    """Lines with a personal or a harmless phrase: `text`, and `spans` of `kind`, `start` and exclusive `end`."""
     chance = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_line(chance) for _ in range(lines)]), LABELLED)
 
 
 def _line(chance: random.Random) -> dict:
-    shout = chance.random() < 0.1
-    phrase = chance.choice(chance.choice((_PHRASES, _HARMLESS)))
-    text, spans = _filler(chance), []
-    for part in phrase.split():
-        text += " " if text else ""
-        if not part.startswith("{"):
-            text += chance.choice(part.split("|"))
-            continue
-        kind = part.strip("{}")
-        value = _value(chance, kind)
-        quote = chance.choice(('"', '"', "'", "")) if kind == "secret" else ""
-        if phrase in _PHRASES:
-            spans.append({"kind": kind, "start": len(text + quote), "end": len(text + quote + value)})
-        text += quote + value + quote
-    text = f"{text}{chance.choice(_ENDINGS)} {_filler(chance)}".strip()
-    return {"text": text.upper() if shout else text, "spans": spans}
+    text, spans = f"{_filler(chance)} ".lstrip(), []
+    for place, part in enumerate(re.split("[<>]", _chosen(chance, chance.choice(_PERSONAL + _HARMLESS)))):
+        value = _filled(chance, f"<{part}>" if place % 2 else part)
+        if place % 2 and part in _KINDS:
+            spans.append({"kind": _KINDS[part], "start": len(text), "end": len(text + value)})
+        text += value
+    text = f"{text}{_ending(chance)} {_filler(chance)}".rstrip()
+    return {"text": text.upper() if chance.random() < (0.03 if spans else 0.1) else text, "spans": spans}
+
+
+def _chosen(chance: random.Random, template: str) -> str:
+    while "[" in template:
+        template = re.sub(r"\[([^][]*)]", lambda choice: chance.choice(choice[1].split("|")), template)
+    return template
 
 
 def _word(chance: random.Random) -> str:
-    return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 10)))
+    return "".join(chance.choices(_LETTERS, k=chance.randint(2, chance.choice((8, 8, 12, 20)))))
 
 
-def _filler(chance: random.Random) -> str:
-    words = [chance.choice(_COMMON) if chance.random() < 0.3 else _word(chance) for _ in range(chance.randint(0, 7))]
-    capitals = chance.choice((0.1, 0.2, 0.9))
-    return " ".join((each.title() if chance.random() < capitals else each) + chance.choice(_ENDINGS) for each in words)
-
-
-def _value(chance: random.Random, kind: str) -> str:
-    """In the forms below, `#` is a digit, `h` a hexadecimal digit, `x` a letter or digit and `W` a capitalised word."""
-    length = chance.choice((24, 32, 40, 40, 64))
-    forms = {
-        "name": ("W W", "W W", "W", "W W W"),
-        "street": ("# W S", "## W S", "### W W S", "#### W S"),
-        "local_phone": ("(###) ###-####", "###-###-####", "###.###.####", "0### #######"),
-        "id_number": ("###-##-####",),
-        "birth_date": ("19##-0#-1#", "0#/1#/19##"),
-        "secret": ("h" * length, "h" * length, "x" * length),
-        "date": ("20##-0#-1#", "0#/1#/20##"),
-        "version": ("#", "#.#", "#.#.#", "##", "###.##.###.##"),
-        "digits": ("#", "##", "####", "#" * 9, "#" * 16, "##-##"),
-        "hex": ("h" * length,),
-        "title": ("W", "W W", "W W W"),
-        "heading": (" ".join("W" * chance.randint(3, 30)),),
-        "echo": (" ".join([chance.choice((*_STREETS, "Dr", "Mr.", "Dear"))] * chance.randint(3, 12)),),
-        "international": ("+# (###) ###-####", "+## ### #######"),
-    }
-    alphabets = {"#": string.digits, "h": "0123456789abcdef", "x": string.ascii_letters + string.digits, "S": _STREETS}
+def _ending(chance: random.Random) -> str:
+    return chance.choice(_ENDINGS) + (chance.choice(_NOISE) if chance.random() < 0.15 else "")
 
+
+def _filler(chance: random.Random) -> str:
+    count, capitals = chance.choice((0, 0, 0, 1, 2, 3, 5)), chance.choice((0.1, 0.1, 0.2, 0.6))
+    words = [_value(chance, "small") if chance.random() < 0.3 else _word(chance) for _ in range(count)]
+    return " ".join((each.title() if chance.random() < capitals else each) + _ending(chance) for each in words)
+
+
+def _value(chance: random.Random, slot: str) -> str:
+    def drawn(alphabet: str, *lengths: int) -> str:
+        return "".join(chance.choices(alphabet, k=chance.choice(lengths)))
+
+    if slot[0].isupper():
+        return _value(chance, slot.lower()).capitalize()
+    if slot in _CLASSES:
+        return chance.choice(_CLASSES[slot])
+    match slot:
+        case "word":
+            return _word(chance)
+        case "words":
+            return " ".join(_word(chance) for _ in range(chance.randint(1, 3)))
+        case "heading":
+            return " ".join(_word(chance).title() for _ in range(chance.randint(3, 12)))
+        case "echo":
+            word = _value(chance, chance.choice(("Road", "Honorific", "Given", "Word", "Small", "digits")))
+            return " ".join([word + chance.choice(("", "."))] * chance.randint(3, 6))
+        case "hex":
+            return drawn("0123456789abcdef", 16, 24, 32, 40, 40, 64)
+        case "random":
+            return drawn(string.ascii_letters + string.digits, 12, 16, 20, 24, 32, 40)
+        case "key":
+            name = chance.choice(("", "", "api_", "access_", f"{_word(chance)}_")) + chance.choice(SECRET_ENDINGS)
+            return chance.choice((name, name, name.upper(), name.title().replace("_", ""), name.replace("_", "-")))
+    return _filled(chance, _chosen(chance, _FORMS[slot]))
+
+
+def _filled(chance: random.Random, form: str) -> str:
     def fill(symbol: re.Match) -> str:
-        return _word(chance).title() if symbol[0] == "W" else chance.choice(alphabets[symbol[0]])
+        alphabet = string.digits if symbol[0] == "#" else string.ascii_uppercase
+        return _value(chance, symbol[1]) if symbol[1] else chance.choice(alphabet)
 
-    return re.sub("[#hxWS]", fill, chance.choice(forms[kind]))
+    return re.sub(r"<([^>]*)>|[#^]", fill, form)

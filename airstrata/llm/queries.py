@@ -112,7 +112,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document as `kind:start:end`, with counts and a digest of what the patterns found."""
+    """The personal data in each document as `kind:start:end`, with counts and a digest of what the patterns found.
+
+    `n_tagged` counts the spans that the tagger adds, and `n_spans` all.
+    """
     found = find_personal_data(read_table(spark, data_dir, "documents"), fit_tagger(starter_examples(spark)))
 
     def of_kinds(*kinds: str) -> Column:
@@ -126,6 +129,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(of_kinds(*PATTERN_KINDS))).cast("long").alias("n_tagged"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

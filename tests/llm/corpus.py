@@ -39,6 +39,11 @@ def prose(seed, words, letters="abcdefghijklmnopqrstuvwxyz"):
     return " ".join("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(words))
 
 
+def long_texts():
+    """A line of 20 MB and a run of 3 MB, each as a task gets it."""
+    return [pa.array([text]) for text in (f"{prose(0, 30_000)} é. " * 103, "a" * 3_000_000)]
+
+
 def table(data_root, name, scale="sf0.01"):
     return pq.read_table(data_root / scale / f"{name}.parquet").to_pylist()
 

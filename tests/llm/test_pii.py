@@ -11,11 +11,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airstrata.llm import queries
-from airstrata.llm.crf import Crf, expectations
-from airstrata.llm.pii import find_personal_data, fit_tagger
+from airstrata.llm.crf import Crf, expectations, viterbi
+from airstrata.llm.pii import all_spans, find_personal_data, fit_tagger
 from airstrata.llm.pii_examples import LABELLED, starter_examples
 from airstrata.llm.pii_patterns import pattern_spans
-from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    long_texts,
+    peak_megabytes,
+    prose,
+    table,
+    with_clashing_columns,
+)
+from tests.llm.personal_lines import MARKED, UNSEEN, lines_and_spans
 
 
 def luhn(digits):
@@ -73,6 +82,44 @@ def test_decoding_and_expectations_equal_trying_every_path():
         assert np.allclose(marginals, np.tensordot(chances, np.eye(3)[paths], 1)) and np.allclose(expected, counts)
 
 
+def test_what_is_surely_outside_stays_so_however_the_sequence_goes_on():
+    chance, ruled_out = np.random.default_rng(1), 0
+    for _ in range(300):
+        scores, moves = chance.normal(size=(16, 3)) * 2 + [3, 0, 0], chance.normal(size=(3, 3)) * 2
+        outside = Crf(scores, moves).surely_outside(scores[:10])
+        scores[10:, chance.integers(3)] += 50
+        assert not viterbi(scores, moves, np.arange(16) == 0)[:10][outside].any()
+        ruled_out += outside.sum()
+    assert ruled_out > 300
+
+
+@pytest.mark.parametrize("marked", [MARKED, UNSEEN], ids=["seen", "unseen"])
+def test_recall_and_precision_of_exact_spans_on_hand_written_lines(tagger, marked):
+    lines, truth = lines_and_spans(marked)
+    tagged = {(row, *span) for row, spans in enumerate(tagger.spans(pa.array(lines))) for span in spans}
+    recall, precision = len(truth & tagged) / len(truth), len(truth & tagged) / len(tagged)
+    assert recall >= 0.9 and precision >= 0.9
+
+
+def test_no_span_is_dropped_for_its_length(spark):
+    rows = [("lock: 1 2 3 done", [("code", 6, 11)]), ("all done", [])] * 10
+    digits = " ".join("123" * 20)
+    tagger = fit_tagger(spark.createDataFrame(rows, LABELLED))
+    assert found(spark, tagger, [f"lock: {digits} done"]) == [[("code", digits)]]
+
+
+@pytest.mark.parametrize("separator", ["\n", " é😀 "])
+def test_windows_change_nothing(tagger, separator):
+    text = pa.array([separator.join([*lines_and_spans(MARKED)[0], " " * 900, "it's" * 300, "Dr. Ann Lee"])])
+    whole = tagger.spans(text)
+    assert len(whole[0]) > 35 and all(tagger.spans(text, size) == whole for size in (1, 60, 101, 500))
+
+
+def test_long_texts_take_bounded_memory(tagger):
+    for text in long_texts():
+        assert peak_megabytes(lambda: all_spans(text, tagger))[1] < 200
+
+
 def test_held_out_lines(spark, tagger):
     lines = starter_examples(spark, 600, seed=1).collect()
     truth = {(row, *span) for row, line in enumerate(lines) for span in line.spans}
@@ -120,9 +167,11 @@ def test_the_query_finds_what_the_patterns_do_and_leaves_plain_prose_alone(spark
     texts = {doc["doc_id"]: doc["text"] for doc in table(data_root, "documents")}
     rows = queries.personal_data(spark, str(data_root / "sf0.01")).collect()
     assert len(rows) == len(texts)
-    for doc_id, *counts, digest, spans in rows:
+    for doc_id, *counts, digest, spans, n_tagged, n_spans in rows:
         expected = by_hand(texts[doc_id])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
         assert counts == [sum(span[0] == kind for span in expected) for kind in PLAIN]
         assert digest == hashlib.sha256(listed.encode()).hexdigest() and spans.startswith(listed)
         assert not spans or re.search("[0-9]", texts[doc_id])
+        assert sum(counts) + n_tagged == n_spans == spans.count(":") // 2
+        assert spans.count("secret") == texts[doc_id].lower().count('token = "')

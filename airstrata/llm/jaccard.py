@@ -8,7 +8,7 @@ intersections. Nearly all of them are too small to matter, and the sizes of the
    rule out most rows.
 3. Similar sets share one of their rarest few shingles. The rows that hold such a shingle form a block, named after its
    smallest row. Every similar pair lies within some block, and near copies share blocks rather than multiply them.
-4. Each block is multiplied with itself in tiles of bounded size, which report the groups they find, not the pairs.
+4. Each block is multiplied with itself in the tiles of `tiling`, which report the groups they find, not the pairs.
    Of a block with several tiles, those off the diagonal are computed only for rows that are not yet connected.
 """
 
@@ -30,13 +30,10 @@ from airstrata.llm.arrays import Words, hashes, ngram_hashes, offsets_of, owners
 from airstrata.llm.components import connected_components
 from airstrata.llm.frames import (
     Store,
-    every_slice,
     named,
     row_key,
     scratch_tables,
     sift,
-    slice_numbers,
-    slice_of,
     stored,
     unused_name,
     whole_text,
@@ -45,8 +42,8 @@ from airstrata.llm.frames import (
     with_looked_up,
 )
 from airstrata.llm.overlaps import first_reachable, similar_rows
+from airstrata.llm.tiling import Tiling
 
-_SHINGLES_PER_TILE_ROW = 1024
 _LINK = (
     "array_sort(array(one_set.id, other_set.id))[0] AS class_id",
     "array_sort(array(one_set.id, other_set.id))[1] AS other_id",
@@ -128,8 +125,7 @@ def similar_pairs(
 
     with scratch_tables() as store:
         rows, sets, matrix, blocks = _prepared(_texts(docs, id_column, text_column), words, exact, tile_rows, store)
-        paired = blocks.withColumn("partner", every_slice("slices"))
-        tiles = paired.withColumns({"across": F.least("slice", "partner"), "slice": F.greatest("slice", "partner")})
+        tiles = Tiling(exact, tile_rows, store).all_tiles(blocks)
         links = store(_per_tile(tiles, matrix, pairs_in, "one long, other long, shared long").distinct())
         for end in ("one", "other"):
             described = F.struct(F.col("earliest.row.id").alias("id"), "size").alias(f"{end}_set")
@@ -165,14 +161,14 @@ def _prepared(
     hopeful = store(_hopeful_sets(sets, texts, shingler, threshold))
     examples = sift(texts, hopeful, "row")[0].join(hopeful, "row").dropDuplicates(["node"])
     matrix = store(with_derived(examples, F.col("text"), shingler.sets, "shingles array<long>").drop("row", "text"))
-    return rows, sets, matrix, store(_blocks(matrix, threshold, tile_rows, store))
+    return rows, sets, matrix, Tiling(threshold, tile_rows, store).blocks(store(_members(matrix, threshold, store)))
 
 
 def _leaders(texts: DataFrame, words: int, threshold: Fraction, tile_rows: int) -> DataFrame:
     """For each distinct `row` that has words, the `size` of its set and the row that is its component's `leader`."""
     with scratch_tables() as store:
         rows, sets, matrix, blocks = _prepared(texts, words, threshold, tile_rows, store)
-        labelled = _labelled(sets, _components(matrix, blocks, threshold, tile_rows, store))
+        labelled = _labelled(sets, _components(matrix, blocks, Tiling(threshold, tile_rows, store)))
         led = with_group_values(labelled, ["label"], "node", {"leader": (F.min, F.col("earliest"))})
         leaders = store(led.select("digest", "checksum", F.col("leader.row").alias("leader")))
         return stored(rows.distinct().join(leaders, ["digest", "checksum"]).select("row", "size", "leader"))
@@ -232,8 +228,8 @@ def _hopeful_sets(sets: DataFrame, texts: DataFrame, shingler: _Shingler, thresh
     return counted.where(hopeful).select("node", "size", F.col("earliest.row").alias("row"))
 
 
-def _blocks(matrix: DataFrame, threshold: Fraction, tile_rows: int, store: Store) -> DataFrame:
-    """Which `node` lies in which `block`, and in which of the block's `slices`."""
+def _members(matrix: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """Which `node`, of which `size`, lies in which `block`."""
     entries = matrix.select("node", "size", F.explode("shingles").alias("shingle"))
     holders = {"holders": (F.sum, F.lit(1))}
     shared = with_group_values(entries, ["shingle"], "node", holders, F.col("holders") > 1)
@@ -246,24 +242,16 @@ def _blocks(matrix: DataFrame, threshold: Fraction, tile_rows: int, store: Store
     early = _within(2 * threshold / (1 + threshold))
     values = {**holders, "block": (F.min, F.col("node")), "early": (F.max, early)}
     columns = with_group_values(prefixes, ["shingle"], "node", values, F.expr("holders > 1 AND early"))
-    members = store(columns.select("block", "node", "size").distinct())
-    sized = with_group_values(members, ["block"], "node", {"load": (F.sum, _load(tile_rows))})
-    sliced = sized.withColumn("slices", F.ceil(F.col("load") / tile_rows)).drop("load")
-    return sliced.withColumn("slice", slice_of("node", "slices"))
+    return columns.select("block", "node", "size").distinct()
 
 
 def _within(share: Fraction) -> Column:
     return F.col("place") <= _affordable(share) + 1
 
 
-def _load(tile_rows: int) -> Column:
-    """How many of a tile's rows a set takes up: long ones count several times."""
-    return F.least(F.ceil(F.col("size") / _SHINGLES_PER_TILE_ROW), F.lit(tile_rows))
-
-
 def _per_tile(tiles: DataFrame, matrix: DataFrame, solve: Callable[[pa.Table], pa.Table], result: str) -> DataFrame:
     """Bring the rows of each tile together with their `shingles`."""
-    filled = tiles.drop("size", "slices").join(matrix.drop("size"), "node")
+    filled = tiles.join(matrix.drop("size"), "node")
     return filled.groupBy("block", "across", "slice").applyInArrow(solve, result)
 
 
@@ -273,43 +261,26 @@ def _multiplied(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.nda
     return similar_rows(rows, shingles.flatten().to_numpy(), threshold)
 
 
-def _components(matrix: DataFrame, blocks: DataFrame, threshold: Fraction, tile_rows: int, store: Store) -> DataFrame:
+def _components(matrix: DataFrame, blocks: DataFrame, tiling: Tiling) -> DataFrame:
+    threshold, store = tiling.threshold, tiling.store
+
     def stars_in(tile: pa.Table) -> pa.Table:
         able, _, linked = _multiplied(tile, threshold)
-        labels = tile["label"].to_numpy()[able]
-        roots = labels[first_reachable(linked)]
-        return pa.table({"node": labels[labels != roots], "component": roots[labels != roots]})
+        nodes = tile["node"].to_numpy()[able]
+        order = np.argsort(nodes)
+        nodes = nodes[order]
+        roots = nodes[first_reachable(linked[np.ix_(order, order)])]
+        return pa.table({"node": nodes[nodes != roots], "component": roots[nodes != roots]})
 
     def links(tiles: DataFrame) -> DataFrame:
         return _per_tile(tiles, matrix, stars_in, "node long, component long")
 
-    # A block's smallest row joins every slice, which connects the slices of a group of near copies.
-    slices = F.when(F.col("node") == F.col("block"), slice_numbers("slices")).otherwise(F.array("slice"))
-    diagonal = blocks.selectExpr("*", "0 AS across", "node AS label").withColumn("slice", F.explode(slices))
-    components = connected_components(links(diagonal), store)
-
-    remaining = store(_off_diagonal(_labelled(blocks.where("slices > 1"), components), tile_rows))
-    if remaining.isEmpty():
+    components, large = connected_components(links(tiling.diagonal_tiles(blocks)), store), blocks.where("slices > 1")
+    if large.isEmpty() or (remaining := store(tiling.remaining_tiles(_labelled(large, components)))).isEmpty():
         return components
     return connected_components(components.union(links(remaining)), store)
 
 
-def _off_diagonal(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles that pair the rows outside their block's largest component with all rows of the block."""
-    parts = members.groupBy("block", "slices", "label").agg(F.sum(_load(tile_rows)).alias("load"))
-    blocks = parts.groupBy("block", "slices").agg(
-        F.max(F.struct("load", "label"))["label"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / tile_rows).alias("outer_slices"),
-    )
-    unsettled = blocks.where("outer_slices > 0").withColumn("slice", every_slice("slices"))
-    rows = members.join(unsettled, ["block", "slices", "slice"])
-    inner = rows.select("block", "node", "label", every_slice("outer_slices").alias("across"), "slice")
-    outer = rows.where("label != largest").select(
-        "block", "node", "label", slice_of("node", "outer_slices"), every_slice("slices")
-    )
-    return inner.union(outer).distinct()
-
-
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add each node's component as `label`."""
     joined = nodes.join(components, "node", "left")

@@ -5,9 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from airstrata.llm import jaccard
+from airstrata.llm.frames import scratch_tables
 from airstrata.llm.jaccard import mark_near_copies, similar_pairs
 from airstrata.llm.overlaps import overlap_counts
+from airstrata.llm.tiling import Tiling
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     documents,
@@ -82,6 +86,50 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert in_order(links.collect()) == in_order(expected) and dict(members.collect()) == classes
 
 
+def templated_texts(count):
+    """Forty passages, each in one of two variants: all texts are alike, and few are near copies."""
+    chance, variants = random.Random(0), [(prose(2 * place, 12), prose(2 * place + 1, 12)) for place in range(40)]
+    return [" ".join(map(chance.choice, variants)) for _ in range(count)]
+
+
+def test_templated_texts_are_sent_to_no_more_tiles_than_all_pairs_would_need(spark, monkeypatch):
+    sent, per_tile = [], jaccard._per_tile
+    monkeypatch.setattr(jaccard, "_per_tile", lambda tiles, *rest: sent.append(tiles.count()) or per_tile(tiles, *rest))
+    texts = templated_texts(300)
+    texts += [edited(random.Random(number), text, 8) for number, text in enumerate(texts[:20])]
+    assert components(documents(spark, texts), tile_rows=32) == by_hand(texts, 5, 0.8)
+    assert sum(sent) <= 320 * (320 // 32)
+
+
+def planned_tiles(spark, members, label=None):
+    """The nodes of each tile for blocks of 10 rows: all tiles, or those that remain once the nodes have labels."""
+    with scratch_tables() as store:
+        tiling = Tiling(Fraction(4, 5), 10, store)
+        blocks = tiling.blocks(spark.createDataFrame(members, "block long, node long, size long"))
+        tiles = tiling.remaining_tiles(blocks.withColumn("label", F.expr(label))) if label else tiling.all_tiles(blocks)
+        return [row[-1] for row in tiles.groupBy("block", "across", "slice").agg(F.collect_list("node")).collect()]
+
+
+def pairs_within(groups):
+    return {pair for nodes in groups for pair in combinations(sorted(nodes), 2)}
+
+
+def test_overlapping_blocks_merge_and_sizes_rule_out_tiles(spark):
+    overlapping = {first: [node for node in range(first, 40) if (node + 1) % 9 != first] for first in range(6)}
+    blocks = {**overlapping, 100: range(100, 200), **{first: [first, first + 1] for first in range(200, 400, 2)}}
+    sizes = {node: int(20 * 1.04 ** (node - 100)) if 100 <= node < 200 else 50 for node in range(400)}
+    tiles = planned_tiles(spark, [(name, node, sizes[node]) for name, nodes in blocks.items() for node in nodes])
+    assert {(a, b) for a, b in pairs_within(blocks.values()) if 5 * sizes[a] >= 4 * sizes[b]} <= pairs_within(tiles)
+    copies = np.bincount(np.concatenate(tiles))
+    assert copies[:40].max() == 4 and copies[100:200].max() == 2 and copies[200:].max() == 1
+
+
+def test_a_large_component_meets_only_the_rows_outside_it(spark):
+    tiles = planned_tiles(spark, [(0, node, 50) for node in range(300)], "if(node % 60 = 1, node, 0)")
+    assert {(a, b) for a, b in combinations(range(1, 300), 2) if 1 in (a % 60, b % 60)} <= pairs_within(tiles)
+    assert sum(map(len, tiles)) < 3 * 300
+
+
 def test_odd_texts_and_pairs_right_at_the_threshold(spark):
     words, long = [f"w{number}" for number in range(103)], prose(4, 150_000)
     others = [word.replace("w", "v") for word in words]

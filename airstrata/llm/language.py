@@ -16,14 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import code_points, flags, per_character, runs
-from airstrata.llm.frames import named, scratch_tables, whole_text, with_derived
+from airstrata.llm.arrays import code_points, flags, per_character, runs, windows
+from airstrata.llm.frames import Store, named, scratch_tables, sift, whole_text, with_derived
 
 UNDETERMINED = "und"
 
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 18
+_BUCKETS_PER_TASK = 1 << 10
 _EXHAUSTIVE_UP_TO = 5
+_LONGEST_CODE = 63
 # The share of each language's probability that is spread evenly, for n-grams that its sample lacked.
 _SMOOTHING = 0.01
 # Evidence is averaged as if this many neutral n-grams were added, so that a few letters decide little.
@@ -31,12 +33,19 @@ _NEUTRAL_GRAMS = 8
 
 
 def codewords(languages: int) -> np.ndarray:
-    """A row of +1 and -1 per language: every split of a few languages, or a Hadamard code for more."""
+    """A row of at most 63 times +1 or -1 per language.
+
+    A few languages are split in every way. Up to 64 get a Hadamard code, whose words differ in over half their bits.
+    More continue it as a Reed-Muller code, whose words differ in at least 16 bits for up to two million languages.
+    """
     if languages <= _EXHAUSTIVE_UP_TO:
         splits = np.arange(1, 2 ** max(languages - 1, 0))
         return 1 - 2 * ((splits >> np.arange(languages)[:, None]) & 1)
-    splits = np.arange(1, 2 ** (languages - 1).bit_length())
-    return 1 - 2 * (np.bitwise_count(splits & np.arange(languages)[:, None]).astype(np.int64) & 1)
+    digits = (languages - 1).bit_length()
+    points = np.arange(1, min(2**digits, _LONGEST_CODE + 1))
+    monomials = points[np.argsort(np.bitwise_count(points), kind="stable")][:digits, None]
+    coefficients = (np.arange(languages)[:, None] >> np.arange(digits)) & 1
+    return 1 - 2 * (coefficients @ (points & monomials == monomials) % 2)
 
 
 @dataclass(frozen=True)
@@ -48,36 +57,28 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame,
-    *,
-    text_column: str = "text",
-    label_column: str = "lang",
-    texts_per_language: int = 2000,
-    max_languages: int = 64,
+    labelled: DataFrame, *, text_column: str = "text", label_column: str = "lang", texts_per_language: int = 2000
 ) -> LanguageModel:
     """Learn from at most `texts_per_language` distinct whole texts of each language, chosen by their hash.
 
-    Rows without a label or a letter are ignored; if none is left, the model knows no language. It takes about a
-    megabyte per language, and more than `max_languages` are refused.
+    Rows without a label or a letter are ignored; if none is left, the model knows no language. There may be any number
+    of languages: the model takes a megabyte per bit of the code, so 63 at most, and a kilobyte per language.
     """
     rows = labelled.select(named(label_column).cast("string").alias("lang"), whole_text(text_column).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with scratch_tables() as store:
         draws = store(rows.select("lang", F.xxhash64("text").alias("draw")).distinct())
-        sizes = dict(draws.groupBy("lang").count().limit(max_languages + 1).collect())
-        if len(sizes) > max_languages:
-            raise ValueError(f"there are more than {max_languages} languages")
-        languages = tuple(sorted(sizes))
+        sizes = dict(sorted(draws.groupBy("lang").count().collect()))
+        languages = tuple(sizes)
         code = codewords(len(languages))
         even = np.full(code.shape, 1 / max(1, code.shape[1]))
         if len(languages) < 2:
             return LanguageModel(languages, code, np.empty((0, 1 << _BUCKET_BITS), np.float32), even)
 
-        chosen = F.broadcast(store(_chosen(draws, sizes, texts_per_language)))
-        drawn = rows.withColumn("draw", F.xxhash64("text")).join(chosen, ["lang", "draw"])
-        number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
-        sample = store(drawn.dropDuplicates(["lang", "draw"]).select(number.alias("language"), "text"))
-        model = LanguageModel(languages, code, _log_ratios(sample, code), even)
+        chosen = store(_chosen(draws, sizes, texts_per_language))
+        drawn = sift(rows.withColumn("draw", F.xxhash64("text")), chosen, "draw")[0].join(chosen, ["lang", "draw"])
+        sample = store(drawn.dropDuplicates(["language", "draw"]).select("language", "text"))
+        model = LanguageModel(languages, code, _log_ratios(sample, code, store), even)
         return replace(model, reliability=_reliability(sample, model))
 
 
@@ -88,7 +89,8 @@ def identify_languages(
 
     `score`, from 0 to 1, is the share by which the nearest codeword is nearer than the next. Below `min_score` a text
     is ambiguous, as very short, mixed and foreign ones are. Ties go to the language that sorts first. A text that is
-    null or has no letter is `und` and ambiguous with score 0, as is every text if the model knows no language.
+    null or has no letter is `und` and ambiguous with score 0, as is every text if the model knows no language. The
+    evidence of a long text is added up window by window.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.code, model.log_ratios, model.reliability))
     names = np.array([*model.languages, UNDETERMINED])
@@ -109,60 +111,78 @@ def identify_languages(
 
 
 def _chosen(draws: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
-    """The `wanted` smallest draws of each language. A threshold leaves only about twice as many to rank."""
-    shares = F.create_map(*[F.lit(each) for lang, size in sizes.items() for each in (lang, 2 * wanted / size)])
-    thinned = draws.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")])
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return thinned.withColumn("place", place).where(F.col("place") <= wanted).drop("place")
+    """Each language's number and its `wanted` smallest draws. A threshold leaves only about twice as many to rank."""
+    columns = {"lang": [*sizes], "language": range(len(sizes)), "share": 2 * wanted / np.array([*sizes.values()])}
+    known = draws.sparkSession.createDataFrame(pa.table(columns))
+    thinned = draws.join(known, "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    return thinned.withColumn("place", place).where(F.col("place") <= wanted).select("lang", "language", "draw")
 
 
-def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def _grams(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
     """For each length, the bucket of the n-gram at every position; also which are letters, and where texts start.
 
-    N-grams lie within a word and may include its edges. Bucket 0 stands for no n-gram.
+    N-grams lie within a word and may include its edges. Bucket 0 stands for no n-gram. A long text comes in windows,
+    each of which leaves its last characters to the next, since their n-grams reach into that.
     """
-    space = pa.scalar(" ", texts.type)
-    codes, offsets = code_points(pc.binary_join_element_wise(space, texts, space, pa.scalar("", texts.type)))
-    symbols = per_character(codes, lambda each: code_points(pc.utf8_lower(each))[0] * flags(pc.utf8_is_alpha(each)))
-    letters = symbols > 0
-    buckets, state, inner = [], np.zeros(len(symbols), np.uint32), np.ones(len(symbols), bool)
-    for length in range(1, _LONGEST_GRAM + 1):
-        last = np.roll(symbols, 1 - length)
-        state = (state ^ (state >> 15) ^ (last + np.uint32(1))) * np.uint32(0x9E3779B1)
-        if length > 2:
-            inner &= np.roll(letters, 2 - length)
-        counts = inner if length > 2 else letters | (last > 0)
-        buckets.append(((state >> (32 - _BUCKET_BITS)) * counts).astype(np.intp))
-    return buckets, letters, offsets[:-1]
+    before, after, between = (pa.scalar(" " * spaces, texts.type) for spaces in (1, _LONGEST_GRAM, 0))
+    symbols = np.empty(0, np.uint32)
+    for part in windows(pc.binary_join_element_wise(before, texts, after, between)):
+        codes, offsets = code_points(part)
+        lowered = per_character(codes, lambda each: code_points(pc.utf8_lower(each))[0] * flags(pc.utf8_is_alpha(each)))
+        symbols = np.concatenate([symbols[1 - _LONGEST_GRAM :], lowered])
+        shifted = np.lib.stride_tricks.sliding_window_view(symbols, len(symbols) + 1 - _LONGEST_GRAM)
+        letters = shifted[0] > 0
+        buckets, state, inner = [], np.zeros(len(letters), np.uint32), np.ones(len(letters), bool)
+        for length, last in enumerate(shifted, start=1):
+            state = (state ^ (state >> 15) ^ (last + np.uint32(1))) * np.uint32(0x9E3779B1)
+            if length > 2:
+                inner &= shifted[length - 2] > 0
+            counts = inner if length > 2 else letters | (last > 0)
+            buckets.append(((state >> (32 - _BUCKET_BITS)) * counts).astype(np.intp))
+        yield buckets, letters, offsets[:-1]
 
 
 def _margins(texts: pa.Array, log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each bit's mean log-likelihood ratio per n-gram for every text, and whether the text has a letter."""
-    buckets, letters, starts = _grams(texts)
-    evidence = np.empty((len(texts), len(log_ratios)))
-    for bit, weights in enumerate(log_ratios):
-        evidence[:, bit] = np.add.reduceat(sum(weights.take(each) for each in buckets), starts)
-    letter_counts = np.add.reduceat(letters, starts, dtype=np.int64)
+    evidence, letter_counts = np.zeros((len(texts), len(log_ratios))), np.zeros(len(texts), np.int64)
+    for buckets, letters, starts in _grams(texts):
+        for bit, weights in enumerate(log_ratios):
+            evidence[:, bit] += np.add.reduceat(sum(weights.take(each) for each in buckets), starts)
+        letter_counts += np.add.reduceat(letters, starts, dtype=np.int64)
     return evidence / (_LONGEST_GRAM * letter_counts + _NEUTRAL_GRAMS)[:, None], letter_counts > 0
 
 
-def _log_ratios(sample: DataFrame, code: np.ndarray) -> np.ndarray:
-    """Count n-grams per language. Each side of a bit is then an even mixture of its languages."""
+def _log_ratios(sample: DataFrame, code: np.ndarray, store: Store) -> np.ndarray:
+    """Count n-grams per language. Each side of a bit is then an even mixture of its languages, formed in the tasks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["language"].unique():
                 counts = np.zeros(1 << _BUCKET_BITS, np.int64)
                 for texts in runs(batch["text"].filter(pc.equal(batch["language"], language))):
-                    counts += np.bincount(np.concatenate(_grams(texts)[0]), minlength=len(counts))
+                    for buckets, _, _ in _grams(texts):
+                        counts += np.bincount(np.concatenate(buckets), minlength=len(counts))
                 seen = np.flatnonzero(counts[1:]) + 1
-                yield pa.record_batch({"cell": language.as_py() * len(counts) + seen, "count": counts[seen]})
-
-    totals = sample.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros((len(code), 1 << _BUCKET_BITS), np.float32)
-    counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + _SMOOTHING / counts.shape[1]
-    return np.stack([np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in code.T])
+                yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
+
+    partial_counts = sample.mapInArrow(count, "language long, bucket long, n long")
+    counts = store(partial_counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")))
+    totals = np.bincount(*map(np.asarray, counts.groupBy("language").sum("n").toArrow().columns), len(code))
+    sides = [(code == sign) / (code == sign).sum(axis=0) for sign in (1, -1)]
+
+    def mix(rows: pa.Table) -> pa.Table:
+        language, (buckets, column) = rows["language"].to_numpy(), np.unique(rows["bucket"], return_inverse=True)
+        shares = np.full((len(buckets), len(code)), _SMOOTHING / (1 << _BUCKET_BITS))
+        shares[column, language] += rows["n"].to_numpy() / totals[language]
+        ratios = np.log(shares @ sides[0] / (shares @ sides[1])).astype(np.float32)
+        return pa.table({"buckets": [buckets.tobytes()], "ratios": [ratios.tobytes()]})
+
+    ranges = counts.withColumn("range", F.floor(F.col("bucket") / _BUCKETS_PER_TASK)).groupBy("range")
+    log_ratios = np.zeros((code.shape[1], 1 << _BUCKET_BITS), np.float32)
+    for buckets, ratios in ranges.applyInArrow(mix, "buckets binary, ratios binary").collect():
+        log_ratios.T[np.frombuffer(buckets, np.int64)] = np.frombuffer(ratios, np.float32).reshape(-1, len(log_ratios))
+    return log_ratios
 
 
 def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -5,6 +5,7 @@ import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string"
@@ -52,6 +53,14 @@ def in_order(rows):
     return sorted((tuple(row) for row in rows), key=repr)
 
 
+def spark_hash(*values):
+    """Spark's `xxhash64` of texts, numpy integers and nulls."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
 def smallest_reachable(nodes, links):
     """Components by plain relaxation."""
     label = {node: node for node in nodes}

@@ -11,12 +11,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.functions.columns import once
 from airstrata.llm.components import connected_components
 from airstrata.llm.frames import named, scratch_tables, stored, with_group_values, with_looked_up
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)\A(.*?://)([^/?#]*)([^?#]*)([^#]*)"
 _TRACKING = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid|ref)=[^&]*&?"
+# Comments, and the elements whose contents a browser does not take for tags of the page.
+_INERT = r"(?is)<!--(?:-?>|.*?(?:-->|\z))|<(script|style|title|textarea|template|noscript)[\s>].*?(?:</\1|\z)"
 _CANONICAL_TAG = r"""(?i)<link\s(?=[^<>]*\brel\s*=\s*["']?canonical\b)[^<>]*>"""
 _REFRESH_TAG = r"""(?i)<meta\s(?=[^<>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^<>]*>"""
 
@@ -46,17 +49,22 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def declared_links(pages: DataFrame, *, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """The `source` and `target` of each page's first canonical link and first refresh redirect."""
-    html = named(html_column)
+    """The `source` and `target` of each page's first canonical link and first refresh redirect.
+
+    Tags within comments and scripts do not count, and relative targets are resolved against the page's address.
+    """
+    hopeful = pages.where(named(html_column).rlike("(?i)canonical|refresh"))
+    live = hopeful.select(named(url_column).alias("source"), once(F.regexp_replace(named(html_column), _INERT, "")))
+    html = live[1]
     canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL_TAG, 0), r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH_TAG, 0), r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s>]+)""", 1)
-    written = pages.select(named(url_column).alias("source"), F.explode(F.array(canonical, refresh)).alias("target"))
-    target = F.replace("target", F.lit("&amp;"), F.lit("&"))
-    return written.where("target != ''").select("source", _resolved(F.col("source"), target).alias("target"))
+    written = live.select("source", F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
+    absolute = _resolved(F.col("source"), F.replace("target", F.lit("&amp;"), F.lit("&")))
+    return written.withColumn("target", once(absolute)).withColumn("target", _without_dots(F.col("target")))
 
 
 def _resolved(base: Column, target: Column) -> Column:
-    """A link's absolute form. Steps such as `../` are left as they are."""
+    """A link's absolute form, still with any steps such as `../`."""
     origin, path = F.concat(_part(base, 1), _part(base, 2)), path_of(base)
     folder = F.coalesce(F.nullif(F.regexp_extract(path, r"(?s)\A.*/", 0), F.lit("")), F.lit("/"))
     return (
@@ -69,6 +77,19 @@ def _resolved(base: Column, target: Column) -> Column:
     )
 
 
+def _without_dots(url: Column) -> Column:
+    """Follow the steps `.` and `..` in a URL's path as RFC 3986 does. None leads above the root."""
+
+    def follow(kept: Column, step: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", kept).otherwise(F.array_append(kept, step))
+
+    steps = F.split(F.regexp_replace(path_of(url), r"/\.\.?\z", "$0/"), "/")
+    path = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), follow), "/")
+    has_dots = url.contains("/.") & path_of(url).rlike(r"/\.\.?(?:/|\z)")
+    return F.when(has_dots, F.concat(_part(url, 1), _part(url, 2), path, _part(url, 4))).otherwise(url)
+
+
 def customary_links(pages: DataFrame, *, url_column: str = "url") -> DataFrame:
     """The redirects that sites customarily have, for crawls that kept no log of them.
 

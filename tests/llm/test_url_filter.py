@@ -1,8 +1,12 @@
+import random
+import re
+from urllib.parse import urldefrag, urljoin, urlsplit
+
 import pytest
 
 from airstrata.llm import queries
 from airstrata.llm.url_filter import customary_links, declared_links, judge_urls, rule_table
-from tests.llm.corpus import assert_clashing_columns_survive, in_order, table, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, in_order, smallest_reachable, table, with_clashing_columns
 
 
 def judged(spark, urls, rules, links=()):
@@ -70,6 +74,11 @@ def test_no_rows_and_no_rules(spark):
             ["https://a.test/d/z", "https://c.test"],
         ),
         ('<meta http-equiv="refresh" content="30"><a rel=canonical href=x>', []),
+        ('<link rel=canonical href="../es/./1?up=../x">', ["https://a.test/es/1?up=../x"]),
+        ('<link rel=canonical href="../../../a/.b/..">', ["https://a.test/a/"]),
+        ("<!-- <link rel=canonical href=old>\n--><link rel=canonical href=new>", ["https://a.test/d/new"]),
+        ("<script>'<link rel=canonical href=x>'</script><!-- <link rel=canonical href=y>" + " " * 100_000, []),
+        ('<noscript><meta http-equiv=refresh content="0; url=/plain"></noscript>', []),
         (None, []),
     ],
 )
@@ -84,15 +93,56 @@ def test_customary_links(spark):
     assert [row.target for row in links.collect()] == ["https://a.test/x?id=1", "https://m.test/"]
 
 
-def test_the_query_applies_the_rules_without_python(spark, data_root):
-    result = queries.url_verdicts(spark, str(data_root / "sf0.01"))
-    rows, urls = result.collect(), {page["page_id"]: page["url"] for page in table(data_root, "pages")}
-    assert len(rows) == len(urls) and "Python" not in result._jdf.queryExecution().executedPlan().toString()
-    for row in rows:
-        assert f"://{row.host}{row.path}" in urls[row.page_id]
+def by_hand(urls, links):
+    """Each URL's rule and verdict under the query's rules, with the customary redirects added to the links."""
+
+    def deciding(url):
+        parts = urlsplit(url)
         fitting = [
             (len(host + path), host + path, action)
             for action, host, path in queries.URL_RULES
-            if f".{row.host}".endswith(f".{host}") and row.path.startswith(path)
+            if f".{parts.netloc}".endswith(f".{host}") and parts.path.startswith(path)
         ]
-        assert (row.rule, row.verdict) == max(fitting, default=(0, None, "block" if row.blocked_by else "allow"))[1:]
+        return max(fitting, default=(0, None, None))[1:]
+
+    def customary(url):
+        _, host, path, query, _ = urlsplit(url)
+        kept = "&".join(pair for pair in query.split("&") if not pair.startswith(("utm_", "ref=")))
+        bare = re.sub(r"^(www|m)\.", "", host) + path[:1] + path[1:].removesuffix("/")
+        return f"https://{bare}?{kept}".removesuffix("?")
+
+    addresses = [urldefrag(url).url for url in urls]
+    links = [*links, *[(address, customary(address)) for address in addresses]]
+    label = smallest_reachable({address for link in links for address in link}, links)
+    blocked = {label[address] for address in label if deciding(address)[1] == "block"}
+    inherited = ["block" if label[address] in blocked else "allow" for address in addresses]
+    return [(rule, action or other) for (rule, action), other in zip(map(deciding, addresses), inherited)]
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_the_query_equals_plain_components_on_a_random_graph_of_links(spark, tmp_path, seed):
+    chance, links, pages = random.Random(seed), [], []
+    hosts, folders = ["a.net", "b.org", "www.b.org", "c.org", "example.com"], ["de", "it", "nl", "en", "es"]
+
+    def somewhere():
+        return f"/{chance.choice(folders)}/{chance.randrange(12)}"
+
+    for page_id in range(300):
+        url = f"http://{chance.choice(hosts)}{somewhere()}"
+        target = chance.choice(["", "..", "./x/../..", "../../..", f"//{chance.choice(hosts)}"]) + somewhere()
+        tag = chance.choice(['<link rel=canonical href="{}">', '<meta http-equiv=refresh content="0;url={}">'])
+        wrapping = chance.choice(["{}", "{}", "<!-- {} -->", "<script>{}</script>"])
+        pages.append((page_id, url, wrapping.format(tag.format(target))))
+        links += [(url, urljoin(url, target))] if wrapping == "{}" else []
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    expected = by_hand([url for _, url, _ in pages], links)
+    assert min(expected.count((None, "block")), expected.count((None, "allow"))) > 20
+    assert [(row.rule, row.verdict) for row in sorted(queries.url_verdicts(spark, str(tmp_path)).collect())] == expected
+
+
+def test_the_query_applies_the_rules_without_python(spark, data_root):
+    result = queries.url_verdicts(spark, str(data_root / "sf0.01"))
+    rows, urls = result.collect(), {page["page_id"]: page["url"] for page in table(data_root, "pages")}
+    assert len(rows) == len(urls) and "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert all(f"://{row.host}{row.path}" in urls[row.page_id] for row in rows)
+    assert [(row.rule, row.verdict) for row in rows] == by_hand([urls[row.page_id] for row in rows], [])

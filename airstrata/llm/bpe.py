@@ -7,9 +7,11 @@ lowest rank are merged, leftmost first, until no two join. A task merges each di
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from airstrata.llm.arrays import cut, flat_bytes, offsets_of
+from airstrata.llm.arrays import cut, flags, flat_bytes, offsets_of, windows
 from airstrata.llm.frames import named, whole_text, with_derived
-from airstrata.llm.pretokenize import piece_offsets
+from airstrata.llm.pretokenize import last_cut, piece_offsets
 
 _ID = np.dtype("<u4")
 _NO_MERGE = np.iinfo(_ID).max
 _SHORT_PIECE = 40
 _CACHED_PIECES = 400_000
+_CHUNK_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -51,18 +54,26 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text", packed: bool = False, verify: bool = False
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    text_column: str = "text",
+    packed: bool = False,
+    offsets: bool = True,
+    verify: bool = False,
 ) -> DataFrame:
-    """Add `n_tokens`, `token_ids`, and `token_offsets`, the byte at which each token starts in the UTF-8 text.
+    """Add `n_tokens`, `token_ids` and, with `offsets`, `token_offsets`: the byte at which each token starts in UTF-8.
 
     Ids and offsets are arrays or, if `packed`, little-endian unsigned 32-bit integers in one binary value, as training
-    loaders read them. With `verify`, the same task decodes the ids again, and `round_trip` tells if that gave the text.
-    Null and empty texts have no tokens. There are no special tokens: their names are ordinary text.
+    loaders read them. With `verify`, the same task decodes the ids again: `round_trip` tells if that gave the text, and
+    `decoded_sha256` is the digest of what it gave. Null and empty texts have no tokens. There are no special tokens:
+    their names are ordinary text. A long text is encoded in windows, with the same result.
     """
     tables = docs.sparkSession.sparkContext.broadcast(_tables(vocabulary.tokens))
     kind = "binary" if packed else "array<int>"
-    fields = f"n_tokens long, token_ids {kind}, token_offsets {kind}" + (", round_trip boolean" if verify else "")
-    return with_derived(docs, whole_text(text_column), _Encoder(tables, packed, verify), fields)
+    fields = f"n_tokens long, token_ids {kind}" + (f", token_offsets {kind}" if offsets else "")
+    fields += ", round_trip boolean, decoded_sha256 string" if verify else ""
+    return with_derived(docs, whole_text(text_column), _Encoder(tables, packed, offsets, verify), fields)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids") -> DataFrame:
@@ -114,31 +125,48 @@ def _tables(tokens: Sequence[bytes]) -> tuple[pa.Array, dict[bytes, int], np.nda
 class _Encoder:
     """Encodes runs of texts within one task, with a bounded cache from pieces to their packed ids."""
 
-    def __init__(self, tables: Broadcast, packed: bool, verify: bool):
-        self._tables, self._packed, self._verify = tables, packed, verify
+    def __init__(self, tables: Broadcast, packed: bool, offsets: bool, verify: bool):
+        self._tables, self._packed, self._offsets, self._verify = tables, packed, offsets, verify
         self._cache: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> list:
-        data, bounds = flat_bytes(texts)
+        tokens, packed_ids, offsets = self._tables.value[0], bytearray(), 0
+        equal, digests = np.ones(len(texts), bool), [hashlib.sha256() for _ in range(len(texts) * self._verify)]
+        for part in windows(texts, last_cut):
+            ids, own_offsets = self._encoded(part)
+            packed_ids += ids.tobytes()
+            offsets = offsets + own_offsets
+            if self._verify:
+                decoded = _spelled(tokens, ids, own_offsets)
+                equal &= flags(pc.equal(decoded, part.cast(decoded.type)))
+                for digest, data in zip(digests, decoded.to_numpy(zero_copy_only=False)):
+                    digest.update(data)
+
+        ids = np.frombuffer(packed_ids, _ID)
+        columns = [np.diff(offsets), self._per_text(ids, offsets)]
+        if self._offsets:
+            positions = np.append(_ID.type(0), pc.binary_length(tokens).to_numpy().astype(_ID)[ids])[:-1]
+            np.cumsum(positions, out=positions)
+            positions -= np.repeat(flat_bytes(texts)[1][:-1].astype(_ID), np.diff(offsets))
+            columns.append(self._per_text(positions, offsets))
+        return columns + ([equal, [digest.hexdigest() for digest in digests]] if self._verify else [])
+
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the texts' offsets in them."""
         starts, first_pieces = piece_offsets(texts)
-        pieces = cut(data, starts).dictionary_encode()
+        pieces = cut(flat_bytes(texts)[0], starts).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         merged = pa.array(self._ids_of(distinct), pa.large_binary())
         raw, piece_starts = flat_bytes(merged.take(pieces.indices))
-        ids, offsets = raw.view(_ID), piece_starts[first_pieces] // _ID.itemsize
-
-        tokens, counts = self._tables.value[0], np.diff(offsets)
-        positions = offsets_of(pc.binary_length(tokens).to_numpy()[ids])[:-1] - np.repeat(bounds[:-1], counts)
-        checks = [pc.equal(_spelled(tokens, ids, offsets), cut(data, bounds))] if self._verify else []
-        return [counts, self._per_text(ids, offsets), self._per_text(positions.astype(_ID), offsets), *checks]
+        return raw.view(_ID), piece_starts[first_pieces] // _ID.itemsize
 
     def _per_text(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         if self._packed:
             return cut(numbers.view(np.uint8), offsets * _ID.itemsize)
-        return pa.ListArray.from_arrays(offsets, numbers.astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, numbers.view(np.int32))
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        _, ranks, keys, merged = self._tables.value
+        tokens, ranks, keys, merged = self._tables.value
         if len(self._cache) > _CACHED_PIECES:
             self._cache.clear()
         long, by_length = {}, [[] for _ in range(_SHORT_PIECE + 1)]
@@ -150,7 +178,7 @@ class _Encoder:
             elif len(piece) <= _SHORT_PIECE:
                 by_length[len(piece)].append(piece)
             else:
-                long[piece] = np.array(_merge_long(piece, ranks), _ID).tobytes()
+                long[piece] = _merge_long(piece, tokens, ranks)
         self._cache.update(_merge_short(by_length, ranks, keys, merged))
         return [self._cache.get(piece) or long[piece] for piece in pieces]
 
@@ -189,8 +217,28 @@ def _merge_short(by_length: list[list[bytes]], ranks: dict, keys: np.ndarray, me
     return done
 
 
-def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same rule for one long piece, with a heap of possible merges so that the time stays near linear."""
+def _merge_long(piece: bytes, tokens: pa.Array, ranks: dict[bytes, int]) -> bytes:
+    """Merge a piece of any length chunk by chunk, each together with the last few tokens before it.
+
+    Tokens are a piece's encoding if every two neighbours are the encoding of their own bytes. So if the first of those
+    tokens comes out again, all before it stand. If not, twice as many are redone.
+    """
+    merge, ids, count = lru_cache(16)(partial(_merge_by_heap, ranks=ranks)), np.empty(len(piece), _ID), 0
+    for start in range(0, len(piece), _CHUNK_BYTES):
+        kept = max(count - 4, 0)
+        while True:
+            redone = sum(map(len, tokens.take(ids[kept:count]).to_pylist())) if kept else start
+            tail = merge(piece[start - redone : start + _CHUNK_BYTES])
+            if not kept or tail[0] == ids[kept]:
+                break
+            kept = max(2 * kept - count, 0)
+        count = kept + len(tail)
+        ids[kept:count] = tail
+    return ids[:count].tobytes()
+
+
+def _merge_by_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same rule for one piece, with a heap of possible merges so that the time stays near linear."""
     end_of = list(range(1, len(piece) + 1))  # by a token's start; 0 once it is merged into the one before
     start_before = list(range(-1, len(piece)))
     waiting = [(ranks[piece[at : at + 2]], at, at + 2) for at in range(len(piece) - 1) if piece[at : at + 2] in ranks]

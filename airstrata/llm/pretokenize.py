@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from airstrata.llm.arrays import code_points, flags, flat_bytes, per_character
+from airstrata.llm.arrays import code_points, cut, flags, flat_bytes, per_character
 
 # Classes. White space is LEAD or LONE right before another kind of character, as a space or not. SHORT and LONG are
 # apostrophes before a contraction of one or two letters.
@@ -78,6 +78,16 @@ def piece_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.append(starts, len(data)), np.searchsorted(starts, bounds)
 
 
+def last_cut(start_of_text: pa.Array) -> int:
+    """The last byte offset at which a text that begins like this can be cut without changing a piece; 0 if none.
+
+    The last two pieces may still change, as `'l` does when it becomes `'ll`, and white space depends on what follows.
+    """
+    starts, _ = piece_offsets(start_of_text)
+    pieces = cut(flat_bytes(start_of_text)[0], starts).view(pa.large_string())[:-2]
+    return int(starts[1:-2][~flags(pc.utf8_is_space(pieces))].max(initial=0))
+
+
 def _scan(functions: np.ndarray) -> np.ndarray:
     """The composition of every prefix: compose neighbours, scan the pairs, and fill in the positions between."""
     if len(functions) < 2:

@@ -81,10 +81,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
-    return bpe.decode(encoded, vocabulary).withColumns(digests).select("doc_id", "n_tokens", *digests)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = bpe.encode(docs, standard_vocabulary(), packed=True, offsets=False, verify=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

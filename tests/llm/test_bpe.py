@@ -1,5 +1,7 @@
 import hashlib
 import struct
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -9,12 +11,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airstrata.llm import bpe, queries
+from airstrata.llm import arrays, bpe, queries
 from airstrata.llm.arrays import cut, flat_bytes
 from airstrata.llm.pretokenize import piece_offsets
-from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    long_texts,
+    peak_megabytes,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FRAGMENTS = [*"' \nl7é!", "'ll", "\u3000", "a" * 45, "ab" * 23, "thereon" * 7, "=" * 70]
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +66,26 @@ def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, vocabula
     result.unpersist()
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return bpe._Encoder(SimpleNamespace(value=bpe._tables(vocabulary.tokens)), packed=False, offsets=True, verify=True)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=30))
+def test_windows_and_chunks_change_nothing(encoder, oracle, parts):
+    text = "".join(parts)
+    with patch.object(arrays, "RUN_BYTES", 9), patch.object(bpe, "_CHUNK_BYTES", 5):
+        _, ids, offsets, round_trip, _ = encoder(pa.array([text]))
+    assert ids[0].as_py() == oracle(text) and round_trip[0] and offsets == encoder(pa.array([text]))[2]
+
+
+def test_long_texts_take_bounded_memory(encoder):
+    for text in long_texts():
+        (*_, round_trip, _), peak = peak_megabytes(lambda: encoder(text))
+        assert round_trip[0] and peak < 200
+
+
 def test_offsets_decode_a_range_of_tokens(spark, vocabulary):
     encoded = bpe.encode(documents(spark, ["café au lait, please"]), vocabulary)
     ranges = [bpe.decode_range(F.col("text"), F.col("token_offsets"), F.lit(a), F.lit(b)) for a, b in [(1, 4), (4, 99)]]

@@ -8,19 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Words, hashes, mixed, ngram_hashes, owners, runs, shapes
+from airstrata.llm.arrays import Words, hashes, mixed, ngram_hashes, owners, runs, shapes, windows
 from airstrata.llm.frames import named, scratch_tables, whole_text, with_derived
 
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
-_ROWS_PER_SHARD = 5000
 _REPETITION_STEPS = 10
 _SUMMARY_VALUE = 0.3
 
@@ -56,14 +55,17 @@ def fit_quality(
     text_column: str = "text",
     label_column: str = "quality",
     max_examples: int = 20_000,
+    examples_per_shard: int = 5000,
     epochs: int = 3,
     ftrl: Ftrl = Ftrl(),
 ) -> np.ndarray:
     """The weights learned from the whole texts of at most `max_examples` labelled ids, chosen by their hash.
 
-    In each epoch, shards of the examples are learned in parallel and their states averaged. Labels other than 0 and 1
-    and null ids are ignored. An id with several labels gets their mean, and of several texts its smallest. Without
-    examples all weights are 0, which scores every text 0.5.
+    In each epoch, shards of about `examples_per_shard` are learned in parallel and their states averaged. That number
+    therefore affects the weights; from `max_examples` on, there is one shard and learning is strictly sequential.
+
+    Labels other than 0 and 1 and null ids are ignored. An id with several labels gets their mean, and of several texts
+    its smallest. Without examples all weights are 0, which scores every text 0.5.
     """
     marks = labels.select(named(id_column).alias("id"), named(label_column).cast("double").alias("label"))
     means = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
@@ -72,7 +74,7 @@ def fit_quality(
     with scratch_tables() as store:
         chosen = F.broadcast(store(means.orderBy(F.xxhash64("id"), "id").limit(max_examples)))
         examples = store(texts.join(chosen, "id").groupBy("id", "label").agg(F.min("text").alias("text")))
-        shards = -(-examples.count() // _ROWS_PER_SHARD)
+        shards = -(-examples.count() // examples_per_shard)
         for epoch in range(epochs if shards else 0):
             order = F.xxhash64(F.lit(epoch), "id")
             dealt = examples.repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int"))
@@ -85,7 +87,7 @@ def score_quality(
 ) -> DataFrame:
     """Add `score`, the probability of label 1 given the whole text, and `predicted`: 1 from `threshold` on, else 0.
 
-    Null and empty texts are scored as texts without words.
+    Null and empty texts are scored as texts without words. A long text's n-grams are counted window by window.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -102,31 +104,54 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     An n-gram's value is the root of its share among those of its kind, so that rows have a like length for any text.
     """
-    words = Words.of(texts)
-    encoded = words.values.dictionary_encode()
-    which = encoded.indices.to_numpy()
-    spelled, shaped = hashes(encoded.dictionary)[which], ~hashes(shapes(encoded.dictionary))[which]
+    tallies, n_words = _ngram_counts(texts)
     everyone, cells, values = np.arange(len(texts)), [], []
-
-    def add(owner: np.ndarray, hashed: np.ndarray, value: float = 1.0) -> np.ndarray:
-        cell, counts = np.unique(owner * _BUCKETS + (hashed % _BUCKETS).astype(np.int64), return_counts=True)
-        totals = np.bincount(owner, minlength=len(texts))
+    for cell, counts in tallies:
+        owner = cell >> _BUCKET_BITS
+        totals = np.bincount(owner, counts, len(texts))
         cells.append(cell)
-        values.append(value * np.sqrt(counts / totals[cell >> _BUCKET_BITS]))
-        return np.bincount(cell >> _BUCKET_BITS, minlength=len(texts)) / np.maximum(totals, 1)
-
-    for items, n in ((shaped, 1), (shaped, 2), (spelled, 1), (spelled, 2)):
-        grams, offsets = ngram_hashes(items, words.offsets, n)
-        variety = add(owners(offsets), grams)
-    summaries = [0 * everyone, np.log2(1 + np.diff(words.offsets)), variety * _REPETITION_STEPS]
-    for kind, summary in enumerate(summaries, start=1):
-        add(everyone, mixed(summary.astype(np.uint64) + np.uint64(kind << 32)), _SUMMARY_VALUE)
+        values.append(np.sqrt(counts / totals[owner]))
+        variety = np.bincount(owner, minlength=len(texts)) / np.maximum(totals, 1)
+    for kind, summary in enumerate([0 * everyone, np.log2(1 + n_words), variety * _REPETITION_STEPS], start=1):
+        cells.append(_cells(everyone, mixed(summary.astype(np.uint64) + np.uint64(kind << 32))))
+        values.append(np.full(len(texts), _SUMMARY_VALUE))
 
     cell, place = np.unique(np.concatenate(cells), return_inverse=True)
     offsets = np.searchsorted(cell, np.arange(len(texts) + 1) * _BUCKETS)
     return cell % _BUCKETS, np.bincount(place, np.concatenate(values)), offsets
 
 
+def _cells(texts: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    return texts * _BUCKETS + (hashed % _BUCKETS).astype(np.int64)
+
+
+def _ngram_counts(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Cells and their counts for single shapes, pairs of them, words and pairs of words; and each text's words."""
+    tallies, n_words, last_word = {}, 0, np.empty((2, 0), np.uint64)
+    for part in windows(texts, _last_word_start):
+        words = Words.of(part)
+        encoded = words.values.dictionary_encode()
+        distinct = np.stack([~hashes(shapes(encoded.dictionary)), hashes(encoded.dictionary)])
+        items = distinct.take(encoded.indices.to_numpy(), axis=1)
+        for row, n in product((0, 1), (1, 2)):
+            before = last_word[row, : n - 1]
+            bounds = np.append(0, words.offsets[1:] + len(before))
+            grams, offsets = ngram_hashes(np.append(before, items[row]), bounds, n)
+            tally = np.unique(_cells(owners(offsets), grams), return_counts=True)
+            if (row, n) in tallies:
+                cells, counts = map(np.append, tallies[row, n], tally)
+                cells, place = np.unique(cells, return_inverse=True)
+                tally = cells, np.bincount(place, counts)
+            tallies[row, n] = tally
+        n_words, last_word = n_words + np.diff(words.offsets), items[:, -1:]
+    return list(tallies.values()), n_words
+
+
+def _last_word_start(text: pa.Array) -> int:
+    """That word may be cut off, and at least a pair has to stay before it."""
+    return int(Words.of(text).starts[2:].max(initial=0))
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 

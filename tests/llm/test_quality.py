@@ -1,12 +1,25 @@
 import math
+import re
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from airstrata.llm import quality, queries
+from airstrata.llm import arrays, queries
 from airstrata.llm.quality import Ftrl, features, fit_quality, score_quality
-from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    long_texts,
+    peak_megabytes,
+    prose,
+    spark_hash,
+    table,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -42,12 +55,61 @@ def test_a_texts_features_do_not_depend_on_its_neighbours():
     assert (together[0][start:end] == alone[0]).all() and np.allclose(together[1][start:end], alone[1])
 
 
-def test_shards_learn_word_order_together(spark, monkeypatch):
-    monkeypatch.setattr(quality, "_ROWS_PER_SHARD", 100)
+def scrambled(value):
+    return int(arrays.mixed(np.array([value], np.uint64))[0])
+
+
+def plain_features(text):
+    words, found = text.encode().split(), Counter()
+    outlines = [re.sub(b"[0-9]", b"9", re.sub(b"[a-z\x80-\xff]", b"a", re.sub(b"[A-Z]", b"A", word))) for word in words]
+    shaped = [2**64 - 1 - xxh3_64_intdigest(re.sub(rb"(.)\1+", rb"\1", outline)) for outline in outlines]
+    for items in (shaped, [xxh3_64_intdigest(word) for word in words]):
+        for n in (1, 2):
+            grams = [items[at : at + n] for at in range(max(len(items) - n + 1, bool(items)))]
+            counts = Counter(reduce(lambda state, item: scrambled(state ^ item), gram, n) % 2**18 for gram in grams)
+            found.update({bucket: math.sqrt(count / len(grams)) for bucket, count in counts.items()})
+    for kind, summary in enumerate([0, math.log2(1 + len(words)), len(counts) / max(len(grams), 1) * 10], start=1):
+        found[scrambled(int(summary) + (kind << 32)) % 2**18] += 0.3
+    return found
+
+
+def test_training_and_scoring_equal_plain_loops(spark):
+    texts = [*map(text_of, range(12)), "", "One", "A1 b2 A1 b2 Éé!!\n"]
+    leader, squares = Counter(), Counter()
+
+    def weight(bucket):
+        shrunk = math.copysign(max(abs(leader[bucket]) - 0.05, 0), leader[bucket])
+        return -shrunk / ((0.1 + math.sqrt(squares[bucket])) / 0.5 + 1)
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(bucket) * value for bucket, value in plain_features(text).items())))
+
+    for epoch in range(3):
+        for number in sorted(range(len(texts)), key=lambda number: spark_hash(np.int32(epoch), np.int64(number))):
+            error = score(texts[number]) - number % 2
+            for bucket, value in plain_features(texts[number]).items():
+                grown = squares[bucket] + (error * value) ** 2
+                leader[bucket] += error * value - (math.sqrt(grown) - math.sqrt(squares[bucket])) / 0.5 * weight(bucket)
+                squares[bucket] = grown
+
+    labels = spark.createDataFrame([(number, number % 2) for number in range(len(texts))], LABELS)
+    found = scores(spark, fit_quality(documents(spark, texts), labels), [*texts, text_of(99)])
+    assert [row.score for row in found] == pytest.approx([*map(score, [*texts, text_of(99)])], abs=1e-5)
+
+
+def test_long_texts_take_bounded_memory_and_windows_change_nothing(monkeypatch):
+    for text in long_texts():
+        assert peak_megabytes(lambda: features(text))[1] < 200
+    monkeypatch.setattr(arrays, "RUN_BYTES", 20)
+    for text in (text_of(1) * 3 + " " * 90, "é" * 70, " " * 50 + "a" * 50 + " b c d e"):
+        assert dict(zip(*features(pa.array([text]))[:2])) == pytest.approx(plain_features(text))
+
+
+def test_shards_learn_word_order_together(spark):
     docs = with_clashing_columns(documents(spark, [*map(text_of, range(400)), (0, None), (None, "x")]))
     odd = [(None, 1), (1, None), (2, 7), (3, 1), (4, 1), (9999, 0)]
     labels = spark.createDataFrame([(number, number % 2) for number in range(400)] + odd, LABELS)
-    weights = fit_quality(docs, with_clashing_columns(labels), max_examples=300)
+    weights = fit_quality(docs, with_clashing_columns(labels), max_examples=300, examples_per_shard=100)
     unseen = scores(spark, weights, [text_of(number) for number in range(1000, 1040)])
     assert [row.predicted for row in unseen] == [0, 1] * 20
     assert_clashing_columns_survive(score_quality(docs, weights))

@@ -64,13 +64,15 @@ def write_archives(
     becomes `about:blank`; characters that a URI cannot hold are percent-encoded. A repeated row is written again as
     it was. No rows give no archives.
 
-    The dictionary is learned from the starts of at most `sample_records` records, and left out if they are too few.
-    Executors write through PyArrow's file systems. A task that runs again writes the same files under the same names.
+    The dictionary is learned from the starts of at most `sample_records` records, or is those starts if they are few.
+    Executors write through PyArrow's file systems, which know nothing of Hadoop's settings: a path at which the two do
+    not find the same folder is refused at once. A task that runs again writes the same files under the same names.
     """
     spark = pages.sparkSession
     folder = Folder(spark, path)
     if folder.data_names():
         raise FileExistsError(f"{folder.path} is not empty")
+    _create_through_arrow(folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         named(id_column).cast("long").alias("page_id"),
@@ -143,6 +145,16 @@ def _file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def _create_through_arrow(folder: Folder) -> None:
+    try:
+        files, path = _file_system(folder.path)
+        files.create_dir(path)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"PyArrow cannot write to {folder.path}") from error
+    if not folder.exists():
+        raise ValueError(f"PyArrow and Hadoop do not find the same folder at {folder.path}")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of the archives in a folder, each archive read by one task.
 

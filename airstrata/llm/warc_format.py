@@ -92,21 +92,20 @@ def split_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def train_dictionary(records: list[bytes], size: int) -> bytes:
-    """Empty if the records are too few to learn from."""
+    """If the records are too few to learn from, their own last bytes serve as a dictionary of raw content."""
     try:
         return zstandard.train_dictionary(size, records, k=1024, d=8).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        return b"".join([page_record(None, None, b"", None, ""), *records])[-size:]
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
-    return struct.pack("<II", _DICTIONARY_FRAME, len(packed)) + packed if dictionary else b""
+    return struct.pack("<II", _DICTIONARY_FRAME, len(packed)) + packed
 
 
 def compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
-    known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    return zstandard.ZstdCompressor(level, dict_data=known, write_checksum=True)
+    return zstandard.ZstdCompressor(level, dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
 
 
 def records_in(archive: bytes) -> Iterator[tuple[int, bytes]]:

@@ -69,6 +69,24 @@ def test_each_record_can_be_read_alone_with_the_dictionary_that_leads_its_archiv
         assert len(frame) < len(zstandard.compress(record)) / 2
 
 
+def test_three_pages_get_a_dictionary_too(spark, tmp_path):
+    pages = site(spark, 3)
+    for entry in write_archives(pages, str(tmp_path)).collect():
+        archive = (tmp_path / entry.archive).read_bytes()
+        assert struct.unpack_from("<I", archive) == (0x184D2A5D,)
+        with pytest.raises(zstandard.ZstdError):
+            zstandard.decompress(archive[entry.offset : entry.offset + entry.length])
+    payloads = {row.payload.decode() for row in read_archives(spark, str(tmp_path)).collect()}
+    assert payloads == {page.html for page in pages.collect()}
+
+
+def test_a_path_that_only_hadoop_can_open_is_refused_at_once(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./data", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="PyArrow cannot write"):
+        write_archives(site(spark, 3), "viewfs://crawls/data/archives")
+    assert not list(tmp_path.iterdir())
+
+
 def test_damage_is_noticed(spark, tmp_path):
     write_archives(site(spark, 50), str(tmp_path))
     path = next(tmp_path.glob("*.warc.zst"))

@@ -55,11 +55,12 @@ def mix_sources(
     The exponent is the one nearest to 1 at which the weights' entropy reaches `target_entropy`, as a share of the
     highest possible. It is raised further if a source would otherwise be read more than `max_epochs` times. `budget`
     is in `tokens`, by default the texts' words, and defaults to all of them; one that `max_epochs` passes over
-    everything cannot fill is refused. Each source meets its part to within half a document. Sorting by `epoch` and
-    `position` gives the blocks in their shuffled order. The result depends on `seed`, not on partitioning.
+    everything cannot fill is refused. Sorting by `epoch` and `position` gives the blocks in their shuffled order. The
+    result depends on `seed`, not on partitioning.
 
     Null is a source like any other. Null and negative token counts are 0: such rows follow their block, and a source
-    without any tokens is left out. Rows with equal source, id and text are taken or left together.
+    without any tokens is left out. Rows with equal source, id and text are taken or left together, and so count as
+    one document. Each source meets its part to within half of such a document.
     """
     if not 0 <= target_entropy <= 1 or max_epochs <= 0 or blocks < 1 or (budget or 0) < 0:
         raise ValueError("target_entropy must be between 0 and 1, max_epochs and blocks positive, budget not negative")

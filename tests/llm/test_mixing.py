@@ -1,12 +1,14 @@
 import math
 from collections import Counter
+from itertools import count
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from airstrata.llm import queries
 from airstrata.llm.mixing import mix_sources
-from tests.llm.corpus import assert_clashing_columns_survive, in_order, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, in_order, spark_hash, with_clashing_columns
 
 SOURCES = "doc_id long, text string, source string"
 SIZES = {"web": 1500, "books": 300, None: 60}
@@ -41,6 +43,44 @@ def test_weights_reach_the_entropy_and_each_source_fills_its_part(docs, blocks):
         assert {n for (own, _), n in copies.items() if own == source} <= {math.floor(passes), math.ceil(passes)}
 
 
+def by_hand(rows, budget, target_entropy, blocks):
+    """How often each id is used in each epoch."""
+    totals = Counter()
+    for _, text, source in rows:
+        totals[source] += len(text.split())
+
+    def weights(exponent):
+        return {source: total**exponent / sum(n**exponent for n in totals.values()) for source, total in totals.items()}
+
+    exponent = 0
+    for step in (0.5**halvings for halvings in range(1, 21)):
+        entropy = -sum(weight * math.log(weight) for weight in weights(exponent + step).values())
+        exponent += step * (entropy >= target_entropy * math.log(len(totals)))
+
+    def position(row, epoch):
+        draw = spark_hash(np.int32(0), np.int64(row[0]), row[1])
+        return spark_hash(np.int32(0), row[2], np.int64(epoch), np.int64(draw % blocks)), draw
+
+    uses = Counter()
+    for source, weight in weights(exponent).items():
+        room, own = round(weight * budget), Counter(row for row in rows if row[2] == source)
+        for epoch, row in ((e, row) for e in count() for row in sorted(own, key=lambda row: position(row, e))):
+            tokens = own[row] * len(row[1].split())
+            if tokens <= 2 * room:
+                uses[row[0], epoch] = own[row]
+            if (room := room - tokens) < 0:
+                break
+    return uses
+
+
+@pytest.mark.parametrize(("budget", "blocks"), [(3000, 8), (9000, 1 << 16)])
+def test_equals_a_plain_loop_with_repeated_rows_in_partial_passes(spark, docs, budget, blocks):
+    rows = [tuple(row) for row in docs.collect()]
+    rows += rows[::3] * 2 + rows[1600:1601] * 200
+    mixed = mix_sources(spark.createDataFrame(rows, SOURCES), budget=budget, target_entropy=0.85, blocks=blocks)
+    assert Counter((row.doc_id, row.epoch) for row in mixed.collect()) == by_hand(rows, budget, 0.85, blocks)
+
+
 def test_the_limit_on_repetition_overrules_the_entropy(docs):
     have, used = tokens_by_source(docs.collect()), tokens_by_source(mix_sources(docs, max_epochs=2.5).collect())
     assert used[None] == pytest.approx(2.5 * have[None], abs=5)

@@ -7,7 +7,7 @@ They share these conventions:
 - Operators that judge rows return their input with further columns. An input column that has the name of such a
   result column is replaced; all others pass through, whatever they are called.
 - Intermediate results are Parquet tables in `spark.checkpoint.dir`, so losing an executor costs only its running tasks.
-- Python tasks work on about a megabyte of text at a time, or on one longer text.
+- Python tasks work on about a megabyte of text at a time. They hold a longer text whole, but go through it in windows.
 """
 
 import sys

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +21,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 Store = Callable[[DataFrame], DataFrame]
 
 _SIEVE_WORDS = 1 << 21
+_SIEVE_KEYS = 16 * _SIEVE_WORDS
 
 _WHILE_STORING = {
     # Nothing reads a step's shuffle files once its result is stored.
@@ -96,9 +98,12 @@ def with_looked_up(
 def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split the rows, without shuffling them, into those whose `key` may be in `table` and those whose key is not.
 
-    The sieve is a bitmap of the keys' hashes, broadcast as at most `_SIEVE_WORDS` pairs of longs. It lets through 1% of
-    the other rows with a million keys and half of them with a hundred million, and never holds back a match.
+    The sieve is a bitmap of the keys' hashes, broadcast as at most `_SIEVE_WORDS` pairs of longs. It never holds back a
+    match, and lets through 1% of the other rows with a million keys and 22% with `_SIEVE_KEYS`. The table, which should
+    be a stored one, is counted first: if it has more, there is no sieve, and all rows are in the first part.
     """
+    if table.count() > _SIEVE_KEYS:
+        return rows, rows.limit(0)
     word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
     own_word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS))
     own_bit = F.xxhash64(key).bitwiseAND(63).cast("int")
@@ -128,6 +133,23 @@ def with_group_values(
     return salted.join(whole if having is None else whole.where(having), [*key, "_salt"]).drop("_salt")
 
 
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0, by file name and place in the file, which a scan does not keep to.
+
+    Other rows are stored first. Only a count per file is shuffled.
+    """
+    file, place = unused_name(rows, "file"), unused_name(rows, "place")
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.withColumns({file: origin["file_path"], place: origin["row_index"]})
+    except AnalysisException:
+        return with_stored_order(stored(rows), name)
+    before = F.sum("count").over(Window.orderBy(file)) - F.col("count")
+    starts = stored(located.groupBy(file).count().select(F.xxhash64(file).alias("file"), before.alias("before")))
+    started = with_looked_up(located, F.xxhash64(file), starts, "file", lambda found: {name: found["before"]})
+    return started.withColumn(name, named(name) + F.col(place)).drop(file, place)
+
+
 def slice_of(value: str | Column, slices: str | Column) -> Column:
     """The slice, from 0, that a value falls into."""
     return F.pmod(F.xxhash64(value), slices).cast("int")

@@ -1,18 +1,19 @@
 """From raw documents to training tokens: language, exact copies, near copies, the mixture of sources, and BPE.
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return rows
-of `docs` with the columns they came with. No rows give no rows.
+of `docs` with the columns they came with. No rows give no rows, and a very long text is judged and encoded whole.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.llm import bpe, jaccard
 from airstrata.llm.exact_dedup import mark_copies
-from airstrata.llm.frames import stored
+from airstrata.llm.frames import stored, whole_text, with_stored_order
 from airstrata.llm.language import fit_languages, identify_languages
 from airstrata.llm.mixing import mix_sources
 from airstrata.llm.queries import MIXTURE, read_table, standard_vocabulary
@@ -29,9 +30,13 @@ def _choose(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFr
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or whose language is ambiguous. The model learns from `lang`.
 
-    A row needs no `lang` of its own to stay, but if no row has one, no language is known and all go.
+    A row needs no `lang` of its own to stay. If no row has one, nothing can be learned or called ambiguous: all texts
+    with a letter stay, with a warning.
     """
     model = fit_languages(docs)
+    if not model.languages:
+        warnings.warn("no text has a `lang` to learn from, so none is dropped for its language", stacklevel=2)
+        return docs.where(whole_text("text").rlike(r"\p{L}"))
     return _choose(docs, lambda rows: identify_languages(rows, model).where("NOT ambiguous"))
 
 
@@ -49,14 +54,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin large sources and repeat rows of small ones, keeping the number of words. Null is a source of its own."""
-    return _choose(docs, lambda rows: mix_sources(rows, **MIXTURE))
+    """Thin large sources and repeat rows of small ones, keeping the number of words. Null is a source of its own.
+
+    The rows come in the order for training: epoch by epoch, with the blocks of all sources shuffled among each other.
+    """
+    return _choose(docs, lambda rows: mix_sources(rows, **MIXTURE).orderBy("epoch", "position"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's tokens, packed as 32-bit integers, and whether they decode to its text. A null text has none."""
-    encoded = bpe.encode(docs, standard_vocabulary(), packed=True, verify=True)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip")
+    """Each row's tokens, packed as 32-bit integers, and whether they decode to its text. A null text has none.
+
+    `sequence` numbers the rows in the order in which they were stored, so that a loader can follow the mixture's.
+    """
+    numbered = with_stored_order(docs.select(*_READ), "sequence")
+    encoded = bpe.encode(numbered, standard_vocabulary(), packed=True, offsets=False, verify=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip", "sequence")
 
 
 STAGES = [

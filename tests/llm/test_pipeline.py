@@ -1,9 +1,14 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from airstrata.llm import frames
 from airstrata.llm.frames import stored
+from airstrata.llm.mixing import mix_sources
+from airstrata.llm.queries import MIXTURE
+from airstrata.session import session_settings
 from tests.llm.corpus import assert_clashing_columns_survive, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,6 +50,34 @@ def test_every_stage_accepts_null_and_empty_texts(spark):
     assert kept == [[3], [1, 3], [1, 2, 3], [2, 3], [1, 2, 3]]
 
 
+def test_the_tokens_are_numbered_in_the_mixtures_order(spark):
+    docs = corpus(spark)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = stored(corpus_pipeline.mix(spark, docs, "unused"))
+    tokens = corpus_pipeline.tokenize(spark, mixed, "unused").collect()
+    expected = sorted(mix_sources(docs, **MIXTURE).collect(), key=lambda row: (row.epoch, row.position))
+    assert len(mixed.inputFiles()) > 4 and expected[-1].epoch == 1
+    assert {row.sequence: row.doc_id for row in tokens} == dict(enumerate(row.doc_id for row in expected))
+
+
+def test_without_any_label_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "é", None, "s", 1), (2, "7", None, "s", 1), (3, None, "aa", "s", 0)], DOCUMENTS)
+    with pytest.warns(UserWarning, match="no text has a `lang`"):
+        assert [row.doc_id for row in corpus_pipeline.keep_identified(spark, docs, "unused").collect()] == [1]
+
+
+def test_very_long_texts_pass_whole_and_a_full_sieve_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "_SIEVE_KEYS", 0)
+    long = prose(1, 400_000)
+    texts = [long, long.replace(" ", "\n"), f"{long} more", "a" * 3_000_000, "b " + "a" * 3_000_000]
+    rows = [(number, text, "aa", "only", len(text)) for number, text in enumerate(texts)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).drop("token_ids").collect()
+    assert sorted(row.doc_id for row in tokens) == [0, 3, 4]
+    assert all(row.round_trip and row.n_tokens >= 750_000 for row in tokens)
+
+
+@pytest.mark.filterwarnings("ignore:no text has")
 def test_an_empty_table(spark, tmp_path):
     corpus(spark).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))

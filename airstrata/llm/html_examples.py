@@ -83,7 +83,8 @@ class _Page:
 
         def comment() -> str:
             tag = pick(("div", "div", "article")) if self._naming == 1 else "div"
-            return f"<{tag}><div>{self._link()} {self._words(1, 5)}</div>{self._line(2, 60 * wordy)}{self._link(1)}</{tag}>"
+            byline = f"<div>{self._link()} {self._words(1, 5)}</div>"
+            return f"<{tag}>{byline}{self._line(2, 60 * wordy)}{self._link(1)}</{tag}>"
 
         contents = {
             "menu": self._links,

@@ -62,9 +62,10 @@ _HARMLESS = (
     '"[<digest>|id|<word>]":[| ]["<hex>"|"<date>"|"<title>"|<digits>|"<word>"]',
     "[<Small>|<small>] [<key>|<person>|<phone>|<road>|<birth>|<identity>|address] [is|was|of|and|to|<word>] <words>",
     "<key>[=|: | = ][true|None|null|<digits>|<word>|\"\"|\"<word>\"|<word>.<word>(<word>)|$<setting>|<word>_<word>]",
-    "[|export ]<setting>[=|: | = ][<digits>|<word>|<word><age>|\"<title>\"|<version>|/<word>/<word>/<word>|<reference>]",
+    '[|export ]<setting>[=|: | = ][<digits>|<word>|<word><age>|"<title>"|<version>|/<word>/<word>/<word>|<reference>]',
     "[<small>|<Small>|<words> <small>] [<title>|<organisation>] [<small>|<word>] <words>",
-    "[|<Small> |<Greeting> |<spoken to> |<spoken to> the |<done by> by ]<organisation>[|,| <speaks>| <small>] <words>",
+    "[|<Small> |<Greeting> |<spoken to> |<spoken to> the |<done by> by ]<organisation>"
+    "[|,| <speaks>| <small>] <words>",
     "<title> [<small>|<word>|was <word>] <words>",
     "[<person>|<Person>|<spoken to>|<greeting>|<Greeting>|<speaks>] [<words>|<small> <words>]",
     "[<Small>|<Word>|<Small> <word>|<Small> <person>] [<speaks>|was <befalls>] <small> <words>",
@@ -102,7 +103,8 @@ _FORMS = {
     "id_number": "[###-##-####|###-##-####|### ## ####|#########|^########|^^######^]",
     "grouped_id": "###-##-####",
     "birth_date": _DATE.replace("YEAR", "19##"),
-    "secret": "[<hex>|<random>|<random>|<word>_<random>|<word>-<random>|<random>/<random>|<random>.<random>|AKIA<caps>]",
+    "secret": "[<hex>|<random>|<random>|<word>_<random>|<word>-<random>"
+    "|<random>/<random>|<random>.<random>|AKIA<caps>]",
     "issued_secret": "[sk-<random>|ghp_<random>|sk_live_<random>|AKIA<caps>]",
     "password": "[<Word>|<word>|^#<word>][#|##|####|!#|#<Word>|#<word>#|_##|@##|-<word>-##]",
     "caps": "[^|^|#]" * 16,

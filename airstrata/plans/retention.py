@@ -36,8 +36,8 @@ def retire_days(lake: Lake, cutoff: date | str) -> list[str]:
 
     Readings that reach a day after it was retired are added to it. If they include all that a summary stands for,
     because their arrival day was loaded again, they replace that summary. The archive keeps no keys, so it tells this
-    by the summary's first and last instant and its count, and takes a part of a delivery that comes back for new.
-    A day's count never shrinks, and a rerun after any failure doubles nothing.
+    by the summary's first and last instant and its count. A reading that comes back without the others, or under
+    another arrival day, is counted again. A day's count never shrinks, and a rerun after any failure doubles nothing.
 
     Tables never delete the files that they replace. Returns the hidden folders of silver in which the expired files now
     lie; nothing reads them, and deleting them frees the space.

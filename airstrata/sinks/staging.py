@@ -121,13 +121,15 @@ def expired_folders(table: Table, older_than: timedelta) -> list[str]:
     """The paths of the folders that hold only files which the table has replaced at least this long ago.
 
     Nothing reads them, so they can be deleted at any time. Live files, the notes of write ids, and the files of a write
-    that is running or waits to be finished are never among them.
+    that is running or waits to be finished are never among them. A write's age is that of its note, which is a file,
+    as well as that of its folder, where the file system keeps one.
     """
     folder, cutoff = table.folder, (time.time() - older_than.total_seconds()) * 1000
     works = [f"_writes/{name}" for name, changed in folder.change_times("_writes").items() if changed <= cutoff]
     replaced = folder.present(f"{work}/replaced" for work in works if work != "_writes/done")
-    if folder.exists(PENDING_FILE):
-        replaced.discard(f"{json.loads(folder.read_text(PENDING_FILE))['work']}/replaced")
+    notes = [PENDING_FILE] if folder.exists(PENDING_FILE) else []
+    notes += [f"_writes/done/{name}" for name, made in folder.change_times("_writes/done").items() if made > cutoff]
+    replaced -= {f"{json.loads(folder.read_text(note))['work']}/replaced" for note in notes}
     return [f"{folder.path}/{name}" for name in sorted(replaced)]
 
 

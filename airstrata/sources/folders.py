@@ -68,7 +68,7 @@ class Folder:
         return longer.startswith(shorter)
 
     def change_times(self, name: str = "") -> dict[str, int]:
-        """Like `data_names`, with the millisecond at which each last changed. A folder does when its entries do."""
+        """Like `data_names`, with the millisecond at which each last changed. Object stores keep none for folders."""
         return {entry: status.getModificationTime() for entry, status in self._statuses(name)}
 
     def file_sizes(self, name: str = "") -> dict[str, int]:

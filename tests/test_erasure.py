@@ -20,7 +20,8 @@ def own(spark):
     sent = [*map(landed, ["a", "a", "A", None]), landed("a", time="junk"), landed("a", 2), landed("b", 3)]
     silver = clean_frame(spark, [clean("a", at()), clean("a ", at()), clean("a", at(days=1)), clean("b", at(days=2))])
     bronze, gold = readings.to_bronze(landed_frame(spark, sent)), readings.to_gold(silver, devices)
-    return disposable_lake(spark, devices=devices, bronze=bronze, silver=silver, gold=gold, late_copies=silver)
+    derived = {"late_copies": silver, "gold_findings": gold.selectExpr("*", "'earlier' AS checked_at")}
+    return disposable_lake(spark, devices=devices, bronze=bronze, silver=silver, gold=gold, **derived)
 
 
 def local(path):

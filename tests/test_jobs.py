@@ -172,3 +172,14 @@ def test_the_five_specs_and_the_refresh_command_build_the_same_lake(spark, tmp_p
     for lake in (by_spec, by_refresh):
         assert bag(read_reports(spark, lake.reports, AVERAGE_REPORT)).keys() == expected
     assert layers.update_averages(by_spec).count() == 2
+
+
+def test_the_jobs_that_need_no_dates_run_from_the_command_line(spark, lake, capsys):
+    land(lake, [landed()])
+    land_devices(lake, devices_frame(spark, [("a", "infrared", "office", "Oak")]))
+    where = ["--root", lake.root, "--env", lake.env]
+    for job in ("--catch-up", "--repair-gold"):
+        main([job, *where])
+        with pytest.raises(SystemExit):
+            main([job, *where, "--dates", "2024-03-01"])
+    assert capsys.readouterr().out == "2024-03-01\n0 readings repaired\n"

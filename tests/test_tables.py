@@ -1,3 +1,4 @@
+import os
 import shutil
 from datetime import date, timedelta
 from decimal import Decimal
@@ -110,6 +111,9 @@ def test_expiry_names_only_what_finished_writes_replaced(spark, by_day):
         overwrite(FailingTable(spark, by_day.path, by_day.partitions), by_day.read())
     assert len(list(Path(by_day.path).glob("_writes/*/replaced"))) == 2
     assert expired_folders(by_day, timedelta(days=1)) == []
+    for work in Path(by_day.path).glob("_writes/*"):
+        os.utime(work, (0, 0))
+    assert expired_folders(by_day, timedelta(days=1)) == []
 
     (expired,) = expired_folders(by_day, timedelta(0))
     assert [name.split("/")[0] for name in data_files(expired.removeprefix("file:"))] == [f"day={day(1)}"]

@@ -20,7 +20,8 @@ FEATURES = (
 )
 
 # HTML's elements by how they are shown: holders of running text, holders of other blocks, void and invisible ones.
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption hgroup".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("p ul ol li dl dt dd pre blockquote figure figcaption hgroup".split())
 _BLOCKS = _PROSE | frozenset(
     """address article aside body caption center details dialog div fieldset footer form header hr html legend main
     menu nav search section summary table tbody td tfoot th thead tr""".split()
@@ -35,6 +36,7 @@ _ENDS["tr"] = {"td", "th", "tr"}
 # What an element's name, or a word in its class, id or role, says about its contents.
 _BOILERPLATE, _UNMARKED, _MAIN, _ARTICLE = -1, 0, 1, 2
 _SET_ASIDE, _OUTRANKED = -2, -1
+_CREDIBLE_SHARE, _WORDS_OF_A_STORY = 0.4, 20
 _MARKS = {
     **dict.fromkeys("article entry post story".split(), _ARTICLE),
     **dict.fromkeys("content main".split(), _MAIN),
@@ -79,40 +81,52 @@ def blocks_of(pages: Iterable[str]) -> Blocks:
 
     Besides the words and the linked share of a block and its neighbours, the features hold what is left of the markup:
     its `kind` (2 for an `h1`, 1 for other running text, else 0), its `standing`, and for the blocks that share its
-    container, their share of the page's unlinked words and whether an `h1` is among them. For these two, what calls
-    itself boilerplate does not count.
+    container, their share of the page's unlinked words and whether an `h1` is among them. These two are 0 where the
+    markup says outright that a block is an article's or boilerplate.
     """
     reader = _Reader()
     counts = [reader.read(page) for page in pages]
-    size, words, density, kind, mark, buried, group = np.reshape(reader.facts, (-1, 7)).T
+    size, words, density, kind, mark, buried, *containers = np.reshape(reader.facts, (-1, 8)).T
     texts = cut(np.frombuffer(reader.texts, np.uint8), offsets_of(size.astype(np.int64))).view(pa.large_string())
-    page, group = np.repeat(np.arange(len(counts)), counts), group.astype(np.intp)
-    standing = _standing(page, mark, buried, kind == _HEADLINE)
-    eligible = (1 - density) * (standing > _SET_ASIDE)
+    page, (inner, outer) = np.repeat(np.arange(len(counts)), counts), np.array(containers, np.intp)
+    # A container with nothing but one text of its own serves as a paragraph.
+    group = np.where((np.bincount(inner)[inner] == 1) & (kind == 0), outer, inner)
+    unlinked, is_headline = words * (1 - density), kind == _HEADLINE
+    standing = _standing(page, mark, buried, is_headline, unlinked)
+    undecided = (standing > _SET_ASIDE) & (standing < _ARTICLE)
+    group, page_words = group * undecided, np.bincount(page, unlinked * (standing > _SET_ASIDE))[page]
 
     features = np.empty((len(FEATURES), len(page)), np.float32)
     for row, step in ((0, 0), (2, 1), (4, -1)):
         on_page = np.pad(page, 1, constant_values=-1)[1 - step : len(page) + 1 - step] == page
         features[row], features[row + 1] = np.roll(words, step) * on_page, np.roll(density, step) * on_page
     features[6], features[7] = kind, standing
-    features[8] = np.bincount(group, words * eligible)[group] / np.maximum(np.bincount(page, words * eligible)[page], 1)
-    features[9] = np.bincount(group, (kind == _HEADLINE) & (standing > _SET_ASIDE))[group] > 0
+    features[8] = np.bincount(group, unlinked * undecided)[group] / np.maximum(page_words, 1)
+    features[9] = np.bincount(group, is_headline & undecided)[group] > 0
     return Blocks(texts, page, features.T)
 
 
-def _standing(page: np.ndarray, mark: np.ndarray, buried: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
+def _standing(
+    page: np.ndarray, mark: np.ndarray, buried: np.ndarray, is_headline: np.ndarray, unlinked: np.ndarray
+) -> np.ndarray:
     """Set aside in what calls itself boilerplate, outranked if other blocks have a better mark, else its own mark.
 
-    Boilerplate around a whole page, or around its article's headline, is only a wrapper.
+    Boilerplate around a whole page, or around its article's headline, is only a wrapper. A mark is not believed if it
+    covers neither a good share of the words nor a headline with some text, as that of a byline or a teaser does.
     """
 
-    def per_page(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
+    def per_page(total: np.ufunc, values: np.ndarray) -> np.ndarray:
         _, firsts, sizes = np.unique(page, return_index=True, return_counts=True)
-        return np.repeat(extreme.reduceat(values, firsts), sizes)
+        return np.repeat(total.reduceat(values, firsts), sizes)
 
     wrappers = per_page(np.minimum, np.where(is_headline & (mark > _UNMARKED), buried, np.inf))
     wrappers = np.where(np.isfinite(wrappers), wrappers, per_page(np.minimum, buried))
     aside = (mark == _BOILERPLATE) | (buried > wrappers)
+    body = unlinked * ~aside * ~is_headline
+    for level in (_ARTICLE, _MAIN):
+        covered = per_page(np.add, body * (mark == level))
+        titled = per_page(np.maximum, is_headline & ~aside & (mark == level)) & (covered >= _WORDS_OF_A_STORY)
+        mark = mark - ((mark == level) & ~titled & (covered < _CREDIBLE_SHARE * per_page(np.add, body)))
     return np.select([aside, mark < per_page(np.maximum, mark * ~aside)], [_SET_ASIDE, _OUTRANKED], mark)
 
 
@@ -121,7 +135,7 @@ class _Element(NamedTuple):
 
     name: str
     block: int  # the depth of the innermost block element
-    group: int  # the number of the innermost container
+    groups: tuple[int, int]  # the numbers of the innermost container and of the one around that
     mark: int
     buried: int  # how many elements around it call themselves boilerplate
     linked: bool
@@ -129,7 +143,7 @@ class _Element(NamedTuple):
 
 
 class _Reader:
-    """Appends the blocks of one page after another to `texts`, and seven numbers about each to `facts`."""
+    """Appends the blocks of one page after another to `texts`, and eight numbers about each to `facts`."""
 
     def __init__(self):
         self.texts, self.facts, self._groups = bytearray(), array("d"), 0
@@ -137,7 +151,8 @@ class _Reader:
     def read(self, page: str) -> int:
         """Returns the number of blocks."""
         self._groups += 1
-        self._open, self._depths = [_Element("", 0, self._groups, _UNMARKED, 0, False, False)], defaultdict(list)
+        self._open = [_Element("", 0, (self._groups, self._groups), _UNMARKED, 0, False, False)]
+        self._depths = defaultdict(list)
         self._pieces, self._linked, self._after_break, self._count = [], 0, False, 0
         position = int(page.startswith("\ufeff"))
         for tag in _MARKUP.finditer(page):
@@ -176,7 +191,7 @@ class _Reader:
             self._open.append(self._element(name, {k.lower(): v for k, v in _ATTRIBUTE.findall(attributes)}))
 
     def _element(self, name: str, attributes: dict[str, str]) -> _Element:
-        _, block, group, mark, buried, linked, unseen = self._open[-1]
+        _, block, groups, mark, buried, linked, unseen = self._open[-1]
         if name not in ("html", "body"):
             unseen = unseen or name in _UNSEEN or "hidden" in attributes
             unseen = unseen or ("style" in attributes and bool(_NOT_SHOWN.search(attributes["style"])))
@@ -185,9 +200,10 @@ class _Reader:
         if name in _BLOCKS:
             block = len(self._open)
             if name not in _PROSE:
-                group = self._groups = self._groups + 1
+                self._groups += 1
+                groups = (self._groups, groups[0])
         linked = linked or (name == "a" and "href" in attributes)
-        return _Element(name, block, group, mark, buried, linked, unseen)
+        return _Element(name, block, groups, mark, buried, linked, unseen)
 
     def _end(self, name: str) -> None:
         """Closes all that is open within the element too, but an inline element never closes a block."""
@@ -207,14 +223,15 @@ class _Reader:
             density = min(self._linked / len(text), 1)
             kind = _HEADLINE if holder.name == "h1" else holder.name in _PROSE
             self.texts += data
-            self.facts.extend((len(data), words, density, kind, holder.mark, holder.buried, holder.group))
+            self.facts.extend((len(data), words, density, kind, holder.mark, holder.buried, *holder.groups))
             self._count += 1
         self._pieces, self._linked = [], 0
 
 
 def _mark_of(name: str, attributes: dict[str, str], around: int) -> int:
     words = {name}
-    if attributes:
+    # A heading's id is usually made of its own words, as in "related-work".
+    if attributes and name not in _HEADINGS:
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
         words.update(map(str.lower, _NAME_WORD.findall(names)))
     if around == _ARTICLE:

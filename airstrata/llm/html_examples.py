@@ -19,18 +19,19 @@ _REGIONS = {
     "menu": ("nav", 'div class="menu"', 'div role="navigation"', 'div class="breadcrumbs"'),
     "header": ("header", 'div id="header"', 'div class="masthead"'),
     "notice": ('div class="cookie-notice"', 'div role="alert"', "dialog open"),
-    "advert": ('div class="ad"', 'div class="sponsored box"', 'aside class="promo"'),
+    "advert": ('div class="ad"', 'div class="sponsored box"', 'aside class="promo"', 'p class="advert"'),
     "main": ("main", 'div id="content"', 'div role="main"'),
     "article": ("article", "article", 'div class="post"', 'div class="entry-content"', "main", 'div id="content"'),
     "comments": ('section id="comments"', 'div class="comment-list"', 'div class="replies"'),
     "sidebar": ("aside", 'div class="sidebar"', 'div class="related"'),
+    "teasers": ('div class="related-posts"', 'section class="recommended"'),
     "form": ("form", 'div class="newsletter"'),
     "footer": ("footer", 'div id="footer"', 'div class="copyright"'),
 }
 _FILLER = "the river and a quiet town of seven bridges kept its market open during long winter evenings".split()
 
 
-def starter_pages(spark: SparkSession, pages: int = 800, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, pages: int = 1500, seed: int = 0) -> DataFrame:
     """Each page's `html`, and its main `text` with an empty line between blocks."""
     chance = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_Page(chance).row() for _ in range(pages)]), LABELLED_PAGES)
@@ -43,9 +44,11 @@ class _Page:
 
     def row(self) -> dict[str, str]:
         chance = self._chance
+        if chance.random() < 0.03:
+            return {"html": self._content(chance.choice(("br", "br", "p")), 10, 200), "text": self._main[0]}
         before = self._some(notice=0.4, header=0.7, menu=0.9, advert=0.5, sidebar=0.2)
         article = self._article() if chance.random() < 0.95 else ""
-        after = self._some(menu=0.2, advert=0.2, comments=0.45, form=0.3)
+        after = self._some(menu=0.4, advert=0.2, teasers=0.3, comments=0.45, form=0.3)
         middle = self._region("main", article + after) if chance.random() < 0.3 else article + after
         body = before + middle + self._some(sidebar=0.4, footer=0.9, notice=0.15) if chance.random() < 0.9 else article
         body = f"<form>{body}</form>" if self._naming == 1 and chance.random() < 0.1 else body
@@ -86,6 +89,9 @@ class _Page:
             byline = f"<div>{self._link()} {self._words(1, 5)}</div>"
             return f"<{tag}>{byline}{self._line(2, 60 * wordy)}{self._link(1)}</{tag}>"
 
+        def teaser() -> str:
+            return f"<div><h3>{self._link(10)}</h3>{self._line(8, 35)}</div>"
+
         contents = {
             "menu": self._links,
             "header": lambda: pick(("<div>{}</div>", "<h1>{}</h1>", "{}")).format(site) + self._line(2, 9),
@@ -93,6 +99,7 @@ class _Page:
             "advert": lambda: pick((self._words(1, 30 * wordy), self._link(12), self._line(4, 40))),
             "comments": lambda: f"<h3>{self._words(1, 3)}</h3>" + "".join(comment() for _ in many),
             "sidebar": lambda: f"<h3>{self._words(1, 3)}</h3>{self._links(9)}" + pick(("", self._line(8, 40 * wordy))),
+            "teasers": lambda: "".join(teaser() for _ in many),
             "form": lambda: f"{self._line(3, 20)}<label>{self._words(1, 3)}</label><input><button>Go</button>",
             "footer": lambda: pick(("", self._links())) + pick((self._words(1, 30 * wordy), self._line(3, 40))),
         }
@@ -123,10 +130,12 @@ class _Page:
         above = parts.pop() if parts and is_named and chance.random() < 0.15 else ""
         if parts and is_named and chance.random() < 0.25:
             parts = [f"<div>{parts[0]}</div>"]
-        for _ in range(chance.choice((1, 1, 1, 3)) if is_named else 1):
-            length = chance.choice((1, 2, *range(1, 13)))
+        sections = chance.choice((1, 1, 3, 8)) if is_named else 1
+        for _ in range(sections):
+            length = chance.choice((1, 2, *range(1, 4 + 9 // sections)))
             section = "".join(piece() for piece in chance.choices([*pieces], pieces.values(), k=length))
-            parts.append(f"<section>{section}</section>" if is_named and chance.random() < 0.3 else section)
+            further = self._links(8) if chance.random() < 0.2 else ""
+            parts.append(f"<section>{section}{further}</section>" if sections > 1 else section)
         if self._naming and chance.random() < 0.2:
             parts.append(self._around(chance.choice(("footer", "comments")), named=True))
         inner = "".join(parts)

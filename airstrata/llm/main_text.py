@@ -20,7 +20,7 @@ from airstrata.llm.html_blocks import FEATURES, blocks_of
 BETWEEN_BLOCKS = "\n\n"
 
 
-def fit_extractor(labelled: DataFrame, *, max_blocks: int = 100_000, max_depth: int = 12, min_leaf: int = 5) -> Tree:
+def fit_extractor(labelled: DataFrame, *, max_blocks: int = 100_000, max_depth: int = 12, min_leaf: int = 8) -> Tree:
     """Learn from a table like `html_examples.starter_pages`: at most `max_blocks` of its blocks, chosen by their hash.
 
     A block of `html` is main text if it equals a paragraph of `text`, white space aside. A null `text` marks a page

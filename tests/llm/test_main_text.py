@@ -1,6 +1,7 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 import time
 
@@ -23,7 +24,7 @@ MENU = "<ul><li><a href=/>Home</a><li><a href=/news>Local news</a><li><a href=/s
 LAYOUTS = {
     "elements": f"""<header><h1>The Harbour Post</h1><p>News since long ago</header><nav>{MENU}</nav>
         <main><article><header><h1>{HEADLINE}</h1></header><p>{FIRST}<aside><p>{prose(3, 40)}</aside>
-        <p>{SHORT}<p>{LAST}<footer>Filed under boats</footer></article>
+        <p>{SHORT}<p class=sponsored>{prose(15, 50)}<p>{LAST}<footer>Filed under boats</footer></article>
         <section id=comments><h2>2 comments</h2><article><p>{prose(4, 90)}</article></section></main>
         <form><p>{prose(5, 25)}<input><button>Send</button></form><footer><p>{prose(6, 30)}</footer>""",
     "classes": f"""<body class="has-sidebar"><div class="cookieBanner">{prose(7, 35)}</div><div id=topNav>{MENU}</div>
@@ -34,6 +35,17 @@ LAYOUTS = {
         <div><h3>More</h3>{MENU}</div><div>All rights reserved by the publisher.</div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>The Harbour Post</a><tr><td>{MENU}<td>{STORY}
         <tr><td colspan=2>Last changed in spring. <a href=/contact>Contact</a></table>""",
+    "teasers": f"""<div>{MENU}</div><div><h1 class="post-title" id=social-news>{HEADLINE}</h1><p>{FIRST}<p>{SHORT}
+        <p>{LAST}</div><div>{f"<article><h3><a href=/1>Older news</a></h3><p>{prose(11, 14)}</article>" * 3}</div>""",
+    "blog": f"""<a class=skip href=#main>Skip to content</a><div id=page><header id=masthead><p><a href=/>Logbook</a>
+        </header><div id=content class=site-content><main><article class="post-7 category-ads hentry">
+        <header class=entry-header><h1 class=entry-title>{HEADLINE}</h1></header><div class=entry-content><p>{FIRST}
+        <p>{SHORT}<p>{LAST}<div class=sharing>Share this: <a href=/m>Mail</a></div></div></article>
+        <div id=comments><ol><li><article class=comment-body><p>{prose(12, 150)}</article></ol></div></main>
+        <div id=secondary class=widget-area><section><h2>Archives</h2>{MENU}</section></div></div></div>""",
+    "unnamed comments": f"""<div class=a1>{MENU}</div><div class=b2>{prose(13, 24)} <a href=#>OK</a></div>
+        <div class=c3>{STORY}</div><div class=d4><h3>Readers say</h3>
+        {f"<div><p><a href=/u>skipper</a> wrote<p>{prose(14, 30)}<p><a href=#>Reply</a></div>" * 3}</div>""",
     "within a form": f"<form id=page><nav>{MENU}</nav><article>{STORY}</article><footer>Imprint</footer></form>",
 }
 
@@ -99,6 +111,17 @@ def test_held_out_pages(spark, tree):
     assert set(FEATURES[:6]) <= set(tree.describe(FEATURES).split())
 
 
+def test_unlinked_text_of_a_named_article_stays_whatever_surrounds_it(tree):
+    chance, pages, expected = random.Random(0), [], []
+    for _ in range(500):
+        advert, *own = (prose(seed, round(chance.lognormvariate(2, 1.5)) + 1) for seed in range(chance.randint(2, 5)))
+        story = "".join("<{0}>{1}</{0}>".format(chance.choice(["h1", "p", "p", "div"]), block) for block in own)
+        before, after = chance.choices([f"<nav>{MENU}</nav>", f"<div class=ad>{advert}</div>", ""], k=2)
+        pages.append(f"{before}<article>{story}</article>{after}")
+        expected.append("\n\n".join(own))
+    assert texts_of(pages, tree) == expected
+
+
 def test_odd_rows(spark, tree):
     sources = [None, "", " <p> ", f"<nav>{MENU}</nav><footer>{LAST}</footer>", *["<article>é</article>"] * 2, FIRST]
     pages = spark.createDataFrame([(*row, "old") for row in enumerate(sources)], "n int, html string, text string")

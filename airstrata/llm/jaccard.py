@@ -14,7 +14,7 @@ intersections. Nearly all of them are too small to matter, and the sizes of the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Words, hashes, ngram_hashes, offsets_of, owners, runs
+from airstrata.llm.arrays import Words, hashes, ngram_hashes, offsets_of, owners
 from airstrata.llm.components import connected_components
 from airstrata.llm.frames import (
     Store,
@@ -43,6 +43,7 @@ from airstrata.llm.frames import (
 )
 from airstrata.llm.overlaps import first_reachable, similar_rows
 from airstrata.llm.tiling import Tiling
+from airstrata.llm.unshared import Entries, unshared_counts
 
 _LINK = (
     "array_sort(array(one_set.id, other_set.id))[0] AS class_id",
@@ -197,15 +198,12 @@ class _Shingler:
         sets = self._of(texts)
         return [pa.ListArray.from_arrays(offsets_of([len(each) for each in sets]), np.concatenate(sets))]
 
-    def entries(self, batches: Iterator[pa.RecordBatch], highest: int) -> Iterator[pa.RecordBatch]:
-        """The matrix entries in the columns up to `highest`."""
-        for batch in batches:
-            for texts in runs(batch["text"]):
-                sets = self._of(texts)
-                shingles = np.concatenate(sets)
-                digests = np.repeat(self._digests(sets)[:, 0], [len(each) for each in sets])
-                wanted = shingles <= highest
-                yield pa.record_batch({"shingle": shingles[wanted], "digest": digests[wanted]})
+    def entries(self, texts: pa.Array, highest: int) -> Entries:
+        """The matrix entries in the columns up to `highest`, with half of their set's digest as their holder."""
+        sets = self._of(texts)
+        shingles = np.concatenate(sets)
+        digests = np.repeat(self._digests(sets)[:, 0], [len(each) for each in sets])
+        return shingles[shingles <= highest], digests[shingles <= highest]
 
 
 def _affordable(share: Fraction) -> Column:
@@ -218,10 +216,11 @@ def _hopeful_sets(sets: DataFrame, texts: DataFrame, shingler: _Shingler, thresh
 
     The block is twice as wide as the share that a set can afford to have alone, so most sets exceed that within it.
     """
-    highest = min(int(2 * (1 - threshold) * 2**64), 2**64 - 1) - 2**63
-    entries = texts.select("text").mapInArrow(lambda each: shingler.entries(each, highest), "shingle long, digest long")
-    holders = entries.groupBy("shingle").agg(F.min("digest").alias("digest"), F.max("digest").alias("last"))
-    unshared = holders.where("digest = last").groupBy("digest").agg(F.count("*").alias("unshared"))
+    width = min(2 * (1 - threshold), 1)
+    highest = min(int(width * 2**64), 2**64 - 1) - 2**63
+    expected = int(width * (sets.agg(F.sum("size")).first()[0] or 0))
+    counts = unshared_counts(texts.select("text"), lambda run: shingler.entries(run, highest), expected)
+    unshared = counts.withColumnRenamed("holder", "digest")
     # Different sets may agree in this half of their digest; then the count says nothing about either.
     counted = sets.join(unshared, "digest", "left").withColumn("alike", F.count("*").over(Window.partitionBy("digest")))
     hopeful = (F.coalesce("unshared", F.lit(0)) <= _affordable(threshold)) | (F.col("alike") > 1)

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airstrata.llm import jaccard
+from airstrata.llm import arrays, jaccard, unshared
 from airstrata.llm.frames import scratch_tables
 from airstrata.llm.jaccard import mark_near_copies, similar_pairs
 from airstrata.llm.overlaps import overlap_counts
@@ -160,3 +161,15 @@ def test_sparse_and_dense_columns_add_up_to_the_product():
     columns, rows = np.nonzero(matrix.T)
     off_diagonal = ~np.eye(60, dtype=bool)
     assert (overlap_counts(rows, columns, 60) == matrix.astype(int) @ matrix.T)[off_diagonal].all()
+
+
+def test_unshared_columns_are_counted_across_lots_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(unshared, "_ENTRIES_AT_ONCE", 7)
+    monkeypatch.setattr(arrays, "RUN_BYTES", 60)
+    chance = random.Random(0)
+    columns = [chance.getrandbits(64) - 2**63 for _ in range(1500)]
+    entries = [(chance.choice([columns[0], *chance.sample(columns, 2)]), chance.randint(1, 20)) for _ in range(3000)]
+    holders = Counter(column for column, _ in set(entries))
+    rows = spark.createDataFrame([(list(entry),) for entry in entries], "entry array<long>")
+    found = unshared.unshared_counts(rows, lambda run: tuple(run.flatten().to_numpy().reshape(-1, 2).T), 0)
+    assert dict(found.collect()) == Counter(holder for column, holder in set(entries) if holders[column] == 1)

@@ -15,6 +15,7 @@ from airstrata.session import temporary_copy
 from airstrata.sinks.staging import finish_interrupted_write
 from airstrata.sinks.tables import add_columns, append, create
 from airstrata.sinks.upsert import FILE, upsert_located, with_file
+from airstrata.sources.files import delivered_days
 
 _DEVICE_DAY = ["device", "timestamp"]
 
@@ -37,7 +38,7 @@ def repair_gold(lake: Lake) -> DataFrame:
     if lake.gold_findings.exists():
         add_columns(lake.gold_findings, lake.added_fields())
     checked_at = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
-    with temporary_copy(_differing_device_days(expected, lake.gold.read())) as suspects:
+    with temporary_copy(_differing_device_days(expected, _unretired_gold(lake))) as suspects:
         days = {row.day for row in suspects.selectExpr("string(timestamp) AS day").distinct().collect()}
         wanted, stored = (
             rows.where(is_among("timestamp", days)).join(suspects, _DEVICE_DAY, "left_semi").select(rows.columns)
@@ -49,6 +50,12 @@ def repair_gold(lake: Lake) -> DataFrame:
     return findings.drop(FILE, "checked_at")
 
 
+def _unretired_gold(lake: Lake) -> DataFrame:
+    """Days that have left silver would all differ, with nothing to repair them from."""
+    archived, live = (set(delivered_days(lake.spark, table.path, "timestamp")) for table in (lake.archive, lake.silver))
+    return lake.gold.read().where(~F.col("timestamp").isin(archived - live).eqNullSafe(True))
+
+
 def _differing_device_days(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows that are equal on both sides cancel out of an exclusive or of their 64-bit hashes."""
     # The hash skips nulls, so a value that moved to the next column would otherwise go unnoticed.

@@ -16,9 +16,10 @@ from airstrata.plans.catch_up import catch_up
 from airstrata.plans.lake import Lake
 from airstrata.queries.sandbox import Exports, disposable_lake, fill, land_readings, new_lake
 from airstrata.sensors import devices, readings
-from airstrata.sensors.schemas import AVERAGE_REPORT, GOLD_COLUMNS, SILVER_COLUMNS
+from airstrata.sensors.schemas import AVERAGE_REPORT, GOLD_COLUMNS, READING_KEY, SILVER_COLUMNS
 from airstrata.sinks.reports import read_reports
 from airstrata.sinks.tables import append, compact, create
+from airstrata.sinks.upsert import upsert
 from airstrata.sources.files import delivered_days
 
 
@@ -73,6 +74,26 @@ def silver_retention(
     return retention.device_days(lake)
 
 
+def silver_retention_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: tuple[str, str] = ("2024-03-01", "2024-03-08"),
+    backfill_from: str = "2024-02-27",
+) -> DataFrame:
+    """The same history as `silver_retention`, although readings reach silver after their days were retired.
+
+    The first run sees only what had arrived before its cutoff. A backfill then brings the day-late readings, and loads
+    some retired arrival days a second time.
+    """
+    stored = Exports(spark, data_dir).stored_samples
+    lake = new_lake(spark, silver=stored.where(F.col("received") < cutoffs[0]))
+    retention.retire_days(lake, cutoffs[0])
+    upsert(lake.silver, stored.where(F.col("received") >= backfill_from), READING_KEY, fixed_partitions=["timestamp"])
+    retention.retire_days(lake, cutoffs[1])
+    return retention.device_days(lake)
+
+
 def gold_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as first created from the stored silver and device tables."""
     data = Exports(spark, data_dir)

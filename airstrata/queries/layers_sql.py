@@ -203,6 +203,8 @@ ERASE_CUSTOMER = """
     GROUP BY layer, received
 """
 
+SILVER_RETENTION_BACKFILL = SILVER_RETENTION
+
 _RESENT = cleaned(typed("resent_samples"))
 
 CATCH_UP_REFRESH = f"""

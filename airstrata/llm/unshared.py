@@ -36,24 +36,24 @@ def unshared_counts(values: DataFrame, entries_of: Callable[[pa.Array], Entries]
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns, holders in _gathered(entries_of(run) for batch in batches for run in runs(batch[0])):
             keys, holders = _sole_holders((columns >> 32) % buckets << 32 | columns & 0xFFFFFFFF, holders)
-            names, starts = np.unique(keys >> 32, return_index=True)
+            starts = _run_starts(keys >> 32)
             packed = np.rec.fromarrays([keys.astype(np.uint32), holders], _PACKED)
             entries = cut(packed.view(np.uint8, np.ndarray), np.append(starts, len(keys)) * _PACKED.itemsize)
-            yield pa.record_batch({"entries": entries.cast(pa.binary()), "bucket": names})
+            yield pa.record_batch({"entries": entries.cast(pa.binary()), "bucket": keys[starts] >> 32})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = holders = np.empty(0, np.int64)
         for more in _gathered(_unpacked(run) for batch in batches for run in runs(batch.to_struct_array())):
             keys, holders = _sole_holders(*map(np.append, (keys, holders), more))
             # The last bucket may go on in the rows to come.
             complete = np.searchsorted(keys, keys[-1] >> 32 << 32)
-            yield _tally(holders[:complete])
+            yield _single(holders[:complete])
             keys, holders = keys[complete:], holders[complete:]
-        yield _tally(holders)
+        yield _single(holders)
 
     by_bucket = values.mapInArrow(pack, "entries binary, bucket long").repartition("bucket")
-    tallies = by_bucket.sortWithinPartitions("bucket").mapInArrow(count, "holder long, unshared long")
-    return tallies.groupBy("holder").agg(F.sum("unshared").alias("unshared"))
+    unshared = by_bucket.sortWithinPartitions("bucket").mapInArrow(alone, "holder long")
+    return unshared.groupBy("holder").agg(F.count("*").alias("unshared"))
 
 
 def _gathered(pieces: Iterable[Entries]) -> Iterator[Entries]:
@@ -72,11 +72,15 @@ def _sole_holders(keys: np.ndarray, holders: np.ndarray) -> Entries:
     """The distinct keys in order, each with its holder or `_SEVERAL`."""
     order = np.argsort(keys)
     keys, holders = keys[order], holders[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    starts = _run_starts(keys)
     least, most = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
     return keys[starts], np.where(least == most, least, _SEVERAL)
 
 
+def _run_starts(ascending: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ascending, prepend=-1))
+
+
 def _unpacked(rows: pa.StructArray) -> Entries:
     entries, buckets = rows.flatten()
     data, offsets = flat_bytes(entries)
@@ -85,5 +89,5 @@ def _unpacked(rows: pa.StructArray) -> Entries:
     return bucket << 32 | packed["column"], packed["holder"]
 
 
-def _tally(holders: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([*np.unique(holders[holders != _SEVERAL], return_counts=True)], ["holder", "unshared"])
+def _single(holders: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"holder": holders[holders != _SEVERAL]})

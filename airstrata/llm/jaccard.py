@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Words, hashes, ngram_hashes, offsets_of, owners
+from airstrata.llm.arrays import Words, flat_bytes, hashes, ngram_hashes, offsets_of, owners
 from airstrata.llm.components import connected_components
 from airstrata.llm.frames import (
     Store,
@@ -152,14 +152,17 @@ def _prepared(
     """The rows that have words, their distinct sets, the matrix of those that may have a partner, and its blocks."""
     if not 0 < threshold <= 1 or words < 1 or tile_rows < 1:
         raise ValueError("threshold must be above 0 and at most 1, and words and tile_rows positive")
-    shingler = _Shingler(words)
-    described = with_derived(texts, F.col("text"), shingler.describe, "size long, digest long, checksum long")
-    rows = store(described.drop("text").where("size > 0"))
-    earliest = F.min(F.struct(F.col("row.id").isNull(), "row")).alias("earliest")
-    distinct = rows.groupBy("digest", "checksum", "size").agg(earliest)
-    sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    hopeful = store(_hopeful_sets(sets, texts, shingler, threshold))
+    # Twice the share that a set can afford to have alone, so that most sets exceed their allowance within the block.
+    shingler = _Shingler(words, min(2 * (1 - threshold), 1))
+    with scratch_tables() as store_briefly:
+        fields = "size long, digest long, checksum long, sample binary"
+        described = store_briefly(with_derived(texts, F.col("text"), shingler.describe, fields).drop("text"))
+        rows = store(described.drop("sample").where("size > 0"))
+        earliest = F.min(F.struct(F.col("row.id").isNull(), "row")).alias("earliest")
+        distinct = rows.groupBy("digest", "checksum", "size").agg(earliest)
+        sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+        hopeful = store(_hopeful_sets(sets, described, shingler.sampled, threshold))
+
     examples = sift(texts, hopeful, "row")[0].join(hopeful, "row").dropDuplicates(["node"])
     matrix = store(with_derived(examples, F.col("text"), shingler.sets, "shingles array<long>").drop("row", "text"))
     return rows, sets, matrix, Tiling(threshold, tile_rows, store).blocks(store(_members(matrix, threshold, store)))
@@ -178,6 +181,7 @@ def _leaders(texts: DataFrame, words: int, threshold: Fraction, tile_rows: int)
 @dataclass(frozen=True)
 class _Shingler:
     words: int
+    sampled: Fraction  # the share of all columns in the block that rules out most rows
 
     def _of(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingle hashes, ascending."""
@@ -191,19 +195,21 @@ class _Shingler:
         return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "<i8").reshape(-1, 2)
 
     def describe(self, texts: pa.Array) -> list:
-        sets = self._of(texts)
-        return [[len(each) for each in sets], *self._digests(sets).T]
+        """Each set's size and digest, and its `sample`: the packed shingles that lie in the block."""
+        sets, highest = self._of(texts), min(int(self.sampled * 2**64), 2**64 - 1) - 2**63
+        samples = [each[: each.searchsorted(highest, "right")].tobytes() for each in sets]
+        return [[len(each) for each in sets], *self._digests(sets).T, samples]
 
     def sets(self, texts: pa.Array) -> list:
         sets = self._of(texts)
         return [pa.ListArray.from_arrays(offsets_of([len(each) for each in sets]), np.concatenate(sets))]
 
-    def entries(self, texts: pa.Array, highest: int) -> Entries:
-        """The matrix entries in the columns up to `highest`, with half of their set's digest as their holder."""
-        sets = self._of(texts)
-        shingles = np.concatenate(sets)
-        digests = np.repeat(self._digests(sets)[:, 0], [len(each) for each in sets])
-        return shingles[shingles <= highest], digests[shingles <= highest]
+
+def _entries(described: pa.StructArray) -> Entries:
+    """The sampled shingles, with half of their set's digest as their holder."""
+    samples, digests = described.flatten()
+    data, offsets = flat_bytes(samples)
+    return data.view(np.int64), np.repeat(digests.to_numpy(), np.diff(offsets) // 8)
 
 
 def _affordable(share: Fraction) -> Column:
@@ -211,15 +217,10 @@ def _affordable(share: Fraction) -> Column:
     return F.expr(f"size * {share.denominator - share.numerator} div {share.denominator}")
 
 
-def _hopeful_sets(sets: DataFrame, texts: DataFrame, shingler: _Shingler, threshold: Fraction) -> DataFrame:
-    """The sets that one block of columns does not rule out, each with a `row` to read it from.
-
-    The block is twice as wide as the share that a set can afford to have alone, so most sets exceed that within it.
-    """
-    width = min(2 * (1 - threshold), 1)
-    highest = min(int(width * 2**64), 2**64 - 1) - 2**63
-    expected = int(width * (sets.agg(F.sum("size")).first()[0] or 0))
-    counts = unshared_counts(texts.select("text"), lambda run: shingler.entries(run, highest), expected)
+def _hopeful_sets(sets: DataFrame, described: DataFrame, sampled: Fraction, threshold: Fraction) -> DataFrame:
+    """The sets that the sampled block of columns does not rule out, each with a `row` to read it from."""
+    expected = int(sampled * (sets.agg(F.sum("size")).first()[0] or 0))
+    counts = unshared_counts(described.select("sample", "digest"), _entries, expected)
     unshared = counts.withColumnRenamed("holder", "digest")
     # Different sets may agree in this half of their digest; then the count says nothing about either.
     counted = sets.join(unshared, "digest", "left").withColumn("alike", F.count("*").over(Window.partitionBy("digest")))

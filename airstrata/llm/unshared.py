@@ -6,7 +6,7 @@ a column's entries to one, so a column that most rows have costs no more than an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,14 @@ _SEVERAL = 0
 def unshared_counts(values: DataFrame, entries_of: Callable[[pa.Array], Entries], expected: int) -> DataFrame:
     """For each `holder`, a number of columns that are `unshared`: never too high, and nearly always exact.
 
-    `entries_of` turns runs of the only column of `values` into entries, about `expected` in all. About one column in
+    `entries_of` turns runs of `values`, as structs, into entries, about `expected` in all. About one column in
     eight thousand is taken for another of its bucket, and so for shared. The holder 0 is taken for several.
     """
     partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(expected // _ENTRIES_AT_ONCE, _BUCKETS_PER_PARTITION * partitions)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns, holders in _gathered(entries_of(run) for batch in batches for run in runs(batch[0])):
+        for columns, holders in _gathered(batches, entries_of):
             keys, holders = _sole_holders((columns >> 32) % buckets << 32 | columns & 0xFFFFFFFF, holders)
             starts = _run_starts(keys >> 32)
             packed = np.rec.fromarrays([keys.astype(np.uint32), holders], _PACKED)
@@ -43,7 +43,7 @@ def unshared_counts(values: DataFrame, entries_of: Callable[[pa.Array], Entries]
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = holders = np.empty(0, np.int64)
-        for more in _gathered(_unpacked(run) for batch in batches for run in runs(batch.to_struct_array())):
+        for more in _gathered(batches, _unpacked):
             keys, holders = _sole_holders(*map(np.append, (keys, holders), more))
             # The last bucket may go on in the rows to come.
             complete = np.searchsorted(keys, keys[-1] >> 32 << 32)
@@ -56,10 +56,10 @@ def unshared_counts(values: DataFrame, entries_of: Callable[[pa.Array], Entries]
     return unshared.groupBy("holder").agg(F.count("*").alias("unshared"))
 
 
-def _gathered(pieces: Iterable[Entries]) -> Iterator[Entries]:
-    """The same entries in lots of about `_ENTRIES_AT_ONCE`, none of them empty."""
+def _gathered(batches: Iterator[pa.RecordBatch], entries_of: Callable[[pa.Array], Entries]) -> Iterator[Entries]:
+    """The batches' entries in lots of about `_ENTRIES_AT_ONCE`, none of them empty."""
     waiting, size = [], 0
-    for piece in pieces:
+    for piece in (entries_of(run) for batch in batches for run in runs(batch.to_struct_array())):
         waiting.append(piece)
         if (size := size + len(piece[0])) >= _ENTRIES_AT_ONCE:
             yield tuple(map(np.concatenate, zip(*waiting)))

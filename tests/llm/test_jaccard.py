@@ -171,5 +171,5 @@ def test_unshared_columns_are_counted_across_lots_and_tasks(spark, monkeypatch):
     entries = [(chance.choice([columns[0], *chance.sample(columns, 2)]), chance.randint(1, 20)) for _ in range(3000)]
     holders = Counter(column for column, _ in set(entries))
     rows = spark.createDataFrame([(list(entry),) for entry in entries], "entry array<long>")
-    found = unshared.unshared_counts(rows, lambda run: tuple(run.flatten().to_numpy().reshape(-1, 2).T), 0)
+    found = unshared.unshared_counts(rows, lambda run: tuple(run.field(0).flatten().to_numpy().reshape(-1, 2).T), 0)
     assert dict(found.collect()) == Counter(holder for column, holder in set(entries) if holders[column] == 1)

@@ -40,7 +40,10 @@ def pending_days(lake: Lake, since: date | str = date.min) -> dict[date, int]:
         return {}
     files = read_files(lake.spark, "binaryFile", lake.readings_inbox, day_column="received", days=days)
     described = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
-    landed = dict.fromkeys(days, 0) | dict(files.groupBy("received").agg(F.bit_xor(described)).collect())
+    landed = dict.fromkeys(days, 0)
+    # Without any file, Spark knows no partition column.
+    if "received" in files.columns:
+        landed.update(files.groupBy("received").agg(F.bit_xor(described)).collect())
 
     ledger = lake.loaded_deliveries
     finish_interrupted_write(ledger)

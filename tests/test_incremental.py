@@ -159,6 +159,13 @@ def test_a_catch_up_takes_the_days_that_are_new_or_have_changed(spark, lake):
     assert catch_up.catch_up(lake) == [] and set(Path(lake.root).rglob("*")) == files
 
 
+def test_a_day_whose_folder_is_still_empty_is_taken_again_once_it_has_files(spark, lake):
+    Path(fill(lake, devices=devices(spark)).readings_inbox, f"received={day(1)}").mkdir(parents=True)
+    assert catch_up.catch_up(lake) == [day(1)] and catch_up.pending_days(lake) == {}
+    land(lake, [landed("a")])
+    assert list(catch_up.pending_days(lake)) == [day(1)]
+
+
 def test_a_catch_up_that_fails_or_is_overtaken_by_a_delivery_takes_the_day_again(spark, lake, monkeypatch):
     land(fill(lake, devices=devices(spark)), [landed("a")])
     with pytest.raises(PowerCut):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +22,15 @@ SHAPE[ord("a") : ord("z") + 1] = SHAPE[128:] = ord("a")
 SHAPE[ord("0") : ord("9") + 1] = ord("9")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and each allocator would keep the most it ever held."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def runs(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of a text, binary or list array that hold about `RUN_BYTES`, or one larger value.
 

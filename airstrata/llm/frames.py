@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from airstrata.functions.columns import quoted
-from airstrata.llm.arrays import runs
+from airstrata.llm.arrays import release_memory, runs
 from airstrata.session import materialize, session_settings, temporary_copy
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -27,6 +27,8 @@ _WHILE_STORING = {
     # Nothing reads a step's shuffle files once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks work on a megabyte at a time, and a larger batch only takes up memory outside the heap, on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -59,10 +61,12 @@ def with_derived(rows: DataFrame, source: Column, derive: Callable[[pa.Array], S
     layout = list(to_arrow_type(struct))
 
     def derive_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for run in runs(batch):
                 arrays = [pa.array(values, field.type) for values, field in zip(derive(run), layout, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=layout)
+        release_memory()
 
     # Otherwise Spark would copy the call into any filter on its results, and run it twice.
     call = F.arrow_udf(derive_all, struct).asNondeterministic()

@@ -12,6 +12,7 @@ from airstrata.plans.job import run_job
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import refresh
 from airstrata.plans.repair import repair_gold
+from airstrata.plans.retention import REMEMBER_DAYS, retire_days
 from airstrata.plans.spec import SpecError, read_spec
 from airstrata.session import build_session
 
@@ -24,10 +25,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     what.add_argument("--refresh", action="store_true", help="run all five sensor jobs in order")
     what.add_argument("--catch-up", action="store_true", help="refresh the arrival days that are new or have changed")
     what.add_argument("--repair-gold", action="store_true", help="check all of gold against silver, and repair it")
+    what.add_argument("--retire-before", type=date.fromisoformat, metavar="DAY", help="archive silver's earlier days")
     parser.add_argument("--root", help="the lake's folder; fills {ROOT} in a spec")
     parser.add_argument("--env", help="the environment; overrides the spec's")
     parser.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DAY", help="only these days")
     parser.add_argument("--run-date", type=date.fromisoformat, metavar="DAY", help="of the report; by default today")
+    parser.add_argument("--remember-days", type=int, default=REMEMBER_DAYS, help="retired days that keep their keys")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=PATH", help="fills {NAME} in a spec")
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
@@ -43,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(refresh(lake, given.dates, given.run_date))
         elif given.catch_up:
             print(*catch_up(lake, run_date=given.run_date))
+        elif given.retire_before:
+            print(*retire_days(lake, given.retire_before, remember_days=given.remember_days), sep="\n")
         else:
             print(f"{repair_gold(lake).count()} readings repaired")
         return

@@ -25,14 +25,15 @@ class Erasure(NamedTuple):
 def erase_customer(lake: Lake, customer: str) -> Erasure:
     """Delete the devices whose customer is exactly this text, and every row whose device is exactly one of their codes.
 
-    The rows leave bronze, silver and gold, and any late copies, archive, sessions and findings of repairs. Only files
-    that hold one are rewritten. The devices go last, so a stopped run still knows their codes when it is started
-    again. An unknown customer or a rerun deletes nothing. The landing zone and the quarantine stay as they are.
+    The rows leave bronze, silver and gold, and any late copies, archive and its keys, sessions and findings of repairs.
+    Only files that hold one are rewritten. The devices go last, so a stopped run still knows their codes when it is
+    started again. An unknown customer or a rerun deletes nothing. The landing zone and the quarantine stay as they are.
 
     Tables never delete the files that they replace, so the erasure is complete only once the caller has deleted the
     `leftovers`: the hidden folders of replaced and staged files, which nothing reads. A rerun lists them again.
     """
-    by_device = [lake.bronze, lake.silver, lake.gold, lake.late_copies, lake.archive, lake.sessions, lake.gold_findings]
+    derived = [lake.late_copies, lake.archive, lake.retired_keys, lake.sessions, lake.gold_findings]
+    by_device = [lake.bronze, lake.silver, lake.gold, *derived]
     for table in (lake.devices, *by_device):
         finish_interrupted_write(table)
 

@@ -64,6 +64,11 @@ class Lake:
         """Sums and counts of the readings that have aged out of silver. `retention.device_days` adds them up."""
         return self.table("silver/daily_archive", "timestamp")
 
+    @property
+    def retired_keys(self) -> Table:
+        """Which readings the archive's latest days have counted, so that none that comes back is counted again."""
+        return self.table("silver/retired_keys", "timestamp", sort_by=schemas.READING_KEY)
+
     @property
     def gold(self) -> Table:
         """Silver with month and devices. It is refreshed by event day, which the files therefore keep together."""

@@ -3,64 +3,94 @@
 The archive is only added to. Each run appends sums and counts per device, event day and arrival day under an id of its
 own, and takes the readings out of silver by a write of the same id. Until that write is done the run's summaries do not
 count, and the next run withdraws them. So a reading is counted in one table or in the other, never in both.
+
+For the days just before the cutoff, to which resends and backfills still come, a second table keeps the keys of the
+readings in each summary. It tells a reading that has been counted from one that is merely late.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.columns import is_among
 from airstrata.operators.averages import added_totals, total_names, totals, with_means
 from airstrata.operators.quality import QualityError
 from airstrata.plans.lake import Lake
 from airstrata.sensors.schemas import MEASURES, SHORT_NAMES
+from airstrata.session import side_by_side, temporary_copy
 from airstrata.sinks.staging import finish_interrupted_write, has_written, unread_folders
 from airstrata.sinks.tables import add_columns, append, replace_days
 from airstrata.sinks.upsert import delete
 from airstrata.sources.files import as_day, delivered_days
+from airstrata.sources.tables import Table
+
+REMEMBER_DAYS = 31
 
 _DEVICE_DAY = ["device", "timestamp"]
+_READING = [*_DEVICE_DAY, "detailed_timestamp"]
 _DELIVERY = [*_DEVICE_DAY, "received"]
-_SUMMARY = [*_DELIVERY, "first_at", "last_at"]
+# `run` wrote a row and `made_by` its summary. They differ in the negative rows that cancel a replaced summary.
+_ORIGIN = [*_DELIVERY, "made_by"]
+_SUMMARY = [*_ORIGIN, "first_at", "last_at"]
 # An archive that has only totals per device and day gains these columns, as nulls.
-_BOOKKEEPING = {"received": "date", "first_at": "timestamp_ltz", "last_at": "timestamp_ltz", "run": "string"}
+_BOOKKEEPING = {
+    "received": "date",
+    "first_at": "timestamp_ltz",
+    "last_at": "timestamp_ltz",
+    "made_by": "string",
+    "run": "string",
+}
 # Hidden folders of the archive, with an empty file named after each run.
 _OPEN, _CLOSED = "_runs/open", "_runs/closed"
 
 
-def retire_days(lake: Lake, cutoff: date | str) -> list[str]:
+def retire_days(lake: Lake, cutoff: date | str, *, remember_days: int | None = REMEMBER_DAYS) -> list[str]:
     """Summarise the event days before `cutoff` in the archive, check that, and only then take them out of silver.
 
-    Readings that reach a day after it was retired are added to it. If they include all that a summary stands for,
-    because their arrival day was loaded again, they replace that summary. The archive keeps no keys, so it tells this
-    by the summary's first and last instant and its count. A reading that comes back without the others, or under
-    another arrival day, is counted again. A day's count never shrinks, and a rerun after any failure doubles nothing.
+    Readings that reach a day after it was retired are added to it, each exactly once: one that has been counted is
+    passed over, whichever arrival day brings it back. The archive keeps no single values, so such a reading can correct
+    it only together with all others of its summary, which they then replace.
 
-    Tables never delete the files that they replace. Returns the hidden folders of silver in which the expired files now
-    lie; nothing reads them, and deleting them frees the space.
+    That takes the readings' keys, which are kept for the last `remember_days` days before the cutoff, or with `None`
+    for all. In an older day, a summary is known to be back only by its arrival day, its first and last instant and its
+    count; a reading that comes back in any other way is counted again. A day's count never shrinks, and a rerun after
+    any failure doubles nothing.
+
+    Tables never delete the files that they replace. Returns the hidden folders in which the expired readings and keys
+    now lie; nothing reads them, and deleting them frees the space.
     """
-    finish_interrupted_write(lake.silver)
+    if remember_days is not None and remember_days < 0:
+        raise ValueError("remember_days must not be negative")
+    cutoff, keys = as_day(cutoff), lake.retired_keys
+
+    def too_old(days: set[date]) -> set[date]:
+        return {day for day in days if remember_days is not None and (cutoff - day).days > remember_days}
+
+    for table in (lake.silver, keys):
+        finish_interrupted_write(table)
     if lake.archive.exists():
         add_columns(lake.archive, _BOOKKEEPING)
     _settle_open_runs(lake)
-    days = [day for day in delivered_days(lake.spark, lake.silver.path, "timestamp") if day < as_day(cutoff)]
+    days = {day for day in _days_of(lake.silver) if day < cutoff}
     if days or not lake.archive.exists():
-        run, expired = f"retire-{uuid.uuid4().hex}", lake.silver.read_where("timestamp", days)
-        lake.archive.folder.write_text(f"{_OPEN}/{run}", "")
-        _archive(lake, expired, days, run)
-        _verify(lake, expired, days, run)
-        replace_days(lake.silver, expired.limit(0), days, write_id=run)
-        _settle_open_runs(lake)
-    return unread_folders(lake.silver)
+        # As long as a day has any keys, it must have those of all later summaries too.
+        _retire(lake, days, remembered=days - (too_old(days) - _days_of(keys)))
+    if forgotten := too_old(_days_of(keys)):
+        replace_days(keys, keys.read_where("timestamp", []), forgotten)
+    return [path for table in (lake.silver, keys) for path in unread_folders(table)]
 
 
 def device_days(lake: Lake) -> DataFrame:
     """Counts and means per device and event day over the whole history, and whether the day is `archived`.
 
-    Late readings of a retired day have a row of their own until the next run archives them.
+    Readings that have reached a retired day, resent ones too, have a row of their own until the next run takes them.
     """
     summaries = lake.archive.read()
     for run in _stopped_runs(lake):
@@ -72,6 +102,10 @@ def device_days(lake: Lake) -> DataFrame:
     return both.select(*_DEVICE_DAY, "archived", "readings", *counts, *[f"avg_{name}" for name in MEASURES])
 
 
+def _days_of(table: Table) -> set[date]:
+    return set(delivered_days(table.spark, table.path, "timestamp"))
+
+
 def _stopped_runs(lake: Lake) -> list[str]:
     """The runs whose readings are still in silver."""
     return [run for run in lake.archive.folder.data_names(_OPEN) if not has_written(lake.silver, run)]
@@ -80,35 +114,81 @@ def _stopped_runs(lake: Lake) -> list[str]:
 def _settle_open_runs(lake: Lake) -> None:
     archive = lake.archive
     for run in _stopped_runs(lake):
-        delete(archive, lake.spark.range(1).select(F.lit(run).alias("run")), ["run"])
+        stopped = lake.spark.range(1).select(F.lit(run).alias("run"))
+        delete(archive, stopped, ["run"])
+        delete(lake.retired_keys, stopped, {"made_by": "run"})
     archive.folder.move_all([(f"{_OPEN}/{run}", f"{_CLOSED}/{run}") for run in archive.folder.data_names(_OPEN)])
 
 
-def _archive(lake: Lake, expired: DataFrame, days: list[date], run: str) -> None:
-    rows = _summaries(expired)
-    if retired_before := set(days) & set(delivered_days(lake.spark, lake.archive.path, "timestamp")):
-        rows = rows.unionByName(_reversals(lake.archive.read_where("timestamp", retired_before), expired))
-    append(lake.archive, rows.withColumn("run", F.lit(run)))
+def _retire(lake: Lake, days: set[date], remembered: set[date]) -> None:
+    run = f"retire-{uuid.uuid4().hex}"
+    lake.archive.folder.write_text(f"{_OPEN}/{run}", "")
+    with _additions(lake, days) as (readings, reversals):
+        summaries = _summaries(readings).withColumn("made_by", F.lit(run))
+        if reversals is not None:
+            summaries = summaries.unionByName(reversals)
+        keys = _keys(readings.where(is_among("timestamp", set(map(str, remembered)))), run)
+        side_by_side(
+            lake.spark,
+            partial(append, lake.archive, summaries.withColumn("run", F.lit(run))),
+            partial(append, lake.retired_keys, keys, rebalance=reversals is not None),
+        )
+        _verify(lake, readings, days, run)
+    replace_days(lake.silver, lake.silver.read_where("timestamp", []), days, write_id=run)
+    _settle_open_runs(lake)
+
 
+@contextmanager
+def _additions(lake: Lake, days: set[date]) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """Silver's readings of these days that the archive has to count, and negative totals for what they replace.
 
-def _summaries(silver: DataFrame) -> DataFrame:
+    Only days that were retired before take part in a join. Their summaries are stored with their verdicts first, so
+    that Spark knows their size, and can split a busy device's readings against them.
+    """
+    revisited = days & _days_of(lake.archive)
+    fresh, late = (lake.silver.read_where("timestamp", some) for some in (days - revisited, revisited))
+    if not revisited:
+        yield fresh, None
+        return
+    known = lake.retired_keys
+    keys = known.read_where("timestamp", revisited) if known.exists() else _keys(fresh.limit(0), "")
+    with temporary_copy(_with_returned(lake.archive.read_where("timestamp", revisited), keys, late)) as standing:
+        counted = keys.join(standing.where("returned > 0 AND returned < readings"), _ORIGIN, "left_semi")
+        spanned = _spanned(standing.where("returned IS NULL"), late.join(keys, _READING, "left_anti"))
+        replaced = standing.where("returned = readings").unionByName(spanned)
+        negated = [(-F.col(name)).alias(name) for name in total_names(MEASURES)]
+        yield fresh.unionByName(late.join(counted, _READING, "left_anti")), replaced.select(*_SUMMARY, *negated)
+
+
+def _summaries(readings: DataFrame) -> DataFrame:
     ends = [F.min("detailed_timestamp").alias("first_at"), F.max("detailed_timestamp").alias("last_at")]
-    return silver.groupBy(_DELIVERY).agg(*ends, *totals(MEASURES))
+    return readings.groupBy(_DELIVERY).agg(*ends, *totals(MEASURES))
+
 
+def _keys(readings: DataFrame, run: str) -> DataFrame:
+    return readings.select(*_READING, "received", F.lit(run).alias("made_by"))
 
-def _reversals(archived: DataFrame, expired: DataFrame) -> DataFrame:
-    """Negative totals that cancel those summaries whose readings are all among the expired ones again."""
+
+def _with_returned(archived: DataFrame, keys: DataFrame, readings: DataFrame) -> DataFrame:
+    """The summaries that still count, with how many of their readings have `returned`: null if they have no keys."""
     standing = archived.groupBy(_SUMMARY).agg(*added_totals(MEASURES)).where("readings > 0")
+    present = readings.select(_READING).distinct().withColumn("is_back", F.lit(True))
+    tally = keys.join(present, _READING, "left").groupBy(_ORIGIN).agg(F.count("is_back").alias("returned"))
+    return standing.join(tally, _ORIGIN, "left")
+
+
+def _spanned(summaries: DataFrame, readings: DataFrame) -> DataFrame:
+    """The summaries whose arrival day has brought their first and last reading again, and enough in between."""
     is_back = """
         any(detailed_timestamp = first_at) AND any(detailed_timestamp = last_at)
         AND count_if(detailed_timestamp BETWEEN first_at AND last_at) >= readings
     """
-    compared = standing.join(expired, _DELIVERY).groupBy(standing.columns).agg(F.expr(is_back).alias("is_back"))
-    return compared.where("is_back").select(*_SUMMARY, *[(-F.col(name)).alias(name) for name in total_names(MEASURES)])
+    compared = summaries.join(readings.select(*_READING, "received"), _DELIVERY).groupBy(summaries.columns)
+    return compared.agg(F.expr(is_back).alias("is_back")).where("is_back").drop("is_back")
 
 
-def _verify(lake: Lake, expired: DataFrame, days: list[date], run: str) -> None:
-    counted = expired.groupBy(_DELIVERY).agg(F.count("*").alias("readings"))
+def _verify(lake: Lake, readings: DataFrame, days: set[date], run: str) -> None:
+    counted = readings.groupBy(_DELIVERY).agg(F.count("*").alias("readings"))
     written = lake.archive.read_where("timestamp", days).where(F.col("run") == run)
     if not counted.subtract(written.select(counted.columns)).isEmpty():
         raise QualityError(f"{lake.archive.path} does not account for all expired readings; silver keeps them")

@@ -94,6 +94,20 @@ def silver_retention_backfill(
     return retention.device_days(lake)
 
 
+def silver_retention_resends(spark: SparkSession, data_dir: str, *, cutoff: str = "2024-03-19") -> DataFrame:
+    """Every device's days, after the landed readings were cleaned into a silver whose stored days had been retired.
+
+    Some of them have been archived already, and come back alone, with other measures or on another arrival day. Each is
+    counted once, however old its day, since all keys are kept.
+    """
+    data = Exports(spark, data_dir)
+    lake = new_lake(spark, bronze=data.bronze, silver=data.stored_samples)
+    retention.retire_days(lake, cutoff, remember_days=None)
+    layers.build_silver(lake)
+    retention.retire_days(lake, cutoff, remember_days=None)
+    return retention.device_days(lake)
+
+
 def gold_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as first created from the stored silver and device tables."""
     data = Exports(spark, data_dir)

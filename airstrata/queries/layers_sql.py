@@ -57,6 +57,16 @@ def upserted(*batches: str) -> str:
     )"""
 
 
+def device_days(readings: str, cutoff: str) -> str:
+    """Counts and means per device and event day, and whether the day lies before the cutoff."""
+    return f"""
+        SELECT device, timestamp, timestamp < '{cutoff}' AS archived, count(*) AS readings,
+            count(co2_level) AS co2_values, count(humidity) AS humidity_values,
+            count(temperature) AS temperature_values, {MEANS}
+        FROM {readings} GROUP BY device, timestamp
+    """
+
+
 def accepted(delivery: str, key: str = "code") -> str:
     """The rows of a device delivery whose code is present and unambiguous."""
     return f"""(
@@ -144,12 +154,7 @@ FIX_DAYS_WITH_RETRACTIONS = f"SELECT * FROM {enriched(cleaned(CORRECTED_BRONZE))
 
 GOLD_COMPACTION = GOLD_SAMPLES
 
-SILVER_RETENTION = f"""
-    SELECT device, timestamp, timestamp < '2024-03-08' AS archived, count(*) AS readings,
-        count(co2_level) AS co2_values, count(humidity) AS humidity_values, count(temperature) AS temperature_values,
-        {MEANS}
-    FROM stored_samples GROUP BY device, timestamp
-"""
+SILVER_RETENTION = device_days("stored_samples", "2024-03-08")
 
 # Each line with `doc`, its JSON object, which is null if the line is anything else.
 OBJECTS = """(
@@ -205,6 +210,16 @@ ERASE_CUSTOMER = """
 
 SILVER_RETENTION_BACKFILL = SILVER_RETENTION
 
+# Archived readings keep their values unless all of their device, event day and arrival day come back.
+_STILL_ARCHIVED = f"""(
+    SELECT was.* FROM {STORED} AS was LEFT JOIN {cleaned(BRONZE)} AS back
+        ON back.device = was.device AND back.detailed_timestamp = was.detailed_timestamp
+    WHERE was.timestamp < '2024-03-19'
+    QUALIFY bool_or(back.device IS NULL) OVER (PARTITION BY was.device, was.timestamp, was.received)
+)"""
+
+SILVER_RETENTION_RESENDS = device_days(upserted(STORED, cleaned(BRONZE), _STILL_ARCHIVED), "2024-03-19")
+
 _RESENT = cleaned(typed("resent_samples"))
 
 CATCH_UP_REFRESH = f"""

@@ -1,18 +1,22 @@
+"""Ageing readings out of silver. The devices and readings are made up for the tests."""
+
+import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
 
+from airstrata.__main__ import main
 from airstrata.operators.averages import totals
 from airstrata.operators.quality import QualityError
-from airstrata.plans import bronze, layers, retention
+from airstrata.plans import bronze, erasure, layers, retention
 from airstrata.plans.lake import Lake
 from airstrata.queries.drill import FailingTable, PowerCut
 from airstrata.queries.layers import silver_retention
 from airstrata.queries.sandbox import fill
 from airstrata.sensors.schemas import MEASURES, READING_KEY
 from airstrata.sinks.upsert import upsert
-from tests.helpers import at, bag, clean, clean_frame, data_files, day, land, landed, tuples
+from tests.helpers import at, bag, clean, clean_frame, data_files, day, devices_frame, land, landed, tuples
 
 DAYS = {("a", day(1), True, 2, 1, 100.0), ("b", day(1), True, 1, 0, None), ("a", day(2), False, 1, 1, 65535.0)}
 
@@ -51,8 +55,8 @@ def arrive(lake, *rows):
     upsert(lake.silver, clean_frame(lake.spark, rows), READING_KEY)
 
 
-def retired(lake):
-    retention.retire_days(lake, day(2))
+def retired(lake, **options):
+    retention.retire_days(lake, day(2), **options)
     return tuples(retention.device_days(lake), "archived", "readings", "avg_co2_level")
 
 
@@ -65,7 +69,8 @@ def test_a_late_reading_is_added_to_its_retired_day_once(lake):
     assert retired(lake) == [(True, 18, 110.0)]
 
 
-def test_an_arrival_day_that_is_loaded_again_replaces_its_summary(lake):
+@pytest.mark.parametrize(("before", "after"), [(1, 1), (0, 0), (0, 1), (1, 0)])
+def test_an_arrival_day_that_is_loaded_again_replaces_its_summary(lake, before, after):
     def load(rows, arrival_day):
         land(lake, rows)
         bronze.load_readings(lake, [arrival_day])
@@ -73,9 +78,67 @@ def test_an_arrival_day_that_is_loaded_again_replaces_its_summary(lake):
 
     load([landed(co2=100, time=f"0{hour}:00:00.000") for hour in (1, 2, 3)], day(1))
     load([landed(co2=500, received=2, time="23:00:00.000")], day(2))
-    assert retired(lake) == [(True, 4, 200.0)]
+    assert retired(lake, remember_days=before) == [(True, 4, 200.0)]
     load([landed(co2=200, time=f"0{hour}:00:00.000") for hour in (1, 2, 3, 4)], day(1))
-    assert retired(lake) == [(True, 5, 260.0)]
+    assert retired(lake, remember_days=after) == [(True, 5, 260.0)]
+
+
+def sent(hour, co2, received=1, device="a"):
+    return *clean(device, at(hours=hour), co2)[:-1], day(received)
+
+
+def test_a_counted_reading_that_comes_back_alone_or_on_another_day_is_passed_over(lake):
+    arrive(lake, *[sent(hour, 100) for hour in range(3)])
+    retired(lake)
+    arrive(lake, sent(0, 100), sent(1, 900, received=2), sent(3, 500, received=2))
+    assert retired(lake) == [(True, 4, 200.0)]
+
+
+def test_a_late_reading_between_resent_ones_does_not_stand_in_for_a_missing_one(lake):
+    arrive(lake, *[sent(hour, 100) for hour in (0, 1, 3)])
+    retired(lake)
+    arrive(lake, sent(0, 100), sent(2, 500), sent(3, 100))
+    assert retired(lake) == [(True, 4, 200.0)]
+
+
+def test_random_resends_equal_a_plain_ledger(lake):
+    chance, summaries = random.Random(0), []
+    for _ in range(4):
+        keys = [(f"d{device}", hour) for device in range(30) for hour in range(4) if chance.random() < 0.55]
+        batch = {key: (chance.randrange(1000), chance.choice((1, 2))) for key in keys}
+        arrive(lake, *[sent(hour, *batch[device, hour], device) for device, hour in keys])
+        retention.retire_days(lake, day(2))
+
+        summaries = [summary for summary in summaries if not summary.keys() <= batch.keys()]
+        added = {}
+        for key in batch.keys() - {key for summary in summaries for key in summary}:
+            added.setdefault((key[0], batch[key][1]), {})[key] = batch[key][0]
+        summaries += added.values()
+
+    levels = {}
+    for (device, _), co2 in (reading for summary in summaries for reading in summary.items()):
+        levels.setdefault(device, []).append(co2)
+    expected = {(device, len(values), sum(values) / len(values)) for device, values in levels.items()}
+    assert set(tuples(retention.device_days(lake), "device", "readings", "avg_co2_level")) == expected
+
+
+def test_keys_are_kept_for_the_latest_days_only(lake, capsys):
+    arrive(lake, *[clean("a", at(days=days)) for days in range(5)])
+    retention.retire_days(lake, day(4), remember_days=2)
+    assert sorted(tuples(lake.retired_keys.read(), "timestamp")) == [(day(2),), (day(3),)]
+
+    main(["--retire-before", str(day(5)), "--remember-days", "2", "--root", lake.root, "--env", lake.env])
+    assert sorted(tuples(lake.retired_keys.read(), "timestamp")) == [(day(3),), (day(4),)]
+    assert {path.split("/")[-4] for path in capsys.readouterr().out.splitlines()} == {"samples", "retired_keys"}
+    with pytest.raises(ValueError):
+        retention.retire_days(lake, day(5), remember_days=-1)
+
+
+def test_an_erased_customer_leaves_no_keys(spark, filled):
+    fill(filled, devices=devices_frame(spark, [("a", "t", "office", "Leaving")]))
+    retention.retire_days(filled, day(2))
+    erasure.erase_customer(filled, "Leaving")
+    assert tuples(filled.retired_keys.read(), "device") == [("b",)]
 
 
 def test_silver_may_change_between_a_stopped_run_and_its_rerun(lake, monkeypatch):
@@ -88,7 +151,9 @@ def test_silver_may_change_between_a_stopped_run_and_its_rerun(lake, monkeypatch
     assert retired(lake) == [(True, 4, 200.0)]
 
 
-@pytest.mark.parametrize(("name", "moves"), [("archive", 1), ("archive", 3), ("silver", 1), ("silver", 2)])
+@pytest.mark.parametrize(
+    ("name", "moves"), [("archive", 1), ("archive", 3), ("retired_keys", 2), ("silver", 1), ("silver", 2)]
+)
 def test_a_run_that_dies_among_its_renames_is_simply_started_again(filled, monkeypatch, name, moves):
     table = getattr(filled, name)
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
@@ -96,6 +161,7 @@ def test_a_run_that_dies_among_its_renames_is_simply_started_again(filled, monke
         retention.retire_days(filled, day(2))
     retention.retire_days(filled, day(2))
     assert history(filled) == dict.fromkeys(DAYS, 1)
+    assert len(tuples(filled.retired_keys.read())) == 3
 
 
 def test_an_archive_of_plain_daily_totals_is_added_to(spark, lake):

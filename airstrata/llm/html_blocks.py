@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -41,13 +42,19 @@ _MARKS = {
     **dict.fromkeys("article entry post story".split(), _ARTICLE),
     **dict.fromkeys("content main".split(), _MAIN),
     **dict.fromkeys(
-        """ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
-        complementary consent contentinfo cookie cookies copyright dialog footer form header login masthead menu modal
-        nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
-        search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split(),
+        """ad ads adsbygoogle advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment
+        commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer
+        form gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+        recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
+        toolbar widget""".split(),
         _BOILERPLATE,
     ),
 }
+# Words that go with those in the names of regions, and the classes that show text to screen readers alone.
+_LAYOUT_WORDS = _MARKS.keys() | set(
+    "area articles block bottom box container links list posts reader section stories thread top user wrapper".split()
+)
+_SPOKEN_ONLY = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
 
 # As in a browser, whatever is not closed runs to the end of the page, so no character is looked at twice.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
@@ -86,13 +93,14 @@ def blocks_of(pages: Iterable[str]) -> Blocks:
     """
     reader = _Reader()
     counts = [reader.read(page) for page in pages]
-    size, words, density, kind, mark, buried, *containers = np.reshape(reader.facts, (-1, 8)).T
+    size, words, density, kind, mark, buried, *containers = np.reshape(reader.facts, (-1, 10)).T
     texts = cut(np.frombuffer(reader.texts, np.uint8), offsets_of(size.astype(np.int64))).view(pa.large_string())
-    page, (inner, outer) = np.repeat(np.arange(len(counts)), counts), np.array(containers, np.intp)
+    page, (inner, outer, region, article) = np.repeat(np.arange(len(counts)), counts), np.array(containers, np.intp)
     # A container with nothing but one text of its own serves as a paragraph.
     group = np.where((np.bincount(inner)[inner] == 1) & (kind == 0), outer, inner)
     unlinked, is_headline = words * (1 - density), kind == _HEADLINE
-    standing = _standing(page, mark, buried, is_headline, unlinked)
+    aside = _beside_story(page, _named_aside(page, mark, buried, is_headline), region, article, is_headline, unlinked)
+    standing = _standing(page, np.maximum(mark, _UNMARKED), aside, is_headline, unlinked)
     undecided = (standing > _SET_ASIDE) & (standing < _ARTICLE)
     group, page_words = group * undecided, np.bincount(page, unlinked * (standing > _SET_ASIDE))[page]
 
@@ -106,23 +114,56 @@ def blocks_of(pages: Iterable[str]) -> Blocks:
     return Blocks(texts, page, features.T)
 
 
-def _standing(
-    page: np.ndarray, mark: np.ndarray, buried: np.ndarray, is_headline: np.ndarray, unlinked: np.ndarray
+def _per_page(page: np.ndarray, total: np.ufunc, values: np.ndarray) -> np.ndarray:
+    _, firsts, sizes = np.unique(page, return_index=True, return_counts=True)
+    return np.repeat(total.reduceat(values, firsts), sizes)
+
+
+def _named_aside(page: np.ndarray, mark: np.ndarray, buried: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
+    """The blocks in what calls itself boilerplate. Around a whole page, or a named article, that is only a wrapper."""
+    wrappers = _per_page(page, np.minimum, np.where(is_headline & (mark > _UNMARKED), buried, np.inf))
+    wrappers = np.where(np.isfinite(wrappers), wrappers, _per_page(page, np.minimum, buried))
+    return (mark == _BOILERPLATE) | (buried > wrappers)
+
+
+def _beside_story(
+    page: np.ndarray,
+    aside: np.ndarray,
+    region: np.ndarray,
+    article: np.ndarray,
+    is_headline: np.ndarray,
+    unlinked: np.ndarray,
 ) -> np.ndarray:
-    """Set aside in what calls itself boilerplate, outranked if other blocks have a better mark, else its own mark.
+    """Corrects what is set `aside` by where the story is: an unlinked headline with some text in the same element.
 
-    Boilerplate around a whole page, or around its article's headline, is only a wrapper. A mark is not believed if it
-    covers neither a good share of the words nor a headline with some text, as that of a byline or a teaser does.
+    A `region` of boilerplate is misnamed, as by `comments-open` or `sidebar-right`, if it holds the story and outweighs
+    all that would be left without it. Beside or within an `article` element that holds the story, those without a
+    headline are teasers and comments.
     """
+    is_title, body = is_headline & (unlinked > 0), unlinked * ~is_headline
+
+    def titled(element: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        return (element > 0) & (np.bincount(element, is_title & counted)[element] > 0)
+
+    def story_words(element: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        words = np.bincount(element, body * counted)[element]
+        return words * (titled(element, counted) & (words >= _WORDS_OF_A_STORY))
 
-    def per_page(total: np.ufunc, values: np.ndarray) -> np.ndarray:
-        _, firsts, sizes = np.unique(page, return_index=True, return_counts=True)
-        return np.repeat(total.reduceat(values, firsts), sizes)
+    outweighs = story_words(region, aside) > _per_page(page, np.add, body * ~aside)
+    aside = aside & ~(outweighs & ~_per_page(page, np.maximum, is_title & ~aside))
+    has_story = _per_page(page, np.maximum, story_words(article, ~aside)) > 0
+    return aside | (has_story & (article > 0) & ~titled(article, ~aside))
 
-    wrappers = per_page(np.minimum, np.where(is_headline & (mark > _UNMARKED), buried, np.inf))
-    wrappers = np.where(np.isfinite(wrappers), wrappers, per_page(np.minimum, buried))
-    aside = (mark == _BOILERPLATE) | (buried > wrappers)
-    body = unlinked * ~aside * ~is_headline
+
+def _standing(
+    page: np.ndarray, mark: np.ndarray, aside: np.ndarray, is_headline: np.ndarray, unlinked: np.ndarray
+) -> np.ndarray:
+    """Set aside, outranked if other blocks have a better mark, or else its own mark.
+
+    A mark is not believed if it covers neither a good share of the words nor a headline with some text, as that of a
+    byline or a teaser does.
+    """
+    per_page, body = partial(_per_page, page), unlinked * ~aside * ~is_headline
     for level in (_ARTICLE, _MAIN):
         covered = per_page(np.add, body * (mark == level))
         titled = per_page(np.maximum, is_headline & ~aside & (mark == level)) & (covered >= _WORDS_OF_A_STORY)
@@ -136,24 +177,27 @@ class _Element(NamedTuple):
     name: str
     block: int  # the depth of the innermost block element
     groups: tuple[int, int]  # the numbers of the innermost container and of the one around that
-    mark: int
-    buried: int  # how many elements around it call themselves boilerplate
-    linked: bool
-    unseen: bool
+    mark: int = _UNMARKED
+    buried: int = 0  # how many block elements around it call themselves boilerplate
+    region: int = 0  # the number of the innermost of them
+    article: int = 0  # the number of the innermost `article` element
+    stray: bool = False  # whether an inline element within the block calls itself boilerplate
+    linked: bool = False
+    unseen: bool = False
 
 
 class _Reader:
-    """Appends the blocks of one page after another to `texts`, and eight numbers about each to `facts`."""
+    """Appends the blocks of one page after another to `texts`, and ten numbers about each to `facts`."""
 
     def __init__(self):
-        self.texts, self.facts, self._groups = bytearray(), array("d"), 0
+        self.texts, self.facts, self._number = bytearray(), array("d"), 0
 
     def read(self, page: str) -> int:
         """Returns the number of blocks."""
-        self._groups += 1
-        self._open = [_Element("", 0, (self._groups, self._groups), _UNMARKED, 0, False, False)]
+        self._number += 1
+        self._open = [_Element("", 0, (self._number, self._number))]
         self._depths = defaultdict(list)
-        self._pieces, self._linked, self._after_break, self._count = [], 0, False, 0
+        self._pieces, self._linked, self._stray, self._after_break, self._count = [], 0, True, False, 0
         position = int(page.startswith("\ufeff"))
         for tag in _MARKUP.finditer(page):
             if position < tag.start():
@@ -172,6 +216,7 @@ class _Reader:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
             self._pieces.append(text)
             self._linked += len(text.strip()) if self._open[-1].linked else 0
+            self._stray &= self._open[-1].stray or text.isspace()
             self._after_break &= text.isspace()
 
     def _start(self, name: str, attributes: str) -> None:
@@ -191,19 +236,25 @@ class _Reader:
             self._open.append(self._element(name, {k.lower(): v for k, v in _ATTRIBUTE.findall(attributes)}))
 
     def _element(self, name: str, attributes: dict[str, str]) -> _Element:
-        _, block, groups, mark, buried, linked, unseen = self._open[-1]
+        _, block, groups, mark, buried, region, article, stray, linked, unseen = self._open[-1]
+        self._number += 1
         if name not in ("html", "body"):
-            unseen = unseen or name in _UNSEEN or "hidden" in attributes
-            unseen = unseen or ("style" in attributes and bool(_NOT_SHOWN.search(attributes["style"])))
-            if name in _BLOCKS and (own := _mark_of(name, attributes, mark)):
-                mark, buried = (own, buried + 1) if own == _BOILERPLATE else (max(mark, own), buried)
+            unseen = unseen or name in _UNSEEN or bool(attributes and _is_hidden(name, attributes))
+            in_story = mark == _ARTICLE or (mark == _MAIN and bool(self._depths["main"]))
+            if name not in _BLOCKS:
+                # Highlighted source code has comments of another kind.
+                if not stray and "class" in attributes and not (self._depths["pre"] or self._depths["code"]):
+                    stray = _mark_of(name, {"class": attributes["class"]}, in_story) == _BOILERPLATE
+            elif (own := _mark_of(name, attributes, in_story)) == _BOILERPLATE:
+                mark, buried, region = own, buried + 1, self._number
+            elif own:
+                mark = max(mark, own)
         if name in _BLOCKS:
-            block = len(self._open)
-            if name not in _PROSE:
-                self._groups += 1
-                groups = (self._groups, groups[0])
+            block, stray = len(self._open), False
+            groups = groups if name in _PROSE else (self._number, groups[0])
+            article = self._number if name == "article" else article
         linked = linked or (name == "a" and "href" in attributes)
-        return _Element(name, block, groups, mark, buried, linked, unseen)
+        return _Element(name, block, groups, mark, buried, region, article, stray, linked, unseen)
 
     def _end(self, name: str) -> None:
         """Closes all that is open within the element too, but an inline element never closes a block."""
@@ -222,23 +273,40 @@ class _Reader:
             words = max(text.count(" ") + 1, len(text) // _LONGEST_MEAN_WORD)
             density = min(self._linked / len(text), 1)
             kind = _HEADLINE if holder.name == "h1" else holder.name in _PROSE
+            if self._stray and holder.name not in _HEADINGS:
+                holder = holder._replace(mark=_BOILERPLATE, region=0)
+            containers = (*holder.groups, holder.region, holder.article)
             self.texts += data
-            self.facts.extend((len(data), words, density, kind, holder.mark, holder.buried, *holder.groups))
+            self.facts.extend((len(data), words, density, kind, holder.mark, holder.buried, *containers))
             self._count += 1
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._stray = [], 0, True
+
+
+def _is_hidden(name: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is not shown, or is a link that only decorates, as the one beside a heading does."""
+    return (
+        "hidden" in attributes
+        or ("style" in attributes and bool(_NOT_SHOWN.search(attributes["style"])))
+        or ("class" in attributes and not _SPOKEN_ONLY.isdisjoint(attributes["class"].strip("\"'").split()))
+        or (name == "a" and "true" in attributes.get("aria-hidden", ""))
+    )
 
 
-def _mark_of(name: str, attributes: dict[str, str], around: int) -> int:
+def _mark_of(name: str, attributes: dict[str, str], in_story: bool) -> int:
     words = {name}
-    # A heading's id is usually made of its own words, as in "related-work".
+    # The id of a heading, or of a story's section, is usually made of the heading's own words, as in "related-work".
     if attributes and name not in _HEADINGS:
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        words.update(map(str.lower, _NAME_WORD.findall(names)))
-    if around == _ARTICLE:
+        for key in attributes.keys() & {"class", "id", "role", "itemprop"}:
+            named = {word.lower() for word in _NAME_WORD.findall(attributes[key]) if word}
+            if not (in_story and (name, key) == ("section", "id")) or named <= _LAYOUT_WORDS:
+                words |= named
+    marks = {word: _MARKS[word] for word in words if word in _MARKS}
+    if in_story or _ARTICLE in marks.values():
         # An article's own header holds its headline.
-        words.discard("header")
-    marks = [_MARKS[word] for word in words if word in _MARKS]
-    return _BOILERPLATE if _BOILERPLATE in marks else max(marks, default=_UNMARKED)
+        marks.pop("header", None)
+    if _BOILERPLATE in marks.values() and name != "main":
+        return _BOILERPLATE
+    return max(marks.values(), default=_UNMARKED)
 
 
 def _collapsed(text: str, step: int = 1 << 16) -> str:

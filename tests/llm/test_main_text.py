@@ -48,6 +48,30 @@ LAYOUTS = {
         {f"<div><p><a href=/u>skipper</a> wrote<p>{prose(14, 30)}<p><a href=#>Reply</a></div>" * 3}</div>""",
     "within a form": f"<form id=page><nav>{MENU}</nav><article>{STORY}</article><footer>Imprint</footer></form>",
 }
+# What stands between a page's menu and its footer, under names that mislead or say little.
+MISLEADING = {
+    "state of comments": f"<article class='post comments-open'>{STORY}</article><div>Print this page</div>",
+    "state of adverts": f"<main class=ads-enabled>{STORY}</main>",
+    "wrapper of both": f"<div class=content-sidebar-wrap><div>{STORY}</div><aside><p>{prose(3, 40)}</aside></div>",
+    "side of sidebar": f"<div class=sidebar-right><div>{STORY}</div><div class=sidebar><p>{prose(3, 140)}</div></div>",
+    "titled dialog": f"<div role=dialog><h1>Your choices</h1><p>{prose(3, 300)}</div><div>{STORY}</div>",
+    "nested articles": f"<article>{STORY}<section>{f'<article><p>{prose(4, 90)}</article>' * 2}</section></article>",
+    "sibling articles": f"""<article>{STORY}</article>
+        {f"<article><h1><a href=/1>Older news</a></h1><p>{prose(11, 24)}</article>" * 3}""",
+    "inline adverts": f"""<article><h1><span class=banner>{HEADLINE}</span></h1><p>{FIRST}</p>
+        <span class=advert>{prose(4, 12)}</span><p>It <span class=search>sails</span> at noon.
+        <pre><span class=comment>{LAST}</span></pre><ins class=adsbygoogle>Advertisement</ins></article>""",
+    "comment list": f"<div id=content>{STORY}<ol class=commentlist><li><p>{prose(4, 50)}</ol></div>",
+    "header in main": f"<main><header><h1>{HEADLINE}</h1></header><p>{FIRST}<p>{SHORT}<p>{LAST}</main>",
+    "header beside body": f"""<div class=article-header><h1>{HEADLINE}</h1></div>
+        <div class=article-body><p>{FIRST}<p>{SHORT}<p>{LAST}</div>""",
+    "decorations": f"""<article><h1>{HEADLINE}<a aria-hidden=true href=#h>¶</a></h1><p>{FIRST}
+        <p>{SHORT}<span class="x sr-only"> (opens in a new window)</span><p>{LAST}</article>""",
+    "sections named by topic": f"""<article><h1>{HEADLINE}</h1><section id=social-life><p>{FIRST}</section>
+        <section id=search-and-rescue><p>{SHORT}<p>{LAST}</section>
+        <section id=reader-comments><p>{prose(4, 50)}</section></article>""",
+}
+LAYOUTS |= {name: f"<nav>{MENU}</nav>{inner}<footer>Imprint</footer>" for name, inner in MISLEADING.items()}
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +125,11 @@ def test_hand_written_layouts(tree, layout):
     assert texts_of([LAYOUTS[layout]], tree) == ["\n\n".join([HEADLINE, FIRST, SHORT, LAST])]
 
 
+def test_a_page_is_judged_alike_alone_and_among_others(tree):
+    pages = list(LAYOUTS.values())
+    assert texts_of(pages, tree) == [texts_of([page], tree)[0] for page in pages]
+
+
 def test_held_out_pages(spark, tree):
     pages = starter_pages(spark, 300, seed=1).collect()
     truth, found = (

@@ -203,10 +203,8 @@ class _Reader:
             if position < tag.start():
                 self._text(page[position : tag.start()])
             position = tag.end()
-            if tag["closes"]:
-                self._end(tag["name"].lower())
-            elif tag["name"]:
-                self._start(tag["name"].lower(), tag["attributes"])
+            if tag["name"]:
+                self._tag(tag["name"].lower(), tag["attributes"], bool(tag["closes"]))
         self._text(page[position:])
         self._end_block()
         return self._count
@@ -219,6 +217,17 @@ class _Reader:
             self._stray &= self._open[-1].stray or text.isspace()
             self._after_break &= text.isspace()
 
+    def _tag(self, name: str, attributes: str, closes: bool) -> None:
+        """A custom element that calls itself boilerplate, such as `site-footer`, counts as a `div` of that class."""
+        if "-" in name and _BOILERPLATE in map(_MARKS.get, name.split("-")):
+            if attributes.endswith("/"):
+                return
+            name, attributes = "div", f"class={name}"
+        if closes:
+            self._end(name)
+        else:
+            self._start(name, attributes)
+
     def _start(self, name: str, attributes: str) -> None:
         if name == "br":
             if self._after_break:

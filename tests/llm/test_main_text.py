@@ -61,6 +61,9 @@ MISLEADING = {
     "inline adverts": f"""<article><h1><span class=banner>{HEADLINE}</span></h1><p>{FIRST}</p>
         <span class=advert>{prose(4, 12)}</span><p>It <span class=search>sails</span> at noon.
         <pre><span class=comment>{LAST}</span></pre><ins class=adsbygoogle>Advertisement</ins></article>""",
+    "custom elements": f"""<app-header>News since long ago</app-header><app-story><h1>{HEADLINE}</h1><share-bar/>
+        <p>{FIRST}</p><amp-ad><div>Loading</div></amp-ad><p>It sails at <local-time>noon</local-time>.<p>{LAST}</p>
+        </app-story><app-footer><p>{prose(3, 20)}</p></app-footer>""",
     "comment list": f"<div id=content>{STORY}<ol class=commentlist><li><p>{prose(4, 50)}</ol></div>",
     "header in main": f"<main><header><h1>{HEADLINE}</h1></header><p>{FIRST}<p>{SHORT}<p>{LAST}</main>",
     "header beside body": f"""<div class=article-header><h1>{HEADLINE}</h1></div>

@@ -30,12 +30,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--env", help="the environment; overrides the spec's")
     parser.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DAY", help="only these days")
     parser.add_argument("--run-date", type=date.fromisoformat, metavar="DAY", help="of the report; by default today")
+    parser.add_argument("--retract", action="store_true", help="a catch-up deletes what corrected files no longer hold")
     parser.add_argument("--remember-days", type=int, default=REMEMBER_DAYS, help="retired days that keep their keys")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=PATH", help="fills {NAME} in a spec")
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("airstrata").setLevel(logging.INFO)
 
+    if given.retract and not given.catch_up:
+        parser.error("--retract goes with --catch-up")
     if not given.conf_file:
         if not (given.root and given.env):
             parser.error("a job on a whole lake needs --root and --env")
@@ -45,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if given.refresh:
             print(refresh(lake, given.dates, given.run_date))
         elif given.catch_up:
-            print(*catch_up(lake, run_date=given.run_date))
+            print(*catch_up(lake, run_date=given.run_date, retract=given.retract))
         elif given.retire_before:
             print(*retire_days(lake, given.retire_before, remember_days=given.remember_days), sep="\n")
         else:

@@ -8,24 +8,34 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from airstrata.plans.lake import Lake
-from airstrata.plans.layers import refresh
+from airstrata.plans.layers import refresh, refresh_layers, update_report
+from airstrata.plans.maintenance import correct_days
 from airstrata.sinks.staging import finish_interrupted_write
 from airstrata.sinks.upsert import upsert
 from airstrata.sources.files import as_day, delivered_days, read_files
 
 
-def catch_up(lake: Lake, *, since: date | str = date.min, run_date: date | str | None = None) -> list[date]:
+def catch_up(
+    lake: Lake, *, since: date | str = date.min, run_date: date | str | None = None, retract: bool = False
+) -> list[date]:
     """Refresh, as one batch, the arrival days whose landing files are new or have changed, and return those days.
 
     A day counts as loaded only once the report is written, and with the files that it had before the load began. So
     after a failure, or if a file lands meanwhile, the next call takes the day again. If nothing has changed, nothing is
     written. `since` spares listing the days before it, once those can no longer change.
+
+    A refresh only adds and replaces. With `retract`, a day that bronze already has goes through `correct_days` instead,
+    so that readings which its files no longer hold leave silver, gold and the report. That costs a scan of bronze.
     """
     pending = pending_days(lake, since)
-    if pending:
+    if not pending:
+        return []
+    if retract:
+        _refresh_and_retract(lake, set(pending), run_date)
+    else:
         refresh(lake, list(pending), run_date)
-        loaded = pa.table({"received": list(pending), "fingerprint": list(pending.values())})
-        upsert(lake.loaded_deliveries, lake.spark.createDataFrame(loaded), ["received"], deduplicated=True)
+    loaded = pa.table({"received": list(pending), "fingerprint": list(pending.values())})
+    upsert(lake.loaded_deliveries, lake.spark.createDataFrame(loaded), ["received"], deduplicated=True)
     return list(pending)
 
 
@@ -49,3 +59,13 @@ def pending_days(lake: Lake, since: date | str = date.min) -> dict[date, int]:
     finish_interrupted_write(ledger)
     loaded = dict(ledger.read().collect()) if ledger.exists() else {}
     return {day: fingerprint for day, fingerprint in landed.items() if loaded.get(day) != fingerprint}
+
+
+def _refresh_and_retract(lake: Lake, days: set[date], run_date: date | str | None) -> None:
+    finish_interrupted_write(lake.bronze)
+    corrected = days.intersection(delivered_days(lake.spark, lake.bronze.path, "received"))
+    # Even without a new day, this loads the device list by which the corrected readings are enriched.
+    refresh_layers(lake, sorted(days - corrected))
+    if corrected:
+        correct_days(lake, sorted(corrected))
+    update_report(lake, run_date)

@@ -205,6 +205,16 @@ def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.update_averages(lake)
 
 
+def catch_up_with_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of a lake that has found a corrected delivery by itself, as if the faulty one had never landed."""
+    data = Exports(spark, data_dir)
+    lake = new_lake(spark, landed_readings=data.landing_samples, devices=data.stored_devices)
+    catch_up(lake, retract=True)
+    land_readings(lake, data.resent_samples)
+    catch_up(lake, retract=True)
+    return layers.update_averages(lake)
+
+
 def fix_days_through_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a full load and then a corrected delivery of some arrival days. Corrections never delete."""
     data = Exports(spark, data_dir)

@@ -227,6 +227,14 @@ CATCH_UP_REFRESH = f"""
     FROM {enriched(upserted(STORED, cleaned(BRONZE), _RESENT))} GROUP BY ALL
 """
 
+_AS_CORRECTED = """(
+    SELECT * FROM landing_samples ANTI JOIN resent_samples USING (received) UNION ALL BY NAME FROM resent_samples
+)"""
+
+CATCH_UP_WITH_RETRACTIONS = f"""
+    SELECT month, area, count(*) AS readings, {MEANS} FROM {enriched(cleaned(typed(_AS_CORRECTED)))} GROUP BY ALL
+"""
+
 REPAIR_GOLD = f"""
     SELECT due.*, CASE
         WHEN was.device IS NULL THEN 'missing'

@@ -180,3 +180,23 @@ def test_a_catch_up_that_fails_or_is_overtaken_by_a_delivery_takes_the_day_again
         assert catch_up.catch_up(lake) == [day(1)]
     assert catch_up.catch_up(lake) == [day(1)]
     assert bag(lake.gold.read(), "device") == {("a",): 1, ("b",): 1}
+
+
+def test_a_catch_up_can_take_out_what_corrected_files_no_longer_hold(spark, lake):
+    beaten = landed("b", 1, received=2, humidity=60, co2=700)
+    land(fill(lake, devices=devices(spark)), [landed("a"), landed("b"), beaten, landed("a", 3)])
+    catch_up.catch_up(lake, retract=True, run_date=day(9))
+
+    land(lake, [landed("a", co2=100), landed("b", 3, co2=200)])
+    freeze_folder_times(lake)
+    with pytest.raises(PowerCut):
+        catch_up.catch_up(LakeWithFailingGold(spark, lake.root), retract=True)
+    land(lake, [landed("a", 4, co2=600)])
+    assert catch_up.catch_up(lake, retract=True, run_date=day(9)) == [day(1), day(3), day(4)]
+
+    kept = [("a", day(1), 100), ("b", day(1), 700), ("b", day(3), 200), ("a", day(4), 600)]
+    for table in (lake.silver, lake.gold):
+        assert bag(table.read(), "device", "timestamp", "co2_level") == dict.fromkeys(kept, 1)
+    recomputed = readings.to_report(lake.gold.read())
+    assert bag(read_reports(spark, lake.reports, AVERAGE_REPORT), *recomputed.columns) == bag(recomputed)
+    assert catch_up.pending_days(lake) == {}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.timestamps import DAY, HOUR
@@ -44,15 +44,11 @@ def trailing_means(silver: DataFrame, span: timedelta = DAY) -> DataFrame:
 def hourly_series(silver: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """Each device's time-weighted means per UTC hour, and how much of the hour each rests on. Faults are skipped."""
     usable = with_sound_clock(silver).withColumns({name: valid(name) for name in MEASURES})
-    values = usable.unpivot(list(READING_KEY), list(MEASURES), "measure", "value")
-    hours = interpolated_means(values, ["device", "measure"], "detailed_timestamp", "value", HOUR, max_silence)
-
-    def of(measure: str, column: str) -> Column:
-        return F.max(F.when(F.col("measure") == measure, F.col(column)))
-
-    return hours.groupBy("device", F.col("start").alias("hour_start")).agg(
-        *[of(name, "mean").alias(f"avg_{name}") for name in MEASURES],
-        *[F.coalesce(of(name, "coverage"), F.lit(0.0)).alias(f"{SHORT_NAMES[name]}_coverage") for name in MEASURES],
+    return interpolated_means(usable, ["device"], "detailed_timestamp", MEASURES, HOUR, max_silence).select(
+        "device",
+        F.col("start").alias("hour_start"),
+        *[F.col(f"mean_{name}").alias(f"avg_{name}") for name in MEASURES],
+        *[F.col(f"coverage_{name}").alias(f"{SHORT_NAMES[name]}_coverage") for name in MEASURES],
     )
 
 

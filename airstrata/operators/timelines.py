@@ -6,6 +6,7 @@ of a few hours instead, and pass only a short summary of each slice to the step
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -19,6 +20,9 @@ from airstrata.operators.averages import with_means
 
 SLICE = timedelta(hours=6)
 
+_ROWS_PER_TASK = 500_000
+_GAPS_PER_SLICE = 4
+
 
 def spans(rows: DataFrame, key: str, time: str, max_gap: timedelta) -> DataFrame:
     """Boil rows down to spans without a gap over `max_gap` inside: `started`, `ended` and the `count` of rows."""
@@ -156,30 +160,46 @@ def trailing_averages(
 
 
 def interpolated_means(
-    rows: DataFrame, key: Sequence[str], time: str, value: str, step: timedelta, max_gap: timedelta
+    rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str], step: timedelta, max_gap: timedelta
 ) -> DataFrame:
-    """Per key and `step` since the epoch, the time-weighted `mean` of the straight lines between neighbouring values.
+    """Per key and `step` since the epoch, the time-weighted means of the straight lines between neighbouring values.
 
-    Null values are skipped, and neighbours more than `max_gap` apart are not joined. `coverage` is the share of the
-    step from `start` that lines cover; steps without any have no row. A row's successor lies in its own slice of
-    `max_gap` or is the first of the next, so each slice is lent that one row.
+    Each of `values` is taken on its own: its nulls are skipped, and neighbours more than `max_gap` apart are not
+    joined. It gives `mean_<name>` and `coverage_<name>`, the share of the step from `start` that its lines cover. Steps
+    without any line have no row. A slice of whole steps also gets the rows up to `max_gap` before and after it, so it
+    holds both ends of every line that crosses it, and one shuffle of the rows serves all values and steps.
     """
-    point = F.struct(F.unix_micros(time).alias("at"), F.col(value).cast("double").alias("value"))
-    points = rows.dropna(subset=[time, value]).select(*key, period(time, max_gap).alias("_slice"), point.alias("_from"))
-    lent = points.groupBy(*key, (F.col("_slice") - 1).alias("_slice")).agg(F.min("_from").alias("_from"))
-    in_slice = Window.partitionBy(*key, "_slice").orderBy("_from")
-    paired = points.union(lent).withColumn("_to", F.lead("_from").over(in_slice))
-    begin, end, width = F.col("_from.at"), F.col("_to.at"), micros(step)
+    slice_length = step * max(1, math.ceil(_GAPS_PER_SLICE * max_gap / step))
+    timed = rows.dropna(subset=[time]).select(*key, time, *values)
+    reach = [period(F.timestamp_micros(F.unix_micros(time) + side * micros(max_gap)), slice_length) for side in (-1, 1)]
+    sliced = timed.withColumn("_slice", F.explode(F.sequence(*reach))).repartition(_tasks_for(timed), *key, "_slice")
+
+    amounts = F.posexplode(F.array(*[F.col(name).cast("double") for name in values])).alias("_series", "_value")
+    points = sliced.select(*key, "_slice", F.unix_micros(time).alias("_at"), amounts).dropna(subset=["_value"])
+    in_slice = Window.partitionBy(*key, "_slice", "_series").orderBy("_at", "_value")
+    paired = points.withColumns({f"_next{name}": F.lead(name).over(in_slice) for name in ("_at", "_value")})
+    begin, end, width = F.col("_at"), F.col("_next_at"), micros(step)
     lines = paired.where((end > begin) & (end - begin <= micros(max_gap)))
 
     start = F.col("_start")
     pieces = lines.withColumn("_start", F.explode(F.sequence(begin - F.pmod(begin, width), end - 1, F.lit(width))))
+    pieces = pieces.where(period(F.timestamp_micros(start), slice_length) == F.col("_slice"))
     left, right = F.greatest(begin, start) - begin, F.least(end, start + width) - begin
-    halfway = F.col("_from.value") + (F.col("_to.value") - F.col("_from.value")) * ((left + right) / 2 / (end - begin))
-    covered = F.sum(right - left)
-    return pieces.groupBy(*key, F.timestamp_micros(start).alias("start")).agg(
-        (F.sum(halfway * (right - left)) / covered).alias("mean"), (covered / width).alias("coverage")
-    )
+    halfway = F.col("_value") + (F.col("_next_value") - F.col("_value")) * ((left + right) / 2 / (end - begin))
+    results = []
+    for series, name in enumerate(values):
+        covered = F.when(F.col("_series") == series, right - left)
+        results.append((F.sum(halfway * covered) / F.sum(covered)).alias(f"mean_{name}"))
+        results.append(F.coalesce(F.sum(covered) / width, F.lit(0.0)).alias(f"coverage_{name}"))
+    return pieces.groupBy(*key, "_slice", F.timestamp_micros(start).alias("start")).agg(*results).drop("_slice")
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    """Enough tasks for each to sort and group a bounded number of rows.
+
+    Left to itself, Spark sizes tasks by compressed bytes and never makes more than the session's shuffle partitions.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_PER_TASK))
 
 
 def _elapsed(start: Column | str, end: Column | str) -> Column:

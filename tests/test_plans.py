@@ -94,3 +94,9 @@ def test_compacting_gold_reads_the_exported_readings_once(spark, folder, monkeyp
     monkeypatch.setattr("airstrata.sinks.tables.publish", note_sources)
     assert layers.gold_compaction(spark, folder).count() == Exports(spark, folder).stored_samples.count()
     assert len(sources) == 1
+
+
+def test_resampling_takes_one_shuffle_for_all_measures(spark, folder):
+    plan = final_plan(report_queries.resample_device_hours(spark, folder))
+    assert plan.count("Exchange") == 1
+    assert not re.search("Expand|posexplode", plan.split("Exchange")[1])

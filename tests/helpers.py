@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -97,6 +98,31 @@ def rows_scanned(rows):
     return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
 
 
+@contextmanager
+def task_metrics(spark, log_file):
+    """Gives a list that after the block holds the metrics of each of its tasks, as Spark's event log has them."""
+    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder = jvm.java.net.URI(log_file.parent.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(log_file.name, jvm.scala.Option.empty(), folder, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, log_file.read_text().splitlines())
+    tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+def rows_shuffled(tasks):
+    assert tasks
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def assert_same_rows(found, expected):
     """Equal as bags, with doubles equal up to rounding."""
 

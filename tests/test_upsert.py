@@ -177,6 +177,12 @@ def test_random_batches_follow_the_rules(spark, tmp_path):
     in_parallel(run, range(8))
 
 
+def test_large_batches_and_files_follow_the_same_rules(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airstrata.sinks.upsert._SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr("airstrata.sinks.upsert._UNSHUFFLED_ROWS", range(1000))
+    test_random_batches_follow_the_rules(spark, tmp_path)
+
+
 def test_a_key_that_the_table_repeats_is_updated_in_each_row(spark, table):
     append(table, frame(spark, [(1, "y", 12), (None, "y", 0)], ROWS))
     upsert(table, frame(spark, [(1, "z", 13), (None, "y", 0)], ROWS), ["id"])

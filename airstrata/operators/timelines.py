@@ -77,7 +77,8 @@ def find_runs(
 
     in_slice = Window.partitionBy(key, "_slice").orderBy(time)
     sliced = rows.select(key, time, *state, *[name for name in peaks if name not in state])
-    sliced = sliced.withColumn("_slice", period(time, slice_length))
+    tasks = _tasks_for(sliced)
+    sliced = sliced.withColumn("_slice", period(time, slice_length)).repartition(tasks, key, "_slice")
     sliced = sliced.withColumn("_closes", F.lead(time).over(in_slice).isNull())
     pieces = (
         _number_stretches(sliced, in_slice, continues(in_slice, time, time), "_piece")
@@ -96,7 +97,7 @@ def find_runs(
     opens = F.col("_piece") == 1
     at_edge = opens | F.col("_closes")
     pieces = pieces.where(at_edge | (F.col("length") >= min_length))
-    pieces = pieces.withColumn("_inner", F.when(~at_edge, F.col("_slice")))
+    pieces = pieces.withColumn("_inner", F.when(~at_edge, F.col("_slice"))).repartition(tasks, key, "_inner")
     across = Window.partitionBy(key, "_inner").orderBy("started")
     return (
         _number_stretches(pieces, across, opens & continues(across, "started", "ended"), "_run")

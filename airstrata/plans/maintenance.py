@@ -22,7 +22,7 @@ from airstrata.sensors.schemas import (
     READING_KEY,
     SILVER_COLUMNS,
 )
-from airstrata.session import materialize, temporary_copy
+from airstrata.session import cached, materialize, side_by_side, temporary_copy
 from airstrata.sinks.staging import finish_interrupted_write
 from airstrata.sinks.tables import add_columns, create, overwrite, replace_days
 from airstrata.sinks.upsert import upsert
@@ -69,22 +69,27 @@ def correct_days(lake: Lake, arrival_days: Iterable[date | str]) -> None:
     beyond the affected event days. Bronze is replaced last, so a rerun after a failure still finds the old keys.
     """
     finish_interrupted_write(lake.bronze)
-    days, key, fields = [as_day(day) for day in arrival_days], list(READING_KEY), lake.added_fields()
-    added = list(fields)
-    stored, corrected = lake.bronze.read(), readings.to_bronze(lake.landed_readings(days, fields), added)
-    is_replaced = F.col("received").isin(days)
-    both = readings.with_key(stored.where(is_replaced).unionByName(corrected))
-    affected = materialize(both.select(*key, "timestamp").distinct())
-    event_days = [row.timestamp for row in affected.select("timestamp").distinct().collect()]
-
-    copies = stored.where(~is_replaced & F.col("timestamp").isin(event_days)).unionByName(corrected)
-    outcome = affected.join(readings.to_silver(copies, added=added).drop("timestamp"), key, "left")
-    with temporary_copy(outcome.select(*SILVER_COLUMNS, *added)) as silver:
-        gold = readings.to_gold(silver, lake.devices.read(), added)
-        for table, rows, partition in ((lake.silver, silver, "timestamp"), (lake.gold, gold, "month")):
-            flagged = rows.withColumn("gone", F.col("received").isNull())
-            upsert(table, flagged, key, fixed_partitions=[partition], fixed_day="timestamp", delete_flag="gone")
-    replace_days(lake.bronze, corrected, days, rebalance=False)
+    days, fields = [as_day(day) for day in arrival_days], lake.added_fields()
+    key, added = list(READING_KEY), list(fields)
+
+    def apply(table: Table, rows: DataFrame, partition: str) -> None:
+        flagged = rows.withColumn("gone", F.col("received").isNull())
+        upsert(table, flagged, key, fixed_partitions=[partition], fixed_day="timestamp", delete_flag="gone")
+
+    with cached(readings.to_bronze(lake.landed_readings(days, fields), added)) as corrected:
+        stored, is_replaced = lake.bronze.read(), F.col("received").isin(days)
+        both = readings.with_key(stored.where(is_replaced).unionByName(corrected))
+        affected = materialize(both.select(*key, "timestamp").distinct())
+        event_days = [row.timestamp for row in affected.select("timestamp").distinct().collect()]
+
+        copies = stored.where(~is_replaced & F.col("timestamp").isin(event_days)).unionByName(corrected)
+        outcome = affected.join(readings.to_silver(copies, added=added).drop("timestamp"), key, "left")
+        with temporary_copy(outcome.select(*SILVER_COLUMNS, *added)) as silver:
+            gold = readings.to_gold(silver, lake.devices.read(), added)
+            side_by_side(
+                lake.spark, lambda: apply(lake.silver, silver, "timestamp"), lambda: apply(lake.gold, gold, "month")
+            )
+        replace_days(lake.bronze, corrected, days, rebalance=False)
 
 
 def add_fields(lake: Lake, fields: Mapping[str, str]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.columns import quoted
 from airstrata.functions.pseudonyms import pseudonym
 from airstrata.plans.lake import Lake
-from airstrata.session import side_by_side
+from airstrata.session import SPLIT_BYTES, bounded_splits, side_by_side
 from airstrata.sinks.staging import unread_folders
 from airstrata.sinks.tables import overwrite
 from airstrata.sources.folders import Folder
@@ -44,5 +44,8 @@ def copy_masked(source: Lake, target: Lake, key: str | bytes, *, masked: Collect
         like_original = replace(duplicate, partitions=original.layout().partitions)
         overwrite(like_original, rows.withColumns(pseudonyms), rebalance=False)
 
-    side_by_side(source.spark, *[partial(copy, table, target.layers[name]) for name, table in source.layers.items()])
+    copies = [partial(copy, table, target.layers[name]) for name, table in source.layers.items()]
+    # Each task sorts what it has read before it writes, and pseudonyms make a row about twice as wide.
+    with bounded_splits(source.spark, SPLIT_BYTES // 2):
+        side_by_side(source.spark, *copies)
     return [path for table in target.layers.values() for path in unread_folders(table)]

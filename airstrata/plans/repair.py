@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.columns import is_among
+from airstrata.operators.enrich import can_broadcast
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import enriched_silver
 from airstrata.sensors.schemas import DEVICE_ATTRIBUTES, READING_KEY
@@ -32,7 +33,7 @@ def repair_gold(lake: Lake) -> DataFrame:
     finds nothing and leaves gold alone.
     """
     finish_interrupted_write(lake.gold)
-    expected = enriched_silver(lake)
+    expected = enriched_silver(lake, broadcast=can_broadcast(lake.devices.read()))
     if not lake.gold.exists():
         create(lake.gold, expected.limit(0))
     if lake.gold_findings.exists():
@@ -44,7 +45,8 @@ def repair_gold(lake: Lake) -> DataFrame:
             rows.where(is_among("timestamp", days)).join(suspects, _DEVICE_DAY, "left_semi").select(rows.columns)
             for rows in (expected, with_file(lake.gold.read()))
         )
-        append(lake.gold_findings, _findings(wanted, stored).withColumn("checked_at", F.lit(checked_at)))
+        found = _findings(wanted, stored).withColumn("checked_at", F.lit(checked_at))
+        append(lake.gold_findings, found, rebalance=False)
     findings = lake.gold_findings.read_where("checked_at", [checked_at])
     upsert_located(lake.gold, findings, READING_KEY)
     return findings.drop(FILE, "checked_at")

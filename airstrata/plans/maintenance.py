@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.json_lines import SCALAR_TYPES
 from airstrata.operators.quality import QualityError, any_null, count_violations
+from airstrata.operators.sieve import sift
 from airstrata.plans.lake import Lake
 from airstrata.plans.layers import upsert_gold
 from airstrata.sensors import readings
@@ -65,8 +66,8 @@ def correct_days(lake: Lake, arrival_days: Iterable[date | str]) -> None:
     """Carry corrected landing folders through the layers, as if the faulty ones had never been delivered.
 
     A refresh only ever adds and replaces. Here every reading in the old or the new delivery is decided again among
-    all its copies in bronze, and is deleted if none survives. That takes a scan of bronze, but no shuffle of it
-    beyond the affected event days. Bronze is replaced last, so a rerun after a failure still finds the old keys.
+    all its copies in bronze, and is deleted if none survives. That takes a scan of bronze, but hardly a shuffle of
+    its other readings. Bronze is replaced last, so a rerun after a failure still finds the old keys.
     """
     finish_interrupted_write(lake.bronze)
     days, fields = [as_day(day) for day in arrival_days], lake.added_fields()
@@ -79,10 +80,12 @@ def correct_days(lake: Lake, arrival_days: Iterable[date | str]) -> None:
     with cached(readings.to_bronze(lake.landed_readings(days, fields), added)) as corrected:
         stored, is_replaced = lake.bronze.read(), F.col("received").isin(days)
         both = readings.with_key(stored.where(is_replaced).unionByName(corrected))
-        affected = materialize(both.select(*key, "timestamp").distinct())
-        event_days = [row.timestamp for row in affected.select("timestamp").distinct().collect()]
+        rows_per_event_day = dict(both.groupBy("timestamp").count().collect())
+        same_days = stored.where(~is_replaced & F.col("timestamp").isin(list(rows_per_event_day)))
+        copies = sift(same_days, key, both.select(key), sum(rows_per_event_day.values())).unionByName(corrected)
 
-        copies = stored.where(~is_replaced & F.col("timestamp").isin(event_days)).unionByName(corrected)
+        # Both sides are grouped by the key alone, so the join needs no shuffle of its own.
+        affected = both.groupBy(key).agg(F.min("timestamp").alias("timestamp"))
         outcome = affected.join(readings.to_silver(copies, added=added).drop("timestamp"), key, "left")
         with temporary_copy(outcome.select(*SILVER_COLUMNS, *added)) as silver:
             gold = readings.to_gold(silver, lake.devices.read(), added)
